@@ -1,0 +1,18 @@
+"""Quoting for the catalog statements that take no bound parameters. Names may come from data."""
+
+
+def quote_name(name: str) -> str:
+    """A one-, two- or three-part name as a SQL identifier."""
+    return ".".join(quote_part(part) for part in name.split("."))
+
+
+def quote_part(part: str) -> str:
+    """A single name, dots and all, as a SQL identifier."""
+    return "`" + part.replace("`", "``") + "`"
+
+
+def quote_value(value: object) -> str:
+    """A value as a SQL string literal, or NULL."""
+    if value is None:
+        return "NULL"
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"

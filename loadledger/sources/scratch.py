@@ -1,0 +1,74 @@
+"""Intermediate results in storage that all executors share, so that losing an executor loses none of them."""
+
+import tempfile
+import uuid
+from typing import Any, Self
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from loadledger.sources.paths import locate
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for checkpoints. Only a single-machine session may do without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+        folder = tempfile.mkdtemp(prefix="loadledger-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and keep them in the shared folder for as long as the result is in use."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+class Scratch:
+    """A new folder of its own under the shared folder, removed again when the `with` block ends.
+
+    Staged rows are Parquet files. Unlike a checkpoint they can be read column by column, and Spark knows their true
+    size when it decides whether to broadcast them.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._folder = f"{shared_folder(spark)}/loadledger-{uuid.uuid4().hex}"
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        self.remove()
+
+    def new_path(self) -> str:
+        """An unused path inside the folder."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once and return them as read back, free of the tables they came from."""
+        path = self.new_path()
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def stage_measured(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+        """Stage the rows and evaluate one aggregate over them while they are written."""
+        observation = Observation()
+        staged = self.stage(rows.observe(observation, measure.alias("measure")))
+        return staged, observation.get["measure"]
+
+    def stage_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Stage the rows and count them while they are written."""
+        return self.stage_measured(rows, F.count("*"))
+
+    def remove(self) -> None:
+        """Remove the folder that this object made up, with everything staged in it."""
+        file_system, location = locate(self.spark, self._folder)
+        file_system.delete(location, True)
