@@ -10,9 +10,16 @@ DECLARATION = (
     r"""\(\s*["']([^"']+)["']\s*,\s*["']([^"']*)["']"""
 )
 FETCH = r"""widgets\.get\(\s*["']([^"']+)["']"""
+# A keyword is matched first and the character before it checked afterwards, which is several times faster.
 TABLE_USES = {
-    "read": (r"""\.(?:table|load)\(\s*f?["']([^"']+)["']""", r"(?<!\w)FROM\s+([\w.{}]+)"),
-    "write": (r"""\.(?:saveAsTable|save)\(\s*f?["']([^"']+)["']""", r"(?<!\w)(?:INSERT|MERGE)\s+INTO\s+([\w.{}]+)"),
+    "read": (
+        r"""\.(?:table|load)\(\s*f?["']([^"']+)["']""",
+        r"FROM(?<!\wFROM)\s+([\w.{}]+)",
+    ),
+    "write": (
+        r"""\.(?:saveAsTable|save)\(\s*f?["']([^"']+)["']""",
+        r"(?:INSERT(?<!\wINSERT)|MERGE(?<!\wMERGE))\s+INTO\s+([\w.{}]+)",
+    ),
 }
 PLACEHOLDER = r"\{(\w+)\}"
 

@@ -83,11 +83,11 @@ def chain_steps(notebooks: DataFrame) -> DataFrame:
     files = _step_files(notebooks).select(*step, "source_text")
     in_order = OrderedRows.of(files.select(step).distinct(), by=FOLDER, order=["step_id"])
     steps = in_order.running(previous=max_before("step_id")).rows
-    reads = resolve_tables(files, "read").select(*step, "table_name").distinct()
+    uses = checkpoint(resolve_tables(files, "read", "write").distinct())
+    reads = uses.where(F.col("direction") == "read")
     writes = (
-        resolve_tables(files, "write")
+        uses.where(F.col("direction") == "write")
         .select(*FOLDER, F.col("step_id").alias("previous"), "table_name")
-        .distinct()
         .withColumn("chained_from", F.when(~_is_unresolved(), F.col("previous")))
     )
     chained = join_lookup(reads, steps, step).join(writes, [*FOLDER, "previous", "table_name"], "left")

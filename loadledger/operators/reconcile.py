@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadledger.functions.states import SUCCESS, has_status, is_finished, is_pending
-from loadledger.functions.times import seconds_between
+from loadledger.functions.text import shortened
 from loadledger.operators.keyed import count_per_key, join_lookup
 from loadledger.operators.registration import pending_item_ids
 from loadledger.schemas import ITEM
@@ -70,13 +70,16 @@ def reconcile_rows(source: DataFrame, target: DataFrame, ledger: DataFrame, reco
     """The records of settled items that are 'missing', 'extra' or 'changed' in the target, or have other 'copies'.
 
     Rows are compared on all of the source's columns. Equal rows of both sides fall into one group, so no record is
-    ever paired with its copies, and a group with an empty side is a version that the other table lacks.
+    ever paired with its copies, and a group with an empty side is a version that the other table lacks. Long texts
+    are shuffled as their digests.
     """
     sides = source.withColumn("_in_source", F.lit(True)).unionByName(
         target.select(source.columns).withColumn("_in_source", F.lit(False))
     )
+    texts = [name for name, kind in source.dtypes if kind == "string" and name not in (ITEM, record_key)]
     versions = (
         sides.where(F.isnotnull(ITEM))
+        .withColumns({name: shortened(name) for name in texts})
         .groupBy(source.columns)
         .agg(F.count_if("_in_source").alias("_source"), F.count_if(~F.col("_in_source")).alias("_target"))
     )
@@ -95,16 +98,18 @@ def reconcile_rows(source: DataFrame, target: DataFrame, ledger: DataFrame, reco
     return join_lookup(findings, settled_items(ledger).select(ITEM), ITEM, "left_semi")
 
 
-def late_rows(source: DataFrame, target: DataFrame, ledger: DataFrame, record_key: str, arrival: str) -> DataFrame:
-    """The source rows that arrived after their item's last load began and never reached the target.
+def late_records(source: DataFrame, target: DataFrame, ledger: DataFrame, record_key: str, arrival: str) -> DataFrame:
+    """The records that arrived after their item's last load began and never reached the target.
 
-    They come with that load's `batch_no` and their delay as `late_seconds`.
+    They come with that load's `batch_no` and its start as `loaded_at`. No payload is read.
     """
-    loads = settled_items(ledger).where(F.isnotnull("loaded_at"))
-    after_load = join_lookup(source.drop("batch_no"), loads, ITEM).where(F.col(arrival) > F.col("loaded_at"))
     record = [ITEM, record_key]
-    missed = join_lookup(after_load, target.select(record).distinct(), record, "left_anti")
-    return missed.withColumn("late_seconds", seconds_between("loaded_at", arrival)).drop("loaded_at")
+    sides = source.select(*record, arrival).unionByName(
+        target.select(*record, F.lit(True).alias("_loaded")), allowMissingColumns=True
+    )
+    records = sides.groupBy(record).agg(F.max(arrival).alias(arrival), F.count("_loaded").alias("_copies"))
+    missed = join_lookup(records.where(F.col("_copies") == 0), settled_items(ledger), ITEM)
+    return missed.where(F.col(arrival) > F.col("loaded_at")).select(*record, "batch_no", "loaded_at")
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from loadledger.functions.states import FAILED, PERMANENT, SKIPPED, STAGING, SUCCESS, is_pending, is_queued
 from loadledger.functions.times import clock
 from loadledger.operators import transitions
-from loadledger.operators.batching import assign_batches, item_batches, last_batch_no, plan_batches
+from loadledger.operators.batching import assign_batches, item_batches, last_batch_no, plan_batches, queued_batches
 from loadledger.operators.config import is_staging_target, job_targets
+from loadledger.operators.lookup import Lookup
 from loadledger.operators.reconcile import with_row_count
 from loadledger.plans.finalization import Finalization, finalize_run
-from loadledger.plans.processing import BatchRun, log_run, process_batches, run_pending, write_rows
+from loadledger.plans.processing import BatchRun, log_run, process_batches, write_rows
 from loadledger.plans.registration import (
     INCREMENTAL,
     REQUEUE,
@@ -25,7 +26,7 @@ from loadledger.plans.registration import (
 )
 from loadledger.plans.setup import create_batch_log, create_ledger
 from loadledger.plans.staging import Cleanup, empty_table
-from loadledger.plans.steps import Step, StepOutput, describe_error
+from loadledger.plans.steps import Step, StepOutput, describe_error, run_step
 from loadledger.plans.targets import check_kind, prepare_target
 from loadledger.schemas import ITEM
 from loadledger.sources.database import CONFIG_TABLE, Database
@@ -151,9 +152,10 @@ def orchestrated_run(
 def _load_started(db: Database, load: Load, now: datetime) -> Run:
     ledger, target = db.ledger(), db.table(load.target)
     with Scratch(db.spark) as scratch:
-        queued = item_batches(ledger.read().where(is_queued()))
-        items = scratch.stage(with_row_count(queued, db.read(load.source), "source_count"))
-        output = run_pending(db, load.source, load.step, scratch)
+        queued, source = ledger.read().where(is_queued()), db.read(load.source).drop("batch_no")
+        items, item_count = scratch.stage_counted(with_row_count(item_batches(queued), source, "source_count"))
+        taken = Lookup(items.select(ITEM, "batch_no"), [ITEM], item_count).attach_to(source)
+        output = run_step(taken, queued_batches(queued), load.step, scratch)
         delivered = _deliver(db, load, output, items, now)
         error = _consume(load.consumer, delivered)
         results = output.results if error is None else _all_failed(output.results, error)

@@ -10,14 +10,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadledger.functions.states import PERMANENT, STAGING
+from loadledger.functions.states import PERMANENT, STAGING, is_queued
 from loadledger.functions.times import clock
-from loadledger.operators.batching import batch_rows, queued_batches
+from loadledger.operators.batching import item_batches, queued_batches
 from loadledger.operators.config import job_targets
+from loadledger.operators.lookup import Lookup
 from loadledger.operators.reports import run_totals
 from loadledger.plans.setup import create_batch_log
 from loadledger.plans.steps import Step, StepOutput, run_step
 from loadledger.plans.targets import check_kind, prepare_target
+from loadledger.schemas import ITEM
 from loadledger.sources.database import CONFIG_TABLE, LEDGER_TABLE, Database
 from loadledger.sources.scratch import Scratch
 
@@ -90,7 +92,8 @@ def load_job_targets(
 def run_pending(db: Database, source: str, step: Step | None, scratch: Scratch) -> StepOutput:
     """Run the step on the source rows of the batches that the stored ledger has pending."""
     ledger = db.read_settled(LEDGER_TABLE)
-    return run_step(batch_rows(db.read(source), ledger), queued_batches(ledger), step, scratch)
+    items = Lookup.stage(scratch, item_batches(ledger.where(is_queued())), [ITEM])
+    return run_step(items.attach_to(db.read(source).drop("batch_no")), queued_batches(ledger), step, scratch)
 
 
 def write_rows(db: Database, target: str, kind: str, rows: DataFrame | None, now: datetime) -> int:

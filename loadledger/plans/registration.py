@@ -1,6 +1,6 @@
 """The registration job: find a source's work items and append them to the ledger as pending."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -29,12 +29,12 @@ SET_ASIDE_TABLE = "rows_without_item"
 
 @dataclass(frozen=True)
 class Registration:
-    """The outcome of a registration. `pending_items` counts those that were pending before it."""
+    """The outcome of a registration. `register_items` also counts the items that were pending before it."""
 
     status: str
-    pending_items: int = 0
     inserted_rows: int = 0
     set_aside_rows: int = 0
+    pending_items: int | None = None
     message: str = ""
 
 
@@ -57,7 +57,8 @@ def register_items(
         raise ValueError(f"mode must be one of {', '.join(MODES)}, not {mode!r}")
     if problem := job_problem(db, job_name, source):
         return Registration(FAILED, message=problem)
-    return register_source(db, source, mode, clock(now))
+    pending_items = pending_item_ids(db.ledger().read()).count()
+    return replace(register_source(db, source, mode, clock(now)), pending_items=pending_items)
 
 
 def register_source(
@@ -68,13 +69,12 @@ def register_source(
     Rows without an item can't be tracked. `rows_without_item` is replaced with those that the source holds now.
     """
     rows, ledger = db.read(source), db.ledger()
-    pending_items = pending_item_ids(ledger.read()).count()
     set_aside = db.table(SET_ASIDE_TABLE).create(rows.schema).overwrite(rows.where(F.isnull(ITEM)))
     inserted = append_pending(ledger, MODES[mode](rows, ledger.read()), now, create_ts)
-    return Registration(SUCCESS, pending_items, inserted, set_aside)
+    return Registration(SUCCESS, inserted, set_aside)
 
 
 def append_pending(ledger: Table, items: DataFrame, now: datetime, create_ts: datetime | None = None) -> int:
     """Append a pending row with a new audit id for each item and return their number. Without any, write nothing."""
     numbered = assign_audit_ids(items, last_audit_id(ledger.read()))
-    return 0 if numbered.isEmpty() else ledger.append(make_pending_rows(numbered, now, create_ts))
+    return 0 if numbered.isEmpty() else ledger.append(make_pending_rows(numbered, now, create_ts), gather=False)

@@ -8,17 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadledger.functions.states import FAILED, PERMANENT, has_status, is_finished
-from loadledger.functions.times import clock
+from loadledger.functions.times import clock, seconds_between
 from loadledger.operators import transitions
 from loadledger.operators.batching import queued_batches, replay_rows
 from loadledger.operators.keyed import greatest_per_key, join_lookup
-from loadledger.operators.reconcile import late_rows, repeated_keys, with_row_count
+from loadledger.operators.lookup import Lookup
+from loadledger.operators.reconcile import late_records, repeated_keys, with_row_count
 from loadledger.plans.steps import Step, apply_strictly
 from loadledger.plans.targets import prepare_target
 from loadledger.schemas import ITEM
 from loadledger.sources.database import LEDGER_TABLE, Database
 from loadledger.sources.scratch import Scratch, checkpoint
 
+COPIES_SUFFIX = "_copies"
+
 
 @dataclass(frozen=True)
 class Reload:
@@ -28,14 +31,6 @@ class Reload:
     reloaded_rows: int = 0
 
 
-@dataclass(frozen=True)
-class Deduplication:
-    """How many target rows were removed, and each record that had copies, with its `surplus_rows`."""
-
-    removed_rows: int
-    repeated: DataFrame
-
-
 def reset_and_reload(
     db: Database, source: str, target: str, step: Step | None = None, now: datetime | None = None
 ) -> Reload:
@@ -54,8 +49,8 @@ def reset_and_reload(
         ledger.rewrite(failed, lambda stored: transitions.reopen(stored, gave_up))
 
         batches = failed.groupBy(ITEM).agg(F.min("batch_no").alias("batch_no"))
-        items = scratch.stage(with_row_count(batches, rows, "source_count").where(F.col("source_count") > 0))
-        fresh = apply_strictly(step, join_lookup(rows, items.select(ITEM, "batch_no"), ITEM))
+        items, size = scratch.stage_counted(with_row_count(batches, rows, "source_count").where("source_count > 0"))
+        fresh = apply_strictly(step, Lookup(items.select(ITEM, "batch_no"), [ITEM], size).attach_to(rows))
         table.replace(items.select(ITEM), scratch.stage(prepare_target(db, table, PERMANENT, fresh, now)))
 
         counts = with_row_count(items, table.read(), "target_count")
@@ -97,27 +92,29 @@ def load_late_rows(
 
     `record_key` tells an item's records apart, and `arrival` is the time at which a row reached the source.
     """
-    table = db.table(target)
-    late = checkpoint(late_rows(db.read(source), table.read(), db.read_settled(LEDGER_TABLE), record_key, arrival))
-    if not late.isEmpty():
-        table.append(prepare_target(db, table, PERMANENT, apply_strictly(step, late.drop("late_seconds")), clock(now)))
-    return late
+    table, rows = db.table(target), db.read(source).drop("batch_no")
+    with Scratch(db.spark) as scratch:
+        records = late_records(rows, table.read(), db.read_settled(LEDGER_TABLE), record_key, arrival)
+        missed = Lookup.stage(scratch, records, [ITEM, record_key])
+        late = checkpoint(missed.attach_to(rows).where(F.col(arrival) > F.col("loaded_at")))
+        if missed.size:
+            table.append(prepare_target(db, table, PERMANENT, apply_strictly(step, late.drop("loaded_at")), clock(now)))
+    return late.withColumn("late_seconds", seconds_between("loaded_at", arrival)).drop("loaded_at")
 
 
-def dedupe_target(db: Database, target: str, record_key: str, newest_by: Sequence[str] = ("load_ts",)) -> Deduplication:
-    """Keep one row per item and record: the greatest by `newest_by`.
+def dedupe_target(db: Database, target: str, record_key: str, newest_by: Sequence[str] = ("load_ts",)) -> int:
+    """Keep one row per item and record, the greatest by `newest_by`, and return the number of rows removed.
 
-    Copies are found from the key columns alone. Only their payload is compared, and only their partitions rewritten.
+    `<target>_copies` is replaced with the records that had copies and their `surplus_rows`. They are found from the
+    key columns alone. Only their payload is compared, and only their partitions are rewritten.
     """
     table, record = db.table(target), [ITEM, record_key]
-    repeated = checkpoint(repeated_keys(table.read(), record))
-
-    def among_repeated(rows: DataFrame, how: str) -> DataFrame:
-        return join_lookup(rows, repeated, record, how, null_safe=True)
+    found = repeated_keys(table.read(), record)
+    copies = db.table(target + COPIES_SUFFIX).create(found.schema)
+    size = copies.overwrite(found)
+    repeated = Lookup(copies.read(), record, size)
 
     def keep_newest(rows: DataFrame) -> DataFrame:
-        newest = greatest_per_key(among_repeated(rows, "left_semi"), record, newest_by)
-        return among_repeated(rows, "left_anti").unionByName(newest)
+        return repeated.others(rows).unionByName(greatest_per_key(repeated.matching(rows), record, newest_by))
 
-    copies = table.rewrite(among_repeated(table.read(), "left_semi"), keep_newest)
-    return Deduplication(copies - repeated.count(), repeated)
+    return table.rewrite(repeated.matching(table.read()), keep_newest) - repeated.size

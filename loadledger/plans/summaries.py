@@ -46,5 +46,5 @@ def first_seen(log: Table, changes: DataFrame, portion: int) -> DataFrame:
     numbered = changes.distinct().withColumn(PORTION, F.lit(portion).cast("long"))
     log.create(numbered.schema, Layout(PORTION))
     logged = log.read().where(F.col("commit_version") >= changes.agg(F.min("commit_version")).scalar())
-    log.append(numbered.join(logged, CHANGE_KEY, "left_anti"))
+    log.append(numbered.join(logged, CHANGE_KEY, "left_anti"), gather=False)
     return log.read().where(F.col(PORTION) == portion).drop(PORTION)

@@ -18,7 +18,7 @@ from loadledger.operators.transitions import BATCH_TIMEOUT_SECONDS, RETENTION_DA
 from loadledger.plans.setup import create_ledger
 from loadledger.schemas import ITEM
 from loadledger.sources.database import Database
-from loadledger.sources.scratch import checkpoint
+from loadledger.sources.scratch import Scratch, checkpoint
 from loadledger.sources.table import Table
 
 
@@ -33,9 +33,10 @@ def assign_batches(db: Database, batch_size: int, target: str | None = None) ->
 def mark_running(db: Database, step_name: str, now: datetime | None = None) -> int:
     """Start the pending batches that aren't running yet."""
     ledger = db.ledger()
-    idle = checkpoint(transitions.idle_batches(ledger.read()))
-    starting = join_lookup(ledger.read().where(is_queued()), idle, "batch_no", "left_semi")
-    return ledger.rewrite(starting, lambda rows: transitions.mark_running(rows, idle, clock(now), step_name))
+    with Scratch(db.spark) as scratch:
+        idle = scratch.stage(transitions.idle_batches(ledger.read()))
+        starting = join_lookup(ledger.read().where(is_queued()), idle, "batch_no", "left_semi")
+        return ledger.rewrite(starting, lambda rows: transitions.mark_running(rows, idle, clock(now), step_name))
 
 
 def record_failures(db: Database, results: DataFrame, now: datetime | None = None) -> int:

@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loadledger.operators import dependencies, notebooks
+from loadledger.plans.lineage import scan_notebooks
 from loadledger.queries.stock import NOTEBOOKS, tables
 from loadledger.sources.database import CONFIG_TABLE
 
 
 def scan_notebook_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The step files in each job's chosen folder, in the order in which they run."""
-    return notebooks.list_steps(tables(spark, data_dir).read(NOTEBOOKS))
+    return scan_notebooks(spark, tables(spark, data_dir).read(NOTEBOOKS)).steps
 
 
 def jobs_without_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The jobs that have notebook files but no step to run."""
-    return notebooks.jobs_without_steps(tables(spark, data_dir).read(NOTEBOOKS))
+    return scan_notebooks(spark, tables(spark, data_dir).read(NOTEBOOKS)).jobs_without_steps
 
 
 def notebook_parameters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,8 +105,9 @@ def load_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_final_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """The permanent target with one row per item and record, each with the number of its removed copies."""
     db = sandbox(spark, data_dir, FINAL)
-    outcome = repairs.dedupe_target(db, FINAL, RECORD_KEY, NEWEST_COPY_BY)
-    kept = join_lookup(db.read(FINAL), outcome.repeated, [ITEM, RECORD_KEY], "left", null_safe=True)
+    repairs.dedupe_target(db, FINAL, RECORD_KEY, NEWEST_COPY_BY)
+    copies = db.read(FINAL + repairs.COPIES_SUFFIX)
+    kept = join_lookup(db.read(FINAL), copies, [ITEM, RECORD_KEY], "left", null_safe=True)
     return kept.select(ITEM, RECORD_KEY, *NEWEST_COPY_BY, F.coalesce("surplus_rows", F.lit(0)).alias("removed_rows"))
 
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from loadledger.functions.times import utc_date_sql
 from loadledger.sources.quoting import quote_part
 
-IDS_PER_BLOCK = 1 << 22
+IDS_PER_BLOCK = 1 << 18
 
 
 @dataclass(frozen=True)

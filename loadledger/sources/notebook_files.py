@@ -1,6 +1,8 @@
 """Notebook files on disk or in object storage, read as a table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadledger.sources.paths import path_depth
@@ -14,14 +16,22 @@ def read_notebook_tree(spark: SparkSession, root: str) -> DataFrame:
     Files directly in a job's folder get the folder name 'main'. Files beside the job folders belong to no job and
     are left out, as are those that Spark treats as hidden. Executors read the files, whole and as UTF-8.
     """
+    depth = path_depth(spark, root)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    parts = F.array_remove(F.split(F.regexp_replace("path", r"^[^:/]+:(//[^/]*)?", ""), "/"), "")
-    below_root = F.slice(parts, path_depth(spark, root) + 1, F.size(parts))
-    located = files.select(below_root.alias("parts"), "content").where(F.size("parts") >= 2)
-    subfolder = F.array_join(F.slice("parts", 2, F.size("parts") - 2), "/")
+    texts = files.select(_names_below(depth), F.make_valid_utf8(F.col("content").cast("string")).alias("text"))
+    # The scan passes over empty files, but an empty step is still a step. Spark's listing has them all.
+    listing = spark.createDataFrame([(unquote(path),) for path in files.inputFiles()], "path string")
+    located = listing.select(_names_below(depth)).where(F.size("names") >= 2).join(texts, "names", "left")
+    subfolder = F.array_join(F.slice("names", 2, F.size("names") - 2), "/")
     return located.select(
-        F.element_at("parts", 1).alias("job_name"),
+        F.element_at("names", 1).alias("job_name"),
         F.when(subfolder == "", MAIN_FOLDER).otherwise(subfolder).alias("folder"),
-        F.element_at("parts", -1).alias("file_name"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("source_text"),
+        F.element_at("names", -1).alias("file_name"),
+        F.coalesce("text", F.lit("")).alias("source_text"),
     )
+
+
+def _names_below(depth: int) -> Column:
+    without_scheme = F.regexp_replace("path", r"^[^:/]+:(//[^/]*)?", "")
+    names = F.array_remove(F.split(without_scheme, "/"), "")
+    return F.slice(names, depth + 1, F.size(names)).alias("names")

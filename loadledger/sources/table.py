@@ -8,6 +8,7 @@ has changed; if it stops later, `recover` finishes the copy. A table must have o
 import json
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import cached_property
 from typing import Any, Self
 
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from loadledger.functions.states import holds
 from loadledger.operators.keyed import join_lookup
+from loadledger.operators.lookup import Lookup
 from loadledger.sources.layouts import Layout
 from loadledger.sources.quoting import quote_name, quote_part, quote_value
 from loadledger.sources.scratch import Scratch
@@ -27,6 +29,18 @@ REDO_SUFFIX = "__redo"
 LAYOUT_PROPERTY = "loadledger.partition_expression"
 PORTION_PROPERTY = "loadledger.last_portion"
 REDO_PROPERTY = "loadledger.redo"
+MOST_FILES_PER_TASK = 4
+
+
+@dataclass
+class _Redo:
+    """What `recover` must know besides the saved rows. It is kept as a property of the side table."""
+
+    portion: int | None
+    cluster_by: Sequence[str]
+    emptied: Sequence = ()
+    scattered: bool = False
+    overwrite_mode: str = "dynamic"
 
 
 class Table:
@@ -87,9 +101,12 @@ class Table:
             self._write(f"CREATE TABLE {self.sql_name} {_clauses(layout, comment)} AS", rows, layout)
         return self
 
-    def append(self, rows: DataFrame) -> int:
-        """Add rows, matched to the table's columns by name, and return how many there were."""
-        return self._write(f"INSERT INTO {self.sql_name}", self._as_stored(rows), self.layout)
+    def append(self, rows: DataFrame, gather: bool = True) -> int:
+        """Add rows, matched to the table's columns by name, and return how many there were.
+
+        Rows that all fall in the same partition needn't be gathered by partition, which saves a shuffle.
+        """
+        return self._write(f"INSERT INTO {self.sql_name}", self._as_stored(rows), self.layout if gather else None)
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace all rows with ones that don't come from this table, and return how many there are now."""
@@ -137,16 +154,15 @@ class Table:
         Rows bound for partitions without old rows are simply appended. That happens first, so a stop can leave rows
         doubled until the call is repeated, but never missing.
         """
-
-        def swap(stored: DataFrame) -> DataFrame:
-            kept = join_lookup(stored, keys, keys.columns, "left_anti", null_safe=True)
-            return kept.unionByName(rows.where(lands_in_stale))
-
-        stale = self._count_by_partition(join_lookup(self.read(), keys, keys.columns, "left_semi", null_safe=True))
-        lands_in_stale = _among(self._partition_value(), stale)
-        self.append(rows.where(~holds(lands_in_stale)))
-        if stale:
-            self._rewrite_partitions(stale, swap)
+        with Scratch(self.spark) as scratch:
+            places = self.read().select(*keys.columns, self._partition_value().alias("_partition")).distinct()
+            held = join_lookup(places, keys, keys.columns, "left_semi", null_safe=True)
+            found = Lookup.stage(scratch, held, keys.columns)
+            stale = [row[0] for row in found.rows.select("_partition").distinct().collect()] if found.size else []
+            lands_in_stale = holds(_among(self._partition_value(), stale))
+            self.append(rows.where(~lands_in_stale))
+            if stale:
+                self._rewrite_partitions(stale, lambda old: found.others(old).unionByName(rows.where(lands_in_stale)))
 
     def compact(self, cluster_by: Sequence[str]) -> None:
         """Rewrite all rows into few files, each ordered by the given columns and covering one range of them."""
@@ -157,18 +173,16 @@ class Table:
         redo = Table(self.spark, self.name + REDO_SUFFIX)
         if not redo.exists():
             return
-        note = json.loads(_property(redo.describe(), REDO_PROPERTY))
+        todo = _Redo(**json.loads(_property(redo.describe(), REDO_PROPERTY)))
         rows = self.spark.table(redo.sql_name)
-        statement = self._overwrite_statement("dynamic")
-        if note["cluster_by"]:
-            order = ([self.layout.column] if self.layout else []) + note["cluster_by"]
-            self._write(statement, rows.repartitionByRange(*order).sortWithinPartitions(*order))
-        else:
-            self._write(statement, rows, self.layout)
-        if note["emptied"]:
-            self._drop_partitions(note["emptied"])
-        if note["portion"] is not None:
-            self.spark.sql(f"ALTER TABLE {self.sql_name} SET {_property_clause(PORTION_PROPERTY, note['portion'])}")
+        if todo.cluster_by:
+            order = [*([self.layout.column] if self.layout else []), *todo.cluster_by]
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        self._write(self._overwrite_statement(todo.overwrite_mode), rows, self.layout if todo.scattered else None)
+        if todo.emptied:
+            self._drop_partitions(todo.emptied)
+        if todo.portion is not None:
+            self.spark.sql(f"ALTER TABLE {self.sql_name} SET {_property_clause(PORTION_PROPERTY, todo.portion)}")
         self.spark.sql(f"DROP TABLE {redo.sql_name}")
 
     def _rewrite_partitions(
@@ -179,18 +193,21 @@ class Table:
         path = scratch.new_path()
         rows = self._as_stored(change(self._read_partitions(partitions)))
         rows.write.parquet(path)
-        emptied = []
+        todo = _Redo(portion, cluster_by)
         if self.layout:
             saved = self.spark.read.schema(rows.schema).parquet(path)
-            filled = {row[0] for row in saved.select(self.layout.column).distinct().collect()}
-            emptied = [value for value in partitions if value not in filled]
-            if entered := filled.difference(partitions):
-                # Rows moved into further partitions, which will be overwritten too and must keep what they hold.
-                self._as_stored(self._read_partitions(entered)).write.mode("append").parquet(path)
-        note = json.dumps({"emptied": emptied, "portion": portion, "cluster_by": list(cluster_by)}, default=str)
+            filled, scattered = _spread(saved, self.layout.column)
+            todo.emptied = [value for value in partitions if value not in filled]
+            todo.scattered = scattered and not cluster_by
+            if None in todo.emptied and self._is_external():
+                # Spark can't empty this partition by itself, only along with all others.
+                filled, todo.emptied, todo.overwrite_mode = set(self._all_partitions()), [], "static"
+            if further := filled.difference(partitions):
+                # These will be overwritten too, as when rows move into them, and must keep what they hold.
+                self._as_stored(self._read_partitions(further)).write.mode("append").parquet(path)
         self.spark.sql(
             f"CREATE TABLE {quote_name(self.name + REDO_SUFFIX)} ({rows.schema.toDDL()}) USING parquet "
-            f"LOCATION {quote_value(path)} {_property_clause(REDO_PROPERTY, note)}"
+            f"LOCATION {quote_value(path)} {_property_clause(REDO_PROPERTY, json.dumps(vars(todo), default=str))}"
         )
         self.recover()
         scratch.remove()
@@ -200,6 +217,9 @@ class Table:
         description = self.describe()
         return description["partition_columns"] if _property(description, LAYOUT_PROPERTY) else []
 
+    def _is_external(self) -> bool:
+        return self.describe()["type"] == "EXTERNAL"
+
     def _no_rows(self) -> DataFrame:
         return self.spark.createDataFrame([], self.read().schema).limit(0)
 
@@ -233,7 +253,7 @@ class Table:
         return f"PARTITION ({quote_part(self.layout.column)} = {quote_value(value)})"
 
     def _drop_partitions(self, values: Collection) -> None:
-        if self.describe()["type"] == "EXTERNAL":
+        if self._is_external():
             # Dropping leaves the files of such a table behind, and a later append would bring their rows back.
             for value in values:
                 self.overwrite_partition(value, self._no_rows())
@@ -267,6 +287,17 @@ def _spread_over_cores(spark: SparkSession, enabled: bool) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
+def _spread(rows: DataFrame, column: str) -> tuple[set, bool]:
+    """The partitions that stored rows fall in, and whether copying them as they lie would make many small files.
+
+    A change that needed no shuffle leaves the rows of a partition together, and then the copy needs none either.
+    """
+    tasks = rows.withColumn("_task", F.spark_partition_id()).groupBy(column)
+    found = tasks.agg(F.count_distinct("_task").alias("files"), F.max("_task").alias("last_task")).collect()
+    task_count = max((each.last_task + 1 for each in found), default=0)
+    return {each[0] for each in found}, sum(each.files for each in found) > MOST_FILES_PER_TASK * task_count
+
+
 def _among(value: Column, values: Collection) -> Column:
     listed = value.isin([each for each in values if each is not None])
     return listed | value.isNull() if None in values else listed
