@@ -60,7 +60,8 @@ def fit_failure_model(examples: DataFrame) -> FailureModel:
         "count",
     )
     fitted = LogisticRegression(weightCol="count", regParam=0.001, maxIter=30).fit(training)
-    return FailureModel(step_odds, round(fitted.intercept, DIGITS), fitted.coefficients.toArray().round(DIGITS).tolist())
+    weights = fitted.coefficients.toArray().round(DIGITS).tolist()
+    return FailureModel(step_odds, round(fitted.intercept, DIGITS), weights)
 
 
 def _features(size: Column) -> list[Column]:

@@ -71,6 +71,22 @@ def apply_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     return snapshot.join(deciding, "audit_id", "left_anti").unionByName(changed)
 
 
+def version_history(changes: DataFrame) -> DataFrame:
+    """The rows that each version of the ledger inserted, updated and deleted, latest version first."""
+    return (
+        changes.select(*CHANGE_KEY, "commit_ts")
+        .distinct()
+        .groupBy("commit_version")
+        .agg(
+            F.max("commit_ts").alias("commit_ts"),
+            F.count_if(is_change(INSERT)).alias("inserted_rows"),
+            F.count_if(is_change(POSTIMAGE)).alias("updated_rows"),
+            F.count_if(is_change(DELETE)).alias("deleted_rows"),
+        )
+        .orderBy(F.desc("commit_version"))
+    )
+
+
 def state_transitions(changes: DataFrame) -> DataFrame:
     """Count the updates by the state before and after, and mark which the life cycle provides for."""
     state = F.struct(F.col("processed_flag").alias("flag"), F.col("run_status").alias("status"))

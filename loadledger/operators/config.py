@@ -26,7 +26,7 @@ def lookup_job(config: DataFrame, job_name: str, source: str) -> DataFrame:
 
 
 def job_targets(config: DataFrame, job_name: str, source: str) -> DataFrame:
-    """A job's active targets with their `kind`. Staging gets overwritten, so it takes all of a target's rows to say so."""
+    """A job's active targets with their `kind`. Staging is overwritten, so all of a target's rows must ask for it."""
     always_staging = F.bool_and(F.col("chg_final").eqNullSafe(STAGING))
     kind = F.when(always_staging, STAGING).otherwise(PERMANENT)
     return lookup_job(config, job_name, source).groupBy("target_table").agg(kind.alias("kind"))

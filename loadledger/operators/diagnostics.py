@@ -123,13 +123,14 @@ def _speed_per_step(runs: DataFrame) -> DataFrame:
     # The window sees one row per whole second that some run took, not one per run.
     by_duration = Window.partitionBy("notebook_name").orderBy("seconds")
     whole_step = by_duration.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = histogram.withColumns({"reached": F.sum("runs").over(by_duration), "total": F.sum("runs").over(whole_step)})
+    run_count = F.sum("runs")
+    ranked = histogram.withColumns({"reached": run_count.over(by_duration), "total": run_count.over(whole_step)})
 
     def percentile(percent: int) -> Column:
         return F.min(F.when(F.col("reached") * 100 >= F.col("total") * percent, F.col("seconds")))
 
     return ranked.groupBy("notebook_name").agg(
-        F.sum("runs").alias("run_count"),
+        run_count.alias("run_count"),
         percentile(50).alias("median_seconds"),
         percentile(95).alias("p95_seconds"),
         F.try_divide(F.sum("rows"), F.sum(F.col("seconds") * F.col("counted_runs"))).alias("rows_per_second"),

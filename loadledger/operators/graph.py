@@ -80,7 +80,8 @@ def components(links: DataFrame) -> DataFrame:
         while size or not merges:
             merge = scratch.stage(_choose_leaders(remaining, seed=len(merges)))
             merges.append(merge)
-            remaining, size = scratch.stage_counted(_undirected(_follow(_follow(remaining, "src", merge), "dst", merge)))
+            between_leaders = _follow(_follow(remaining, "src", merge), "dst", merge)
+            remaining, size = scratch.stage_counted(_undirected(between_leaders))
         labels = merges.pop()
         for merge in reversed(merges):
             labels = _follow(merge, "leader", labels)

@@ -17,18 +17,15 @@ def join_lookup(
 ) -> DataFrame:
     """Join rows, whose keys may be hot, to a lookup that has few rows per key.
 
-    Spark broadcasts the lookup if it finds it small. Otherwise it splits oversized partitions of the rows, but only
-    when both sides come straight from a shuffle. A lookup that was just grouped by the key doesn't, and would leave
-    the hot key to one task, so it is given a shuffle of its own.
+    Spark broadcasts the lookup if it finds it small. Otherwise it splits oversized partitions of the rows, but not if
+    the join shares its partitioning with a grouping before or after it, as it would with a lookup that was just
+    grouped by the key. Joining on `greatest(key, key)`, which Spark doesn't know to be the key, rules that out.
     """
     keys = [on] if isinstance(on, str) else list(on)
     aliases = {key: f"_lookup_{key}" for key in keys}
-    lookup = lookup.withColumnsRenamed(aliases).hint("rebalance")
-    if null_safe:
-        matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    else:
-        matches = [F.col(key) == F.col(alias) for key, alias in aliases.items()]
-    return rows.join(lookup, matches, how).drop(*aliases.values())
+    pairs = [(F.greatest(key, key), F.greatest(alias, alias)) for key, alias in aliases.items()]
+    matches = [left.eqNullSafe(right) if null_safe else left == right for left, right in pairs]
+    return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
 def greatest_per_key(
@@ -51,7 +48,8 @@ def count_per_key(key: str, **tables: DataFrame) -> DataFrame:
     The tables are counted together, which takes one shuffle of partial counts and no join.
     """
     tagged = union_all(rows.select(key, F.lit(side).alias("_side")) for side, rows in enumerate(tables.values()))
-    return tagged.groupBy(key).agg(*[F.count_if(F.col("_side") == side).alias(name) for side, name in enumerate(tables)])
+    counts = [F.count_if(F.col("_side") == side).alias(name) for side, name in enumerate(tables)]
+    return tagged.groupBy(key).agg(*counts)
 
 
 def _column(term: Column | str) -> Column:

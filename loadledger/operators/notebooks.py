@@ -50,14 +50,13 @@ def jobs_without_steps(notebooks: DataFrame) -> DataFrame:
 
 def extract_parameters(notebooks: DataFrame) -> DataFrame:
     """The parameters that each file declares or fetches, with the first declared default or else the empty text."""
-    found = notebooks.select(
-        *FILE,
-        declarations("source_text").alias("declarations"),
-        captures("source_text", notebook_text.FETCH).alias("fetched"),
+    kept = notebooks.drop("source_text").columns
+    found = notebooks.withColumns(
+        {"declarations": declarations("source_text"), "fetched": captures("source_text", notebook_text.FETCH)}
     )
     default = notebook_text.first_default(F.col("declarations"), F.col("param"))
     return found.withColumn("param", F.explode(F.array_union("declarations.name", "fetched"))).select(
-        *FILE, "param", default.isNotNull().alias("declared"), F.coalesce(default, F.lit("")).alias("default_value")
+        *kept, "param", default.isNotNull().alias("declared"), F.coalesce(default, F.lit("")).alias("default_value")
     )
 
 
@@ -69,7 +68,7 @@ def extract_table_refs(notebooks: DataFrame) -> DataFrame:
 
 def resolve_tables(notebooks: DataFrame, *directions: str) -> DataFrame:
     """Put each use of a table in place of the text: its `direction` and its `table_name` under the file's defaults."""
-    kept = [name for name in notebooks.columns if name != "source_text"]
+    kept = notebooks.drop("source_text").columns
     uses = notebooks.withColumn("declarations", declarations("source_text")).select(
         *kept, "declarations", _table_uses(*directions)
     )
@@ -77,21 +76,30 @@ def resolve_tables(notebooks: DataFrame, *directions: str) -> DataFrame:
     return uses.select(*kept, "direction", name.alias("table_name"))
 
 
-def chain_steps(notebooks: DataFrame) -> DataFrame:
-    """Each table that a step reads, with the step right before it as `chained_from` if that one writes the table."""
+def step_tables(notebooks: DataFrame) -> DataFrame:
+    """The tables that each step reads and writes. A read is `chained_from` the step right before, if that writes it.
+
+    Files of a folder that share a number form one step. A name with a placeholder left in it never chains.
+    """
     step = [*FOLDER, "step_id"]
     files = _step_files(notebooks).select(*step, "source_text")
     in_order = OrderedRows.of(files.select(step).distinct(), by=FOLDER, order=["step_id"])
     steps = in_order.running(previous=max_before("step_id")).rows
     uses = checkpoint(resolve_tables(files, "read", "write").distinct())
-    reads = uses.where(F.col("direction") == "read")
-    writes = (
-        uses.where(F.col("direction") == "write")
-        .select(*FOLDER, F.col("step_id").alias("previous"), "table_name")
-        .withColumn("chained_from", F.when(~_is_unresolved(), F.col("previous")))
+    offered = uses.where((F.col("direction") == "write") & ~_is_unresolved()).select(
+        *FOLDER,
+        F.col("step_id").alias("previous"),
+        F.lit("read").alias("direction"),
+        "table_name",
+        F.col("step_id").alias("chained_from"),
     )
-    chained = join_lookup(reads, steps, step).join(writes, [*FOLDER, "previous", "table_name"], "left")
-    return chained.select(*step, "table_name", "chained_from")
+    chained = join_lookup(uses, steps, step).join(offered, [*FOLDER, "previous", "direction", "table_name"], "left")
+    return chained.select(*step, "direction", "table_name", "chained_from")
+
+
+def chain_steps(notebooks: DataFrame) -> DataFrame:
+    """Just the reads among the `step_tables`."""
+    return step_tables(notebooks).where(F.col("direction") == "read").drop("direction")
 
 
 def config_drift(config: DataFrame, notebooks: DataFrame) -> DataFrame:

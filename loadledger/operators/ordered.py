@@ -98,7 +98,7 @@ class OrderedRows:
         earlier = Window.partitionBy(*self.by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
         carried = [column.aggregate(name).over(earlier).alias(name) for name, column in columns.items()]
         return (
-            totals.select(F.struct(SLICE, *self.by, *carried).alias("_carry"), F.count("*").over(earlier).alias("_seen"))
+            totals.withColumns({"_carry": F.struct(SLICE, *self.by, *carried), "_seen": F.count("*").over(earlier)})
             .where(F.col("_seen") > 0)
             .select("_carry")
         )

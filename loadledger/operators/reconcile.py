@@ -31,7 +31,7 @@ def reconcile_counts(source: DataFrame, target: DataFrame, ledger: DataFrame) ->
     """The rows that each pending item has in the source and in the target, and how many the target lacks."""
     counts = count_per_key(ITEM, pending=ledger.where(is_pending()), source_count=source, target_count=target)
     difference = F.col("source_count") - F.col("target_count")
-    return counts.where(F.col("pending") > 0).select(ITEM, "source_count", "target_count", difference.alias("difference"))
+    return counts.where(F.col("pending") > 0).drop("pending").withColumn("difference", difference)
 
 
 def item_coverage(source: DataFrame, target: DataFrame, ledger: DataFrame) -> DataFrame:

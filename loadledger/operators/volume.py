@@ -18,8 +18,8 @@ SKETCH_MERGERS = 64
 
 def daily_volume(source: DataFrame, group: str, arrival: str, first: date, last: date) -> DataFrame:
     """Rows per group and UTC `day` of a period, 0 on days without any, for every group that has ever delivered."""
-    day = utc_date(arrival)
-    counts = source.where(F.isnotnull(arrival)).groupBy(group, F.when(day.between(first, last), day).alias("day")).count()
+    day_in_period = F.when(utc_date(arrival).between(first, last), utc_date(arrival))
+    counts = source.where(F.isnotnull(arrival)).groupBy(group, day_in_period.alias("day")).count()
     # A group's map has at most one entry per day of the period.
     entries = F.collect_list(F.when(F.isnotnull("day"), F.struct("day", "count")))
     return (

@@ -26,7 +26,7 @@ from loadledger.plans.registration import (
 )
 from loadledger.plans.setup import create_batch_log, create_ledger
 from loadledger.plans.staging import Cleanup, empty_table
-from loadledger.plans.steps import Step, StepOutput, describe_error, run_step
+from loadledger.plans.steps import Step, StepOutput, describe_error, of_successful, run_step
 from loadledger.plans.targets import check_kind, prepare_target
 from loadledger.schemas import ITEM
 from loadledger.sources.database import CONFIG_TABLE, Database
@@ -183,7 +183,7 @@ def _deliver(db: Database, load: Load, output: StepOutput, items: DataFrame, now
     if output.rows is None:
         return None
     rows = prepare_target(db, target, PERMANENT, output.rows, now)
-    target.replace(output.successful(items).where(F.col("source_count") > 0).select(ITEM), rows)
+    target.replace(of_successful(items, output.results).where(F.col("source_count") > 0).select(ITEM), rows)
     return rows
 
 

@@ -23,7 +23,7 @@ def create_job_config(db: Database, rows: DataFrame | None = None) -> Table:
 
 
 def create_ledger(db: Database, rows: DataFrame | None = None, name: str = LEDGER_TABLE) -> Table:
-    """Create a ledger stored by day of registration, optionally with its first rows. One that exists is left as it is."""
+    """Create a ledger stored by day of registration, optionally with its first rows, unless it exists."""
     return _create(db.table(name), LEDGER, rows, BY_CREATION_DATE, "One row per registration of a work item")
 
 

@@ -5,7 +5,7 @@ batches at once, so anything it aggregates must be grouped by batch. It can fail
 
 * by giving any of the batch's rows a non-null `step_error`, which costs nothing beyond the single pass;
 * by raising. The batches are then halved and run again until those that raise stand alone, which takes about
-  2 * log2(batches) ever smaller runs for each of them.
+  2 * log2(batches) ever smaller runs for each of them. A step that raises the same without any rows fails them all.
 """
 
 from collections.abc import Callable
@@ -36,10 +36,6 @@ class StepOutput:
     rows: DataFrame | None
     results: DataFrame
 
-    def successful(self, rows: DataFrame) -> DataFrame:
-        """Those of the given rows whose batch succeeded."""
-        return join_lookup(rows, self.results.where("success").select("batch_no"), "batch_no", "left_semi")
-
 
 def fail_batch_where(rows: DataFrame, condition: Column, message: Column | str) -> DataFrame:
     """For use in a step: fail the batch of every row that meets the condition. An earlier mark on a row stays."""
@@ -68,32 +64,38 @@ def run_step(rows: DataFrame, batches: DataFrame, step: Step | None, scratch: Sc
     can fail, and the rows pass through unstaged.
     """
     pieces, raised = ([rows], []) if step is None else _stage_output(rows, step, scratch)
-    verdicts = [_verdicts(piece) for piece in pieces]
-    if raised:
-        errors = rows.sparkSession.createDataFrame(raised, "batch_no long, error string")
-        verdicts.append(errors.withColumn("row_count", F.lit(0)))
     success = F.isnull("error")
-    results = batches.join(union_all(verdicts), "batch_no", "left").select(
+    results = batches.join(union_all(map(_verdicts, pieces + raised)), "batch_no", "left").select(
         "batch_no",
         "item_count",
         success.alias("success"),
         F.coalesce("error", F.lit(LOADED)).alias("result_text"),
         F.coalesce(F.when(success, F.col("row_count")), F.lit(0)).alias("rows_written"),
     )
-    output = StepOutput(None, scratch.stage(results))
-    return StepOutput(output.successful(union_all(pieces)).drop(STEP_ERROR), output.results) if pieces else output
+    results = scratch.stage(results)
+    return StepOutput(of_successful(union_all(pieces), results).drop(STEP_ERROR) if pieces else None, results)
+
+
+def of_successful(rows: DataFrame, results: DataFrame) -> DataFrame:
+    """Those of the rows whose batch succeeded."""
+    return join_lookup(rows, results.where("success"), "batch_no", "left_semi")
 
 
-def _verdicts(output: DataFrame) -> DataFrame:
-    error = F.min(STEP_ERROR) if STEP_ERROR in output.columns else F.lit(None).cast("string")
-    return output.groupBy("batch_no").agg(error.alias("error"), F.count("*").alias("row_count"))
+def _verdicts(rows: DataFrame) -> DataFrame:
+    error = F.col(STEP_ERROR) if STEP_ERROR in rows.columns else F.lit(None).cast("string")
+    # Counted first, because taking the least text straight away would make Spark sort all the rows.
+    counts = rows.groupBy("batch_no", error.alias("error")).count()
+    return counts.groupBy("batch_no").agg(F.min("error").alias("error"), F.sum("count").alias("row_count"))
 
 
-def _stage_output(rows: DataFrame, step: Step, scratch: Scratch) -> tuple[list[DataFrame], list[tuple[int, str]]]:
-    """The staged output in one or more pieces, and the batches on which the step raised, with their errors."""
+def _stage_output(rows: DataFrame, step: Step, scratch: Scratch) -> tuple[list[DataFrame], list[DataFrame]]:
+    """The pieces of staged output, and frames that mark the batches on which the step raised with a `step_error`."""
     whole = _attempt(rows, step, scratch)
     if isinstance(whole, DataFrame):
         return [whole], []
+    without_rows = _attempt(rows.limit(0), step, scratch)
+    if isinstance(without_rows, str) and without_rows == whole:
+        return [], [rows.select("batch_no", F.lit(whole).alias(STEP_ERROR))]
 
     # Stored in batch order, so that each further run reads only the files of its own batches.
     by_batch = scratch.stage(rows.hint("rebalance", "batch_no").sortWithinPartitions("batch_no"))
@@ -103,7 +105,7 @@ def _stage_output(rows: DataFrame, step: Step, scratch: Scratch) -> tuple[list[D
         part, error = suspects.pop()
         low, high = part.agg(F.min("batch_no"), F.max("batch_no")).first()
         if low == high:
-            raised.append((low, describe_error(error)))
+            raised.append((low, error))
             continue
         middle = (low + high) // 2
         for bounds in ((low, middle), (middle + 1, high)):
@@ -113,10 +115,11 @@ def _stage_output(rows: DataFrame, step: Step, scratch: Scratch) -> tuple[list[D
                 pieces.append(outcome)
             else:
                 suspects.append((half, outcome))
-    return pieces, raised
+    return pieces, [rows.sparkSession.createDataFrame(raised, f"batch_no long, {STEP_ERROR} string")]
 
 
-def _attempt(rows: DataFrame, step: Step, scratch: Scratch) -> DataFrame | Exception:
+def _attempt(rows: DataFrame, step: Step, scratch: Scratch) -> DataFrame | str:
+    """The step's staged output, or else what it raised."""
     try:
         output = step(rows)
         return scratch.stage(output.withColumns({name: F.col(name) for name in (ITEM, "batch_no")}))
@@ -124,4 +127,4 @@ def _attempt(rows: DataFrame, step: Step, scratch: Scratch) -> DataFrame | Excep
         # The step doesn't fit the source, or drops the item or the batch. No batch is to blame for that.
         raise
     except Exception as error:
-        return error
+        return describe_error(error)

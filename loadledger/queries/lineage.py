@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loadledger.operators import dependencies, notebooks
+from loadledger.operators.job_parameters import shared_parameters, table_parameters
 from loadledger.plans.lineage import scan_notebooks
 from loadledger.queries.stock import NOTEBOOKS, tables
 from loadledger.sources.database import CONFIG_TABLE
@@ -33,6 +34,16 @@ def chained_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     return notebooks.chain_steps(tables(spark, data_dir).read(NOTEBOOKS))
 
 
+def job_table_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The job-level parameter that carries each table that a job's steps read or write."""
+    return table_parameters(tables(spark, data_dir).read(NOTEBOOKS))
+
+
+def job_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parameters that each job must supply to its steps, and whether the steps agree on their defaults."""
+    return shared_parameters(tables(spark, data_dir).read(NOTEBOOKS))
+
+
 def downstream_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every table, all tables that a failed or late load of it would affect."""
     return dependencies.downstream_impact(tables(spark, data_dir).read(CONFIG_TABLE))

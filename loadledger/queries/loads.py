@@ -148,7 +148,8 @@ def retry_failed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     taken = db.read(LEDGER_TABLE).join(db.folder.read(LEDGER_TABLE).where(is_queued()), "audit_id", "left_semi")
     states = taken.select("audit_id", ITEM, "batch_no", "processed_flag", "run_status", "error_count", "job_end_time")
     tried = _with_count(states, db.read(BATCH_LOG_TABLE), "batch_no", "attempts")
-    return _with_count(tried.withColumn("attempts", F.col("attempts").cast("int")), db.read(FINAL), ITEM, "target_count")
+    loaded = _with_count(tried, db.read(FINAL), ITEM, "target_count")
+    return loaded.withColumn("attempts", F.col("attempts").cast("int"))
 
 
 def _with_count(rows: DataFrame, counted: DataFrame, key: str, name: str) -> DataFrame:

@@ -6,7 +6,8 @@ from loadledger.operators import reports
 from loadledger.operators.tallies import DAILY_SUMMARY
 from loadledger.plans import summaries
 from loadledger.plans.setup import SUMMARY_VIEW
-from loadledger.queries.stock import BACKUP, FEED, NOW, RESULTS, read_ledger, sandbox, tables
+from loadledger.queries.stock import BACKUP, FEED, NOW, RESULTS, STAGED, read_ledger, sandbox, tables
+from loadledger.sources.database import CONFIG_TABLE
 
 
 def pending_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +40,21 @@ def ledger_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.ledger_health(read_ledger(spark, data_dir))
 
 
+def config_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The control table's size and its newest row."""
+    return reports.config_health(tables(spark, data_dir).read(CONFIG_TABLE))
+
+
+def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of staging cleanup: the number of rows that it would remove."""
+    return reports.row_count(tables(spark, data_dir).read(STAGED))
+
+
+def verify_empty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the staging target is empty, as it should be between runs."""
+    return reports.verify_empty(tables(spark, data_dir).read(STAGED))
+
+
 def recent_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals by status of the rows finished in the last hour, and their number in the last minute."""
     return reports.recent_status_summary(read_ledger(spark, data_dir), NOW)

@@ -89,10 +89,10 @@ def replay_final_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     db = sandbox(spark, data_dir)
     db.copy(FINAL, BY_BATCH)
     replayed = repairs.replay_batches(db, SOURCE, FINAL, now=NOW)
-    before = count_per_key("batch_no", replays=replayed, rows_before=db.folder.read(FINAL))
-    after = db.read(FINAL).groupBy("batch_no").agg(F.count("*").alias("rows_after"), F.sum("amount").alias("amount_after"))
-    both = join_lookup(before, after, "batch_no", "left", null_safe=True).fillna({"rows_after": 0})
-    return both.select("batch_no", (F.col("replays") > 0).alias("replayed"), "rows_before", "rows_after", "amount_after")
+    before = count_per_key("batch_no", replayed=replayed, rows_before=db.folder.read(FINAL))
+    sizes = [F.count("*").alias("rows_after"), F.sum("amount").alias("amount_after")]
+    both = join_lookup(before, db.read(FINAL).groupBy("batch_no").agg(*sizes), "batch_no", "left", null_safe=True)
+    return both.fillna({"rows_after": 0}).withColumn("replayed", F.col("replayed") > 0)
 
 
 def load_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:

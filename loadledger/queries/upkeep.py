@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadledger.functions.states import is_pending
 from loadledger.functions.times import seconds_between
-from loadledger.operators.change_feed import diff_snapshots
+from loadledger.operators.change_feed import diff_snapshots, version_history
 from loadledger.operators.transitions import has_timed_out
 from loadledger.plans import upkeep
 from loadledger.queries.stock import BACKUP, FEED, FINAL, NOW, RESULTS, SOURCE, STEP_NAME, sandbox, tables
@@ -91,3 +91,8 @@ def diff_ledger_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger as it stood at 04:30 UTC on 1 March 2025, restored from its backup and its change feed."""
     return upkeep.restore_ledger(sandbox(spark, data_dir), BACKUP, FEED, RESTORE_POINT, into="restored_ledger").read()
+
+
+def ledger_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each committed version did to the ledger, latest first: the list to choose a restore point from."""
+    return version_history(tables(spark, data_dir).read(FEED))

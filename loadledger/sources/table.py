@@ -7,7 +7,7 @@ has changed; if it stops later, `recover` finishes the copy. A table must have o
 
 import json
 from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any, Self
@@ -270,17 +270,17 @@ class Table:
         if gather_by:
             rows = rows.hint("rebalance", gather_by.column)
         template = statement.replace("{", "{{").replace("}", "}}") + " SELECT * FROM {rows}"
-        with _spread_over_cores(self.spark, enabled=gather_by is not None):
+        with _using_all_cores(self.spark) if gather_by else nullcontext():
             self.spark.sql(template, rows=rows.observe(written, F.count("*").alias("rows")))
         return written.get["rows"]
 
 
 @contextmanager
-def _spread_over_cores(spark: SparkSession, enabled: bool) -> Iterator[None]:
+def _using_all_cores(spark: SparkSession) -> Iterator[None]:
     """Keep Spark from handing many small partitions to one task: opening their files costs more than their bytes."""
     setting = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
     before = spark.conf.get(setting)
-    spark.conf.set(setting, "1k" if enabled else before)
+    spark.conf.set(setting, "1k")
     try:
         yield
     finally:

@@ -1,6 +1,6 @@
 """Jobs over a stream of the ledger's changes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -15,6 +15,7 @@ from loadledger.sources.database import Database
 from loadledger.sources.layouts import by_date, by_id_block
 from loadledger.sources.quoting import quote_value
 from loadledger.sources.scratch import Scratch
+from loadledger.sources.table import Table
 from loadledger.streaming.runner import for_each_portion
 from loadledger.streaming.source_jobs import LATEST_SUFFIX
 
@@ -79,12 +80,7 @@ def watch_attempts(
         fresh = change_feed.attempt_marks(rows).distinct()
         marks = db.table(overdue + MARKS_SUFFIX).create(fresh.schema, by_id_block("audit_id", db.partitions))
         marks.append(fresh)
-        tick = rows.agg(F.lit(portion).cast("long").alias(PORTION), F.max("commit_ts").alias("feed_time"))
-        ticks = db.table(overdue + CLOCK_SUFFIX).create(tick.schema)
-        ticks.append(tick)
-        before, after = (
-            ticks.read().where(F.col(PORTION) <= last).agg(F.max("feed_time")).scalar() for last in (portion - 1, portion)
-        )
+        before, after = _advance_clock(db.table(overdue + CLOCK_SUFFIX), rows, portion)
         timeout, started = F.make_dt_interval(secs=F.lit(timeout_seconds)), F.col("commit_ts")
         falling_due = marks.read().where(F.col("is_start") & started.between(before - timeout, after - timeout))
         with Scratch(db.spark) as scratch:
@@ -97,3 +93,12 @@ def watch_attempts(
 
     db.table(overdue).create(OVERDUE_ATTEMPTS, by_id_block("audit_id", db.partitions))
     return for_each_portion(db, changes, apply)
+
+
+def _advance_clock(ticks: Table, changes: DataFrame, portion: int) -> tuple[Column, Column]:
+    """Note a portion's latest commit time, and return the feed's time before and after that portion."""
+    tick = changes.agg(F.lit(portion).cast("long").alias(PORTION), F.max("commit_ts").alias("feed_time"))
+    ticks.create(tick.schema).append(tick)
+    micros = F.unix_micros("feed_time")
+    before, after = ticks.read().agg(F.max(F.when(F.col(PORTION) < portion, micros)), F.max(micros)).first()
+    return F.timestamp_micros(F.lit(before).cast("long")), F.timestamp_micros(F.lit(after).cast("long"))
