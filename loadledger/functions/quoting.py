@@ -1,4 +1,4 @@
-"""Quoting for the catalog statements that take no bound parameters. Names may come from data."""
+"""Quoting for the pieces of SQL that take no bound parameters. Names may come from data."""
 
 
 def quote_name(name: str) -> str:

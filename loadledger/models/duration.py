@@ -13,7 +13,7 @@ from loadledger.functions.states import is_finished
 from loadledger.functions.times import seconds_between
 from loadledger.models.features import item_size, size_class
 from loadledger.operators.keyed import join_lookup
-from loadledger.sources.scratch import checkpoint
+from loadledger.scratch import checkpoint
 
 
 @dataclass(frozen=True)

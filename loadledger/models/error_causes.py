@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loadledger.operators import graph
 from loadledger.operators.keyed import greatest_per_key, join_lookup
-from loadledger.sources.scratch import checkpoint
+from loadledger.scratch import checkpoint
 
 # Common reasons for a load to fail, with patterns for the phrases that give them away. The first match counts.
 KNOWN_CAUSES = {

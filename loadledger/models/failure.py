@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loadledger.functions.states import is_finished, went_wrong
 from loadledger.models.features import size_class
 from loadledger.operators.keyed import join_lookup
-from loadledger.sources.scratch import checkpoint
+from loadledger.scratch import checkpoint
 
 # A step's failure rate is drawn toward the overall rate as if it had this many further, average examples.
 PRIOR_EXAMPLES = 20

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadledger.operators.volume import daily_volume
-from loadledger.sources.scratch import checkpoint
+from loadledger.scratch import checkpoint
 
 # A day is an outlier if it misses the expected count by more than this share of it, plus what chance explains.
 OUTLIER_SHARE = 0.3

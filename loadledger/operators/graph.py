@@ -7,11 +7,11 @@ costs no more than its links.
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadledger.operators.keyed import join_lookup, union_all
-from loadledger.sources.scratch import Scratch, checkpoint
+from loadledger.scratch import Scratch, checkpoint
 
 LEVELS_PER_PASS = 6
 
@@ -93,11 +93,10 @@ def _undirected(links: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    def ranked(column: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), column).alias("rank"), F.col(column).alias("name"))
-
-    neighbours = links.selectExpr("stack(2, src, dst, dst, src) AS (node, neighbour)")
-    return neighbours.groupBy("node").agg(F.min(F.least(ranked("node"), ranked("neighbour")))["name"].alias("leader"))
+    choices = links.selectExpr("stack(4, src, src, src, dst, dst, src, dst, dst) AS (node, choice)")
+    chosen = choices.groupBy("node").agg(F.expr(f"min_by(choice, (xxhash64({seed}, choice), choice)) AS leader"))
+    # Going on to the leader's own leader about halves the number of passes.
+    return _follow(chosen, "leader", chosen)
 
 
 def _follow(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loadledger.operators.keyed import join_lookup
 from loadledger.operators.notebooks import deployed_steps, extract_parameters, step_tables
 from loadledger.operators.ordered import OrderedRows, sum_before
-from loadledger.sources.scratch import checkpoint
+from loadledger.scratch import checkpoint
 
 # Job-level names of table parameters, and the spellings of the environment that share one job parameter.
 SOURCE_PARAMETER = "s_source"

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadledger.functions.quoting import quote_part
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, with columns matched by name."""
@@ -23,8 +25,9 @@ def join_lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     aliases = {key: f"_lookup_{key}" for key in keys}
-    pairs = [(F.greatest(key, key), F.greatest(alias, alias)) for key, alias in aliases.items()]
-    matches = [left.eqNullSafe(right) if null_safe else left == right for left, right in pairs]
+    equals = "<=>" if null_safe else "="
+    pairs = [map(quote_part, pair) for pair in aliases.items()]
+    matches = [F.expr(f"greatest({key}, {key}) {equals} greatest({alias}, {alias})") for key, alias in pairs]
     return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 

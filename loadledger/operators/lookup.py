@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loadledger.functions.states import holds
 from loadledger.operators.keyed import join_lookup
-from loadledger.sources.scratch import Scratch
+from loadledger.scratch import Scratch
 
 # The filter has at most this many 64-bit words, which bounds its broadcast whatever the number of keys.
 MOST_WORDS = 1 << 22

@@ -8,9 +8,9 @@ from loadledger.functions.notebook_text import captures, declarations, step_numb
 from loadledger.functions.states import is_active
 from loadledger.operators.keyed import join_lookup
 from loadledger.operators.ordered import OrderedRows, max_before, sum_before
-from loadledger.sources.notebook_files import MAIN_FOLDER
-from loadledger.sources.scratch import checkpoint
+from loadledger.scratch import checkpoint
 
+MAIN_FOLDER = "main"
 FIXED_FOLDER = "fixed"
 FOLDER = ["job_name", "folder"]
 FILE = [*FOLDER, "file_name"]

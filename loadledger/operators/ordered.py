@@ -13,7 +13,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadledger.sources.scratch import checkpoint
+from loadledger.scratch import checkpoint
 
 SLICE = "_slice"
 

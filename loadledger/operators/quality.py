@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loadledger.functions.quoting import quote_part
 from loadledger.functions.states import FINISHED, PENDING
 from loadledger.operators.reconcile import repeated_keys
 from loadledger.schemas import ITEM, JOB_CONFIG_KEY, MAX_ERROR_MESSAGE_LENGTH
-from loadledger.sources.quoting import quote_part
 
 
 @dataclass(frozen=True)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from loadledger.functions.states import holds, is_finished
 from loadledger.operators.merging import ChangeColumns, build_history, latest_changes, merge_changes
+from loadledger.scratch import Scratch
 from loadledger.sources.database import Database
-from loadledger.sources.scratch import Scratch
 
 
 def merge_staged_changes(db: Database, staged: DataFrame, current: str, columns: ChangeColumns) -> None:

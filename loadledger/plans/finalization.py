@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadledger.functions.states import SUCCESS, has_errors, in_batch, is_pending
@@ -12,24 +12,23 @@ from loadledger.operators.reconcile import target_count
 from loadledger.operators.registration import pending_records
 from loadledger.operators.reports import recent_status_summary
 from loadledger.operators.transitions import finalize
+from loadledger.scratch import checkpoint
 from loadledger.sources.database import Database
 
-PREVIEW_ROWS = 10
-
 
 @dataclass(frozen=True)
 class Finalization:
     """The outcome of a finalization.
 
-    `pending_preview` lists the oldest rows as they were before it, and `target_rows` counts the target's rows of all
-    items that were pending. `recent_summary` totals the rows finished within the last hour by status.
+    `pending_before` lists the closed rows as they were before it, and `target_rows` counts the target's rows of their
+    items. `recent_summary` totals the rows finished within the last hour by status.
     """
 
     status: str
     finalized_rows: int
     finalized_with_errors: int
     target_rows: int | None
-    pending_preview: list[Row]
+    pending_before: DataFrame
     recent_summary: DataFrame
 
 
@@ -42,11 +41,9 @@ def finalize_run(
     """
     now = clock(now)
     ledger = db.ledger()
-    before = ledger.read()
-    pending = pending_records(before, batch_no)
-    preview = pending.orderBy("audit_id").take(PREVIEW_ROWS)
+    pending = checkpoint(pending_records(ledger.read(), batch_no))
     with_errors = pending.agg(F.count_if(has_errors())).first()[0]
-    target_rows = target_count(db.read(target), before, batch_no).first()[0] if target else None
+    target_rows = target_count(db.read(target), pending).first()[0] if target else None
     finalized = ledger.update(is_pending() & in_batch(batch_no), lambda rows: finalize(rows, now, batch_no))
     summary = recent_status_summary(ledger.read(), now, batch_no)
-    return Finalization(SUCCESS, finalized, with_errors, target_rows, preview, summary)
+    return Finalization(SUCCESS, finalized, with_errors, target_rows, pending, summary)

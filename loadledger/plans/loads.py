@@ -10,12 +10,19 @@ from pyspark.sql import functions as F
 from loadledger.functions.states import FAILED, PERMANENT, SKIPPED, STAGING, SUCCESS, is_pending, is_queued
 from loadledger.functions.times import clock
 from loadledger.operators import transitions
-from loadledger.operators.batching import assign_batches, item_batches, last_batch_no, plan_batches, queued_batches
+from loadledger.operators.batching import assign_batches, last_batch_no, plan_batches
 from loadledger.operators.config import is_staging_target, job_targets
-from loadledger.operators.lookup import Lookup
 from loadledger.operators.reconcile import with_row_count
 from loadledger.plans.finalization import Finalization, finalize_run
-from loadledger.plans.processing import BatchRun, log_run, process_batches, write_rows
+from loadledger.plans.processing import (
+    BatchRun,
+    Processed,
+    log_run,
+    of_successful,
+    process_batches,
+    run_pending,
+    write_rows,
+)
 from loadledger.plans.registration import (
     INCREMENTAL,
     REQUEUE,
@@ -26,11 +33,11 @@ from loadledger.plans.registration import (
 )
 from loadledger.plans.setup import create_batch_log, create_ledger
 from loadledger.plans.staging import Cleanup, empty_table
-from loadledger.plans.steps import Step, StepOutput, describe_error, of_successful, run_step
+from loadledger.plans.steps import Step, describe_error
 from loadledger.plans.targets import check_kind, prepare_target
 from loadledger.schemas import ITEM
+from loadledger.scratch import Scratch
 from loadledger.sources.database import CONFIG_TABLE, Database
-from loadledger.sources.scratch import Scratch
 
 Consumer = Callable[[DataFrame], object]
 
@@ -152,14 +159,11 @@ def orchestrated_run(
 def _load_started(db: Database, load: Load, now: datetime) -> Run:
     ledger, target = db.ledger(), db.table(load.target)
     with Scratch(db.spark) as scratch:
-        queued, source = ledger.read().where(is_queued()), db.read(load.source).drop("batch_no")
-        items, item_count = scratch.stage_counted(with_row_count(item_batches(queued), source, "source_count"))
-        taken = Lookup(items.select(ITEM, "batch_no"), [ITEM], item_count).attach_to(source)
-        output = run_step(taken, queued_batches(queued), load.step, scratch)
-        delivered = _deliver(db, load, output, items, now)
-        error = _consume(load.consumer, delivered)
-        results = output.results if error is None else _all_failed(output.results, error)
-        counts = with_row_count(items, target.read() if target.exists() else items.limit(0), "target_count")
+        processed = run_pending(db, load.source, load.step, scratch)
+        error = _consume(load.consumer, _deliver(db, load, processed, now))
+        results = processed.results if error is None else _all_failed(processed.results, error)
+        stored = target.read() if target.exists() else processed.items.limit(0)
+        counts = with_row_count(processed.items, stored, "target_count")
 
         def count_and_settle(rows: DataFrame) -> DataFrame:
             return transitions.settle(transitions.record_counts(rows, counts, now, is_queued()), results, now)
@@ -174,16 +178,17 @@ def _load_started(db: Database, load: Load, now: datetime) -> Run:
     return run
 
 
-def _deliver(db: Database, load: Load, output: StepOutput, items: DataFrame, now: datetime) -> DataFrame | None:
+def _deliver(db: Database, load: Load, processed: Processed, now: datetime) -> DataFrame | None:
     """Store the step's output in the target and return it. An item without source rows keeps its earlier rows."""
     target = db.table(load.target)
     if load.kind == STAGING:
-        write_rows(db, load.target, STAGING, output.rows, now)
+        write_rows(db, load.target, STAGING, processed.rows, now)
         return target.read() if target.exists() else None
-    if output.rows is None:
+    if processed.rows is None:
         return None
-    rows = prepare_target(db, target, PERMANENT, output.rows, now)
-    target.replace(of_successful(items, output.results).where(F.col("source_count") > 0).select(ITEM), rows)
+    rows = prepare_target(db, target, PERMANENT, processed.rows, now)
+    loaded = of_successful(processed.items, processed.results).where(F.col("source_count") > 0)
+    target.replace(loaded.select(ITEM), rows)
     return rows
 
 

@@ -14,14 +14,33 @@ from loadledger.functions.states import PERMANENT, STAGING, is_queued
 from loadledger.functions.times import clock
 from loadledger.operators.batching import item_batches, queued_batches
 from loadledger.operators.config import job_targets
+from loadledger.operators.keyed import join_lookup
 from loadledger.operators.lookup import Lookup
+from loadledger.operators.reconcile import with_row_count
 from loadledger.operators.reports import run_totals
 from loadledger.plans.setup import create_batch_log
-from loadledger.plans.steps import Step, StepOutput, run_step
+from loadledger.plans.steps import Step, run_step
 from loadledger.plans.targets import check_kind, prepare_target
 from loadledger.schemas import ITEM
+from loadledger.scratch import Scratch
 from loadledger.sources.database import CONFIG_TABLE, LEDGER_TABLE, Database
-from loadledger.sources.scratch import Scratch
+
+LOADED = "Loaded"
+
+
+@dataclass(frozen=True)
+class Processed:
+    """The pending batches after the step, before anything is written to a target.
+
+    Attributes:
+        items: every batched pending item, with its batch_no and source_count.
+        rows: the step's output for the batches that succeeded; None if it raised on all, leaving its columns unknown.
+        results: every batch's item_count, success, result_text and rows_written.
+    """
+
+    items: DataFrame
+    rows: DataFrame | None
+    results: DataFrame
 
 
 @dataclass(frozen=True)
@@ -89,11 +108,38 @@ def load_job_targets(
     return loads
 
 
-def run_pending(db: Database, source: str, step: Step | None, scratch: Scratch) -> StepOutput:
-    """Run the step on the source rows of the batches that the stored ledger has pending."""
-    ledger = db.read_settled(LEDGER_TABLE)
-    items = Lookup.stage(scratch, item_batches(ledger.where(is_queued())), [ITEM])
-    return run_step(items.attach_to(db.read(source).drop("batch_no")), queued_batches(ledger), step, scratch)
+def run_pending(db: Database, source: str, step: Step | None, scratch: Scratch) -> Processed:
+    """Run the step on the source rows of the batches that the stored ledger has pending.
+
+    Without a step no batch can fail, so the rows aren't staged and go straight from the source to the target.
+    """
+    queued, rows = db.read_settled(LEDGER_TABLE).where(is_queued()), db.read(source).drop("batch_no")
+    items, item_count = scratch.stage_counted(with_row_count(item_batches(queued), rows, "source_count"))
+    output = Lookup(items.select(ITEM, "batch_no"), [ITEM], item_count).attach_to(rows)
+    if step:
+        output, verdicts = run_step(output, step, scratch)
+    else:
+        verdicts = items.groupBy("batch_no").agg(F.lit(None).alias("error"), F.sum("source_count").alias("row_count"))
+    success = F.isnull("error")
+    results = scratch.stage(
+        queued_batches(queued)
+        .join(verdicts, "batch_no", "left")
+        .select(
+            "batch_no",
+            "item_count",
+            success.alias("success"),
+            F.coalesce("error", F.lit(LOADED)).alias("result_text"),
+            F.coalesce(F.when(success, F.col("row_count")), F.lit(0)).alias("rows_written"),
+        )
+    )
+    if step and output is not None:
+        output = of_successful(output, results)
+    return Processed(items, output, results)
+
+
+def of_successful(rows: DataFrame, results: DataFrame) -> DataFrame:
+    """Those of the rows whose batch succeeded."""
+    return join_lookup(rows, results.where("success"), "batch_no", "left_semi")
 
 
 def write_rows(db: Database, target: str, kind: str, rows: DataFrame | None, now: datetime) -> int:

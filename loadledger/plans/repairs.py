@@ -17,8 +17,8 @@ from loadledger.operators.reconcile import late_records, repeated_keys, with_row
 from loadledger.plans.steps import Step, apply_strictly
 from loadledger.plans.targets import prepare_target
 from loadledger.schemas import ITEM
+from loadledger.scratch import Scratch, checkpoint
 from loadledger.sources.database import LEDGER_TABLE, Database
-from loadledger.sources.scratch import Scratch, checkpoint
 
 COPIES_SUFFIX = "_copies"
 

@@ -9,32 +9,18 @@ batches at once, so anything it aggregates must be grouped by batch. It can fail
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadledger.operators.keyed import join_lookup, union_all
+from loadledger.operators.keyed import union_all
 from loadledger.schemas import ITEM, MAX_ERROR_MESSAGE_LENGTH
-from loadledger.sources.scratch import Scratch
+from loadledger.scratch import Scratch
 
 Step = Callable[[DataFrame], DataFrame]
 
 STEP_ERROR = "step_error"
-LOADED = "Loaded"
-
-
-@dataclass(frozen=True)
-class StepOutput:
-    """The `rows` of the batches that succeeded, and the staged `results` of all.
-
-    A result has batch_no, item_count, success, result_text and rows_written. `rows` is None if the step raised on
-    every batch, because its columns are then unknown.
-    """
-
-    rows: DataFrame | None
-    results: DataFrame
 
 
 def fail_batch_where(rows: DataFrame, condition: Column, message: Column | str) -> DataFrame:
@@ -57,28 +43,14 @@ def describe_error(error: Exception) -> str:
     return f"{type(error).__name__}: {error}"[:MAX_ERROR_MESSAGE_LENGTH]
 
 
-def run_step(rows: DataFrame, batches: DataFrame, step: Step | None, scratch: Scratch) -> StepOutput:
-    """Run a step on the rows of the given batches, each of which has a `batch_no` and an `item_count`.
+def run_step(rows: DataFrame, step: Step, scratch: Scratch) -> tuple[DataFrame | None, DataFrame]:
+    """Run a step and stage its output, so that nothing reaches a target before its whole batch has passed.
 
-    The output is staged, so that nothing reaches a target before its whole batch has passed. Without a step no batch
-    can fail, and the rows pass through unstaged.
+    Returns that output, which is None if the step raised on every batch, and for each batch that had rows its
+    `error`, if any, and its `row_count`.
     """
-    pieces, raised = ([rows], []) if step is None else _stage_output(rows, step, scratch)
-    success = F.isnull("error")
-    results = batches.join(union_all(map(_verdicts, pieces + raised)), "batch_no", "left").select(
-        "batch_no",
-        "item_count",
-        success.alias("success"),
-        F.coalesce("error", F.lit(LOADED)).alias("result_text"),
-        F.coalesce(F.when(success, F.col("row_count")), F.lit(0)).alias("rows_written"),
-    )
-    results = scratch.stage(results)
-    return StepOutput(of_successful(union_all(pieces), results).drop(STEP_ERROR) if pieces else None, results)
-
-
-def of_successful(rows: DataFrame, results: DataFrame) -> DataFrame:
-    """Those of the rows whose batch succeeded."""
-    return join_lookup(rows, results.where("success"), "batch_no", "left_semi")
+    pieces, raised = _stage_output(rows, step, scratch)
+    return union_all(pieces).drop(STEP_ERROR) if pieces else None, union_all(map(_verdicts, pieces + raised))
 
 
 def _verdicts(rows: DataFrame) -> DataFrame:

@@ -17,8 +17,8 @@ from loadledger.operators.reconcile import reconcile_counts
 from loadledger.operators.transitions import BATCH_TIMEOUT_SECONDS, RETENTION_DAYS
 from loadledger.plans.setup import create_ledger
 from loadledger.schemas import ITEM
+from loadledger.scratch import Scratch, checkpoint
 from loadledger.sources.database import Database
-from loadledger.sources.scratch import Scratch, checkpoint
 from loadledger.sources.table import Table
 
 

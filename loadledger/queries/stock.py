@@ -9,8 +9,8 @@ from loadledger.operators.merging import ChangeColumns
 from loadledger.plans.steps import fail_batch_where
 from loadledger.schemas import BATCH_RESULTS, ITEM, JOB_CONFIG, LEDGER, LEDGER_CHANGES
 from loadledger.sources.database import CONFIG_TABLE, LEDGER_TABLE
-from loadledger.sources.folder import Sandbox, TableFolder
-from loadledger.sources.layouts import BY_CREATION_DATE, by_batch_slot
+from loadledger.sources.folder import FEWEST_PARTITIONS, Sandbox, TableFolder
+from loadledger.sources.layouts import by_batch_slot, by_period
 
 JOB = "LOAD_STOCK"
 STEP_NAME = "/loads/stock"
@@ -74,13 +74,13 @@ def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sandbox(spark: SparkSession, data_dir: str, *changed: str) -> Sandbox:
-    """A sandbox on the stock tables, with its own copies of those to be changed, laid out as the jobs would."""
+    """A sandbox on the stock tables, with its own copies of those to be changed, partitioned to suit their size."""
     db = Sandbox(tables(spark, data_dir))
     layouts = {
-        LEDGER_TABLE: BY_CREATION_DATE,
+        LEDGER_TABLE: by_period("create_ts", days=max((NOW.date() - FIRST_DAY).days // db.partitions, 1)),
         FINAL: by_batch_slot(db.partitions),
         CURRENT: db.keyed_layout(STOCK_CHANGES.key),
     }
     for name in changed:
-        db.copy(name, layouts.get(name))
+        db.copy(name, layouts.get(name), gather=db.partitions > FEWEST_PARTITIONS)
     return db

@@ -7,7 +7,7 @@ from typing import Any, Self
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from loadledger.sources.paths import locate
+from loadledger.paths import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

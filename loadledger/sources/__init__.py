@@ -1 +1 @@
-"""Where rows are read and stored: catalog tables, scratch space and folders of files."""
+"""Where rows are read and stored: catalog tables and folders of files."""

@@ -5,8 +5,8 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadledger.functions.quoting import quote_name, quote_value
 from loadledger.sources.layouts import Layout, by_key_hash
-from loadledger.sources.quoting import quote_name, quote_value
 from loadledger.sources.table import Table
 
 CONFIG_TABLE = "job_config"

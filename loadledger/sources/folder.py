@@ -10,11 +10,11 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from loadledger.functions.quoting import quote_name, quote_part
+from loadledger.paths import locate, stored_bytes
+from loadledger.scratch import Scratch
 from loadledger.sources.database import Database
 from loadledger.sources.layouts import Layout
-from loadledger.sources.paths import locate, stored_bytes
-from loadledger.sources.quoting import quote_name, quote_part
-from loadledger.sources.scratch import Scratch
 from loadledger.sources.table import Table
 
 BYTES_PER_PARTITION = 1 << 30
@@ -80,9 +80,9 @@ class Sandbox(Database):
         """The sandbox's own table of that name, or else the folder's."""
         return super().read(name) if self.has_table(name) else self.folder.read(name)
 
-    def copy(self, name: str, layout: Layout | None = None) -> Table:
+    def copy(self, name: str, layout: Layout | None = None, gather: bool = True) -> Table:
         """Store a copy of one of the folder's tables for jobs to change."""
-        return self.table(name).create_from(self.folder.read(name), layout)
+        return self.table(name).create_from(self.folder.read(name), layout, gather=gather)
 
     def link(self, name: str) -> None:
         """Enter one of the folder's tables in the catalog as a view, through which it can't be changed."""

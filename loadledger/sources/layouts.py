@@ -2,9 +2,10 @@
 
 from dataclasses import dataclass
 
+from loadledger.functions.quoting import quote_part
 from loadledger.functions.times import utc_date_sql
-from loadledger.sources.quoting import quote_part
 
+BATCHES_PER_TURN = 256
 IDS_PER_BLOCK = 1 << 18
 
 
@@ -20,17 +21,17 @@ BY_BATCH = Layout("batch_no")
 BY_CREATION_DATE = Layout("create_date", utc_date_sql("create_ts"))
 
 
-def by_date(column: str) -> Layout:
-    """One partition per UTC date of a timestamp column."""
-    return Layout(f"{column}_date", utc_date_sql(column))
+def by_period(column: str, days: int) -> Layout:
+    """One partition per so many days of a timestamp column, for tables too small to fill one a day."""
+    return Layout(f"{column}_period", f"unix_date({utc_date_sql(column)}) div {days}")
 
 
 def by_batch_slot(partitions: int) -> Layout:
-    """One partition per batch until there are `partitions` of them; later batches share those in turn.
+    """Batches take turns in a fixed number of partitions; one each would flood the catalog when batches are small.
 
-    Small batches over a large source would otherwise flood the catalog with partitions.
+    With few partitions, runs of consecutive batches share one, so that the recent batches still touch only some.
     """
-    return Layout("batch_slot", f"pmod(batch_no, {partitions})")
+    return Layout("batch_slot", f"pmod(batch_no div {max(BATCHES_PER_TURN // partitions, 1)}, {partitions})")
 
 
 def by_id_block(column: str, partitions: int) -> Layout:

@@ -5,9 +5,8 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadledger.sources.paths import path_depth
-
-MAIN_FOLDER = "main"
+from loadledger.operators.notebooks import MAIN_FOLDER
+from loadledger.paths import path_depth
 
 
 def read_notebook_tree(spark: SparkSession, root: str) -> DataFrame:

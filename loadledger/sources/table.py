@@ -7,7 +7,7 @@ has changed; if it stops later, `recover` finishes the copy. A table must have o
 
 import json
 from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any, Self
@@ -16,12 +16,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loadledger.functions.quoting import quote_name, quote_part, quote_value
 from loadledger.functions.states import holds
 from loadledger.operators.keyed import join_lookup
 from loadledger.operators.lookup import Lookup
+from loadledger.scratch import Scratch
 from loadledger.sources.layouts import Layout
-from loadledger.sources.quoting import quote_name, quote_part, quote_value
-from loadledger.sources.scratch import Scratch
 
 Change = Callable[[DataFrame], DataFrame]
 
@@ -31,6 +31,11 @@ PORTION_PROPERTY = "loadledger.last_portion"
 REDO_PROPERTY = "loadledger.redo"
 MOST_FILES_PER_TASK = 4
 
+# A task that meets only a few partitions keeps a file open for each, instead of sorting its rows by partition.
+WRITING = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+# Many small partitions aren't handed to one task, because opening their files costs more than their bytes.
+GATHERING = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 
 @dataclass
 class _Redo:
@@ -94,17 +99,19 @@ class Table:
             self.spark.sql(f"CREATE TABLE {self.sql_name} ({columns}) {_clauses(layout, comment)}")
         return self
 
-    def create_from(self, rows: DataFrame, layout: Layout | None = None, comment: str | None = None) -> Self:
+    def create_from(
+        self, rows: DataFrame, layout: Layout | None = None, comment: str | None = None, gather: bool = True
+    ) -> Self:
         """Create the table with these rows, unless it exists. It appears in the catalog once they are all stored."""
         if not self.exists():
-            rows = _with_partition(rows, layout)
-            self._write(f"CREATE TABLE {self.sql_name} {_clauses(layout, comment)} AS", rows, layout)
+            statement = f"CREATE TABLE {self.sql_name} {_clauses(layout, comment)} AS"
+            self._write(statement, _with_partition(rows, layout), layout if gather else None)
         return self
 
     def append(self, rows: DataFrame, gather: bool = True) -> int:
         """Add rows, matched to the table's columns by name, and return how many there were.
 
-        Rows that all fall in the same partition needn't be gathered by partition, which saves a shuffle.
+        Rows that fall in only a few partitions needn't be gathered by partition, which saves a shuffle.
         """
         return self._write(f"INSERT INTO {self.sql_name}", self._as_stored(rows), self.layout if gather else None)
 
@@ -178,7 +185,8 @@ class Table:
         if todo.cluster_by:
             order = [*([self.layout.column] if self.layout else []), *todo.cluster_by]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        self._write(self._overwrite_statement(todo.overwrite_mode), rows, self.layout if todo.scattered else None)
+        gather_by = self.layout if todo.scattered else None
+        self._write(self._overwrite_statement(todo.overwrite_mode), rows, gather_by, ordered=bool(todo.cluster_by))
         if todo.emptied:
             self._drop_partitions(todo.emptied)
         if todo.portion is not None:
@@ -260,31 +268,31 @@ class Table:
         specs = ", ".join(self._partition_spec(value) for value in values)
         self.spark.sql(f"ALTER TABLE {self.sql_name} DROP IF EXISTS {specs}")
 
-    def _write(self, statement: str, rows: DataFrame, gather_by: Layout | None = None) -> int:
+    def _write(self, statement: str, rows: DataFrame, gather_by: Layout | None = None, ordered: bool = False) -> int:
         """Run a statement that ends in a query for the rows, and count them in its last stage, where no retry adds.
 
         Gathering sends a partition's rows to the same task, which avoids a small file per task and partition. Spark
-        splits the partitions that are too large for one.
+        splits the partitions that are too large for one. `ordered` rows keep their order and their ranges.
         """
         written = Observation()
         if gather_by:
             rows = rows.hint("rebalance", gather_by.column)
         template = statement.replace("{", "{{").replace("}", "}}") + " SELECT * FROM {rows}"
-        with _using_all_cores(self.spark) if gather_by else nullcontext():
+        with _with_settings(self.spark, {} if ordered else WRITING | (GATHERING if gather_by else {})):
             self.spark.sql(template, rows=rows.observe(written, F.count("*").alias("rows")))
         return written.get["rows"]
 
 
 @contextmanager
-def _using_all_cores(spark: SparkSession) -> Iterator[None]:
-    """Keep Spark from handing many small partitions to one task: opening their files costs more than their bytes."""
-    setting = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "1k")
+def _with_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(setting, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def _spread(rows: DataFrame, column: str) -> tuple[set, bool]:

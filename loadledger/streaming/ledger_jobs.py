@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from loadledger.functions.quoting import quote_value
 from loadledger.operators import change_feed
 from loadledger.operators.change_feed import DELETE, INSERT
 from loadledger.operators.keyed import join_lookup
@@ -11,10 +12,9 @@ from loadledger.operators.tallies import BATCH_STATUS, Tally
 from loadledger.operators.transitions import BATCH_TIMEOUT_SECONDS
 from loadledger.plans.summaries import PORTION, SEEN_SUFFIX, create_tally, first_seen, refresh_tally
 from loadledger.schemas import LEDGER, OVERDUE_ATTEMPTS
+from loadledger.scratch import Scratch
 from loadledger.sources.database import Database
-from loadledger.sources.layouts import by_date, by_id_block
-from loadledger.sources.quoting import quote_value
-from loadledger.sources.scratch import Scratch
+from loadledger.sources.layouts import by_id_block, by_period
 from loadledger.sources.table import Table
 from loadledger.streaming.runner import for_each_portion
 from loadledger.streaming.source_jobs import LATEST_SUFFIX
@@ -53,7 +53,7 @@ def keep_tally(
 def alert_on_failures(db: Database, changes: DataFrame, alerts: str) -> DataStreamWriter:
     """Keep a table of failures per hour and step. An hour is counted anew whenever a failure arrives for it."""
     schema = change_feed.hourly_alerts(db.spark.createDataFrame([], changes.schema)).schema
-    db.table(alerts).create(schema, by_date("window_start"))
+    db.table(alerts).create(schema, by_period("window_start", days=7))
 
     def apply(db: Database, rows: DataFrame, portion: int) -> None:
         log = db.table(alerts + SEEN_SUFFIX)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from loadledger.functions.quoting import quote_part, quote_value
 from loadledger.functions.states import loaded_status
 from loadledger.functions.times import clock
 from loadledger.operators.deliveries import arrival_spans, join_spans
@@ -19,7 +20,6 @@ from loadledger.plans.setup import create_ledger
 from loadledger.schemas import ITEM
 from loadledger.sources.database import Database
 from loadledger.sources.layouts import BY_BATCH
-from loadledger.sources.quoting import quote_part, quote_value
 from loadledger.streaming.runner import for_each_portion
 
 SET_ASIDE_TABLE = "streamed_rows_without_item"

@@ -10,8 +10,10 @@ import pyarrow.parquet as pq
 
 from loadledger import ITEM
 from loadledger.queries.stock import NOW
+from loadledger.schemas import JOB_CONFIG_KEY
 from tests.comparison import data_folder
 
+ID_GAP = 50_000
 TICK = timedelta(microseconds=1)
 BOUNDARIES = [
     NOW,
@@ -23,8 +25,9 @@ BOUNDARIES = [
     *(datetime(2025, 1, 6, tzinfo=UTC) + timedelta(weeks=weeks) for weeks in (-3, 0, 2, 3, 4, 6, 9)),
 ]
 TIMES = [moment + TICK * shift for moment in BOUNDARIES for shift in (-1, 0, 1)]
-ODD_ITEMS = ["", "a", "A", "a ", "it's", "x/y=z", "￿", "📦", "é" * 255, "é" * 256]
-TABLES = ["source_records", "final_target", "Final_Target", "staging_target", "t ", *(f"lake.x.t{n}" for n in range(60))]
+ODD_ITEMS = ["", "a", "A", "a ", "it's", "x/y=z", "\uffff", "📦", "é" * 255, "é" * 256]
+TABLES = ["source_records", "final_target", "Final_Target", "staging_target", "t "]
+TABLES += [f"lake.x.t{number}" for number in range(60)]
 MESSAGES = [None, "", "\nsecond", "Disk 7 full", "disk  19\tFULL \r\nat x", "É 1.5", "📦" * 4001]
 NOTEBOOK_LINES = [
     'dbutils.widgets.text("db", "Lake")',
@@ -116,9 +119,10 @@ class _Maker:
 
     def feed(self) -> list[dict]:
         kinds = ["insert", "update_preimage", "update_postimage", "delete", "INSERT"]
-        commits = {(self.pick(0, *[self.random.randint(0, 90)] * 2), self.random.randint(0, 40)) for _ in range(self.rows)}
+        keys = [self.pick(0, *[self.random.randint(0, 90)] * 2) * ID_GAP for _ in range(self.rows)]
+        commits = {(key, self.random.randint(0, 40)) for key in keys}
         return [
-            self.ledger_row(key * 50_000) | {"change_type": kind, "commit_version": version, "commit_ts": self.pick(*TIMES)}
+            self.ledger_row(key) | {"change_type": kind, "commit_version": version, "commit_ts": self.pick(*TIMES)}
             for key, version in sorted(commits)
             for kind in kinds
             if self.random.random() < 0.4
@@ -153,8 +157,9 @@ class _Maker:
 
     def notebooks(self) -> list[dict]:
         names = ["Step1_a", "Step01_B", "Step0_", "Step3_c", "Step7_d", "Step1234567890_e", "step2_f", "Step_g"]
+        folders = [*["main"] * 8, "fixed", "old"]
         files = {
-            (f"job{self.pick(0, self.random.randint(0, 50))}", self.pick(*["main"] * 8, "fixed", "old"), self.pick(*names))
+            (f"job{self.pick(0, self.random.randint(0, 50))}", self.pick(*folders), self.pick(*names))
             for _ in range(self.rows)
         }
         return [
@@ -170,11 +175,11 @@ class _Maker:
     def tables(self) -> dict[str, list[dict]]:
         some = range(self.rows // 5)
         source = self.repeated([self.source_row() for _ in range(self.rows)])
-        ledger = [self.ledger_row(key * 50_000) for key in range(self.rows // 2)]
+        ledger = [self.ledger_row(key * ID_GAP) for key in range(self.rows // 2)]
         stock_job = {"job_name": "LOAD_STOCK", "src_table1": "source_records", "active_flag": "Y"}
         config = [self.config_row() for _ in some]
         config += [self.config_row() | stock_job | {"target_table": table} for table in [*TABLES[:5], "staging_target"]]
-        same_keys = [self.config_row() | {key: row[key] for key in ("job_name", "target_table")} for row in config[:40] * 2]
+        same_keys = [self.config_row() | {key: row[key] for key in JOB_CONFIG_KEY} for row in config[:40] * 2]
         backup = [self.pick(row, row | {"error_message": ""}, self.ledger_row(row["audit_id"])) for row in ledger[20:]]
         return {
             "source_records": source,

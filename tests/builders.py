@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from loadledger import ITEM, Database
 from loadledger.plans.setup import create_job_config, create_ledger
+from loadledger.plans.steps import fail_batch_where
 from loadledger.schemas import JOB_CONFIG, LEDGER
 from loadledger.sources.table import Table
 
@@ -55,14 +56,23 @@ def set_up_job(db: Database, source: list[tuple[str | None, int]], *entries: dic
     db.table("source").create_from(source_of(db.spark, *source))
 
 
+def mark_negatives(rows: DataFrame) -> DataFrame:
+    """A step that fails the batches with a negative amount."""
+    return fail_batch_where(rows, rows.amount < 0, "below zero")
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The sorted rows as tuples, or the sorted values of a single column. Timestamps come in UTC."""
     picked = rows.select(*columns) if columns else rows
-    plain = [tuple(each.astimezone(UTC) if isinstance(each, datetime) else each for each in row) for row in picked.collect()]
+    plain = [tuple(map(_in_utc, row)) for row in picked.collect()]
     plain.sort(key=lambda row: [(each is not None, each) for each in row])
     return [row[0] for row in plain] if len(picked.columns) == 1 else plain
 
 
+def _in_utc(value: object) -> object:
+    return value.astimezone(UTC) if isinstance(value, datetime) else value
+
+
 def files_of(db: Database, name: str) -> set[str]:
     """The files that hold a table's rows."""
     db.spark.catalog.refreshTable(db.qualify(name))
@@ -89,8 +99,8 @@ def stopping_after(writes: int, error: type[BaseException] = Stopped) -> Iterato
     """Stop the job in the block right after it has finished that many writes to tables."""
     stop, write = Stop(writes), Table._write
 
-    def write_and_count(*arguments: object) -> int:
-        rows = write(*arguments)
+    def write_and_count(*arguments: object, **options: object) -> int:
+        rows = write(*arguments, **options)
         stop.writes_left -= 1
         if stop.happened:
             raise error

@@ -30,7 +30,7 @@ def test_exit_codes_follow_the_outcome(db, run):
     load = "load --source source --target final --batch-size 1 --job-name"
 
     assert run(f"{load} paused")[0] == 1
-    code, printed = run(f"{load} job --step tests.test_loads:mark_negatives --now 2025-03-03T06:00:00Z")
+    code, printed = run(f"{load} job --step tests.builders:mark_negatives --now 2025-03-03T06:00:00Z")
     assert (code, json.loads(printed)["batches"]["failed_batches"]) == (3, 1)
     assert "below zero" in run("report --report failed_items")[1]
     assert run("resume --source source --target final")[0] == 0

@@ -25,7 +25,8 @@ def test_setup_creates_commented_tables_and_a_view_once(spark, db):
         health = setup.setup_control_tables(db, ledger=ledger)
     assert [row[:4] for row in values(health)] == [("audit_ledger", 2, 1, 1), ("job_config", 0, None, None)]
     for name, schema in {"audit_ledger": LEDGER, "job_config": JOB_CONFIG}.items():
-        assert [each.metadata["comment"] for each in db.read(name).schema] == [each.metadata["comment"] for each in schema]
+        comments = [each.metadata["comment"] for each in db.read(name).schema]
+        assert comments == [each.metadata["comment"] for each in schema]
     assert values(spark.table(db.qualify("audit_ledger")).selectExpr("string(create_date)")) == [None, "2025-03-03"]
 
     finalize_run(db, now=NOW)
@@ -102,7 +103,7 @@ def test_finalization_reports_what_it_closed(db):
 
     first = finalize_run(db, batch_no=0, target="source", now=NOW)
     assert (first.finalized_rows, first.finalized_with_errors, first.target_rows) == (2, 1, 2)
-    assert [row.processed_flag for row in first.pending_preview] == ["N", "N"]
+    assert values(first.pending_before, "processed_flag") == ["N", "N"]
     assert values(first.recent_summary, "run_status", "record_count") == [("COMPLETED_WITH_ERRORS", 1), ("SUCCESS", 1)]
     assert values(db.read("audit_ledger"), ITEM, "processed_flag") == [("a", "Y"), ("a", "Y"), ("b", "N")]
 
@@ -138,7 +139,12 @@ def test_a_restore_never_replaces_a_table(db):
 
 @pytest.mark.parametrize(
     ("table", "mode", "status"),
-    [("staged", "delete", "SUCCESS"), ("staged", "Truncate", "SUCCESS"), ("staged", "drop", "FAILED"), ("final", "DELETE", "REFUSED")],
+    [
+        ("staged", "delete", "SUCCESS"),
+        ("staged", "Truncate", "SUCCESS"),
+        ("staged", "drop", "FAILED"),
+        ("final", "DELETE", "REFUSED"),
+    ],
 )
 def test_cleanup_empties_only_staging_and_only_in_a_known_mode(spark, db, table, mode, status):
     set_up_job(db, SOURCE)

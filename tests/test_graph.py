@@ -48,7 +48,8 @@ def links(request):
 
 
 def test_shortest_paths(spark, links):
-    expected = [(src, dst, hops) for src in nodes_of(links) for dst, hops in distances(links, src).items() if dst != src]
+    paths = [(src, dst, hops) for src in nodes_of(links) for dst, hops in distances(links, src).items()]
+    expected = [path for path in paths if path[0] != path[1]]
     assert values(graph.shortest_paths(frame(spark, "src int, dst int", links))) == sorted(expected)
 
 

@@ -8,11 +8,11 @@ from loadledger.operators import lookup
 from loadledger.operators.batching import batch_rows
 from loadledger.operators.keyed import count_per_key, greatest_per_key, join_lookup
 from loadledger.operators.lookup import Lookup
-from loadledger.sources.scratch import Scratch
+from loadledger.scratch import Scratch
 from tests.builders import frame, values
 
 
-def test_spark_splits_the_partition_of_a_hot_item(spark, configure, capsys):
+def test_a_hot_item_is_split_even_between_two_groupings_by_item(spark, configure, capsys):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -22,11 +22,12 @@ def test_spark_splits_the_partition_of_a_hot_item(spark, configure, capsys):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    source = spark.range(0, 30_000, 1, 8).selectExpr(f"string(if(id % 3 = 0, 0, id)) AS {ITEM}", "md5(string(id)) AS note")
+    ids = spark.range(30_000, numPartitions=8)
+    source = ids.selectExpr(f"string(if(id % 3 = 0, 0, id)) AS {ITEM}", "md5(string(id)) AS note")
     ledger = source.selectExpr(ITEM, "'N' AS processed_flag", f"length({ITEM}) AS batch_no")
-    joined = batch_rows(source, ledger)
-    assert len(joined.collect()) == 30_000
-    joined.explain()
+    regrouped = batch_rows(source, ledger).groupBy(ITEM).agg(F.count("*").alias("rows"), F.max("note"))
+    assert sum(row.rows for row in regrouped.collect()) == 30_000
+    regrouped.explain()
     assert "skew=true" in capsys.readouterr().out
 
 
@@ -39,7 +40,8 @@ def test_null_keys_match_only_when_asked(spark):
 
 def test_greatest_row_is_kept_whole_with_nulls_lowest(spark):
     rows = frame(spark, "key string, rank int, note string", [("a", None, "x"), ("a", -5, "y"), (None, None, "z")])
-    assert values(greatest_per_key(rows, ["key"], ["rank"], count_as="rows")) == [(None, None, "z", 1), ("a", -5, "y", 2)]
+    kept = greatest_per_key(rows, ["key"], ["rank"], count_as="rows")
+    assert values(kept) == [(None, None, "z", 1), ("a", -5, "y", 2)]
 
 
 def test_a_side_without_rows_counts_zero(spark):

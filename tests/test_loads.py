@@ -15,7 +15,7 @@ from loadledger.plans.consumers import merge_staged_changes
 from loadledger.plans.loads import Load, audited_load, load_pending, load_source, orchestrated_run
 from loadledger.plans.processing import BatchRun, load_job_targets, process_batches
 from loadledger.plans.steps import fail_batch_where
-from tests.builders import NOW, entry, files_of, frame, set_up_job, source_of, stopping_after, values
+from tests.builders import NOW, entry, files_of, frame, mark_negatives, set_up_job, source_of, stopping_after, values
 
 SOURCE = [("a", 1), ("a", 1), ("b", -2), ("b", 2), ("c", 3)]
 BATCHED = [entry("a", batch_no=0), entry("b", batch_no=1), entry("c", batch_no=700)]
@@ -23,12 +23,8 @@ GOOD_ROWS = [("a", 1), ("a", 1), ("c", 3)]
 STATE = (ITEM, "processed_flag", "run_status", "error_count", "source_count", "target_count")
 
 
-def mark_negatives(rows):
-    return fail_batch_where(rows, F.col("amount") < 0, "below zero")
-
-
 def raise_in_a_task(rows):
-    return rows.withColumn("amount", F.when(F.col("amount") < 0, F.raise_error("below zero")).otherwise(F.col("amount")))
+    return rows.withColumn("amount", F.expr("if(amount < 0, raise_error('below zero'), amount)"))
 
 
 def raise_while_planning(rows):
@@ -45,7 +41,9 @@ def always_raise(rows):
 def test_a_failure_costs_only_its_own_batch(db, step):
     set_up_job(db, SOURCE, *BATCHED, entry("gone", batch_no=5))
     run = process_batches(db, "source", "final", step, now=NOW)
-    assert run == BatchRun("PARTIAL_SUCCESS", 1, 4, successful_batches=3, failed_batches=1, total_items=4, rows_written=3)
+    assert run == BatchRun(
+        "PARTIAL_SUCCESS", 1, total_batches=4, successful_batches=3, failed_batches=1, total_items=4, rows_written=3
+    )
     assert values(db.read("final")) == [("a", 1, 0, NOW), ("a", 1, 0, NOW), ("c", 3, 700, NOW)]
     [(batch_no, error)] = values(batch_outcomes(db.read("batch_log"), failed_only=True), "batch_no", "result_text")
     assert batch_no == 1 and "below zero" in error
@@ -98,7 +96,8 @@ def test_a_rerun_takes_only_the_failed_batch_and_keeps_its_trace(db):
     load, later = Load("source", "final", batch_size=1, step=mark_negatives, step_name="copy"), NOW + timedelta(hours=1)
 
     first = audited_load(db, "job", load, NOW)
-    assert (first.status, first.registration.inserted_rows, first.registration.set_aside_rows) == ("PARTIAL_SUCCESS", 3, 1)
+    assert first.status == "PARTIAL_SUCCESS"
+    assert (first.registration.inserted_rows, first.registration.set_aside_rows) == (3, 1)
     assert values(db.read("audit_ledger"), *STATE)[1] == ("b", "N", "FAILED", 1, 2, 0)
 
     assert audited_load(db, "job", replace(load, step=None), later).status == "SUCCESS"
@@ -152,11 +151,12 @@ def test_rows_that_a_reload_filters_out_leave_the_target(db):
     process_batches(db, "source", "final")
     load_pending(db, Load("source", "final", step=lambda rows: rows.where("amount > 1")), NOW)
     assert values(db.read("final"), ITEM, "amount") == [("b", 2), ("c", 3)]
-    assert values(db.read("audit_ledger"), ITEM, "source_count", "target_count") == [("a", 2, 0), ("b", 2, 1), ("c", 1, 1)]
+    counts = values(db.read("audit_ledger"), ITEM, "source_count", "target_count")
+    assert counts == [("a", 2, 0), ("b", 2, 1), ("c", 1, 1)]
 
 
 def test_any_payload_passes_through(spark, db):
-    payload = ["map('k', array(1, null)) AS by_key", "x'00ff' AS raw", "named_struct('n', 1.5) AS nested", "1 AS `a b.c`"]
+    payload = ["map('k', array(1, null)) AS by_key", "x'00ff' AS raw", "struct(1.5 AS n) AS nested", "1 AS `a b.c`"]
     source = db.table("source").create_from(spark.range(1).selectExpr(f"'a' AS {ITEM}", *payload))
     load_source(db, Load("source", "final", step=lambda rows: rows), NOW)
     assert db.read("final").drop("batch_no", "load_ts").collect() == source.read().collect()
@@ -206,7 +206,8 @@ def test_an_orchestrated_run_closes_everything_and_empties_staging(db):
     set_up_job(db, SOURCE, *BATCHED)
     run = orchestrated_run(db, "job", "source", "staged", "CHG", mark_negatives, NOW)
     assert (run.status, run.finalization.finalized_rows, run.finalization.target_rows) == ("PARTIAL_SUCCESS", 6, 3)
-    assert set(values(db.read("audit_ledger"), "processed_flag", "run_status", "job_end_time")) == {("Y", "SUCCESS", NOW)}
+    states = values(db.read("audit_ledger"), "processed_flag", "run_status", "job_end_time")
+    assert set(states) == {("Y", "SUCCESS", NOW)}
     assert run.cleanup.status == "SUCCESS" and db.read("staged").isEmpty()
 
 

@@ -75,14 +75,16 @@ def test_the_outcomes_of_scored_rows_change_no_prediction(spark, tmp_path):
 def test_the_forecast_week_changes_no_forecast(spark):
     source = tables(spark, str(data_folder("sf0.01"))).read(SOURCE)
     history = source.where("ingest_ts < TIMESTAMP '2025-02-24 00:00:00Z'")
-    whole, cut = (forecast_volume(rows, "depot", "ingest_ts", FIRST_DAY, LAST_HISTORY_DAY) for rows in (source, history))
+    whole = forecast_volume(source, "depot", "ingest_ts", FIRST_DAY, LAST_HISTORY_DAY)
+    cut = forecast_volume(history, "depot", "ingest_ts", FIRST_DAY, LAST_HISTORY_DAY)
     assert values(whole.drop("actual_rows")) == values(cut.drop("actual_rows"))
 
 
 def test_a_bulk_delivery_and_an_outage_do_not_move_the_forecast(spark):
     first, week = date(2025, 1, 6), [100, 100, 100, 100, 100, 50, 20]
     counts = dict(enumerate(week * 5)) | {9: 0, 30: 5000}
-    days = frame(spark, "day string, rows int", [(f"{first + timedelta(day)} 12:00:00Z", n) for day, n in counts.items()])
+    noons = [(f"{first + timedelta(day)} 12:00:00Z", rows) for day, rows in counts.items()]
+    days = frame(spark, "day string, rows int", noons)
     source = days.selectExpr("timestamp(day) AS came", "explode(array_repeat('north', rows)) AS depot")
     forecast = forecast_volume(source, "depot", "came", first, first + timedelta(34))
     assert [rows for _, rows in values(forecast, "forecast_date", "forecast_rows")] == week
@@ -112,15 +114,17 @@ def test_errors_are_grouped_by_cause_across_wordings(spark):
         ["Executor 4 ran out of memory", "Step failed\n  at job.lock (line 3)\nCaused by: Java heap space"],
         ["Access denied to /data/timeout", "No right to write to folder /zones/z1"],
         ["Value 'deadlock' in column network is not a number", "Ungültige Größe 9 im Feld depot"],
-        ["Pallet label 12 was printed twice", "pallet  label 99 was scanned twice ", "Label was scanned twice for pallet 3"],
+        ["Box label 12 was printed twice", "box  label 99 was scanned twice ", "Label was scanned twice for box 3"],
         ["Calendar has a gap"],
         ["", "4711"],
     ]
     messages = [message for cause in causes for message in cause]
-    found = cluster_errors(ledger_of(spark, *(entry("a", error_message=each) for each in [*messages, *causes[0], None])))
+    ledger = ledger_of(spark, *(entry("a", error_message=each) for each in [*messages, *causes[0], None]))
+    found = cluster_errors(ledger)
     labels = dict(values(found, "error_message", "cause"))
-    assert [{other for other in messages if labels[other] == labels[cause[0]]} for cause in causes] == list(map(set, causes))
-    assert values(found.where("cause = 'timeout'"), "occurrence_count", "cause_messages", "cause_occurrences") == [(2, 2, 4)] * 2
+    assert [[other for other in messages if labels[other] == labels[cause[0]]] for cause in causes] == causes
+    timeouts = found.where("cause = 'timeout'")
+    assert values(timeouts, "occurrence_count", "cause_messages", "cause_occurrences") == [(2, 2, 4)] * 2
 
 
 def test_every_error_of_the_sample_ledger_gets_one_of_few_causes(spark):

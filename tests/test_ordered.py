@@ -13,7 +13,7 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 
 @given(names=st.lists(st.text(max_size=4), unique=True, min_size=20, max_size=80), partitions=st.integers(1, 5))
 @example(names=[], partitions=1)
-@example(names=["📦", "￿", "a ", "a", "A", ""], partitions=3)
+@example(names=["📦", "\uffff", "a ", "a", "A", ""], partitions=3)
 def test_rows_are_numbered_in_code_point_order(spark, names, partitions):
     rows = frame(spark, "name string", [(name,) for name in names]).repartition(partitions)
     numbered = number_rows(rows, ["name"], "position", first=-2)

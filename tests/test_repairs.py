@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from loadledger import ITEM
 from loadledger.plans import repairs
 from loadledger.plans.repairs import Reload
-from loadledger.plans.steps import fail_batch_where
 from loadledger.sources.layouts import BY_BATCH
-from tests.builders import NOW, entry, files_of, frame, set_up_job, stopping_after, values
+from tests.builders import NOW, entry, files_of, frame, mark_negatives, set_up_job, stopping_after, values
 
 HOUR = timedelta(hours=1)
 
@@ -28,7 +27,8 @@ def test_a_reload_takes_only_failed_items_that_the_source_still_has(db):
 
     assert repairs.reset_and_reload(db, "source", "final", now=NOW) == Reload(reset_rows=3, reloaded_rows=2)
     assert values(db.read("final"), ITEM, "amount") == [("a", 1), ("a", 1), ("gone", 9), ("waiting", 9)]
-    assert values(db.read("audit_ledger"), "audit_id", "processed_flag", "run_status", "target_count", "job_end_time") == [
+    stored = db.read("audit_ledger")
+    assert values(stored, "audit_id", "processed_flag", "run_status", "target_count", "job_end_time") == [
         (1, "Y", "SUCCESS", 2, NOW),
         (2, "Y", "COMPLETED_WITH_ERRORS", 2, NOW),
         (3, "N", "FAILED", None, None),
@@ -46,13 +46,14 @@ def test_the_reset_is_stored_before_the_reload(db):
 
 
 def test_a_replay_rewrites_only_its_batches_and_may_empty_one(db):
-    ledger = [entry("a", batch_no=1), entry("b", "Y", batch_no=1), entry("gone", batch_no=2), entry("b", "Y", batch_no=3)]
-    set_up_job(db, [("a", 1), ("b", 2)], *ledger)
+    ledger = [entry("a", batch_no=1), entry("b", "Y", batch_no=1), entry("gone", batch_no=2)]
+    set_up_job(db, [("a", 1), ("b", 2)], *ledger, entry("b", "Y", batch_no=3))
     create_target(db, ("a", 9, 1), ("gone", 9, 2), ("b", 9, 3), ("b", 9, None))
     untouched = {path for path in files_of(db, "final") if "batch_no=1" not in path and "batch_no=2" not in path}
     for _ in range(2):
         assert values(repairs.replay_batches(db, "source", "final")) == [1, 2]
-        assert values(db.read("final"), "batch_no", ITEM, "amount") == [(None, "b", 9), (1, "a", 1), (1, "b", 2), (3, "b", 9)]
+        stored = values(db.read("final"), "batch_no", ITEM, "amount")
+        assert stored == [(None, "b", 9), (1, "a", 1), (1, "b", 2), (3, "b", 9)]
     assert untouched < files_of(db, "final")
 
 
@@ -60,7 +61,7 @@ def test_a_row_that_the_step_rejects_stops_a_repair_before_it_writes(db):
     set_up_job(db, [("a", -1)], entry("a", batch_no=1))
     create_target(db, ("a", 9, 1))
     with pytest.raises(Exception, match="below zero"):
-        repairs.replay_batches(db, "source", "final", lambda rows: fail_batch_where(rows, rows.amount < 0, "below zero"))
+        repairs.replay_batches(db, "source", "final", mark_negatives)
     assert values(db.read("final"), "amount") == [9]
 
 
@@ -68,7 +69,8 @@ def test_late_rows_are_appended_once(spark, db):
     set_up_job(db, [], entry("a", "Y", batch_no=1, job_start_time=NOW))
     arrivals = [("a", 1, NOW + HOUR), ("a", 2, NOW), ("a", 3, NOW - HOUR), ("a", 3, NOW + HOUR), ("a", 3, NOW + HOUR)]
     source = db.table("arrivals").create_from(frame(spark, f"{ITEM} string, record int, came timestamp", arrivals))
-    db.table("final").create_from(source.read().where("record = 1").selectExpr("*", "1L AS batch_no", "came AS load_ts"))
+    loaded = source.read().where("record = 1").selectExpr("*", "1L AS batch_no", "came AS load_ts")
+    db.table("final").create_from(loaded)
     before = files_of(db, "final")
 
     late = repairs.load_late_rows(db, "arrivals", "final", "record", "came")

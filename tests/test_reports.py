@@ -36,7 +36,8 @@ def folder(request, awkward_folder):
     ],
 )
 def test_reports_come_in_order(spark, awkward_folder, name, keys):
-    actual, expected = QUERIES[name](spark, str(awkward_folder)).toArrow(), run_sql(awkward_folder, expected_sql()[name])
+    actual = QUERIES[name](spark, str(awkward_folder)).toArrow()
+    expected = run_sql(awkward_folder, expected_sql()[name])
     assert actual.select(keys).to_pylist() == expected.select(keys).to_pylist()
 
 
@@ -71,7 +72,8 @@ def test_percentiles_are_within_half_a_percent_of_their_rank(spark, folder):
         SELECT notebook_name, date_trunc('week', job_start_time AT TIME ZONE 'UTC')::DATE AS week_start,
             list_sort(list((epoch_us(job_end_time) - epoch_us(job_start_time)) // 1000000)) AS seconds
         FROM audit_ledger WHERE job_end_time >= job_start_time GROUP BY ALL"""
-    exact = {(row["notebook_name"], row["week_start"]): row["seconds"] for row in run_sql(folder, durations).to_pylist()}
+    groups = run_sql(folder, durations).to_pylist()
+    exact = {(group["notebook_name"], group["week_start"]): group["seconds"] for group in groups}
     estimates = QUERIES["approx_duration_percentiles"](spark, str(folder)).collect()
     assert {row[:2]: row.run_count for row in estimates} == {group: len(seconds) for group, seconds in exact.items()}
     for row in estimates:
@@ -99,9 +101,8 @@ def test_repeats_and_order_do_not_move_an_estimate(spark):
     source = spark.range(150_000).selectExpr(f"string(id) AS {ITEM}", "id", "timestamp_seconds(id * 2) AS came")
     estimates = values(volume.approx_daily_distinct(source, "id", "came"))
     assert estimates[-1][-1] == pytest.approx(150_000, rel=0.05)
-    assert values(volume.approx_daily_distinct(source.union(source).repartition(5), "id", "came").drop("row_count")) == [
-        (day, *counts) for day, _, *counts in estimates
-    ]
+    doubled = volume.approx_daily_distinct(source.union(source).repartition(5), "id", "came")
+    assert values(doubled) == [(day, 2 * rows, *counts) for day, rows, *counts in estimates]
 
 
 def test_a_heavy_item_is_found_among_many_light_ones(spark):

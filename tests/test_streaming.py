@@ -1,9 +1,8 @@
 """Each streaming job gives the batch answer when its input comes shuffled and in portions, with stops on the way."""
 
 import random
-from collections.abc import Callable
 from contextlib import suppress
-from dataclasses import dataclass
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,39 +11,27 @@ from pyspark.sql import functions as F
 
 from loadledger import ITEM
 from loadledger.plans.setup import create_ledger
-from loadledger.plans.summaries import read_tally
 from loadledger.queries import expected_sql
 from loadledger.queries.stock import BACKUP, FEED, SCHEMAS, SOURCE, STOCK_CHANGES, tables
 from loadledger.streaming import ledger_jobs, source_jobs
 from loadledger.streaming.runner import drain, file_stream
-from tests.builders import stopping_after, values
+from tests.builders import NOW, frame, stopping_after, values
 from tests.comparison import assert_matches_sql, data_folder
 
 PORTIONS = 3
 
-
-@dataclass
-class Case:
-    table: str
-    job: Callable
-    read: Callable = lambda db: db.read("result")
-
-
-CASES = {
-    "stream_audited_load": Case(
-        SOURCE,
-        lambda db, rows, backup: source_jobs.audited_load(
-            db, rows, "target", "quarantine", "result", {"negative": "quantity < 0"}, {"total_amount": "amount"}
-        ),
+SOURCE_JOBS = {
+    "stream_audited_load": lambda db, rows: source_jobs.audited_load(
+        db, rows, "target", "quarantine", "result", {"negative": "quantity < 0"}, {"total_amount": "amount"}
     ),
-    "stream_merge_changes": Case(SOURCE, lambda db, rows, _: source_jobs.merge_changes(db, rows, "result", STOCK_CHANGES)),
-    "stream_item_deliveries": Case(SOURCE, lambda db, rows, _: source_jobs.track_deliveries(db, rows, "result", "ingest_ts")),
-    "stream_ledger_replica": Case(FEED, lambda db, rows, backup: ledger_jobs.replicate_ledger(db, rows, backup, "result")),
-    "stream_status_dashboard": Case(
-        FEED, lambda db, rows, backup: ledger_jobs.keep_tally(db, rows, backup, "result"), lambda db: read_tally(db, "result")
-    ),
-    "stream_failure_alerts": Case(FEED, lambda db, rows, _: ledger_jobs.alert_on_failures(db, rows, "result")),
-    "stream_overdue_attempts": Case(FEED, lambda db, rows, _: ledger_jobs.watch_attempts(db, rows, "result")),
+    "stream_merge_changes": lambda db, rows: source_jobs.merge_changes(db, rows, "result", STOCK_CHANGES),
+    "stream_item_deliveries": lambda db, rows: source_jobs.track_deliveries(db, rows, "result", "ingest_ts"),
+}
+LEDGER_JOBS = {
+    "stream_ledger_replica": lambda db, rows, backup: ledger_jobs.replicate_ledger(db, rows, backup, "result"),
+    "stream_status_dashboard": lambda db, rows, backup: ledger_jobs.keep_tally(db, rows, backup, "result"),
+    "stream_failure_alerts": lambda db, rows, backup: ledger_jobs.alert_on_failures(db, rows, "result"),
+    "stream_overdue_attempts": lambda db, rows, backup: ledger_jobs.watch_attempts(db, rows, "result"),
 }
 
 
@@ -66,29 +53,34 @@ def feed_in_portions(spark, rows, schema, folder, job):
         drain(job(file_stream(spark, str(inbox), schema)), str(folder / "progress"))
 
 
-@pytest.mark.parametrize("name", CASES)
-def test_order_portions_and_stops_do_not_matter(spark, db, awkward_folder, tmp_path, name):
-    case, given = CASES[name], tables(spark, str(awkward_folder))
-    rows = shuffled(awkward_folder / f"{case.table}.parquet")
-    feed_in_portions(spark, rows, SCHEMAS[case.table], tmp_path, lambda stream: case.job(db, stream, given.read(BACKUP)))
-
-    assert_matches_sql(case.read(db), awkward_folder, expected_sql()[name])
-    if db.has_table("quarantine"):
+@pytest.mark.parametrize("name", SOURCE_JOBS)
+def test_source_jobs_ignore_order_portions_and_stops(spark, db, awkward_folder, tmp_path, name):
+    rows = shuffled(awkward_folder / f"{SOURCE}.parquet")
+    feed_in_portions(spark, rows, SCHEMAS[SOURCE], tmp_path, lambda stream: SOURCE_JOBS[name](db, stream))
+    assert_matches_sql(db.read("result"), awkward_folder, expected_sql()[name])
+    if name == "stream_audited_load":
         stored = db.read("target").unionByName(db.read("quarantine").drop("reason")).drop("batch_no", "load_ts")
         assert_matches_sql(stored, awkward_folder, "SELECT * FROM source_records")
 
 
+@pytest.mark.parametrize("name", LEDGER_JOBS)
+def test_ledger_jobs_ignore_order_portions_and_stops(spark, db, awkward_folder, tmp_path, name):
+    rows, backup = shuffled(awkward_folder / f"{FEED}.parquet"), tables(spark, str(awkward_folder)).read(BACKUP)
+    feed_in_portions(spark, rows, SCHEMAS[FEED], tmp_path, lambda stream: LEDGER_JOBS[name](db, stream, backup))
+    assert_matches_sql(db.read("result"), awkward_folder, expected_sql()[name])
+
+
 def test_attempts_fall_due_as_an_ordered_feed_moves_on(spark, db, tmp_path):
     folder = data_folder("sf0.01")
     rows = pq.read_table(folder / f"{FEED}.parquet").sort_by("commit_ts")
-    feed_in_portions(spark, rows, SCHEMAS[FEED], tmp_path, lambda stream: ledger_jobs.watch_attempts(db, stream, "result"))
+    feed_in_portions(spark, rows, SCHEMAS[FEED], tmp_path, lambda feed: ledger_jobs.watch_attempts(db, feed, "result"))
     assert_matches_sql(db.read("result"), folder, expected_sql()["stream_overdue_attempts"])
 
 
 def test_an_alarm_is_raised_by_the_clock_and_withdrawn_by_a_late_end(spark, db, tmp_path):
     def deliver(audit_id, change_type, status, second):
-        change = {"audit_id": audit_id, "change_type": change_type, "run_status": status, "commit_ts": second}
-        row = spark.range(1).select(*[F.lit(change.get(each.name)).cast(each.dataType).alias(each.name) for each in SCHEMAS[FEED]])
+        change = {"audit_id": audit_id, "change_type": change_type, "run_status": status}
+        row = frame(spark, SCHEMAS[FEED], [change | {"commit_ts": NOW + timedelta(seconds=second)}])
         row.write.mode("append").parquet(f"{tmp_path}/inbox")
         stream = file_stream(spark, f"{tmp_path}/inbox", SCHEMAS[FEED])
         drain(ledger_jobs.watch_attempts(db, stream, "overdue", timeout_seconds=60), f"{tmp_path}/progress")

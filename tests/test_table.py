@@ -8,9 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from loadledger.scratch import Scratch, shared_folder
 from loadledger.sources.folder import Sandbox, TableFolder
 from loadledger.sources.layouts import Layout, by_key_hash
-from loadledger.sources.scratch import Scratch, shared_folder
 from loadledger.sources.table import Table
 from tests.builders import Stopped, files_of, frame, stopping_after, values
 
@@ -43,7 +43,8 @@ def test_a_row_may_move_into_an_untouched_partition(table):
 
 
 def test_replace_can_be_repeated(spark, table):
-    keys, rows = frame(spark, "key int", [(1,), (3,), (7,), (None,)]), frame(spark, COLUMNS, [(1, 1), (1, 5), (7, None)])
+    keys = frame(spark, "key int", [(1,), (3,), (7,), (None,)])
+    rows = frame(spark, COLUMNS, [(1, 1), (1, 5), (7, None)])
     for _ in range(2):
         table.replace(keys, rows)
         assert values(table.read()) == [(1, 1), (1, 5), (2, 1), (4, None), (7, None)]
@@ -58,7 +59,7 @@ def test_a_change_that_fails_leaves_the_table_alone(db, table):
 
 
 def test_a_copy_that_broke_off_is_finished_by_the_next_writer(db, table):
-    def lose_the_old_rows(self, *arguments):
+    def lose_the_old_rows(self, *arguments, **options):
         self.truncate()
         raise Stopped
 
@@ -86,10 +87,11 @@ def test_only_touched_partitions_are_rewritten(spark, db):
 
 
 def test_deleted_rows_of_an_external_table_do_not_come_back(spark, db, tmp_path):
-    spark.sql(f"CREATE TABLE {db.name}.t ({COLUMNS}) USING parquet PARTITIONED BY (part) LOCATION '{tmp_path}/external'")
+    spark.sql(f"CREATE TABLE {db.name}.t ({COLUMNS}) USING parquet PARTITIONED BY (part) LOCATION '{tmp_path}/t'")
     table = db.table("t")
     table.append(frame(spark, COLUMNS, ROWS))
-    table.delete(F.col("key") >= 3)
+    table.delete(F.col("key") == 3)
+    table.delete(F.col("key") == 4)
     table.append(frame(spark, COLUMNS, [(8, 2), (9, None)]))
     assert values(table.read(), "key") == [None, 1, 2, 8, 9]
 

@@ -25,7 +25,8 @@ def test_finalization_derives_the_status_from_the_old_row(spark):
         ("Y", "RUNNING", 1): ("Y", "RUNNING", None),
         (None, "FAILED", 1): (None, "FAILED", None),
     }
-    ledger = ledger_of(spark, *(entry("a", flag, run_status=status, error_count=errors) for flag, status, errors in cases))
+    entries = [entry("a", flag, run_status=status, error_count=errors) for flag, status, errors in cases]
+    ledger = ledger_of(spark, *entries)
     closed = values(transitions.finalize(ledger, NOW), "audit_id", "processed_flag", "run_status", "job_end_time")
     assert [row[1:] for row in closed] == list(cases.values())
 
@@ -78,6 +79,7 @@ def test_a_huge_item_leaves_no_gap_in_batches_by_volume(spark):
 
 
 def test_applying_a_diff_to_the_old_snapshot_gives_the_new_one(spark, awkward_folder):
-    before, after = (spark.read.parquet(f"{awkward_folder}/{name}.parquet") for name in ("ledger_backup", "audit_ledger"))
+    before = spark.read.parquet(f"{awkward_folder}/ledger_backup.parquet")
+    after = spark.read.parquet(f"{awkward_folder}/audit_ledger.parquet")
     changes = diff_snapshots(before, after, ["audit_id"]).selectExpr("*", "1 AS commit_version")
     assert values(apply_changes(before, changes)) == values(after)
