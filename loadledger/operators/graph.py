@@ -5,15 +5,15 @@ algorithm runs until it is done, whatever the depth. No node's neighbours are ev
 costs no more than its links.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadledger.operators.keyed import join_lookup, union_all
+from loadledger.operators.keyed import count_per_key, join_lookup
 from loadledger.scratch import Scratch, checkpoint
 
-LEVELS_PER_PASS = 6
+STRIDES_PER_PASS = 6
+# Longer strides are only worked out while there are at most this many of them per link.
+MOST_GROWTH = 16
 
 
 def _proper(links: DataFrame) -> DataFrame:
@@ -46,25 +46,37 @@ def shortest_paths(links: DataFrame) -> DataFrame:
 def levels(links: DataFrame) -> DataFrame:
     """Each `node` with its `level`: the hops on the longest path to it, or null if a cycle leads to it.
 
-    After k steps along the links a node's level is known if it is below k, and the node drops out. When a level turns
-    out to be empty, the nodes that are left would climb for ever. A link from a node to itself is no cycle.
+    After following the links for k hops, the levels below k are known and all other nodes stand at k. When level k - 1
+    turns out to be empty, those would climb for ever. Between passes the stride is doubled, unless a hub would make
+    too many pairs of that, so even a very deep graph takes few passes. A link from a node to itself is no cycle.
     """
     with Scratch(links.sparkSession) as scratch:
-        stays = _nodes(links).select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0).alias("rise"))
-        moves = scratch.stage(_proper(links).withColumn("rise", F.lit(1)).unionByName(stays))
-        climbing = moves.where(F.col("rise") == 0).select("src", F.lit(0).alias("level"))
-        settled = []
-        for top in count(LEVELS_PER_PASS, LEVELS_PER_PASS):
-            for _ in range(LEVELS_PER_PASS):
-                reached = join_lookup(moves, climbing, "src").groupBy(F.col("dst").alias("src"))
-                climbing = reached.agg(F.max(F.col("level") + F.col("rise")).alias("level"))
-            staged, occupied = scratch.stage_measured(climbing, F.collect_set("level"))
-            settled.append(staged.where(F.col("level") < top))
-            climbing = staged.where(F.col("level") == top)
-            if not {top - 1, top}.issubset(occupied):
-                break
-        blocked = climbing.withColumn("level", F.lit(None).cast("int"))
-        return checkpoint(union_all([*settled, blocked]).withColumnRenamed("src", "node"))
+        strides, link_count = scratch.stage_counted(_proper(links))
+        reached = scratch.stage(_nodes(links).withColumn("level", F.lit(0)))
+        stays = reached.selectExpr("node", "node AS dst", "0 AS rise")
+        stride, top = 1, 0
+        while True:
+            moves = strides.selectExpr("src AS node", "dst", f"{stride} AS rise").unionByName(stays)
+            for _ in range(STRIDES_PER_PASS):
+                arrivals = join_lookup(moves, reached, "node").selectExpr("dst AS node", "level + rise AS level")
+                reached = arrivals.groupBy("node").agg(F.max("level").alias("level"))
+            top += STRIDES_PER_PASS * stride
+            near_top = F.collect_set(F.when(F.col("level") >= top - 1, F.col("level")))
+            reached, occupied = scratch.stage_measured(reached, near_top)
+            if len(occupied) < 2:
+                return checkpoint(reached.withColumn("level", F.nullif("level", F.lit(top))))
+            if _count_two_step_walks(strides) <= MOST_GROWTH * link_count:
+                strides, stride = scratch.stage(_two_step_walks(strides)), stride * 2
+
+
+def _count_two_step_walks(links: DataFrame) -> float:
+    degrees = count_per_key("via", ins=links.selectExpr("dst AS via"), outs=links.selectExpr("src AS via"))
+    return degrees.agg(F.expr("sum(double(ins) * outs)")).first()[0] or 0.0
+
+
+def _two_step_walks(links: DataFrame) -> DataFrame:
+    first, second = links.withColumnRenamed("dst", "via"), links.withColumnRenamed("src", "via")
+    return join_lookup(first, second, "via").select("src", "dst").distinct()
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The graph algorithms against sequential searches."""
 
 import random
+from unittest.mock import patch
 
 import pytest
 
@@ -20,8 +21,8 @@ def chain(length):
 GRAPHS = {
     "only a self-loop": [(1, 1)],
     "deep chain with a shortcut": [*chain(40), (0, 39)],
-    "chain that ends with a pass": chain(graph.LEVELS_PER_PASS),
-    "chain beside a cycle": [*chain(graph.LEVELS_PER_PASS - 1), (50, 51), (51, 50)],
+    "chain that ends with a pass": chain(graph.STRIDES_PER_PASS),
+    "chain beside a cycle": [*chain(graph.STRIDES_PER_PASS - 1), (50, 51), (51, 50)],
     "long cycle with a way in and out": [*chain(17), (17, 1), (9, 30), (30, 31), (40, 31)],
     "hub": [(0, node) for node in range(1, 60)] + [(node, 0) for node in range(60, 64)],
     "sparse with repeats": random_links(1, 90, 80) * 2,
@@ -63,6 +64,19 @@ def test_levels(spark, links):
     assert values(graph.levels(frame(spark, "src int, dst int", links))) == expected
 
 
+def test_levels_of_a_very_deep_graph(spark):
+    ladder = chain(1500) + [(node, node + 2) for node in range(0, 1498, 50)] + [(1500, 1499)]
+    expected = [(node, node if node < 1499 else None) for node in range(1501)]
+    assert values(graph.levels(frame(spark, "src int, dst int", ladder))) == expected
+
+
+def test_levels_never_pair_up_the_neighbours_of_a_hub(spark):
+    hub = [(node, 0) for node in range(100, 200)] + [(0, node) for node in range(200, 300)]
+    with patch.object(graph, "_two_step_walks", side_effect=AssertionError):
+        found = dict(values(graph.levels(frame(spark, "src int, dst int", hub + chain(9)))))
+    assert (found[100], found[0], found[200], found[9]) == (0, 1, 2, 10)
+
+
 def test_components(spark, links):
     both_ways = links + [(dst, src) for src, dst in links]
     expected = {frozenset(distances(both_ways, node)) for node in nodes_of(links)} - {frozenset()}

@@ -14,7 +14,7 @@ from loadledger.operators.reports import batch_outcomes, run_summary
 from loadledger.plans.consumers import merge_staged_changes
 from loadledger.plans.loads import Load, audited_load, load_pending, load_source, orchestrated_run
 from loadledger.plans.processing import BatchRun, load_job_targets, process_batches
-from loadledger.plans.steps import fail_batch_where
+from loadledger.sources.layouts import BY_BATCH
 from tests.builders import NOW, entry, files_of, frame, mark_negatives, set_up_job, source_of, stopping_after, values
 
 SOURCE = [("a", 1), ("a", 1), ("b", -2), ("b", 2), ("c", 3)]
@@ -116,12 +116,12 @@ def test_a_rerun_takes_only_the_failed_batch_and_keeps_its_trace(db):
 
 def test_a_load_may_stop_after_any_write(spark, new_db):
     load = Load("source", "final", batch_size=1)
+    columns = f"{ITEM} string, amount int, batch_no long, load_ts timestamp"
     earlier = [("a", 9, 0, NOW), ("b", 9, 3, NOW), ("gone", 9, 0, NOW), (None, 9, None, NOW)]
     for writes in count(1):
         db = new_db()
         set_up_job(db, SOURCE, entry("a", batch_no=0), entry("b"), entry("gone", batch_no=0))
-        load_pending(db, replace(load, step=lambda rows: fail_batch_where(rows, F.lit(True), "not yet")), NOW)
-        db.table("final").append(frame(spark, db.read("final").schema, earlier))
+        db.table("final").create_from(frame(spark, columns, earlier), BY_BATCH)
 
         with stopping_after(writes) as stop:
             audited_load(db, "job", load, NOW)
