@@ -2,11 +2,11 @@
 
 A message is first reduced to its *wording*: its words without values, names and stack frames. A wording with a
 telltale phrase belongs to that phrase's cause, which joins messages that have no word in common. The others are
-grouped into families of wordings that differ by a word at a time. A family adopts the commonest cause among its
-members, or else is a cause of its own, named by its commonest wording.
+grouped into families of wordings that differ by a word at a time. A family takes the cause of its commonest member
+that has one, or else is a cause of its own, named by its commonest wording.
 """
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,20 +16,20 @@ from loadledger.operators.keyed import greatest_per_key, join_lookup
 from loadledger.scratch import checkpoint
 
 # Common reasons for a load to fail, with patterns for the phrases that give them away. The first match counts.
-KNOWN_CAUSES = {
-    "out of memory": r"out ?of ?memory|heap space",
-    "competing writer": r"\b(dead)?lock|conflict|concurrent",
-    "timeout": r"timed? ?out|no (answer|response)|deadline",
-    "lost machine": r"(cluster|worker|executor|node) (\w+ )?(lost|went away|terminated|died)",
-    "network": r"connection|unreachable|not reach|socket|network",
-    "permission": r"permission|denied|forbidden|unauthori[sz]ed|no right",
-    "storage full": r"quota|disk full|no space",
-    "damaged file": r"checksum|corrupt|truncated|ends early|unexpected end",
-    "schema mismatch": r"(column|field|table) (is )?(missing|not found|does not exist)|schema",
-    "duplicate key": r"duplicate|unique constraint",
-    "value out of range": r"below zero|negative|out of range|overflow",
-    "unreadable value": r"not a number|pars(e|ing)|invalid|ungültig|malformed|cannot be cast",
-}
+KNOWN_CAUSES = (
+    ("out of memory", r"out ?of ?memory|heap space"),
+    ("competing writer", r"\b(dead)?lock|conflict|concurrent"),
+    ("timeout", r"timed? ?out|no response|deadline"),
+    ("lost machine", r"(cluster|worker|executor|node) (\w+ )?(lost|terminated|died)"),
+    ("network", r"connection|unreachable|socket|network"),
+    ("permission", r"permission|denied|forbidden|unauthori[sz]ed"),
+    ("storage full", r"quota|disk full|no space"),
+    ("damaged file", r"checksum|corrupt|truncated|unexpected end"),
+    ("schema mismatch", r"(column|field|table) (is )?(missing|not found|does not exist)|schema"),
+    ("duplicate key", r"duplicate|unique constraint"),
+    ("value out of range", r"negative|out of range|overflow"),
+    ("unreadable value", r"not a number|pars(e|ing)|invalid|malformed|cannot be cast"),
+)
 
 STACK_FRAME = r'(?m)^[ \t]+(at |file ").*$'
 QUOTED = r"""(?<!\w)('[^'\n]*'|"[^"\n]*")"""
@@ -47,15 +47,18 @@ def wording(message: Column | str) -> Column:
     return F.trim(F.regexp_replace(plain, r"\P{L}+", " "))
 
 
-def cluster_errors(ledger: DataFrame, causes: Mapping[str, str] = KNOWN_CAUSES) -> DataFrame:
-    """One row per distinct error message with its `cause`, how that was `found_by`, and the size of the cause."""
+def cluster_errors(ledger: DataFrame, causes: Sequence[tuple[str, str]] = KNOWN_CAUSES) -> DataFrame:
+    """One row per distinct error message with its `cause`, how that was `found_by`, and the size of the cause.
+
+    `causes` pair a name with a pattern for the wording. Add your own phrases, or pass none to go by wording alone.
+    """
     messages = checkpoint(
         ledger.where(F.isnotnull("error_message"))
         .groupBy("error_message")
         .agg(F.count("*").alias("occurrence_count"), F.max("update_ts").alias("last_occurrence"))
         .withColumn("wording", wording("error_message"))
     )
-    telltale = F.coalesce(*[F.when(F.col("wording").rlike(p), name) for name, p in causes.items()], F.lit(None))
+    telltale = F.coalesce(*[F.when(F.col("wording").rlike(phrase), name) for name, phrase in causes], F.lit(None))
     wordings = (
         messages.groupBy("wording")
         .agg(F.sum("occurrence_count").alias("occurrences"))

@@ -9,6 +9,7 @@ from loadledger.functions.times import each_day, utc_date
 from loadledger.schemas import ITEM
 
 COMPARED_WEEKS = 4
+ITEM_BUCKETS = 4096
 
 # A sketch keeps 2**14 hashes. It is exact up to that many values, with a standard error of 0.8% beyond.
 SKETCH_BITS = 14
@@ -81,16 +82,18 @@ def approx_daily_distinct(source: DataFrame, key: str, arrival: str) -> DataFram
 
 
 def heavy_items(source: DataFrame, share: float = 0.01) -> DataFrame:
-    """The items that hold at least `share` of all rows with an item, found without shuffling the items.
+    """The items that hold at least `share` of all rows with an item, found without counting every item.
 
-    A frequent-items summary names at most 2/share candidates and can't miss a heavy one. A second scan counts the
-    candidates exactly and all other rows as one group.
+    A first scan counts rows per hash bucket. A heavy item makes its bucket heavy, and at most 1/share buckets can be,
+    so a second scan needs to count only the few items in those. The counts come out exact.
     """
     items = source.select(ITEM).where(F.isnotnull(ITEM))
-    candidates = items.freqItems([ITEM], share / 2).first()[0]
-    counts = items.groupBy(F.when(F.col(ITEM).isin(candidates), F.col(ITEM)).alias(ITEM)).count()
+    bucket = F.pmod(F.xxhash64(ITEM), F.lit(ITEM_BUCKETS))
+    sizes = dict(items.groupBy(bucket).count().collect())
+    total = sum(sizes.values())
     return (
-        counts.select(ITEM, F.col("count").alias("estimated_rows"), F.expr("sum(count) OVER ()").alias("total_rows"))
-        .where(F.isnotnull(ITEM))
-        .where(F.col("estimated_rows") / F.col("total_rows") >= share)
+        items.where(bucket.isin([number for number, size in sizes.items() if size / total >= share]))
+        .groupBy(ITEM)
+        .agg(F.count("*").alias("estimated_rows"), F.lit(total).cast("long").alias("total_rows"))
+        .where(F.col("estimated_rows") / total >= share)
     )

@@ -8,6 +8,7 @@ batches at once, so anything it aggregates must be grouped by batch. It can fail
   2 * log2(batches) ever smaller runs for each of them. A step that raises the same without any rows fails them all.
 """
 
+import logging
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -18,6 +19,8 @@ from loadledger.operators.keyed import union_all
 from loadledger.schemas import ITEM, MAX_ERROR_MESSAGE_LENGTH
 from loadledger.scratch import Scratch
 
+log = logging.getLogger(__name__)
+
 Step = Callable[[DataFrame], DataFrame]
 
 STEP_ERROR = "step_error"
@@ -65,6 +68,7 @@ def _stage_output(rows: DataFrame, step: Step, scratch: Scratch) -> tuple[list[D
     whole = _attempt(rows, step, scratch)
     if isinstance(whole, DataFrame):
         return [whole], []
+    log.warning("The step raised, so the batches to blame are searched for: %s", whole)
     without_rows = _attempt(rows.limit(0), step, scratch)
     if isinstance(without_rows, str) and without_rows == whole:
         return [], [rows.select("batch_no", F.lit(whole).alias(STEP_ERROR))]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadledger.models.duration import duration_examples, fit_duration_model
-from loadledger.models.error_causes import cluster_errors
+from loadledger.models.error_causes import KNOWN_CAUSES, cluster_errors
 from loadledger.models.failure import failure_examples, fit_failure_model
 from loadledger.models.forecast import forecast_volume
 from loadledger.queries.stock import ARRIVAL, FIRST_DAY, SOURCE, read_ledger, tables
@@ -14,6 +14,16 @@ from loadledger.queries.stock import ARRIVAL, FIRST_DAY, SOURCE, read_ledger, ta
 TRAINING_END = datetime(2025, 2, 17, tzinfo=UTC)
 LAST_HISTORY_DAY = date(2025, 2, 23)
 
+# The stock job's own words for common causes. Without them, each such wording would be a cause by itself.
+STOCK_JOB_PHRASES = (
+    ("timeout", "no answer"),
+    ("lost machine", "went away"),
+    ("network", "not reach"),
+    ("permission", "no right"),
+    ("damaged file", "ends early"),
+    ("unreadable value", "ungültig"),
+)
+
 
 def predict_item_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of failure of each load started from 17 February on, learnt from the loads before."""
@@ -34,7 +44,7 @@ def forecast_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_error_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct error message with its likely cause, and how much of the trouble that cause accounts for."""
-    return cluster_errors(read_ledger(spark, data_dir))
+    return cluster_errors(read_ledger(spark, data_dir), KNOWN_CAUSES + STOCK_JOB_PHRASES)
 
 
 def _split(examples: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -6,6 +6,7 @@ has changed; if it stops later, `recover` finishes the copy. A table must have o
 """
 
 import json
+import logging
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -23,6 +24,8 @@ from loadledger.operators.lookup import Lookup
 from loadledger.scratch import Scratch
 from loadledger.sources.layouts import Layout
 
+log = logging.getLogger(__name__)
+
 Change = Callable[[DataFrame], DataFrame]
 
 REDO_SUFFIX = "__redo"
@@ -280,7 +283,9 @@ class Table:
         template = statement.replace("{", "{{").replace("}", "}}") + " SELECT * FROM {rows}"
         with _with_settings(self.spark, {} if ordered else WRITING | (GATHERING if gather_by else {})):
             self.spark.sql(template, rows=rows.observe(written, F.count("*").alias("rows")))
-        return written.get["rows"]
+        count = written.get["rows"]
+        log.info("Wrote %d rows to %s", count, self.name)
+        return count
 
 
 @contextmanager

@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadledger.models.duration import duration_examples, fit_duration_model
-from loadledger.models.error_causes import cluster_errors
+from loadledger.models.error_causes import KNOWN_CAUSES, cluster_errors
 from loadledger.models.failure import fit_failure_model
 from loadledger.models.forecast import calendar_factors, forecast_volume
 from loadledger.queries import predictions
-from loadledger.queries.predictions import LAST_HISTORY_DAY, TRAINING_END
+from loadledger.queries.predictions import LAST_HISTORY_DAY, STOCK_JOB_PHRASES, TRAINING_END
 from loadledger.queries.stock import FIRST_DAY, SOURCE, read_ledger, tables
 from tests.builders import entry, frame, ledger_of, values
 from tests.comparison import data_folder, run_sql
@@ -120,7 +120,7 @@ def test_errors_are_grouped_by_cause_across_wordings(spark):
     ]
     messages = [message for cause in causes for message in cause]
     ledger = ledger_of(spark, *(entry("a", error_message=each) for each in [*messages, *causes[0], None]))
-    found = cluster_errors(ledger)
+    found = cluster_errors(ledger, KNOWN_CAUSES + STOCK_JOB_PHRASES)
     labels = dict(values(found, "error_message", "cause"))
     assert [[other for other in messages if labels[other] == labels[cause[0]]] for cause in causes] == causes
     timeouts = found.where("cause = 'timeout'")
@@ -133,3 +133,10 @@ def test_every_error_of_the_sample_ledger_gets_one_of_few_causes(spark):
     occurrences = read_ledger(spark, folder).where("error_message IS NOT NULL").groupBy("error_message").count()
     assert values(found, "error_message", "occurrence_count") == values(occurrences)
     assert 5 < len(set(values(found, "cause"))) < 20
+
+
+def test_wording_alone_undoes_numbers_names_and_stack_frames(spark):
+    found = cluster_errors(read_ledger(spark, str(data_folder("sf0.1"))), causes=[])
+    # In the sample ledger, each kind of message begins with a word of its own.
+    kinds = {(message.split()[0].lower(), cause) for message, cause in values(found, "error_message", "cause")}
+    assert len(kinds) == len({word for word, _ in kinds}) == len({cause for _, cause in kinds})
