@@ -26,10 +26,19 @@ def lookup_job(config: DataFrame, job_name: str, source: str) -> DataFrame:
 
 
 def job_targets(config: DataFrame, job_name: str, source: str) -> DataFrame:
-    """A job's active targets with their `kind`. Staging is overwritten, so all of a target's rows must ask for it."""
-    always_staging = F.bool_and(F.col("chg_final").eqNullSafe(STAGING))
-    kind = F.when(always_staging, STAGING).otherwise(PERMANENT)
-    return lookup_job(config, job_name, source).groupBy("target_table").agg(kind.alias("kind"))
+    """A job's active targets with their `kind`."""
+    return lookup_job(config, job_name, source).groupBy("target_table").agg(_kind().alias("kind"))
+
+
+def target_kind(config: DataFrame, source: str, target: str) -> str:
+    """The kind of a target by the active control rows that lead to it from a source; permanent if there are none."""
+    leading_there = is_active() & (F.col("src_table1") == source) & (F.col("target_table") == target)
+    return config.where(leading_there).agg(_kind()).first()[0]
+
+
+def _kind() -> Column:
+    """A staging target is overwritten, so all of its rows must ask for that."""
+    return F.when(F.bool_and(F.col("chg_final").eqNullSafe(STAGING)), STAGING).otherwise(PERMANENT)
 
 
 def is_staging_target(config: DataFrame, table: str) -> bool:

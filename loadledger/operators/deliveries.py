@@ -24,8 +24,10 @@ def arrival_spans(source: DataFrame, arrival: str, pause_seconds: int) -> DataFr
 def join_spans(spans: DataFrame, pause_seconds: int) -> DataFrame:
     """Join the spans of an item that overlap or lie within the pause of each other. Deliveries are spans too.
 
-    The window sees a few dozen spans per item and day at most, however many rows the item has.
+    Further columns keep their least value. The window sees a few dozen spans per item and day at most, however many
+    rows the item has.
     """
+    further = spans.drop(ITEM, "first_ingest_ts", "last_ingest_ts", "row_count").columns
     by_start = Window.partitionBy(ITEM).orderBy("first_ingest_ts")
     latest_end = F.max("last_ingest_ts").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -36,6 +38,7 @@ def join_spans(spans: DataFrame, pause_seconds: int) -> DataFrame:
             F.min("first_ingest_ts").alias("first_ingest_ts"),
             F.max("last_ingest_ts").alias("last_ingest_ts"),
             F.sum("row_count").alias("row_count"),
+            *[F.min(name).alias(name) for name in further],
         )
         .drop("delivery")
     )

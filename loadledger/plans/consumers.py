@@ -16,9 +16,7 @@ def merge_staged_changes(db: Database, staged: DataFrame, current: str, columns:
     with Scratch(db.spark) as scratch:
         latest = scratch.stage(latest_changes(staged.where(~holds(is_finished())), columns))
         table = db.table(current).create(latest.select(columns.state).schema, db.keyed_layout(columns.key))
-        # A changed row may leave its partition, so both its old and its new place count as touched.
-        touched = table.read().join(latest, columns.key, "left_semi").unionByName(latest, allowMissingColumns=True)
-        table.rewrite(touched, lambda rows: merge_changes(rows, latest, columns))
+        table.merge(latest, columns.key, lambda rows: merge_changes(rows, latest, columns))
 
 
 def store_history(db: Database, target: str, history: str, columns: ChangeColumns) -> int:

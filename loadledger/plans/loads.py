@@ -11,7 +11,7 @@ from loadledger.functions.states import FAILED, PERMANENT, SKIPPED, STAGING, SUC
 from loadledger.functions.times import clock
 from loadledger.operators import transitions
 from loadledger.operators.batching import assign_batches, last_batch_no, plan_batches
-from loadledger.operators.config import is_staging_target, job_targets
+from loadledger.operators.config import is_staging_target, target_kind
 from loadledger.operators.reconcile import with_row_count
 from loadledger.plans.finalization import Finalization, finalize_run
 from loadledger.plans.processing import (
@@ -89,10 +89,6 @@ def audited_load(db: Database, job_name: str, load: Load, now: datetime | None =
     """Run a configured job as `load_source` does. Without an active control row it ends FAILED and writes nothing."""
     if problem := job_problem(db, job_name, load.source):
         return Run(FAILED, message=problem)
-    if load.kind is None:
-        targets = job_targets(db.read(CONFIG_TABLE), job_name, load.source)
-        listed = targets.where(F.col("target_table") == load.target).first()
-        load = replace(load, kind=listed.kind if listed else PERMANENT)
     return load_source(db, load, now)
 
 
@@ -157,13 +153,19 @@ def orchestrated_run(
 
 
 def _load_started(db: Database, load: Load, now: datetime) -> Run:
+    if load.kind is None and db.has_table(CONFIG_TABLE):
+        load = replace(load, kind=target_kind(db.read(CONFIG_TABLE), load.source, load.target))
     ledger, target = db.ledger(), db.table(load.target)
     with Scratch(db.spark) as scratch:
         processed = run_pending(db, load.source, load.step, scratch)
-        error = _consume(load.consumer, _deliver(db, load, processed, now))
-        results = processed.results if error is None else _all_failed(processed.results, error)
+        delivered = _deliver(db, load, processed, now)
         stored = target.read() if target.exists() else processed.items.limit(0)
-        counts = with_row_count(processed.items, stored, "target_count")
+        counts, error = with_row_count(processed.items, stored, "target_count"), None
+        if load.consumer and delivered is not None:
+            # Counted first, since the consumer may remove what it takes.
+            counts = scratch.stage(counts)
+            error = _consume(load.consumer, delivered)
+        results = processed.results if error is None else _all_failed(processed.results, error)
 
         def count_and_settle(rows: DataFrame) -> DataFrame:
             return transitions.settle(transitions.record_counts(rows, counts, now, is_queued()), results, now)
@@ -192,11 +194,10 @@ def _deliver(db: Database, load: Load, processed: Processed, now: datetime) -> D
     return rows
 
 
-def _consume(consumer: Consumer | None, rows: DataFrame | None) -> str | None:
-    """Hand the rows to the consumer, if there are both, and return what went wrong."""
+def _consume(consumer: Consumer, rows: DataFrame) -> str | None:
+    """Hand the rows to the consumer, and return what went wrong."""
     try:
-        if consumer and rows is not None:
-            consumer(rows)
+        consumer(rows)
     except Exception as error:
         return f"The consumer failed with {describe_error(error)}"
     return None

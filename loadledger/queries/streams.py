@@ -46,7 +46,7 @@ def stream_audited_load(spark: SparkSession, data_dir: str) -> DataFrame:
         now=NOW,
     )
     _catch_up(db, job)
-    return db.read(audit)
+    return db.read(audit).drop(source_jobs.FIRST_BATCH)
 
 
 def stream_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def stream_item_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's deliveries: its arriving rows, split wherever they pause for more than 30 minutes."""
     db, deliveries = sandbox(spark, data_dir), "deliveries"
     _catch_up(db, source_jobs.track_deliveries(db, _stream(db, SOURCE), deliveries, ARRIVAL))
-    return db.read(deliveries)
+    return db.read(deliveries).drop(source_jobs.FIRST_BATCH)
 
 
 def stream_ledger_replica(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,7 +98,7 @@ class Table:
     def create(self, schema: StructType, layout: Layout | None = None, comment: str | None = None) -> Self:
         """Create the table without rows, unless it exists."""
         if not self.exists():
-            columns = _with_partition(self.spark.createDataFrame([], schema), layout).schema.toDDL()
+            columns = _with_partition(self.spark.createDataFrame([], schema), layout).schema.toNullable().toDDL()
             self.spark.sql(f"CREATE TABLE {self.sql_name} ({columns}) {_clauses(layout, comment)}")
         return self
 
@@ -158,6 +158,11 @@ class Table:
         """Like `rewrite`, for a change that must see the whole table, even an empty one."""
         self._rewrite_partitions(self._all_partitions(), change, portion)
 
+    def merge(self, rows: DataFrame, key: str, change: Change, portion: int | None = None) -> None:
+        """Like `rewrite`, over the partitions that the rows fall in and all that hold one of their keys."""
+        holders = join_lookup(self.read(), rows.select(key).distinct(), key, "left_semi")
+        self.rewrite(holders.unionByName(rows, allowMissingColumns=True), change, portion)
+
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Put `rows` in place of the stored rows with any of the distinct `keys`, in which null equals null.
 
@@ -255,7 +260,7 @@ class Table:
         schema = self.spark.table(self.sql_name).schema
         if differing := {name.lower() for name in rows.columns} ^ {name.lower() for name in schema.names}:
             raise ValueError(f"The rows and {self.name} differ in these columns: {', '.join(sorted(differing))}")
-        return rows.to(schema)
+        return rows.to(schema.toNullable())
 
     def _overwrite_statement(self, mode: str) -> str:
         return f"INSERT OVERWRITE {self.sql_name} WITH ('partitionOverwriteMode' = '{mode}')"

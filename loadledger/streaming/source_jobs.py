@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -19,13 +19,17 @@ from loadledger.plans.registration import append_pending
 from loadledger.plans.setup import create_ledger
 from loadledger.schemas import ITEM
 from loadledger.sources.database import Database
-from loadledger.sources.layouts import BY_BATCH
+from loadledger.sources.layouts import BY_BATCH, Layout
 from loadledger.streaming.runner import for_each_portion
 
 SET_ASIDE_TABLE = "streamed_rows_without_item"
 LATEST_SUFFIX = "_latest"
 DELIVERY_PAUSE_SECONDS = 1800
 
+# An item's rows arrive close together. Tables about items are therefore partitioned by the micro-batch in which a row
+# began, and a later one rewrites only the few partitions whose items it continues.
+FIRST_BATCH = "first_batch_no"
+
 
 def register_items(db: Database, source: DataFrame, now: datetime | None = None) -> DataStreamWriter:
     """Append a pending ledger row for each item when it first arrives, and set rows without an item aside."""
@@ -52,11 +56,12 @@ def audited_load(
     """Load rows into a permanent target as they arrive, and keep one audit row per item.
 
     Rows without an item, or for which one of the `rules` (reason to SQL condition) is true, go to the quarantine. Each
-    micro-batch is one batch of both tables. `totals` name further audit columns and the loaded column each adds up.
+    micro-batch is one batch of both tables, which a new stream must therefore find absent or empty. `totals` name
+    further audit columns and the loaded column that each adds up.
     """
     rules = {"missing_item": f"{ITEM} IS NULL", **(rules or {})}
 
-    def contributions(rows: DataFrame) -> DataFrame:
+    def contributions(rows: DataFrame, portion: int) -> DataFrame:
         loaded = F.isnull("reason")
         return judge_rows(rows.where(F.isnotnull(ITEM)), rules).select(
             ITEM,
@@ -64,11 +69,13 @@ def audited_load(
             loaded.cast("int").alias("target_count"),
             (~loaded).cast("int").alias("error_count"),
             *[F.when(loaded, F.col(column)).alias(total) for total, column in (totals or {}).items()],
+            _number(portion).alias(FIRST_BATCH),
         )
 
     def add_up(parts: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in parts.columns if name != ITEM]
-        return parts.groupBy(ITEM).agg(*sums).withColumn("run_status", loaded_status())
+        sums = [F.sum(name).alias(name) for name in parts.columns if name not in (ITEM, FIRST_BATCH)]
+        per_item = parts.groupBy(ITEM).agg(*sums, F.min(FIRST_BATCH).alias(FIRST_BATCH))
+        return per_item.withColumn("run_status", loaded_status())
 
     def apply(db: Database, rows: DataFrame, portion: int) -> None:
         counts = db.table(audit)
@@ -77,10 +84,14 @@ def audited_load(
         judged = judge_rows(rows, rules).withColumn("load_ts", F.lit(clock(now)))
         _store_portion(db, target, accepted(judged), portion)
         _store_portion(db, quarantine, refused(judged), portion)
-        fresh = contributions(rows)
-        counts.rewrite(fresh, lambda stored: add_up(stored.drop("run_status").unionByName(fresh)), portion)
-
-    db.table(audit).create(add_up(contributions(source)).schema, db.keyed_layout(ITEM))
+        fresh = contributions(rows, portion)
+        counts.merge(fresh, ITEM, lambda stored: add_up(stored.drop("run_status").unionByName(fresh)), portion)
+
+    if not db.has_table(audit):
+        for name in (target, quarantine):
+            if db.has_table(name) and not db.read(name).isEmpty():
+                raise ValueError(f"{name} has rows, which the batches of a new stream would overwrite")
+        db.table(audit).create(add_up(contributions(source, 0)).schema, Layout(FIRST_BATCH))
     return for_each_portion(db, source, apply)
 
 
@@ -107,19 +118,25 @@ def track_deliveries(
     db: Database, source: DataFrame, deliveries: str, arrival: str, pause_seconds: int = DELIVERY_PAUSE_SECONDS
 ) -> DataStreamWriter:
     """Keep a table of each item's deliveries, open ones included. A late row may extend one or join two."""
-    schema = arrival_spans(source, arrival, pause_seconds).schema
-    db.table(deliveries).create(schema, db.keyed_layout(ITEM))
+
+    def spans_of(rows: DataFrame, portion: int) -> DataFrame:
+        return arrival_spans(rows, arrival, pause_seconds).withColumn(FIRST_BATCH, _number(portion))
 
     def apply(db: Database, rows: DataFrame, portion: int) -> None:
         table = db.table(deliveries)
         if not table.has_portion(portion):
-            spans = arrival_spans(rows, arrival, pause_seconds)
-            table.rewrite(rows, lambda stored: join_spans(stored.unionByName(spans), pause_seconds), portion)
+            spans = spans_of(rows, portion)
+            table.merge(spans, ITEM, lambda stored: join_spans(stored.unionByName(spans), pause_seconds), portion)
 
+    db.table(deliveries).create(spans_of(source, 0).schema, Layout(FIRST_BATCH))
     return for_each_portion(db, source, apply)
 
 
 def _store_portion(db: Database, name: str, rows: DataFrame, portion: int) -> None:
     """Store a micro-batch as the batch of that number, which a replay of it overwrites."""
-    schema = rows.withColumn("batch_no", F.lit(portion).cast("long")).schema
+    schema = rows.withColumn("batch_no", _number(portion)).schema
     db.table(name).create(schema, BY_BATCH).overwrite_partition(portion, rows)
+
+
+def _number(portion: int) -> Column:
+    return F.lit(portion).cast("long")

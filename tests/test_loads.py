@@ -193,6 +193,13 @@ def test_without_a_consumer_the_rows_stay_staged(db):
     assert values(db.read("staged"), "processed_flag") == ["N"] * 5
 
 
+def test_a_resumed_load_takes_the_kind_from_the_control_table_and_counts_before_its_consumer(db):
+    set_up_job(db, SOURCE, *BATCHED)
+    run = load_pending(db, Load("source", "staged", consumer=lambda staged: db.table("staged").truncate()), NOW)
+    assert run.cleanup.status == "SUCCESS"
+    assert values(db.read("audit_ledger"), ITEM, "target_count") == [("a", 2), ("b", 2), ("c", 1)]
+
+
 def test_a_merge_can_be_the_consumer(spark, db):
     rows = [("a", 1, "I", 1, 10), ("a", 2, "I", 1, 20), ("b", 1, "U", 2, 11), ("b", 2, "D", 2, None)]
     db.table("source").create_from(frame(spark, f"{ITEM} string, key int, op string, tick int, level int", rows))

@@ -15,7 +15,7 @@ from loadledger.queries import expected_sql
 from loadledger.queries.stock import BACKUP, FEED, SCHEMAS, SOURCE, STOCK_CHANGES, tables
 from loadledger.streaming import ledger_jobs, source_jobs
 from loadledger.streaming.runner import drain, file_stream
-from tests.builders import NOW, frame, stopping_after, values
+from tests.builders import NOW, files_of, frame, source_of, stopping_after, values
 from tests.comparison import assert_matches_sql, data_folder
 
 PORTIONS = 3
@@ -57,7 +57,7 @@ def feed_in_portions(spark, rows, schema, folder, job):
 def test_source_jobs_ignore_order_portions_and_stops(spark, db, awkward_folder, tmp_path, name):
     rows = shuffled(awkward_folder / f"{SOURCE}.parquet")
     feed_in_portions(spark, rows, SCHEMAS[SOURCE], tmp_path, lambda stream: SOURCE_JOBS[name](db, stream))
-    assert_matches_sql(db.read("result"), awkward_folder, expected_sql()[name])
+    assert_matches_sql(db.read("result").drop(source_jobs.FIRST_BATCH), awkward_folder, expected_sql()[name])
     if name == "stream_audited_load":
         stored = db.read("target").unionByName(db.read("quarantine").drop("reason")).drop("batch_no", "load_ts")
         assert_matches_sql(stored, awkward_folder, "SELECT * FROM source_records")
@@ -114,3 +114,24 @@ def test_a_view_shows_each_further_portion(spark, db, tmp_path):
         stream = file_stream(spark, f"{tmp_path}/inbox", schema)
         drain(source_jobs.merge_changes(db, stream, "stock", STOCK_CHANGES), f"{tmp_path}/progress")
         assert values(db.read("stock"), "stock_id") == expected
+
+
+def test_a_micro_batch_rewrites_only_the_audit_rows_near_its_items(spark, db, tmp_path):
+    def deliver(*rows):
+        source = source_of(spark, *rows)
+        source.write.mode("append").parquet(f"{tmp_path}/inbox")
+        stream = file_stream(spark, f"{tmp_path}/inbox", source.schema)
+        drain(source_jobs.audited_load(db, stream, "target", "quarantine", "audit"), f"{tmp_path}/progress")
+        return files_of(db, "audit")
+
+    first_files = deliver(("early", 1))
+    deliver(("late", 1))
+    assert first_files < deliver(("late", 2), ("new", 1))
+    audit = values(db.read("audit"), ITEM, "source_count", source_jobs.FIRST_BATCH)
+    assert audit == [("early", 1, 0), ("late", 2, 1), ("new", 1, 2)]
+
+
+def test_a_new_stream_refuses_a_target_with_rows(spark, db, tmp_path):
+    target = db.table("target").create_from(source_of(spark, ("a", 1)))
+    with pytest.raises(ValueError, match="would overwrite"):
+        source_jobs.audited_load(db, file_stream(spark, str(tmp_path), target.read().schema), "target", "bad", "audit")

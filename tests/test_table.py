@@ -109,6 +109,12 @@ def test_columns_are_matched_by_name_and_none_is_dropped(spark, table):
         table.append(frame(spark, f"{COLUMNS}, extra int", [(1, 1, 1)]))
 
 
+def test_a_table_takes_nulls_although_its_first_rows_could_not_hold_any(spark, db):
+    table = db.table("t").create(spark.sql("SELECT 1 AS key, 1 AS part").schema, Layout("part"))
+    assert table.append(frame(spark, COLUMNS, ROWS)) == len(ROWS)
+    assert table.read().where("part IS NULL").count() == 1
+
+
 def test_a_portion_from_another_checkpoint_is_an_error(table):
     table.rewrite_all(lambda rows: rows, portion=3)
     assert table.has_portion(3) and not table.has_portion(4)
