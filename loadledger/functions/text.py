@@ -10,8 +10,3 @@ def error_signature(message: Column | str) -> Column:
     """The headline of an error without what varies between its occurrences: numbers, ASCII case and spacing."""
     headline = F.translate(F.substring_index(message, "\n", 1), ascii_uppercase, ascii_lowercase)
     return F.trim(F.regexp_replace(F.regexp_replace(headline, "[0-9]+", "#"), r"[ \t\r]+", " "))
-
-
-def shortened(column: str) -> Column:
-    """A stand-in for comparing texts: the SHA-256 digest of the whole text, unless the text is shorter than that."""
-    return F.when(F.octet_length(column) < 64, F.col(column)).otherwise(F.sha2(column, 256))

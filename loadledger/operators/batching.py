@@ -42,12 +42,16 @@ def replay_rows(source: DataFrame, ledger: DataFrame, batches: DataFrame) -> Dat
 
 def plan_batches(ledger: DataFrame, batch_size: int, after: int = 0) -> DataFrame:
     """A batch for every pending item. Those without one fill new batches above `after`, in item order."""
+    return fill_batches(item_batches(ledger), batch_size, after).drop("position")
+
+
+def fill_batches(items: DataFrame, batch_size: int, after: int = 0) -> DataFrame:
+    """Put the distinct items that lack a `batch_no` into new batches above `after`, by their `position` from 0."""
     if batch_size < 1:
         raise ValueError(f"batch_size must be at least 1, not {batch_size}")
-    items = item_batches(ledger)
-    waiting = number_rows(items.where(F.isnull("batch_no")).select(ITEM), [ITEM], "position", first=0)
-    planned = waiting.select(ITEM, (_whole(F.col("position"), batch_size) + after + 1).alias("batch_no"))
-    return items.where(F.isnotnull("batch_no")).unionByName(planned)
+    waiting = number_rows(items.where(F.isnull("batch_no")), [ITEM], "position", first=0)
+    planned = waiting.withColumn("batch_no", _whole(F.col("position"), batch_size) + after + 1)
+    return items.where(F.isnotnull("batch_no")).unionByName(planned, allowMissingColumns=True)
 
 
 def assign_batches(ledger: DataFrame, plan: DataFrame, move_repeats: bool = False) -> DataFrame:
@@ -55,7 +59,7 @@ def assign_batches(ledger: DataFrame, plan: DataFrame, move_repeats: bool = Fals
 
     With `move_repeats`, pending rows in other batches follow too, so that all rows of an item share one outcome.
     """
-    planned = join_lookup(ledger, plan.withColumnRenamed("batch_no", "_planned"), ITEM, "left")
+    planned = join_lookup(ledger, plan.select(ITEM, F.col("batch_no").alias("_planned")), ITEM, "left")
     movable = is_pending() & F.isnotnull("_planned") & (F.lit(move_repeats) | F.isnull("batch_no"))
     return set_where(planned, movable, batch_no=F.col("_planned")).drop("_planned")
 

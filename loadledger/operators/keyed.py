@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from loadledger.functions.quoting import quote_part
 
+BUCKETS_PER_TASK = 8
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, with columns matched by name."""
@@ -55,5 +57,19 @@ def count_per_key(key: str, **tables: DataFrame) -> DataFrame:
     return tagged.groupBy(key).agg(*counts)
 
 
+def split_off_hot_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows that a window per key may take, and the others, if any. All rows of a key are on the same side.
+
+    No key on the first side has more rows than an average task of a shuffle. Keys are counted by hash bucket, a few
+    buckets per task, so a hot key takes its bucket along, and what is collected doesn't grow with the rows.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(key), F.lit(BUCKETS_PER_TASK * tasks))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    share = sum(sizes.values()) / tasks
+    hot = [number for number, size in sizes.items() if size > share]
+    return (rows.where(~bucket.isin(hot)), rows.where(bucket.isin(hot))) if hot else (rows, None)
+
+
 def _column(term: Column | str) -> Column:
     return F.col(term) if isinstance(term, str) else term

@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadledger.functions.states import holds
-from loadledger.operators.keyed import greatest_per_key
+from loadledger.operators.keyed import greatest_per_key, split_off_hot_keys
 from loadledger.operators.ordered import OrderedRows, min_before
 
 # Values of the operation column.
@@ -66,10 +66,14 @@ def merge_changes(current: DataFrame, latest: DataFrame, columns: ChangeColumns)
 
 
 def build_history(rows: DataFrame, columns: ChangeColumns) -> DataFrame:
-    """One row per version of a key, valid from its change until the next one, which may be a delete."""
-    versions = greatest_per_key(valid_changes(rows, columns), [columns.key, columns.time], columns.order)
-    backwards = OrderedRows.of(versions.drop(*columns.tie_breakers), by=[columns.key], order=[F.desc(columns.time)])
-    periods = backwards.running(valid_to=min_before(columns.time)).rows
+    """One row per version of a key, valid from its change until the next one, which may be a delete.
+
+    Ordinary keys take a single shuffle and a window. The changes of hot keys are spread over many tasks instead.
+    """
+    ordinary, hot = split_off_hot_keys(valid_changes(rows, columns), columns.key)
+    periods = _periods_by_window(ordinary, columns)
+    if hot is not None:
+        periods = periods.unionByName(_periods_by_slices(hot, columns))
     return periods.where(~columns.is_delete()).select(
         columns.key,
         F.col(columns.time).alias("valid_from"),
@@ -77,3 +81,16 @@ def build_history(rows: DataFrame, columns: ChangeColumns) -> DataFrame:
         F.isnull("valid_to").alias("is_current"),
         *columns.values,
     )
+
+
+def _periods_by_window(changes: DataFrame, columns: ChangeColumns) -> DataFrame:
+    """Going from the greatest change down, a winner follows a later moment and a loser follows its own."""
+    backwards = Window.partitionBy(columns.key).orderBy(*map(F.desc, columns.order))
+    followed = changes.withColumn("valid_to", F.lag(columns.time).over(backwards))
+    return followed.where(~F.col("valid_to").eqNullSafe(F.col(columns.time))).drop(*columns.tie_breakers)
+
+
+def _periods_by_slices(changes: DataFrame, columns: ChangeColumns) -> DataFrame:
+    versions = greatest_per_key(changes, [columns.key, columns.time], columns.order)
+    backwards = OrderedRows.of(versions.drop(*columns.tie_breakers), by=[columns.key], order=[F.desc(columns.time)])
+    return backwards.running(valid_to=min_before(columns.time)).rows

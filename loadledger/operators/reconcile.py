@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadledger.functions.fingerprints import fingerprint
+from loadledger.functions.quoting import quote_part
 from loadledger.functions.states import SUCCESS, has_status, is_finished, is_pending
-from loadledger.functions.text import shortened
 from loadledger.operators.keyed import count_per_key, join_lookup
 from loadledger.operators.registration import pending_item_ids
 from loadledger.schemas import ITEM
@@ -69,18 +70,17 @@ def settled_items(ledger: DataFrame) -> DataFrame:
 def reconcile_rows(source: DataFrame, target: DataFrame, ledger: DataFrame, record_key: str) -> DataFrame:
     """The records of settled items that are 'missing', 'extra' or 'changed' in the target, or have other 'copies'.
 
-    Rows are compared on all of the source's columns. Equal rows of both sides fall into one group, so no record is
-    ever paired with its copies, and a group with an empty side is a version that the other table lacks. Long texts
-    are shuffled as their digests.
+    Rows are compared on all of the source's columns by their fingerprint, so no payload is shuffled. Equal rows of
+    both sides fall into one group, so no record is ever paired with its copies, and a group with an empty side is a
+    version that the other table lacks.
     """
+    columns = [quote_part(name) for name in source.columns]
     sides = source.withColumn("_in_source", F.lit(True)).unionByName(
-        target.select(source.columns).withColumn("_in_source", F.lit(False))
+        target.select(columns).withColumn("_in_source", F.lit(False))
     )
-    texts = [name for name, kind in source.dtypes if kind == "string" and name not in (ITEM, record_key)]
     versions = (
         sides.where(F.isnotnull(ITEM))
-        .withColumns({name: shortened(name) for name in texts})
-        .groupBy(source.columns)
+        .groupBy(ITEM, record_key, *fingerprint(sides.drop(ITEM, record_key, "_in_source").schema))
         .agg(F.count_if("_in_source").alias("_source"), F.count_if(~F.col("_in_source")).alias("_target"))
     )
     records = versions.groupBy(ITEM, record_key).agg(

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadledger.functions.states import FINISHED, PENDING, in_batch, is_pending
+from loadledger.functions.states import FINISHED, PENDING, holds, in_batch, is_pending
 from loadledger.operators.ordered import number_rows
 from loadledger.operators.requests import complete_requests
 from loadledger.schemas import ITEM, LEDGER
@@ -40,10 +40,36 @@ def new_work_items(source: DataFrame, ledger: DataFrame) -> DataFrame:
     return item_ids(source.where(F.isnotnull(ITEM))).join(item_ids(ledger), ITEM, "left_anti")
 
 
-def make_pending_rows(items: DataFrame, now: datetime, create_ts: datetime | None = None) -> DataFrame:
-    """Widen each item into a pending, unbatched ledger row. An audit_id is kept if there is one, but not made."""
+def open_items(source: DataFrame, ledger: DataFrame) -> DataFrame:
+    """All work there is: the items that are pending, and those that the ledger has never seen (`is_new`).
+
+    Each has its `source_count` and the lowest `batch_no` of its pending rows, if any. Both tables are read once and
+    reduced together, which takes one shuffle of partial aggregates and no join.
+    """
+    pending = holds(is_pending())
+    registered = ledger.select(ITEM, pending.alias("pending"), F.when(pending, F.col("batch_no")).alias("batch_no"))
+    return (
+        source.where(F.isnotnull(ITEM))
+        .select(ITEM)
+        .unionByName(registered, allowMissingColumns=True)
+        .groupBy(ITEM)
+        .agg(
+            F.min("batch_no").alias("batch_no"),
+            F.count_if(F.isnull("pending")).alias("source_count"),
+            (F.count("pending") == 0).alias("is_new"),
+            F.bool_or("pending").alias("pending"),
+        )
+        .where(F.col("is_new") | F.col("pending"))
+        .drop("pending")
+    )
+
+
+def make_pending_rows(
+    items: DataFrame, now: datetime, create_ts: datetime | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Widen each item into a pending, unbatched ledger row. An audit_id stays, as do the columns named in `keep`."""
     values = {"processed_flag": PENDING, "error_count": 0, "create_ts": create_ts, "update_ts": now}
-    filled = [field for field in LEDGER if field.name not in ("audit_id", ITEM)]
+    filled = [field for field in LEDGER if field.name not in ("audit_id", ITEM, *keep)]
     return items.withColumns({field.name: F.lit(values.get(field.name)).cast(field.dataType) for field in filled})
 
 

@@ -54,12 +54,12 @@ def latest_failures(results: DataFrame) -> DataFrame:
     return latest.where(~F.col("success"))
 
 
-def record_counts(ledger: DataFrame, counts: DataFrame, now: datetime, where: Column | None = None) -> DataFrame:
-    """Write each item's source_count and target_count into its pending rows, or into the matching rows."""
+def record_counts(ledger: DataFrame, counts: DataFrame, now: datetime) -> DataFrame:
+    """Write each item's source_count and target_count into its pending rows."""
     per_item = counts.select(ITEM, F.struct("source_count", "target_count").alias("_counts"))
     return set_where(
         join_lookup(ledger, per_item, ITEM, "left"),
-        (is_pending() if where is None else where) & F.isnotnull("_counts"),
+        is_pending() & F.isnotnull("_counts"),
         source_count=F.col("_counts.source_count"),
         target_count=F.col("_counts.target_count"),
         update_ts=now,

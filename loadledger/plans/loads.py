@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from loadledger.functions.states import FAILED, PERMANENT, SKIPPED, STAGING, SUCCESS, is_pending, is_queued
 from loadledger.functions.times import clock
 from loadledger.operators import transitions
-from loadledger.operators.batching import assign_batches, last_batch_no, plan_batches
+from loadledger.operators.batching import assign_batches, fill_batches, last_batch_no, queued_batches
 from loadledger.operators.config import is_staging_target, target_kind
+from loadledger.operators.lookup import Lookup
 from loadledger.operators.reconcile import with_row_count
+from loadledger.operators.registration import last_audit_id, make_pending_rows, open_items
 from loadledger.plans.finalization import Finalization, finalize_run
 from loadledger.plans.processing import (
     BatchRun,
@@ -20,17 +22,11 @@ from loadledger.plans.processing import (
     log_run,
     of_successful,
     process_batches,
+    run_items,
     run_pending,
     write_rows,
 )
-from loadledger.plans.registration import (
-    INCREMENTAL,
-    REQUEUE,
-    Registration,
-    job_problem,
-    register_items,
-    register_source,
-)
+from loadledger.plans.registration import REQUEUE, Registration, job_problem, register_items, set_aside_rows
 from loadledger.plans.setup import create_batch_log, create_ledger
 from loadledger.plans.staging import Cleanup, empty_table
 from loadledger.plans.steps import Step, describe_error
@@ -38,6 +34,7 @@ from loadledger.plans.targets import check_kind, prepare_target
 from loadledger.schemas import ITEM
 from loadledger.scratch import Scratch
 from loadledger.sources.database import CONFIG_TABLE, Database
+from loadledger.sources.table import Table
 
 Consumer = Callable[[DataFrame], object]
 
@@ -95,19 +92,19 @@ def audited_load(db: Database, job_name: str, load: Load, now: datetime | None =
 def load_source(db: Database, load: Load, now: datetime | None = None) -> Run:
     """Register a source's new items, batch all pending ones and load them as `load_pending` does.
 
-    The ledger is created if absent, so this is also the first load of a new job.
+    The ledger is created if absent, so this is also the first load of a new job. The source's items are counted once,
+    and that count serves registration, batching and the audit trail alike.
     """
     now = clock(now)
-    ledger, target = create_ledger(db), db.table(load.target)
-    registration = register_source(db, load.source, INCREMENTAL, now, create_ts=now)
+    ledger, target, source = create_ledger(db), db.table(load.target), db.read(load.source)
+    set_aside = set_aside_rows(db, source)
     used = last_batch_no(*[table.read() for table in (ledger, target) if table.exists()])
-    plan = plan_batches(ledger.read(), load.batch_size, after=used)
-
-    def batch_and_start(rows: DataFrame) -> DataFrame:
-        return transitions.start(assign_batches(rows, plan, move_repeats=True), is_queued(), now, load.step_name)
-
-    ledger.update(is_pending(), batch_and_start)
-    return replace(_load_started(db, load, now), registration=registration)
+    with Scratch(db.spark) as scratch:
+        work = scratch.stage(open_items(source, ledger.read()))
+        items = Lookup.stage(scratch, fill_batches(work, load.batch_size, after=used), [ITEM])
+        registration = Registration(SUCCESS, _start_items(ledger, items.rows, load.step_name, now), set_aside)
+        processed = run_items(source, items, queued_batches(ledger.read()), load.step, scratch)
+        return replace(_complete(db, load, processed, scratch, now), registration=registration)
 
 
 def load_pending(db: Database, load: Load, now: datetime | None = None) -> Run:
@@ -121,7 +118,8 @@ def load_pending(db: Database, load: Load, now: datetime | None = None) -> Run:
     create_batch_log(db)
     if not db.ledger().update(is_queued(), lambda rows: transitions.start(rows, is_queued(), now, load.step_name)):
         return Run(SUCCESS, batches=BatchRun(SUCCESS))
-    return _load_started(db, load, now)
+    with Scratch(db.spark) as scratch:
+        return _complete(db, load, run_pending(db, load.source, load.step, scratch), scratch, now)
 
 
 def orchestrated_run(
@@ -152,26 +150,38 @@ def orchestrated_run(
     return _with_cleanup(run, empty_table(stored)) if kind == STAGING and stored.exists() else run
 
 
-def _load_started(db: Database, load: Load, now: datetime) -> Run:
+def _start_items(ledger: Table, items: DataFrame, step_name: str | None, now: datetime) -> int:
+    """Store the planned items as batched and running. New ones are appended that way; their number is returned."""
+
+    def started(rows: DataFrame) -> DataFrame:
+        return transitions.start(rows, is_queued(), now, step_name)
+
+    ledger.update_matching(is_pending(), lambda rows: started(assign_batches(rows, items, move_repeats=True)))
+    new = items.where("is_new")
+    if new.isEmpty():
+        return 0
+    audit_id = F.col("position") + last_audit_id(ledger.read()) + 1
+    numbered = new.select(audit_id.alias("audit_id"), ITEM, "batch_no")
+    return ledger.append(started(make_pending_rows(numbered, now, create_ts=now, keep=["batch_no"])), gather=False)
+
+
+def _complete(db: Database, load: Load, processed: Processed, scratch: Scratch, now: datetime) -> Run:
+    """Write the target, hand the rows to the consumer, and only then store counts and outcomes in the ledger."""
     if load.kind is None and db.has_table(CONFIG_TABLE):
         load = replace(load, kind=target_kind(db.read(CONFIG_TABLE), load.source, load.target))
-    ledger, target = db.ledger(), db.table(load.target)
-    with Scratch(db.spark) as scratch:
-        processed = run_pending(db, load.source, load.step, scratch)
-        delivered = _deliver(db, load, processed, now)
-        stored = target.read() if target.exists() else processed.items.limit(0)
-        counts, error = with_row_count(processed.items, stored, "target_count"), None
-        if load.consumer and delivered is not None:
-            # Counted first, since the consumer may remove what it takes.
-            counts = scratch.stage(counts)
-            error = _consume(load.consumer, delivered)
-        results = processed.results if error is None else _all_failed(processed.results, error)
-
-        def count_and_settle(rows: DataFrame) -> DataFrame:
-            return transitions.settle(transitions.record_counts(rows, counts, now, is_queued()), results, now)
-
-        batches = log_run(db, results, now)
-        ledger.update(is_queued(), count_and_settle)
+    target = db.table(load.target)
+    delivered = _deliver(db, load, processed, now)
+    stored = target.read() if target.exists() else processed.items.limit(0)
+    counts, error = with_row_count(processed.items, stored, "target_count"), None
+    if load.consumer and delivered is not None:
+        # Counted first, since the consumer may remove what it takes.
+        counts = scratch.stage(counts)
+        error = _consume(load.consumer, delivered)
+    results = processed.results if error is None else _all_failed(processed.results, error)
+    batches = log_run(db, results, now)
+    db.ledger().update_matching(
+        is_queued(), lambda rows: transitions.settle(transitions.record_counts(rows, counts, now), results, now)
+    )
     if error is not None:
         return Run(FAILED, batches=batches, message=error)
     run = Run(batches.status, batches=batches)

@@ -4,7 +4,7 @@ These jobs append blindly to a permanent target, so repeating one before finaliz
 `loads` keep target and ledger in step and are safe to repeat.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -109,22 +109,26 @@ def load_job_targets(
 
 
 def run_pending(db: Database, source: str, step: Step | None, scratch: Scratch) -> Processed:
-    """Run the step on the source rows of the batches that the stored ledger has pending.
+    """Run the step on the source rows of the batches that the stored ledger has pending."""
+    queued, rows = db.read_settled(LEDGER_TABLE).where(is_queued()), db.read(source)
+    items = Lookup.stage(scratch, with_row_count(item_batches(queued), rows, "source_count"), [ITEM])
+    return run_items(rows, items, queued_batches(queued), step, scratch)
+
+
+def run_items(source: DataFrame, items: Lookup, batches: DataFrame, step: Step | None, scratch: Scratch) -> Processed:
+    """Run the step on the source rows of items that have a batch_no and a source_count, and judge their `batches`.
 
     Without a step no batch can fail, so the rows aren't staged and go straight from the source to the target.
     """
-    queued, rows = db.read_settled(LEDGER_TABLE).where(is_queued()), db.read(source).drop("batch_no")
-    items, item_count = scratch.stage_counted(with_row_count(item_batches(queued), rows, "source_count"))
-    output = Lookup(items.select(ITEM, "batch_no"), [ITEM], item_count).attach_to(rows)
+    output = replace(items, rows=items.rows.select(ITEM, "batch_no")).attach_to(source.drop("batch_no"))
     if step:
         output, verdicts = run_step(output, step, scratch)
     else:
-        verdicts = items.groupBy("batch_no").agg(F.lit(None).alias("error"), F.sum("source_count").alias("row_count"))
+        sizes = items.rows.groupBy("batch_no").agg(F.sum("source_count").alias("row_count"))
+        verdicts = sizes.withColumn("error", F.lit(None))
     success = F.isnull("error")
     results = scratch.stage(
-        queued_batches(queued)
-        .join(verdicts, "batch_no", "left")
-        .select(
+        batches.join(verdicts, "batch_no", "left").select(
             "batch_no",
             "item_count",
             success.alias("success"),
@@ -134,7 +138,7 @@ def run_pending(db: Database, source: str, step: Step | None, scratch: Scratch)
     )
     if step and output is not None:
         output = of_successful(output, results)
-    return Processed(items, output, results)
+    return Processed(items.rows, output, results)
 
 
 def of_successful(rows: DataFrame, results: DataFrame) -> DataFrame:

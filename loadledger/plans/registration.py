@@ -1,6 +1,6 @@
 """The registration job: find a source's work items and append them to the ledger as pending."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -57,21 +57,16 @@ def register_items(
         raise ValueError(f"mode must be one of {', '.join(MODES)}, not {mode!r}")
     if problem := job_problem(db, job_name, source):
         return Registration(FAILED, message=problem)
-    pending_items = pending_item_ids(db.ledger().read()).count()
-    return replace(register_source(db, source, mode, clock(now)), pending_items=pending_items)
-
+    rows, ledger = db.read(source), db.ledger()
+    pending_items = pending_item_ids(ledger.read()).count()
+    set_aside = set_aside_rows(db, rows)
+    inserted = append_pending(ledger, MODES[mode](rows, ledger.read()), clock(now))
+    return Registration(SUCCESS, inserted, set_aside, pending_items)
 
-def register_source(
-    db: Database, source: str, mode: str, now: datetime, create_ts: datetime | None = None
-) -> Registration:
-    """Register a source's items without asking the control table.
 
-    Rows without an item can't be tracked. `rows_without_item` is replaced with those that the source holds now.
-    """
-    rows, ledger = db.read(source), db.ledger()
-    set_aside = db.table(SET_ASIDE_TABLE).create(rows.schema).overwrite(rows.where(F.isnull(ITEM)))
-    inserted = append_pending(ledger, MODES[mode](rows, ledger.read()), now, create_ts)
-    return Registration(SUCCESS, inserted, set_aside)
+def set_aside_rows(db: Database, source: DataFrame) -> int:
+    """Replace `rows_without_item` with the source rows that can't be tracked, and return their number."""
+    return db.table(SET_ASIDE_TABLE).create(source.schema).overwrite(source.where(F.isnull(ITEM)))
 
 
 def append_pending(ledger: Table, items: DataFrame, now: datetime, create_ts: datetime | None = None) -> int:

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadledger.functions.states import FAILED, PERMANENT, has_status, is_finished
+from loadledger.functions.states import FAILED, PERMANENT, has_status, is_finished, is_pending
 from loadledger.functions.times import clock, seconds_between
 from loadledger.operators import transitions
 from loadledger.operators.batching import queued_batches, replay_rows
@@ -54,14 +54,11 @@ def reset_and_reload(
         table.replace(items.select(ITEM), scratch.stage(prepare_target(db, table, PERMANENT, fresh, now)))
 
         counts = with_row_count(items, table.read(), "target_count")
-        reloaded = join_lookup(failed, items, ITEM, "left_semi")
-
-        def close(stored: DataFrame) -> DataFrame:
-            marked = stored.join(reloaded.select("audit_id", F.lit(True).alias("_reloaded")), "audit_id", "left")
-            counted = transitions.record_counts(marked, counts, now, F.col("_reloaded"))
-            return transitions.close_loaded(counted, F.col("_reloaded"), now).drop("_reloaded")
-
-        return Reload(reset_rows, ledger.rewrite(reloaded, close))
+        reloaded = transitions.reopen(join_lookup(failed, items, ITEM, "left_semi"))
+        counted = transitions.record_counts(reloaded, counts, now)
+        closed = Lookup.stage(scratch, transitions.close_loaded(counted, is_pending(), now), ["audit_id"])
+        ledger.rewrite(closed.rows, lambda stored: closed.others(stored).unionByName(closed.rows))
+        return Reload(reset_rows, closed.size)
 
 
 def replay_batches(

@@ -24,12 +24,17 @@ def create_tally(db: Database, name: str, tally: Tally, snapshot: DataFrame) ->
 
 def refresh_tally(db: Database, name: str, tally: Tally, changes: DataFrame, portion: int | None = None) -> None:
     """Merge the changes not seen before into a stored tally, as the given or else the next portion."""
+    add_deltas(db, name, tally, tally.deltas(changes), portion)
+
+
+def add_deltas(db: Database, name: str, tally: Tally, deltas: DataFrame, portion: int | None = None) -> None:
+    """Like `refresh_tally`, for changes that have been cut down to the tally's `deltas` already."""
     table = db.table(name)
     if portion is None:
         portion = table.last_portion() + 1
     elif table.has_portion(portion):
         return
-    fresh = first_seen(db.table(name + SEEN_SUFFIX), tally.deltas(changes), portion).drop(*CHANGE_KEY)
+    fresh = first_seen(db.table(name + SEEN_SUFFIX), deltas, portion).drop(*CHANGE_KEY)
     table.rewrite_all(lambda stored: tally.add_up(stored.unionByName(fresh)), portion)
 
 

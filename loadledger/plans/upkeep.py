@@ -27,7 +27,7 @@ def assign_batches(db: Database, batch_size: int, target: str | None = None) ->
     ledger = db.ledger()
     used = batching.last_batch_no(ledger.read(), *([db.read(target)] if target else []))
     plan = batching.plan_batches(ledger.read(), batch_size, after=used)
-    return ledger.update(is_pending() & F.isnull("batch_no"), lambda rows: batching.assign_batches(rows, plan))
+    return ledger.update_matching(is_pending() & F.isnull("batch_no"), lambda rows: batching.assign_batches(rows, plan))
 
 
 def mark_running(db: Database, step_name: str, now: datetime | None = None) -> int:
@@ -51,7 +51,7 @@ def record_counts(db: Database, source: str, target: str, now: datetime | None =
     """Write each pending item's rows in the source and in the target into its pending ledger rows."""
     ledger = db.ledger()
     counts = reconcile_counts(db.read(source), db.read(target), ledger.read())
-    return ledger.update(is_pending(), lambda rows: transitions.record_counts(rows, counts, clock(now)))
+    return ledger.update_matching(is_pending(), lambda rows: transitions.record_counts(rows, counts, clock(now)))
 
 
 def reset_processed(db: Database) -> int:

@@ -21,27 +21,27 @@ def jobs_without_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def notebook_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parameters that each notebook declares or fetches, with their defaults."""
-    return notebooks.extract_parameters(tables(spark, data_dir).read(NOTEBOOKS))
+    return notebooks.extract_parameters(_texts(spark, data_dir))
 
 
 def notebook_table_refs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables and paths that each notebook reads and writes, and the parameters in their names."""
-    return notebooks.extract_table_refs(tables(spark, data_dir).read(NOTEBOOKS))
+    return notebooks.extract_table_refs(_texts(spark, data_dir))
 
 
 def chained_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables that each step reads, and whether the step before it wrote them."""
-    return notebooks.chain_steps(tables(spark, data_dir).read(NOTEBOOKS))
+    return notebooks.chain_steps(_texts(spark, data_dir))
 
 
 def job_table_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The job-level parameter that carries each table that a job's steps read or write."""
-    return table_parameters(tables(spark, data_dir).read(NOTEBOOKS))
+    return table_parameters(_texts(spark, data_dir))
 
 
 def job_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parameters that each job must supply to its steps, and whether the steps agree on their defaults."""
-    return shared_parameters(tables(spark, data_dir).read(NOTEBOOKS))
+    return shared_parameters(_texts(spark, data_dir))
 
 
 def downstream_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,5 +61,8 @@ def independent_job_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def config_notebook_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each active job's notebooks write the targets that the control table lists."""
-    given = tables(spark, data_dir)
-    return notebooks.config_drift(given.read(CONFIG_TABLE), given.read(NOTEBOOKS))
+    return notebooks.config_drift(tables(spark, data_dir).read(CONFIG_TABLE), _texts(spark, data_dir))
+
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables(spark, data_dir).read_spread(NOTEBOOKS, notebooks.FILE)

@@ -7,13 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadledger.functions.states import PERMANENT, STAGING, holds, is_pending, is_queued
+from loadledger.operators.config import is_staging_target
 from loadledger.operators.keyed import greatest_per_key, join_lookup
 from loadledger.operators.reports import recent_status_summary
 from loadledger.plans import finalization, loads, processing, staging
 from loadledger.plans.loads import Load
-from loadledger.queries.stock import BATCH_SIZE, FINAL, JOB, NOW, SOURCE, STAGED, STEP_NAME, check_stock_levels, sandbox
+from loadledger.queries.stock import (
+    BATCH_SIZE,
+    FINAL,
+    JOB,
+    NOW,
+    SOURCE,
+    STAGED,
+    STEP_NAME,
+    check_stock_levels,
+    sandbox,
+    tables,
+)
 from loadledger.schemas import ITEM
-from loadledger.sources.database import BATCH_LOG_TABLE, LEDGER_TABLE
+from loadledger.sources.database import BATCH_LOG_TABLE, CONFIG_TABLE, LEDGER_TABLE
 
 STOCK_LOAD = Load(SOURCE, FINAL, PERMANENT, BATCH_SIZE, check_stock_levels, STEP_NAME)
 FIRST_BATCH_SIZE = 1000
@@ -75,7 +87,11 @@ def finalize_one_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleanup_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to a series of cleanup requests, of which only the well-formed ones for staging remove rows."""
-    db = sandbox(spark, data_dir, FINAL, STAGED)
+    # The permanent target needs a copy only if the control table would let a cleanup empty it.
+    at_risk = is_staging_target(tables(spark, data_dir).read(CONFIG_TABLE), FINAL)
+    db = sandbox(spark, data_dir, STAGED, *([FINAL] if at_risk else []))
+    if not at_risk:
+        db.link(FINAL)
     answers = []
     for number, (table, mode) in enumerate(CLEANUP_REQUESTS, start=1):
         outcome = staging.cleanup_staging(db, table, mode)

@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from hashlib import sha256
 from typing import ClassVar
@@ -17,6 +17,7 @@ from loadledger.sources.database import Database
 from loadledger.sources.layouts import Layout
 from loadledger.sources.table import Table
 
+BYTES_PER_TASK = 1 << 27
 BYTES_PER_PARTITION = 1 << 30
 FEWEST_PARTITIONS, MOST_PARTITIONS = 8, 4096
 
@@ -38,6 +39,15 @@ class TableFolder:
         reader = self.spark.read.schema(self.schemas[name]) if name in self.schemas else self.spark.read
         return reader.parquet(f"{self.path}/{name}.parquet")
 
+    def read_spread(self, name: str, key: Sequence[str]) -> DataFrame:
+        """The rows of a table, dealt out to all cores by a unique key if its files are too small to occupy them all.
+
+        This is for text that is searched, which takes far more work than its compressed size suggests.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        is_small = stored_bytes(self.spark, self.location(name)) < cores * BYTES_PER_TASK
+        return self.read(name).repartition(cores, *key) if is_small else self.read(name)
+
     def glob(self, name: str) -> str:
         """A pattern that matches just this table. Unlike a plain path, it lets a stream read a single file too."""
         return f"{self.path}/{{{name}.parquet}}"

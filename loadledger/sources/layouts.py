@@ -15,6 +15,11 @@ class Layout:
 
     column: str
     expression: str | None = None
+    most_partitions: int | None = None
+
+    def may_exceed(self, partitions: int) -> bool:
+        """Whether a table with this layout can come to have more than so many partitions."""
+        return self.most_partitions is None or self.most_partitions > partitions
 
 
 BY_BATCH = Layout("batch_no")
@@ -31,14 +36,15 @@ def by_batch_slot(partitions: int) -> Layout:
 
     With few partitions, runs of consecutive batches share one, so that the recent batches still touch only some.
     """
-    return Layout("batch_slot", f"pmod(batch_no div {max(BATCHES_PER_TURN // partitions, 1)}, {partitions})")
+    run_length = max(BATCHES_PER_TURN // partitions, 1)
+    return Layout("batch_slot", f"pmod(batch_no div {run_length}, {partitions})", partitions)
 
 
 def by_id_block(column: str, partitions: int) -> Layout:
     """Runs of consecutive ids share a partition, so that changes to recent ids touch few of them."""
-    return Layout("id_block", f"pmod({column} div {IDS_PER_BLOCK}, {partitions})")
+    return Layout("id_block", f"pmod({column} div {IDS_PER_BLOCK}, {partitions})", partitions)
 
 
 def by_key_hash(column: str, partitions: int) -> Layout:
     """Keys spread evenly over the partitions, for keys whose order says nothing about when they change."""
-    return Layout("key_bucket", f"pmod(xxhash64({quote_part(column)}), {partitions})")
+    return Layout("key_bucket", f"pmod(xxhash64({quote_part(column)}), {partitions})", partitions)

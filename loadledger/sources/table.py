@@ -30,12 +30,15 @@ Change = Callable[[DataFrame], DataFrame]
 
 REDO_SUFFIX = "__redo"
 LAYOUT_PROPERTY = "loadledger.partition_expression"
+SIZE_PROPERTY = "loadledger.most_partitions"
 PORTION_PROPERTY = "loadledger.last_portion"
 REDO_PROPERTY = "loadledger.redo"
-MOST_FILES_PER_TASK = 4
+# Partitions are named by their value as text, as in the catalog. An unpartitioned table counts as this one.
+WHOLE_TABLE = "all"
 
 # A task that meets only a few partitions keeps a file open for each, instead of sorting its rows by partition.
-WRITING = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+MOST_FILES_PER_TASK = 16
+WRITING = {"spark.sql.maxConcurrentOutputFileWriters": str(MOST_FILES_PER_TASK)}
 # Many small partitions aren't handed to one task, because opening their files costs more than their bytes.
 GATHERING = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
@@ -70,11 +73,11 @@ class Table:
     @cached_property
     def layout(self) -> Layout | None:
         """How the table is partitioned; None if it isn't."""
-        description = self.describe()
-        columns = description.get("partition_columns", [])
+        columns = self._definition.get("partition_columns", [])
         if len(columns) > 1:
             raise ValueError(f"{self.name} can't be written: it has more than one partition column")
-        return Layout(columns[0], _property(description, LAYOUT_PROPERTY)) if columns else None
+        expression, size = (_property(self._definition, name) for name in (LAYOUT_PROPERTY, SIZE_PROPERTY))
+        return Layout(columns[0], expression, size and int(size)) if columns else None
 
     def last_portion(self) -> int:
         """The number of the last portion of input that `rewrite` merged into the table; -1 before the first."""
@@ -139,6 +142,10 @@ class Table:
         """Pass the partitions with a matching row through `change`, and return the number of matching rows."""
         return self.rewrite(self.read().where(where), change)
 
+    def update_matching(self, where: Column, change: Change) -> int:
+        """Like `update`, for a change that joins: it gets only the matching rows, so the others aren't shuffled."""
+        return self.update(where, lambda rows: rows.where(~holds(where)).unionByName(change(rows.where(where))))
+
     def delete(self, where: Column) -> int:
         """Delete the rows for which the condition is true, not merely unknown, and return their number."""
         return self.update(where, lambda rows: rows.where(~holds(where)))
@@ -159,9 +166,10 @@ class Table:
         self._rewrite_partitions(self._all_partitions(), change, portion)
 
     def merge(self, rows: DataFrame, key: str, change: Change, portion: int | None = None) -> None:
-        """Like `rewrite`, over the partitions that the rows fall in and all that hold one of their keys."""
-        holders = join_lookup(self.read(), rows.select(key).distinct(), key, "left_semi")
-        self.rewrite(holders.unionByName(rows, allowMissingColumns=True), change, portion)
+        """Like `rewrite`, for a change that brings in the rows and must see every partition with one of their keys."""
+        stored = self.read()
+        holders = join_lookup(stored, rows.select(key).distinct(), key, "left_semi")
+        self._rewrite_partitions([] if stored.isEmpty() else self._count_by_partition(holders), change, portion)
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Put `rows` in place of the stored rows with any of the distinct `keys`, in which null equals null.
@@ -173,11 +181,13 @@ class Table:
             places = self.read().select(*keys.columns, self._partition_value().alias("_partition")).distinct()
             held = join_lookup(places, keys, keys.columns, "left_semi", null_safe=True)
             found = Lookup.stage(scratch, held, keys.columns)
-            stale = [row[0] for row in found.rows.select("_partition").distinct().collect()] if found.size else []
+            if not found.size:
+                self.append(rows)
+                return
+            stale = [name for (name,) in found.rows.select(F.col("_partition").cast("string")).distinct().collect()]
             lands_in_stale = holds(_among(self._partition_value(), stale))
             self.append(rows.where(~lands_in_stale))
-            if stale:
-                self._rewrite_partitions(stale, lambda old: found.others(old).unionByName(rows.where(lands_in_stale)))
+            self._rewrite_partitions(stale, lambda old: found.others(old).unionByName(rows.where(lands_in_stale)))
 
     def compact(self, cluster_by: Sequence[str]) -> None:
         """Rewrite all rows into few files, each ordered by the given columns and covering one range of them."""
@@ -198,12 +208,13 @@ class Table:
         if todo.emptied:
             self._drop_partitions(todo.emptied)
         if todo.portion is not None:
-            self.spark.sql(f"ALTER TABLE {self.sql_name} SET {_property_clause(PORTION_PROPERTY, todo.portion)}")
+            self.spark.sql(f"ALTER TABLE {self.sql_name} SET {_property_clause({PORTION_PROPERTY: todo.portion})}")
         self.spark.sql(f"DROP TABLE {redo.sql_name}")
 
     def _rewrite_partitions(
         self, partitions: Collection, change: Change, portion: int | None = None, cluster_by: Sequence[str] = ()
     ) -> None:
+        partitions = partitions if self.layout else [WHOLE_TABLE]
         # Not a `with` block: after a failure the saved rows must stay for `recover`.
         scratch = Scratch(self.spark)
         path = scratch.new_path()
@@ -211,48 +222,53 @@ class Table:
         rows.write.parquet(path)
         todo = _Redo(portion, cluster_by)
         if self.layout:
-            saved = self.spark.read.schema(rows.schema).parquet(path)
-            filled, scattered = _spread(saved, self.layout.column)
+            filled, scattered = _spread(self.spark.read.schema(rows.schema).parquet(path), self.layout.column)
             todo.emptied = [value for value in partitions if value not in filled]
             todo.scattered = scattered and not cluster_by
             if None in todo.emptied and self._is_external():
                 # Spark can't empty this partition by itself, only along with all others.
                 filled, todo.emptied, todo.overwrite_mode = set(self._all_partitions()), [], "static"
-            if further := filled.difference(partitions):
-                # These will be overwritten too, as when rows move into them, and must keep what they hold.
-                self._as_stored(self._read_partitions(further)).write.mode("append").parquet(path)
+            # These will be overwritten too, as when rows move into them, and must keep what they hold.
+            further = filled.difference(partitions)
+            if further and not (kept := self._read_partitions(further)).isEmpty():
+                self._as_stored(kept).write.mode("append").parquet(path)
         self.spark.sql(
             f"CREATE TABLE {quote_name(self.name + REDO_SUFFIX)} ({rows.schema.toDDL()}) USING parquet "
-            f"LOCATION {quote_value(path)} {_property_clause(REDO_PROPERTY, json.dumps(vars(todo), default=str))}"
+            f"LOCATION {quote_value(path)} {_property_clause({REDO_PROPERTY: json.dumps(vars(todo))})}"
         )
         self.recover()
         scratch.remove()
 
     @cached_property
+    def _definition(self) -> dict[str, Any]:
+        """The description as first read, for the parts of it that no write changes."""
+        return self.describe()
+
+    @property
     def _hidden_columns(self) -> list[str]:
-        description = self.describe()
-        return description["partition_columns"] if _property(description, LAYOUT_PROPERTY) else []
+        return self._definition["partition_columns"] if _property(self._definition, LAYOUT_PROPERTY) else []
 
     def _is_external(self) -> bool:
-        return self.describe()["type"] == "EXTERNAL"
+        return self._definition["type"] == "EXTERNAL"
 
     def _no_rows(self) -> DataFrame:
         return self.spark.createDataFrame([], self.read().schema).limit(0)
 
     def _partition_value(self) -> Column:
         if not self.layout:
-            return F.lit(True)
+            return F.lit(WHOLE_TABLE)
         return F.expr(self.layout.expression or quote_part(self.layout.column))
 
-    def _count_by_partition(self, rows: DataFrame) -> dict[Any, int]:
+    def _count_by_partition(self, rows: DataFrame) -> dict[str | None, int]:
         """One number per partition is collected, which is no more than the catalog holds anyway."""
-        return dict(rows.groupBy(self._partition_value().alias("value")).count().collect())
+        counts = rows.groupBy(self._partition_value().alias("value")).count()
+        return dict(counts.select(F.col("value").cast("string"), "count").collect())
 
     def _all_partitions(self) -> Collection:
-        return self._count_by_partition(self.read()) if self.layout else [True]
+        return self._count_by_partition(self.read()) if self.layout else [WHOLE_TABLE]
 
     def _read_partitions(self, values: Collection) -> DataFrame:
-        stored = F.col(self.layout.column) if self.layout else F.lit(True)
+        stored = F.col(self.layout.column) if self.layout else F.lit(WHOLE_TABLE)
         return self.spark.table(self.sql_name).where(_among(stored, values)).drop(*self._hidden_columns)
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
@@ -280,13 +296,15 @@ class Table:
         """Run a statement that ends in a query for the rows, and count them in its last stage, where no retry adds.
 
         Gathering sends a partition's rows to the same task, which avoids a small file per task and partition. Spark
-        splits the partitions that are too large for one. `ordered` rows keep their order and their ranges.
+        splits the partitions that are too large for one. A table with only a few partitions is spared that shuffle.
+        `ordered` rows keep their order and their ranges.
         """
         written = Observation()
-        if gather_by:
+        gathers = gather_by and gather_by.may_exceed(MOST_FILES_PER_TASK)
+        if gathers:
             rows = rows.hint("rebalance", gather_by.column)
         template = statement.replace("{", "{{").replace("}", "}}") + " SELECT * FROM {rows}"
-        with _with_settings(self.spark, {} if ordered else WRITING | (GATHERING if gather_by else {})):
+        with _with_settings(self.spark, {} if ordered else WRITING | (GATHERING if gathers else {})):
             self.spark.sql(template, rows=rows.observe(written, F.count("*").alias("rows")))
         count = written.get["rows"]
         log.info("Wrote %d rows to %s", count, self.name)
@@ -310,10 +328,11 @@ def _spread(rows: DataFrame, column: str) -> tuple[set, bool]:
 
     A change that needed no shuffle leaves the rows of a partition together, and then the copy needs none either.
     """
-    tasks = rows.withColumn("_task", F.spark_partition_id()).groupBy(column)
-    found = tasks.agg(F.count_distinct("_task").alias("files"), F.max("_task").alias("last_task")).collect()
+    tasks = rows.select(F.col(quote_part(column)).alias("value"), F.spark_partition_id().alias("task")).groupBy("value")
+    counted = tasks.agg(F.approx_count_distinct("task").alias("files"), F.max("task").alias("last_task"))
+    found = counted.withColumn("value", F.col("value").cast("string")).collect()
     task_count = max((each.last_task + 1 for each in found), default=0)
-    return {each[0] for each in found}, sum(each.files for each in found) > MOST_FILES_PER_TASK * task_count
+    return {each.value for each in found}, sum(each.files for each in found) > MOST_FILES_PER_TASK * task_count
 
 
 def _among(value: Column, values: Collection) -> Column:
@@ -329,8 +348,9 @@ def _property(description: dict[str, Any], name: str) -> str | None:
     return description.get("table_properties", {}).get(name)
 
 
-def _property_clause(name: str, value: object) -> str:
-    return f"TBLPROPERTIES ({quote_value(name)} = {quote_value(value)})"
+def _property_clause(properties: dict[str, object]) -> str:
+    pairs = [f"{quote_value(name)} = {quote_value(value)}" for name, value in properties.items() if value is not None]
+    return f"TBLPROPERTIES ({', '.join(pairs)})"
 
 
 def _clauses(layout: Layout | None, comment: str | None) -> str:
@@ -340,5 +360,5 @@ def _clauses(layout: Layout | None, comment: str | None) -> str:
     if layout:
         clauses.append(f"PARTITIONED BY ({quote_part(layout.column)})")
     if layout and layout.expression:
-        clauses.append(_property_clause(LAYOUT_PROPERTY, layout.expression))
+        clauses.append(_property_clause({LAYOUT_PROPERTY: layout.expression, SIZE_PROPERTY: layout.most_partitions}))
     return " ".join(clauses)

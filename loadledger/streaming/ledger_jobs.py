@@ -6,11 +6,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from loadledger.functions.quoting import quote_value
 from loadledger.operators import change_feed
-from loadledger.operators.change_feed import DELETE, INSERT
+from loadledger.operators.change_feed import DELETE, INSERT, PREIMAGE
 from loadledger.operators.keyed import join_lookup
 from loadledger.operators.tallies import BATCH_STATUS, Tally
 from loadledger.operators.transitions import BATCH_TIMEOUT_SECONDS
-from loadledger.plans.summaries import PORTION, SEEN_SUFFIX, create_tally, first_seen, refresh_tally
+from loadledger.plans.summaries import PORTION, SEEN_SUFFIX, add_deltas, create_tally, first_seen
 from loadledger.schemas import LEDGER, OVERDUE_ATTEMPTS
 from loadledger.scratch import Scratch
 from loadledger.sources.database import Database
@@ -36,10 +36,9 @@ def replicate_ledger(db: Database, changes: DataFrame, snapshot: DataFrame, repl
     db.create_view(replica, f"SELECT {', '.join(LEDGER.names)} FROM {latest.sql_name} WHERE {alive}")
 
     def apply(db: Database, rows: DataFrame, portion: int) -> None:
-        rows = rows.drop("commit_ts")
         db.table(name).rewrite(rows, lambda stored: change_feed.deciding_changes(stored.unionByName(rows)))
 
-    return for_each_portion(db, changes, apply)
+    return for_each_portion(db, changes.where(~change_feed.is_change(PREIMAGE)).drop("commit_ts"), apply)
 
 
 def keep_tally(
@@ -47,7 +46,8 @@ def keep_tally(
 ) -> DataStreamWriter:
     """Keep a tally of the ledger current, by default its rows per batch and dashboard status."""
     create_tally(db, name, tally, snapshot)
-    return for_each_portion(db, changes, lambda db, rows, portion: refresh_tally(db, name, tally, rows, portion))
+    deltas = tally.deltas(changes)
+    return for_each_portion(db, deltas, lambda db, rows, portion: add_deltas(db, name, tally, rows, portion))
 
 
 def alert_on_failures(db: Database, changes: DataFrame, alerts: str) -> DataStreamWriter:
@@ -57,14 +57,14 @@ def alert_on_failures(db: Database, changes: DataFrame, alerts: str) -> DataStre
 
     def apply(db: Database, rows: DataFrame, portion: int) -> None:
         log = db.table(alerts + SEEN_SUFFIX)
-        hours = first_seen(log, change_feed.failure_changes(rows), portion).select(change_feed.alert_hour()).distinct()
+        hours = first_seen(log, rows, portion).select(change_feed.alert_hour()).distinct()
         recent = log.read().where(F.col("commit_ts") >= hours.agg(F.min("window_start")).scalar())
         recounted = change_feed.hourly_alerts(recent).join(hours, "window_start", "left_semi")
         db.table(alerts).rewrite(
             hours, lambda stored: stored.join(hours, "window_start", "left_anti").unionByName(recounted)
         )
 
-    return for_each_portion(db, changes, apply)
+    return for_each_portion(db, change_feed.failure_changes(changes), apply)
 
 
 def watch_attempts(
@@ -92,7 +92,7 @@ def watch_attempts(
             )
 
     db.table(overdue).create(OVERDUE_ATTEMPTS, by_id_block("audit_id", db.partitions))
-    return for_each_portion(db, changes, apply)
+    return for_each_portion(db, changes.select("audit_id", "run_status", "change_type", "commit_ts"), apply)
 
 
 def _advance_clock(ticks: Table, changes: DataFrame, portion: int) -> tuple[Column, Column]:

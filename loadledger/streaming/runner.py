@@ -23,7 +23,10 @@ def file_stream(
 def for_each_portion(
     db: Database, stream: DataFrame, apply: Callable[[Database, DataFrame, int], None]
 ) -> DataStreamWriter:
-    """Call `apply` with the database as the micro-batch's own session sees it, its rows and its number."""
+    """Call `apply` with the database as the micro-batch's own session sees it, its rows and its number.
+
+    Spark has planned the scan before `apply` is called, so select and filter on `stream` for that to reach the files.
+    """
     return stream.writeStream.foreachBatch(lambda rows, portion: apply(db.in_session(rows.sparkSession), rows, portion))
 
 

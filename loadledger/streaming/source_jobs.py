@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from loadledger.functions.quoting import quote_part, quote_value
-from loadledger.functions.states import loaded_status
+from loadledger.functions.states import in_batch, loaded_status
 from loadledger.functions.times import clock
 from loadledger.operators.deliveries import arrival_spans, join_spans
+from loadledger.operators.lookup import Lookup
 from loadledger.operators.merging import DELETE, ChangeColumns, latest_changes, valid_changes
 from loadledger.operators.quality import judge_rows
-from loadledger.operators.registration import new_work_items
+from loadledger.operators.registration import item_ids, new_work_items
 from loadledger.operators.requests import accepted, refused
 from loadledger.plans.registration import append_pending
 from loadledger.plans.setup import create_ledger
 from loadledger.schemas import ITEM
+from loadledger.scratch import Scratch
 from loadledger.sources.database import Database
 from loadledger.sources.layouts import BY_BATCH, Layout
 from loadledger.streaming.runner import for_each_portion
@@ -38,7 +40,11 @@ def register_items(db: Database, source: DataFrame, now: datetime | None = None)
     def apply(db: Database, rows: DataFrame, portion: int) -> None:
         moment, ledger = clock(now), db.ledger()
         _store_portion(db, SET_ASIDE_TABLE, rows.where(F.isnull(ITEM)), portion)
-        append_pending(ledger, new_work_items(rows, ledger.read()), moment, create_ts=moment)
+        with Scratch(db.spark) as scratch:
+            # The ledger is screened for the items that have arrived, so that it needn't be shuffled for a few of them.
+            arrived = Lookup.stage(scratch, item_ids(rows), [ITEM])
+            known = arrived.matching(ledger.read().select(ITEM))
+            append_pending(ledger, new_work_items(arrived.rows, known), moment, create_ts=moment)
 
     return for_each_portion(db, source, apply)
 
@@ -61,9 +67,9 @@ def audited_load(
     """
     rules = {"missing_item": f"{ITEM} IS NULL", **(rules or {})}
 
-    def contributions(rows: DataFrame, portion: int) -> DataFrame:
+    def contributions(judged: DataFrame, portion: int) -> DataFrame:
         loaded = F.isnull("reason")
-        return judge_rows(rows.where(F.isnotnull(ITEM)), rules).select(
+        return judged.where(F.isnotnull(ITEM)).select(
             ITEM,
             F.lit(1).alias("source_count"),
             loaded.cast("int").alias("target_count"),
@@ -82,16 +88,17 @@ def audited_load(
         if counts.has_portion(portion):
             return
         judged = judge_rows(rows, rules).withColumn("load_ts", F.lit(clock(now)))
-        _store_portion(db, target, accepted(judged), portion)
-        _store_portion(db, quarantine, refused(judged), portion)
-        fresh = contributions(rows, portion)
+        loaded = _store_portion(db, target, accepted(judged), portion)
+        rejected = _store_portion(db, quarantine, refused(judged), portion)
+        # Counting what was stored proves that it arrived, and reads only the few columns that the audit needs.
+        fresh = contributions(loaded.unionByName(rejected, allowMissingColumns=True), portion)
         counts.merge(fresh, ITEM, lambda stored: add_up(stored.drop("run_status").unionByName(fresh)), portion)
 
     if not db.has_table(audit):
         for name in (target, quarantine):
             if db.has_table(name) and not db.read(name).isEmpty():
                 raise ValueError(f"{name} has rows, which the batches of a new stream would overwrite")
-        db.table(audit).create(add_up(contributions(source, 0)).schema, Layout(FIRST_BATCH))
+        db.table(audit).create(add_up(contributions(judge_rows(source, rules), 0)).schema, Layout(FIRST_BATCH))
     return for_each_portion(db, source, apply)
 
 
@@ -107,11 +114,10 @@ def merge_changes(db: Database, source: DataFrame, current: str, columns: Change
     alive = f"{quote_part(columns.operation)} != {quote_value(DELETE)}"
     db.create_view(current, f"SELECT {shown} FROM {latest.sql_name} WHERE {alive}")
 
-    def apply(db: Database, rows: DataFrame, portion: int) -> None:
-        changes = valid_changes(rows, columns)
+    def apply(db: Database, changes: DataFrame, portion: int) -> None:
         db.table(name).rewrite(changes, lambda stored: latest_changes(stored.unionByName(changes), columns))
 
-    return for_each_portion(db, source, apply)
+    return for_each_portion(db, valid_changes(source, columns), apply)
 
 
 def track_deliveries(
@@ -129,13 +135,14 @@ def track_deliveries(
             table.merge(spans, ITEM, lambda stored: join_spans(stored.unionByName(spans), pause_seconds), portion)
 
     db.table(deliveries).create(spans_of(source, 0).schema, Layout(FIRST_BATCH))
-    return for_each_portion(db, source, apply)
+    return for_each_portion(db, source.select(ITEM, arrival), apply)
 
 
-def _store_portion(db: Database, name: str, rows: DataFrame, portion: int) -> None:
-    """Store a micro-batch as the batch of that number, which a replay of it overwrites."""
-    schema = rows.withColumn("batch_no", _number(portion)).schema
-    db.table(name).create(schema, BY_BATCH).overwrite_partition(portion, rows)
+def _store_portion(db: Database, name: str, rows: DataFrame, portion: int) -> DataFrame:
+    """Store a micro-batch as the batch of that number, which a replay of it overwrites, and return it as stored."""
+    table = db.table(name).create(rows.withColumn("batch_no", _number(portion)).schema, BY_BATCH)
+    table.overwrite_partition(portion, rows)
+    return table.read().where(in_batch(portion))
 
 
 def _number(portion: int) -> Column:

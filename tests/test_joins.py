@@ -1,13 +1,17 @@
 """Joins and reductions under hot keys, and the filter that spares wide tables a shuffle."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from loadledger import ITEM
+from loadledger.functions.fingerprints import fingerprint
 from loadledger.operators import lookup
 from loadledger.operators.batching import batch_rows
-from loadledger.operators.keyed import count_per_key, greatest_per_key, join_lookup
+from loadledger.operators.keyed import count_per_key, greatest_per_key, join_lookup, split_off_hot_keys
 from loadledger.operators.lookup import Lookup
+from loadledger.operators.merging import ChangeColumns, build_history
 from loadledger.scratch import Scratch
 from tests.builders import frame, values
 
@@ -31,6 +35,48 @@ def test_a_hot_item_is_split_even_between_two_groupings_by_item(spark, configure
     assert "skew=true" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("hot_key", ["7", "null"])
+def test_a_hot_key_is_split_off_whole(spark, hot_key):
+    rows = spark.range(3000).selectExpr(f"if(id % 3 = 0, {hot_key}, id) AS key")
+    ordinary, hot = split_off_hot_keys(rows, "key")
+    assert ordinary.where(f"key <=> {hot_key}").isEmpty() and hot.count() < 1100
+    assert values(ordinary.union(hot)) == values(rows)
+
+
+def test_even_keys_are_not_split(spark):
+    assert split_off_hot_keys(spark.range(3000), "id")[1] is None
+
+
+def test_history_is_the_same_for_hot_and_ordinary_keys(spark, as_if_large):
+    chance = random.Random(3)
+    changes = [
+        (chance.choice([0, chance.randrange(60)]), chance.randrange(25), chance.choice("IUD"), chance.randrange(3))
+        for _ in range(900)
+    ]
+    winners = {(key, tick): (operation, level) for key, tick, operation, level in sorted(changes)}
+    expected = [
+        (key, tick, min((later for other, later in winners if other == key and later > tick), default=None), level)
+        for (key, tick), (operation, level) in winners.items()
+        if operation != "D"
+    ]
+    rows = frame(spark, "key int, tick int, op string, level int", changes)
+    history = build_history(rows, ChangeColumns(key="key", time="tick", operation="op", values=["level"]))
+    assert values(history, "key", "valid_from", "valid_to", "level") == expected
+
+
+def test_fingerprints_tell_rows_apart_by_where_their_nulls_are(spark):
+    columns = "a int, b int, place struct<x:int,y:int>, tags array<string>, sizes map<string,int>"
+    distinct = [
+        {},
+        *({name: 1} for name in "ab"),
+        *({"place": place} for place in ({}, {"x": 1}, {"y": 1})),
+        *({"tags": tags} for tags in ([], [None], [""], ["a", None], [None, "a"], ["a", "b"], ["b", "a"], ["ab"])),
+        *({"sizes": sizes} for sizes in ([], [("a", None)], [("a", 1), ("b", 2)], [("a", 2), ("b", 1)])),
+    ]
+    rows = frame(spark, columns, [*distinct, *distinct, {"sizes": [("b", 2), ("a", 1)]}])
+    assert rows.select(fingerprint(rows.schema)).distinct().count() == len(distinct)
+
+
 def test_null_keys_match_only_when_asked(spark):
     rows = frame(spark, "key string", [("a",), (None,)])
     names = frame(spark, "key string, name string", [("a", "letter"), (None, "nothing")])

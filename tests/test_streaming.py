@@ -135,3 +135,25 @@ def test_a_new_stream_refuses_a_target_with_rows(spark, db, tmp_path):
     target = db.table("target").create_from(source_of(spark, ("a", 1)))
     with pytest.raises(ValueError, match="would overwrite"):
         source_jobs.audited_load(db, file_stream(spark, str(tmp_path), target.read().schema), "target", "bad", "audit")
+
+
+@pytest.mark.parametrize(
+    "name, unread",
+    [
+        ("stream_merge_changes", "note"),
+        ("stream_item_deliveries", "amount"),
+        ("stream_status_dashboard", "error_message"),
+        ("stream_failure_alerts", "error_message"),
+        ("stream_overdue_attempts", "error_message"),
+    ],
+)
+def test_a_stream_reads_only_the_columns_it_needs(spark, db, configure, awkward_folder, tmp_path, capsys, name, unread):
+    configure({"spark.sql.maxMetadataStringLength": "10000"})
+    given, table = tables(spark, str(awkward_folder)), SOURCE if name in SOURCE_JOBS else FEED
+    stream = file_stream(spark, given.glob(table), SCHEMAS[table])
+    job = SOURCE_JOBS[name](db, stream) if table == SOURCE else LEDGER_JOBS[name](db, stream, given.read(BACKUP))
+    query = job.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "progress"))
+    query.awaitTermination()
+    query.explain()
+    _, read_schema = capsys.readouterr().out.split("ReadSchema: ")
+    assert f"{unread}:" not in read_schema

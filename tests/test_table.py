@@ -42,6 +42,18 @@ def test_a_row_may_move_into_an_untouched_partition(table):
     assert values(table.read()) == [(None, 3), (1, 1), (1, 1), (2, 1), (4, None)]
 
 
+def test_a_joining_change_sees_only_the_matching_rows(table):
+    assert table.update_matching(F.col("key") > 2, lambda rows: rows.withColumn("key", F.col("key") * 10)) == 2
+    assert values(table.read()) == [(None, 3), (1, 1), (2, 1), (30, 2), (40, None)]
+
+
+@pytest.mark.parametrize("incoming", [[(9, 1)], [(3, 1), (9, 7)]], ids=["new key", "moving key"])
+def test_a_merge_keeps_the_other_rows_of_the_partitions_it_writes(spark, table, incoming):
+    rows = frame(spark, COLUMNS, incoming)
+    table.merge(rows, "key", lambda stored: stored.join(rows, "key", "left_anti").unionByName(rows))
+    assert dict(values(table.read())) == dict(ROWS + incoming) and table.read().count() == len(ROWS) + 1
+
+
 def test_replace_can_be_repeated(spark, table):
     keys = frame(spark, "key int", [(1,), (3,), (7,), (None,)])
     rows = frame(spark, COLUMNS, [(1, 1), (1, 5), (7, None)])
