@@ -17,7 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from loadledger.functions.states import FAILED, PARTIAL_SUCCESS, PERMANENT, REFUSED, STAGING
 from loadledger.functions.times import clock
 from loadledger.operators import diagnostics, reports
-from loadledger.plans import finalization, lineage, loads, processing, registration, repairs, setup, staging, upkeep
+from loadledger.plans import (
+    finalization,
+    history,
+    lineage,
+    loads,
+    processing,
+    registration,
+    repairs,
+    setup,
+    staging,
+    upkeep,
+)
 from loadledger.queries import all_queries
 from loadledger.session import build_session
 from loadledger.sources.database import BATCH_LOG_TABLE, LEDGER_TABLE, Database
@@ -74,6 +85,8 @@ COMMANDS: dict[str, Callable] = {
     "process-all": processing.load_job_targets,
     "finalize": finalization.finalize_run,
     "cleanup": staging.cleanup_staging,
+    "delete-consumed": staging.delete_processed,
+    "reset": upkeep.reset_processed,
     "fail-timed-out": upkeep.fail_timed_out,
     "reload-failed": repairs.reset_and_reload,
     "replay": repairs.replay_batches,
@@ -81,6 +94,9 @@ COMMANDS: dict[str, Callable] = {
     "dedupe": repairs.dedupe_target,
     "purge": upkeep.purge_expired,
     "compact": upkeep.compact_ledger,
+    "backup": history.back_up_ledger,
+    "publish": history.publish_changes,
+    "restore": history.restore_ledger,
     "scan-notebooks": lineage.scan_notebooks,
     "report": show_report,
     "query": run_query,
@@ -103,6 +119,10 @@ OPTIONS: dict[str, dict] = {
     "arrival": {"help": "column with the time at which a row reached the source"},
     "timeout_seconds": {"type": int, "help": "how long an attempt may run"},
     "retention_days": {"type": int, "help": "how long finished rows are kept"},
+    "backup": {"help": "table with the ledger as it stood when the change feed began"},
+    "changes": {"help": "table with the ledger's change feed"},
+    "moment": {"type": datetime.fromisoformat, "help": "time to go back to, in ISO format"},
+    "into": {"help": "new table to create"},
     "names": {"nargs": "+", "help": "tables to inspect"},
     "pattern": {"help": "also inspect the tables that match this, with * for any text"},
     "notebooks": {"help": "folder with one subfolder per job"},

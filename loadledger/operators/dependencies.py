@@ -34,12 +34,16 @@ def independent_groups(config: DataFrame) -> DataFrame:
     # Tying a job's tables to one of them connects them as well as tying each to each would.
     anchors = touches.groupBy("job_name").agg(F.min("node").alias("anchor"))
     ties = join_lookup(touches, anchors, "job_name").select(F.col("anchor").alias("src"), F.col("node").alias("dst"))
-    labelled = join_lookup(touches, graph.components(ties), "node", "left").withColumn(
-        "component", F.coalesce("component", "node")
+    tables = graph.components(ties).withColumnRenamed("node", "anchor")
+    jobs = join_lookup(anchors, tables, "anchor", "left").withColumn("component", F.coalesce("component", "anchor"))
+    # A table that is tied to no other has no label, and is the only one of its group.
+    groups = (
+        jobs.unionByName(tables, allowMissingColumns=True)
+        .groupBy("component")
+        .agg(
+            F.min("job_name").alias("group_name"),
+            F.count("job_name").alias("job_count"),
+            F.greatest(F.count_if(F.isnull("job_name")), F.lit(1)).alias("table_count"),
+        )
     )
-    groups = labelled.groupBy("component").agg(
-        F.min("job_name").alias("group_name"),
-        F.count_distinct("job_name").alias("job_count"),
-        F.count_distinct("node").alias("table_count"),
-    )
-    return join_lookup(labelled.select("job_name", "component").distinct(), groups, "component").drop("component")
+    return join_lookup(jobs.select("job_name", "component"), groups, "component").drop("component")

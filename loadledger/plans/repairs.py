@@ -19,6 +19,7 @@ from loadledger.plans.targets import prepare_target
 from loadledger.schemas import ITEM
 from loadledger.scratch import Scratch, checkpoint
 from loadledger.sources.database import LEDGER_TABLE, Database
+from loadledger.sources.layouts import BY_BATCH
 
 COPIES_SUFFIX = "_copies"
 
@@ -71,8 +72,12 @@ def replay_batches(
     ledger, table = db.read_settled(LEDGER_TABLE), db.table(target)
     batches = checkpoint(queued_batches(ledger).select("batch_no"))
     rows = apply_strictly(step, replay_rows(db.read(source), ledger, batches))
-    with Scratch(db.spark) as scratch:
-        table.replace(batches, scratch.stage(prepare_target(db, table, PERMANENT, rows, clock(now))))
+    rows = prepare_target(db, table, PERMANENT, rows, clock(now))
+    if table.layout == BY_BATCH:
+        table.overwrite_partitions(batches, rows)
+    else:
+        with Scratch(db.spark) as scratch:
+            table.replace(batches, scratch.stage(rows))
     return batches
 
 

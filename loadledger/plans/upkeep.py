@@ -11,15 +11,12 @@ from pyspark.sql import functions as F
 from loadledger.functions.states import is_finished, is_pending, is_queued
 from loadledger.functions.times import clock
 from loadledger.operators import batching, transitions
-from loadledger.operators.change_feed import apply_changes
 from loadledger.operators.keyed import join_lookup
 from loadledger.operators.reconcile import reconcile_counts
 from loadledger.operators.transitions import BATCH_TIMEOUT_SECONDS, RETENTION_DAYS
-from loadledger.plans.setup import create_ledger
 from loadledger.schemas import ITEM
 from loadledger.scratch import Scratch, checkpoint
 from loadledger.sources.database import Database
-from loadledger.sources.table import Table
 
 
 def assign_batches(db: Database, batch_size: int, target: str | None = None) -> int:
@@ -86,11 +83,3 @@ def purge_expired(db: Database, retention_days: int = RETENTION_DAYS, now: datet
 def compact_ledger(db: Database) -> None:
     """Rewrite the ledger into few files ordered by item, so that looking one up skips most of them."""
     db.ledger().compact([ITEM, "audit_id"])
-
-
-def restore_ledger(db: Database, backup: str, changes: str, moment: datetime, into: str) -> Table:
-    """Store the ledger as it stood at a past moment as a new table, from an earlier backup and the change feed."""
-    if db.has_table(into):
-        raise ValueError(f"{into} exists already; a restore never replaces a table")
-    restored = apply_changes(db.read(backup), db.read(changes).where(F.col("commit_ts") <= moment))
-    return create_ledger(db, restored, name=into)

@@ -10,7 +10,7 @@ from loadledger.plans.steps import fail_batch_where
 from loadledger.schemas import BATCH_RESULTS, ITEM, JOB_CONFIG, LEDGER, LEDGER_CHANGES
 from loadledger.sources.database import CONFIG_TABLE, LEDGER_TABLE
 from loadledger.sources.folder import FEWEST_PARTITIONS, Sandbox, TableFolder
-from loadledger.sources.layouts import by_batch_slot, by_period
+from loadledger.sources.layouts import Layout, by_batch_slot, by_period
 
 JOB = "LOAD_STOCK"
 STEP_NAME = "/loads/stock"
@@ -73,11 +73,16 @@ def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables(spark, data_dir).read(LEDGER_TABLE)
 
 
+def ledger_layout(db: Sandbox) -> Layout:
+    """Periods of registration that give the stock ledger about as many partitions as its size calls for."""
+    return by_period("create_ts", days=max((NOW.date() - FIRST_DAY).days // db.partitions, 1))
+
+
 def sandbox(spark: SparkSession, data_dir: str, *changed: str) -> Sandbox:
     """A sandbox on the stock tables, with its own copies of those to be changed, partitioned to suit their size."""
     db = Sandbox(tables(spark, data_dir))
     layouts = {
-        LEDGER_TABLE: by_period("create_ts", days=max((NOW.date() - FIRST_DAY).days // db.partitions, 1)),
+        LEDGER_TABLE: ledger_layout(db),
         FINAL: by_batch_slot(db.partitions),
         CURRENT: db.keyed_layout(STOCK_CHANGES.key),
     }

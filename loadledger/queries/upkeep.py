@@ -9,7 +9,7 @@ from loadledger.functions.states import is_pending
 from loadledger.functions.times import seconds_between
 from loadledger.operators.change_feed import diff_snapshots, version_history
 from loadledger.operators.transitions import has_timed_out
-from loadledger.plans import upkeep
+from loadledger.plans import history, upkeep
 from loadledger.queries.stock import BACKUP, FEED, FINAL, NOW, RESULTS, SOURCE, STEP_NAME, sandbox, tables
 from loadledger.schemas import ITEM
 from loadledger.sources.database import LEDGER_TABLE
@@ -90,7 +90,16 @@ def diff_ledger_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger as it stood at 04:30 UTC on 1 March 2025, restored from its backup and its change feed."""
-    return upkeep.restore_ledger(sandbox(spark, data_dir), BACKUP, FEED, RESTORE_POINT, into="restored_ledger").read()
+    db, restored = sandbox(spark, data_dir), "restored_ledger"
+    history.restore_ledger(db, BACKUP, FEED, RESTORE_POINT, restored)
+    return db.read(restored)
+
+
+def publish_ledger_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes appended to the feed, which ends a day ago, so that it leads all the way to the present ledger."""
+    db = sandbox(spark, data_dir, FEED)
+    published = history.publish_changes(db, BACKUP, FEED, NOW)
+    return db.read(FEED).where(F.col("commit_version") == published.commit_version)
 
 
 def ledger_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,6 +130,16 @@ class Table:
         columns = [quote_part(name) for name in self.spark.table(self.sql_name).columns if name != self.layout.column]
         self._write(f"{self._overwrite_statement('static')} {self._partition_spec(value)}", rows.select(columns))
 
+    def overwrite_partitions(self, touched: DataFrame, rows: DataFrame) -> None:
+        """Make rows from elsewhere the whole content of the partitions that they or the `touched` rows fall in.
+
+        Nothing old is kept, so the rows are written only once, and a stop is made good by repeating the call.
+        """
+        stored = self._as_stored(rows)
+        if emptied := self._count_by_partition(touched).keys() - self._count_by_partition(rows).keys():
+            self._rewrite_partitions(emptied, lambda old: old.limit(0))
+        self._write(self._overwrite_statement("dynamic"), stored, self.layout)
+
     def clear(self) -> None:
         """Remove all rows by overwriting them with none, and keep the schema."""
         self.overwrite(self._no_rows())

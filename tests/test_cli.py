@@ -44,14 +44,18 @@ def test_a_load_can_be_run_stage_by_stage(db, run):
     for command in [
         "setup",
         "inspect --pattern *",
+        "backup --into backup",
         "register --job-name job --source source",
         "batch --batch-size 1",
         "process --source source --target final",
         "finalize --batch-no 2 --target final",
         "compact",
+        "publish --backup backup --changes feed --now 2025-03-03T06:00:00Z",
+        "restore --backup backup --changes feed --moment 2025-03-03T06:00:00Z --into restored",
     ]:
         assert run(command)[0] == 0
     assert values(db.read("audit_ledger"), "batch_no", "processed_flag") == [(1, "N"), (2, "Y")]
+    assert values(db.read("restored")) == values(db.read("audit_ledger"))
 
 
 def test_a_query_writes_its_whole_result(spark, tmp_path):

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from loadledger import ITEM
 from loadledger.operators.reports import daily_audit_summary, row_count, verify_empty
-from loadledger.plans import inserts, setup, staging, upkeep
+from loadledger.plans import history, inserts, setup, staging, upkeep
 from loadledger.plans.finalization import finalize_run
 from loadledger.plans.registration import Registration, register_items
 from loadledger.plans.staging import Cleanup, cleanup_staging
@@ -131,10 +131,31 @@ def test_upkeep_finds_nothing_to_write_the_second_time(spark, db, awkward_folder
     assert files_of(db, "audit_ledger") == files
 
 
+def test_every_published_state_can_be_restored(db):
+    set_up_job(db, SOURCE, entry("old", "Y", update_ts=NOW - timedelta(days=40)), entry("a", None))
+    assert history.back_up_ledger(db, "backup") == 2
+    jobs = [
+        (lambda: register_items(db, "job", "source", now=NOW), 2),
+        (lambda: finalize_run(db, now=NOW), 4),
+        (lambda: upkeep.purge_expired(db, now=NOW), 1),
+    ]
+    states = {NOW: values(db.read("audit_ledger"))}
+    for version, (job, change_rows) in enumerate(jobs, start=1):
+        job()
+        moment = NOW + timedelta(hours=version)
+        assert history.publish_changes(db, "backup", "feed", moment) == history.Publication(version, change_rows)
+        states[moment] = values(db.read("audit_ledger"))
+    assert history.publish_changes(db, "backup", "feed") == history.Publication()
+
+    for number, (moment, state) in enumerate(states.items()):
+        assert history.restore_ledger(db, "backup", "feed", moment, f"restored{number}") == len(state)
+        assert values(db.read(f"restored{number}")) == state
+
+
 def test_a_restore_never_replaces_a_table(db):
     set_up_job(db, SOURCE)
     with pytest.raises(ValueError, match="exists already"):
-        upkeep.restore_ledger(db, "backup", "changes", NOW, into="audit_ledger")
+        history.restore_ledger(db, "backup", "changes", NOW, into="audit_ledger")
 
 
 @pytest.mark.parametrize(

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from loadledger import ITEM
 from loadledger.plans import repairs
 from loadledger.plans.repairs import Reload
-from loadledger.sources.layouts import BY_BATCH
+from loadledger.sources.layouts import BY_BATCH, by_batch_slot
 from tests.builders import NOW, entry, files_of, frame, mark_negatives, set_up_job, stopping_after, values
 
 HOUR = timedelta(hours=1)
 
 
-def create_target(db, *rows):
+def create_target(db, *rows, layout=BY_BATCH):
     loaded = frame(db.spark, f"{ITEM} string, amount int, batch_no long", list(rows))
-    db.table("final").create_from(loaded.withColumn("load_ts", F.timestamp_seconds("batch_no")), BY_BATCH)
+    db.table("final").create_from(loaded.withColumn("load_ts", F.timestamp_seconds("batch_no")), layout)
 
 
 def test_a_reload_takes_only_failed_items_that_the_source_still_has(db):
@@ -57,6 +57,13 @@ def test_a_replay_rewrites_only_its_batches_and_may_empty_one(db):
     assert untouched < files_of(db, "final")
 
 
+def test_a_replay_keeps_the_batches_that_share_a_partition_with_its_own(db):
+    set_up_job(db, [("a", 1)], entry("a", batch_no=1), entry("gone", batch_no=2))
+    create_target(db, ("a", 9, 1), ("gone", 9, 2), ("a", 9, 3), layout=by_batch_slot(4))
+    repairs.replay_batches(db, "source", "final")
+    assert values(db.read("final"), "batch_no", ITEM, "amount") == [(1, "a", 1), (3, "a", 9)]
+
+
 def test_a_row_that_the_step_rejects_stops_a_repair_before_it_writes(db):
     set_up_job(db, [("a", -1)], entry("a", batch_no=1))
     create_target(db, ("a", 9, 1))
