@@ -34,7 +34,7 @@ def publish_changes(db: Database, backup: str, changes: str, now: datetime | Non
     """Append to the change feed, as its next version, whatever it lacks to lead from the backup to the ledger.
 
     A row that changed several times in between shows one change. Since the feed itself says what has been published,
-    a run that stopped is made up for by the next. Don't run this beside a job that writes the ledger.
+    a run that stopped is made up for by the next. Don't run this while the ledger is being written.
     """
     feed = db.table(changes).create(LEDGER_CHANGES, comment="Changes to the ledger since its backup")
     version = (feed.read().agg(F.max("commit_version")).first()[0] or 0) + 1
