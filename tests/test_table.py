@@ -98,6 +98,13 @@ def test_only_touched_partitions_are_rewritten(spark, db):
     assert files_of(db, "t") & before == {path for path in before if "/part=1/" not in path}
 
 
+def test_a_shuffling_change_leaves_no_file_per_task_and_partition(spark, db):
+    rows = spark.range(2400).selectExpr("int(id) AS key", "int(id % 24) AS part")
+    table = db.table("t").create_from(rows, Layout("part"))
+    table.rewrite_all(lambda stored: stored.repartition(8, "key"))
+    assert len(files_of(db, "t")) == 24 and values(table.read()) == values(rows)
+
+
 def test_deleted_rows_of_an_external_table_do_not_come_back(spark, db, tmp_path):
     spark.sql(f"CREATE TABLE {db.name}.t ({COLUMNS}) USING parquet PARTITIONED BY (part) LOCATION '{tmp_path}/t'")
     table = db.table("t")
