@@ -21,12 +21,12 @@ def jobs_without_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def notebook_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parameters that each notebook declares or fetches, with their defaults."""
-    return notebooks.extract_parameters(_texts(spark, data_dir))
+    return notebooks.extract_parameters(tables(spark, data_dir).read(NOTEBOOKS))
 
 
 def notebook_table_refs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables and paths that each notebook reads and writes, and the parameters in their names."""
-    return notebooks.extract_table_refs(_texts(spark, data_dir))
+    return notebooks.extract_table_refs(tables(spark, data_dir).read(NOTEBOOKS))
 
 
 def chained_steps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,4 +65,5 @@ def config_notebook_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The notebooks on all cores, for the searches that go on to shuffle anyway."""
     return tables(spark, data_dir).read_spread(NOTEBOOKS, notebooks.FILE)
