@@ -19,6 +19,8 @@ from loadledger.llm import ragged, segments
 
 # Pieces spell a blank like this. Here they use the blank itself, which takes one byte rather than three.
 BLANK = "▁"
+# Stands for text that was taken out. No piece and no text can contain half a surrogate pair.
+GAP = "\ud800"
 # How much less than the rarest piece a unigram model scores a character that it has no piece for.
 UNKNOWN_PENALTY = 10.0
 REMEMBERED_PAIRS = 1 << 18
@@ -88,35 +90,36 @@ class Lattice:
 
         The whole segments in the middle add the same to every path, so they are left out.
         """
-        head, _, tail = self._split(chunk)
-        entries, exits = self._borders(chunk._replace(text=head + tail))
+        ends, _ = self._split(chunk)
+        entries, exits = self._borders(ends)
         matrix = np.full((len(entries), len(exits)), -inf)
         for row, entry in enumerate(entries):
-            best = self._forward(head + tail, entry)
+            best = self._forward(ends.text, entry)
             for column, (start, piece) in enumerate(exits):
                 if best[start] and (not piece or self._may_follow(best[start][1], piece)):
                     matrix[row, column] = best[start][0] + (self._weights.get(piece, self._unknown) if piece else 0.0)
         return matrix
 
     def backtrace(self, chunks: list[Chunk], entries: list[int], exits: list[int]) -> pa.ListArray:
-        """For each chunk, the ids on the heaviest path from its entry state, inclusive, to its exit state, exclusive."""
+        """For each chunk, the ids on the heaviest path from its entry state up to but without its exit state."""
         parts = [self._split(chunk) for chunk in chunks]
-        middles, traced = self.encode([middle for _, middle, _ in parts]), []
-        for chunk, (head, _, tail), middle, entry, exit_ in zip(chunks, parts, middles, entries, exits):
-            ways_in, ways_out = self._borders(chunk._replace(text=head + tail))
+        middles, traced = self.encode([middle for _, middle in parts]), []
+        for (ends, _), middle, entry, exit_ in zip(parts, middles, entries, exits):
+            ways_in, ways_out = self._borders(ends)
             first, last = ways_in[entry], ways_out[exit_]
-            best, joint = self._forward(head + tail, first), min(len(head), last.start)
-            before = self._to_ids([first.piece, *_trace(best, first.end, joint)])
-            traced.append(np.concatenate([before, middle.values, self._to_ids(_trace(best, joint, last.start))]))
+            pieces = [first.piece, *_trace(self._forward(ends.text, first), first.end, last.start)]
+            gap = pieces.index(GAP) if GAP in pieces else len(pieces)
+            traced.append(np.concatenate([self._to_ids(pieces[:gap]), middle.values, self._to_ids(pieces[gap + 1 :])]))
         return ragged.to_lists(np.concatenate(traced).astype(np.int32), np.array([len(ids) for ids in traced]))
 
-    def _split(self, chunk: Chunk) -> tuple[str, str, str]:
-        """The chunk's text before, between and after the first and last forced cuts that lie clear of its borders."""
-        data = np.frombuffer(chunk.text.encode(), np.uint8)
+    def _split(self, chunk: Chunk) -> tuple[Chunk, str]:
+        """The chunk with a `GAP` between the first and last forced cuts clear of its borders, and what was there."""
+        text, data = chunk.text, np.frombuffer(chunk.text.encode(), np.uint8)
         cuts = np.flatnonzero(self._byte_pairs.cuts(data)[_starts_character(data)])
-        cuts = cuts[(cuts >= 2 * self.reach) & (cuts <= len(chunk.text) - 2 * self.reach)]
-        first, last = (cuts[0], cuts[-1]) if len(cuts) else (len(chunk.text),) * 2
-        return chunk.text[:first], chunk.text[first:last], chunk.text[last:]
+        cuts = cuts[(cuts >= 2 * self.reach) & (cuts <= len(text) - 2 * self.reach)]
+        if not len(cuts):
+            return chunk, ""
+        return chunk._replace(text=text[: cuts[0]] + GAP + text[cuts[-1] :]), text[cuts[0] : cuts[-1]]
 
     def _borders(self, chunk: Chunk) -> tuple[list[State], list[State]]:
         text = chunk.text

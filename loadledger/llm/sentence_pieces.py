@@ -22,6 +22,7 @@ from loadledger.operators.keyed import join_lookup
 
 PORTION_BYTES = 6 << 20
 IDS_AT_A_TIME = 1 << 20
+CHUNK = pa.struct({"text": pa.string(), "is_first": pa.bool_(), "is_last": pa.bool_()})
 
 
 @lru_cache(maxsize=1)
@@ -58,10 +59,9 @@ def _scan(texts: DataFrame, model: bytes, chunk_chars: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = _lattice(model)
         for row in _rows(batches):
-            chunks = enumerate(lattice.chunks(lattice.normalize(row["text"]), chunk_chars))
-            yield pa.RecordBatch.from_pylist(
-                [{"digest": row["digest"], "number": number, "chunk": chunk._asdict()} for number, chunk in chunks]
-            )
+            chunks = pa.array(list(lattice.chunks(lattice.normalize(row["text"]), chunk_chars)), CHUNK)
+            digests = pa.repeat(row["digest"], len(chunks))
+            yield pa.record_batch({"digest": digests, "number": np.arange(len(chunks)), "chunk": chunks})
 
     @F.arrow_udf("array<array<double>>")
     def transfer_matrix(chunks: pa.Array) -> pa.Array:

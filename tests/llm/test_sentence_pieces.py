@@ -1,6 +1,7 @@
 """Max-plus encoding against the sentencepiece library, whole and in chunks."""
 
 import random
+import struct
 from collections import Counter
 from pathlib import Path
 
@@ -15,8 +16,8 @@ from tests.llm.samples import documents, odd_rows, prose, tokenizer_file
 
 PATH = tokenizer_file("piece_bpe_32k.model")
 BPE = Path(PATH).read_bytes()
-# Appending this field to a model file makes it a unigram model with the same pieces and scores.
-UNIGRAM = BPE + b"\x12\x02\x18\x01"
+# The same pieces as a unigram model: a field for the type is appended, and scores are kept within single precision.
+UNIGRAM = BPE.replace(struct.pack("<f", -1e9), struct.pack("<f", -500)) + b"\x12\x02\x18\x01"
 PARTS = ["the", "tion", "inter", "a", "e", "s", " ", "    ", "\n", "--", "é", "😀", "漢", "1"]
 TEXTS = st.text(max_size=150) | st.lists(st.sampled_from(PARTS), min_size=30, max_size=120).map("".join)
 UNBROKEN = st.lists(st.sampled_from(PARTS[:6]), min_size=40, max_size=120).map("".join)
