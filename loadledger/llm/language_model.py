@@ -194,7 +194,10 @@ class LanguageModel:
         return [first, *(parcels.unpack(sent[f"word{place}"]) for place in range(1, self.order))]
 
     def _build_tries(self, corpus: Corpus, entries: DataFrame) -> DataFrame:
-        """Write the tries. Each sends parcels with the followers that it saw, under its file name as the `block`."""
+        """Write the tries. Each sends parcels with the followers that it saw, under its file name as the `block`.
+
+        Its first parcel also lists its `hot` pairs, each with its place, its first word and its number of followers.
+        """
 
         def count(found: pa.Table) -> pa.Table:
             path, block, entries, grams = self._open_block(found)
@@ -207,7 +210,7 @@ class LanguageModel:
             yield self._build_trie(key[0].as_py(), batches)
 
         counted = corpus.by_block(entries).applyInArrow(count, self._gram_schema("count", "first_count", "hot"))
-        reports = f"{parcels.schema('places', 'followers')}, trie long, hot map<long, long>"
+        reports = f"{parcels.schema('places', 'followers')}, trie long, hot array<array<long>>"
         return counted.groupBy("shard").applyInArrow(build, reports)
 
     def _build_trie(self, shard: int, batches: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
@@ -215,11 +218,14 @@ class LanguageModel:
         name, pair_counts = storage.new_name("trie"), np.append(0, self.hot_pairs.counts)[hot]
         Trie.build(words, counts, [first_counts, pair_counts], self.discount).save(f"{self.folder}/{name}")
 
-        firsts, followers = np.unique(words[0][ragged.changes(*words[:2])], return_counts=True)
-        report = self.vocabulary.report_followers(name, firsts, followers)
-        is_follower = ragged.changes(*words[:3]) & (words[:3][-1] != NO_WORD) & (hot > 0)
-        hot_followers = list(zip(*np.unique(hot[is_follower] - 1, return_counts=True)))
-        once = pa.array([hot_followers] + [None] * (len(report) - 1), pa.map_(pa.int64(), pa.int64()))
+        # A hot pair is in several tries, so it is left to `_complete` to count it as one follower of its first word.
+        starts, sizes = ragged.runs(words[0])
+        followers = ragged.sums(ragged.changes(*words[:2]) & (hot == 0), sizes)
+        report = self.vocabulary.report_followers(name, words[0][starts], followers)
+        starts, sizes = ragged.runs(hot)
+        followers = ragged.sums(ragged.changes(*words[:3]) & (words[:3][-1] != NO_WORD), sizes)
+        pairs = np.stack([hot[starts] - 1, words[0][starts], followers], axis=1)[hot[starts] > 0]
+        once = pa.array([pairs.tolist()] + [None] * (len(report) - 1), pa.list_(pa.list_(pa.int64())))
         return report.append_column("trie", pa.repeat(shard, len(report))).append_column("hot", once)
 
     def _add_up(self, batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
@@ -243,13 +249,18 @@ class LanguageModel:
     def _complete(self, reports: DataFrame) -> Self:
         """Take in what only all tries together know: how many distinct words follow each word and each hot pair."""
         written = reports.where(F.isnotnull("hot")).select("trie", "block", "hot").collect()
-        files, followers = {row.trie: row.block for row in written}, self.hot_pairs.followers.copy()
+        files, (firsts, followers) = {}, np.zeros((2, len(self.hot_pairs.hashes)), np.int64)
         for row in written:
-            for pair, count in row.hot.items():
-                followers[pair] += count
+            files[row.trie] = row.block
+            for pair, first, count in row.hot:
+                firsts[pair], followers[pair] = first, followers[pair] + count
+        reports = reports.drop("trie", "hot")
+        if len(firsts):
+            of_hot_pairs = self.vocabulary.report_followers(HOT_PAIRS, *np.unique(firsts, return_counts=True))
+            reports = reports.unionByName(reports.sparkSession.createDataFrame(pa.table(of_hot_pairs)))
         return replace(
             self,
-            vocabulary=self.vocabulary.with_followers(reports.drop("trie", "hot"), self.folder),
+            vocabulary=self.vocabulary.with_followers(reports, self.folder),
             hot_pairs=self.hot_pairs._replace(followers=followers),
             tries=list(map(files.get, range(len(self.tries)))),
         )

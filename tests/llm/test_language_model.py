@@ -84,7 +84,7 @@ def assert_scores(result, rows, scorer):
         assert actual == pytest.approx(wanted)
 
 
-@pytest.mark.parametrize("order, shard_size", [(2, 3000), (3, 400), (5, 1 << 20)])
+@pytest.mark.parametrize("order, shard_size", [(2, 2000), (3, 400), (5, 1 << 20)])
 def test_scores_do_not_depend_on_shards_or_hot_pairs(spark, tmp_path, order, shard_size):
     hot = " ".join(f"of the {word}" for word in prose(5, 700, vocabulary=300).split())
     training = odd_rows(hot, "of the", prose(1, 6000, vocabulary=40), prose(2, 300))
