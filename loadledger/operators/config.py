@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadledger.functions.states import ACTIVE, PERMANENT, STAGING, is_active
-from loadledger.operators.keyed import greatest_per_key
+from loadledger.operators.change_feed import INSERT, POSTIMAGE, PREIMAGE
+from loadledger.operators.keyed import greatest_per_key, join_lookup
+from loadledger.operators.ordered import OrderedRows, max_before
 from loadledger.operators.requests import accepted, complete_requests, is_named
 from loadledger.schemas import JOB_CONFIG, JOB_CONFIG_KEY
 
@@ -30,12 +32,6 @@ def job_targets(config: DataFrame, job_name: str, source: str) -> DataFrame:
     return lookup_job(config, job_name, source).groupBy("target_table").agg(_kind().alias("kind"))
 
 
-def target_kind(config: DataFrame, source: str, target: str) -> str:
-    """The kind of a target by the active control rows that lead to it from a source; permanent if there are none."""
-    leading_there = is_active() & (F.col("src_table1") == source) & (F.col("target_table") == target)
-    return config.where(leading_there).agg(_kind()).first()[0]
-
-
 def _kind() -> Column:
     """A staging target is overwritten, so all of its rows must ask for that."""
     return F.when(F.bool_and(F.col("chg_final").eqNullSafe(STAGING)), STAGING).otherwise(PERMANENT)
@@ -69,3 +65,41 @@ def upsert_config(config: DataFrame, requests: DataFrame, now: datetime) -> Data
     merged["create_ts"] = take("create_ts", is_new)
     merged["update_ts"] = take("update_ts", F.isnotnull("request_id"))
     return existing.join(wanted, JOB_CONFIG_KEY, "full").withColumns(merged).select(JOB_CONFIG.names)
+
+
+def config_changes(config: DataFrame, requests: DataFrame) -> DataFrame:
+    """The change feed of accepted requests that take effect one after another, in order of their `commit_version`.
+
+    The first request for an absent key inserts a row. Any other sets the columns that it names on every row of its key.
+    No request has to wait for another: a column's value before a request is that of the last earlier one to name it.
+    """
+    earlier = {
+        f"earlier_{name}": max_before(F.when(is_named(name), F.struct("commit_version", F.col(name).alias("value"))))
+        for name in EDITABLE_COLUMNS
+    }
+    in_order = OrderedRows.of(requests, by=JOB_CONFIG_KEY, order=["commit_version"])
+    requests = in_order.running(earlier_update_ts=max_before("update_ts"), **earlier).rows
+    firsts = requests.where(F.isnull("earlier_update_ts"))
+    inserts = firsts.join(config.select(JOB_CONFIG_KEY).distinct(), JOB_CONFIG_KEY, "left_anti")
+    rows = config.withColumn("commit_version", F.lit(0))
+    rows = rows.unionByName(inserts.select(rows.columns))
+    updates = join_lookup(requests, rows.select(*JOB_CONFIG_KEY, F.struct("*").alias("old")), JOB_CONFIG_KEY)
+
+    before = {name: F.col(f"old.{name}") for name in JOB_CONFIG.names}
+    for name in EDITABLE_COLUMNS:
+        before[name] = F.when(F.isnull(f"earlier_{name}"), before[name]).otherwise(F.col(f"earlier_{name}.value"))
+    after = before | {name: F.when(is_named(name), F.col(name)).otherwise(before[name]) for name in EDITABLE_COLUMNS}
+    before |= {"update_ts": F.coalesce("earlier_update_ts", "old.update_ts"), "change_type": F.lit(PREIMAGE)}
+    after |= {"update_ts": F.col("update_ts"), "change_type": F.lit(POSTIMAGE)}
+    images = F.array(*[F.struct(*[value.alias(name) for name, value in image.items()]) for image in (before, after)])
+    commit = ["commit_version", F.col("update_ts").alias("commit_ts"), "request_id"]
+    updates = updates.where("commit_version > old.commit_version").select(images.alias("images"), *commit)
+    inserted = inserts.select(*JOB_CONFIG.names, F.lit(INSERT).alias("change_type"), *commit)
+    return inserted.unionByName(updates.select(F.inline("images"), "commit_version", "commit_ts", "request_id"))
+
+
+def apply_config_changes(config: DataFrame, changes: DataFrame) -> DataFrame:
+    """The control table with the inserts and postimages of a feed added and its preimages taken away."""
+    is_gone = F.col("change_type") == PREIMAGE
+    added, gone = (changes.where(side).select(config.columns) for side in (~is_gone, is_gone))
+    return config.unionByName(added).exceptAll(gone)

@@ -1,9 +1,9 @@
 """Deliveries: the bursts in which an item's rows arrive, with more than a set pause between two of them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadledger.functions.times import more_than_apart, period_start
+from loadledger.functions.times import period_start
 from loadledger.schemas import ITEM
 
 
@@ -21,24 +21,20 @@ def arrival_spans(source: DataFrame, arrival: str, pause_seconds: int) -> DataFr
     )
 
 
-def join_spans(spans: DataFrame, pause_seconds: int) -> DataFrame:
-    """Join the spans of an item that overlap or lie within the pause of each other. Deliveries are spans too.
+def join_spans_sql(spans: str, pause_seconds: int) -> str:
+    """SQL that joins the spans of an item in a table where they overlap or lie within the pause of each other.
 
-    Further columns keep their least value. The window sees a few dozen spans per item and day at most, however many
-    rows the item has.
+    Deliveries are spans too. The window sees a few dozen spans per item and day, however many rows the item has.
     """
-    further = spans.drop(ITEM, "first_ingest_ts", "last_ingest_ts", "row_count").columns
-    by_start = Window.partitionBy(ITEM).orderBy("first_ingest_ts")
-    latest_end = F.max("last_ingest_ts").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spans.withColumn("follows_pause", more_than_apart(latest_end, "first_ingest_ts", pause_seconds))
-        .withColumn("delivery", F.count_if("follows_pause").over(by_start))
-        .groupBy(ITEM, "delivery")
-        .agg(
-            F.min("first_ingest_ts").alias("first_ingest_ts"),
-            F.max("last_ingest_ts").alias("last_ingest_ts"),
-            F.sum("row_count").alias("row_count"),
-            *[F.min(name).alias(name) for name in further],
+    by_start = f"PARTITION BY {ITEM} ORDER BY first_ingest_ts"
+    latest_end = f"max(last_ingest_ts) OVER ({by_start} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    pause = f"unix_micros(first_ingest_ts) - unix_micros({latest_end})"
+    return f"""
+        SELECT {ITEM}, min(first_ingest_ts) AS first_ingest_ts, max(last_ingest_ts) AS last_ingest_ts,
+            sum(row_count) AS row_count
+        FROM (
+            SELECT *, count_if(pause > {pause_seconds * 1_000_000}) OVER ({by_start}) AS delivery
+            FROM (SELECT *, {pause} AS pause FROM {spans})
         )
-        .drop("delivery")
-    )
+        GROUP BY {ITEM}, delivery
+    """

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadledger.functions.quoting import quote_part
 from loadledger.functions.states import holds
 from loadledger.operators.keyed import greatest_per_key, split_off_hot_keys
 from loadledger.operators.ordered import OrderedRows, min_before
@@ -54,6 +55,12 @@ def latest_changes(rows: DataFrame, columns: ChangeColumns) -> DataFrame:
     return greatest_per_key(valid_changes(rows, columns), [columns.key], columns.order)
 
 
+def latest_changes_sql(changes: str, columns: ChangeColumns) -> str:
+    """`latest_changes` as SQL over a table of valid changes, for use in a view."""
+    key, order = quote_part(columns.key), ", ".join(map(quote_part, columns.order))
+    return f"SELECT {key}, _best.* FROM (SELECT {key}, max(struct({order})) AS _best FROM {changes} GROUP BY {key})"
+
+
 def merge_changes(current: DataFrame, latest: DataFrame, columns: ChangeColumns) -> DataFrame:
     """The keyed table after one change per key. A row that is newer than its change stays as it is."""
     change = F.struct(*columns.values, columns.time, columns.is_delete().alias("_deletes"))

@@ -94,7 +94,15 @@ def schema_problems(actual: StructType, expected: StructType) -> list[str]:
     ]
 
 
+def reason_column(rows: DataFrame) -> str:
+    """The name under which `judge_rows` adds its verdict: `reason`, with `_` in front while the rows have that name."""
+    name = "reason"
+    while name in map(str.lower, rows.columns):
+        name = f"_{name}"
+    return name
+
+
 def judge_rows(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
-    """Add a `reason`: the name of the first rule whose SQL condition is true for the row, or null."""
+    """Add the `reason_column`: the name of the first rule whose SQL condition is true for the row, or null."""
     broken = [F.when(F.expr(condition), name) for name, condition in rules.items()]
-    return rows.withColumn("reason", F.coalesce(*broken, F.lit(None).cast("string")))
+    return rows.withColumn(reason_column(rows), F.coalesce(*broken, F.lit(None).cast("string")))

@@ -31,11 +31,11 @@ def complete_requests(requests: DataFrame, schema: StructType, defaults: dict[st
     return requests.dropDuplicates(["request_id"]).select("request_id", "named_columns", *values)
 
 
-def accepted(judged: DataFrame) -> DataFrame:
-    """The rows that have no `reason` against them, without that column."""
-    return judged.where(F.col("reason").isNull()).drop("reason")
+def accepted(judged: DataFrame, reason: str = "reason") -> DataFrame:
+    """The rows that have no reason against them, without that column."""
+    return judged.where(F.isnull(reason)).drop(reason)
 
 
-def refused(judged: DataFrame) -> DataFrame:
-    """The rows that have a `reason` against them."""
-    return judged.where(F.col("reason").isNotNull())
+def refused(judged: DataFrame, reason: str = "reason") -> DataFrame:
+    """The rows that have a reason against them."""
+    return judged.where(F.isnotnull(reason))

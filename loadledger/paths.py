@@ -17,6 +17,6 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def path_depth(spark: SparkSession, path: str) -> int:
-    """How many names lie between the root of the file system and the end of the path."""
-    return locate(spark, path)[1].depth()
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The path as an absolute URI for Arrow's file systems, which have another name for S3 than Hadoop's."""
+    return locate(spark, path)[1].toUri().toASCIIString().replace("s3a://", "s3://", 1)

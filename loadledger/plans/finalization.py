@@ -3,10 +3,10 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from loadledger.functions.states import SUCCESS, has_errors, in_batch, is_pending
+from loadledger.functions.states import SUCCESS, has_errors
 from loadledger.functions.times import clock
 from loadledger.operators.reconcile import target_count
 from loadledger.operators.registration import pending_records
@@ -14,6 +14,7 @@ from loadledger.operators.reports import recent_status_summary
 from loadledger.operators.transitions import finalize
 from loadledger.scratch import checkpoint
 from loadledger.sources.database import Database
+from loadledger.sources.table import PARTITION, gather_partitions, gathered
 
 
 @dataclass(frozen=True)
@@ -41,9 +42,12 @@ def finalize_run(
     """
     now = clock(now)
     ledger = db.ledger()
-    pending = checkpoint(pending_records(ledger.read(), batch_no))
-    with_errors = pending.agg(F.count_if(has_errors())).first()[0]
+    closing, seen = pending_records(ledger.read().select("*", ledger.partition_name()), batch_no), Observation()
+    facts = {"rows": F.count("*"), "with_errors": F.count_if(has_errors()), "partitions": gather_partitions()}
+    pending = checkpoint(closing.observe(seen, *[fact.alias(name) for name, fact in facts.items()]).drop(PARTITION))
+    finalized, with_errors, partitions = map(seen.get.get, facts)
     target_rows = target_count(db.read(target), pending).first()[0] if target else None
-    finalized = ledger.update(is_pending() & in_batch(batch_no), lambda rows: finalize(rows, now, batch_no))
+    if finalized:
+        ledger.rewrite_partitions(gathered(partitions), lambda rows: finalize(rows, now, batch_no))
     summary = recent_status_summary(ledger.read(), now, batch_no)
     return Finalization(SUCCESS, finalized, with_errors, target_rows, pending, summary)

@@ -13,7 +13,7 @@ from loadledger.functions.times import clock
 from loadledger.operators.change_feed import apply_changes, diff_snapshots
 from loadledger.plans.setup import create_ledger
 from loadledger.schemas import LEDGER_CHANGES
-from loadledger.sources.database import LEDGER_TABLE, Database
+from loadledger.sources.database import Database
 
 
 @dataclass(frozen=True)
@@ -27,7 +27,7 @@ class Publication:
 def back_up_ledger(db: Database, into: str) -> int:
     """Store the ledger as it stands as a new table, and return its number of rows."""
     _require_absent(db, into)
-    return create_ledger(db, db.read_settled(LEDGER_TABLE), name=into).read().count()
+    return create_ledger(db, db.read_settled(db.ledger_name), name=into).read().count()
 
 
 def publish_changes(db: Database, backup: str, changes: str, now: datetime | None = None) -> Publication:
@@ -39,7 +39,7 @@ def publish_changes(db: Database, backup: str, changes: str, now: datetime | Non
     feed = db.table(changes).create(LEDGER_CHANGES, comment="Changes to the ledger since its backup")
     version = (feed.read().agg(F.max("commit_version")).first()[0] or 0) + 1
     published = apply_changes(db.read(backup), feed.read())
-    missing = diff_snapshots(published, db.read_settled(LEDGER_TABLE), ["audit_id"])
+    missing = diff_snapshots(published, db.read_settled(db.ledger_name), ["audit_id"])
     rows = feed.append(missing.withColumns({"commit_version": F.lit(version), "commit_ts": F.lit(clock(now))}))
     return Publication(version, rows) if rows else Publication()
 

@@ -7,13 +7,15 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loadledger.functions.times import clock
-from loadledger.operators.config import judge_config_requests, upsert_config
+from loadledger.operators.config import apply_config_changes, config_changes, judge_config_requests, upsert_config
+from loadledger.operators.ordered import number_rows
 from loadledger.operators.registration import assign_audit_ids, judge_ledger_requests, last_audit_id
 from loadledger.operators.requests import accepted, refused
-from loadledger.schemas import JOB_CONFIG, LEDGER
-from loadledger.sources.database import CONFIG_TABLE, LEDGER_TABLE, Database
+from loadledger.schemas import CONFIG_CHANGES, JOB_CONFIG, LEDGER
+from loadledger.sources.database import CONFIG_TABLE, Database
 
 REFUSED_SUFFIX = "_refused"
 
@@ -40,11 +42,36 @@ def upsert_job_config(db: Database, requests: DataFrame, now: datetime | None =
     db.table(CONFIG_TABLE).rewrite_all(lambda config: upsert_config(config, requests, now))
 
 
+def change_job_config(db: Database, requests: DataFrame, changes: str, now: datetime | None = None) -> int:
+    """Apply requests to the control table one by one, each as a version of the feed `changes`; return its new rows.
+
+    The feed is written first, and the table notes the version that it has reached. So a rerun publishes no request that
+    is in the feed already, and applies whatever a stopped run had only published.
+    """
+    config = db.table(CONFIG_TABLE)
+    feed = db.table(changes).create(CONFIG_CHANGES, comment="Every version of the control table's rows")
+
+    def catch_up() -> int:
+        version, reached = feed.greatest("commit_version") or 0, max(config.last_portion(), 0)
+        if version > reached:
+            unapplied = feed.read().where(F.col("commit_version") > reached)
+            config.rewrite_all(lambda rows: apply_config_changes(rows, unapplied), portion=version)
+        return max(version, reached)
+
+    judged = judge_config_requests(requests, clock(now))
+    _keep_refused(db, CONFIG_TABLE, judged)
+    waiting = accepted(judged).join(feed.read().select("request_id").distinct(), "request_id", "left_anti")
+    numbered = number_rows(waiting, ["request_id"], "commit_version", first=catch_up() + 1)
+    published = feed.append(config_changes(config.read(), numbered))
+    catch_up()
+    return published
+
+
 def insert_ledger_rows(db: Database, requests: DataFrame, now: datetime | None = None) -> LedgerInsert:
     """Append a ledger row per acceptable request, with audit ids in the order of the requests."""
     ledger = db.ledger()
     judged = judge_ledger_requests(requests, clock(now))
-    _keep_refused(db, LEDGER_TABLE, judged)
+    _keep_refused(db, db.ledger_name, judged)
     numbered = assign_audit_ids(accepted(judged), last_audit_id(ledger.read()), order=["request_id"])
     return LedgerInsert(ledger.append(numbered.select(LEDGER.names)), numbered.select("request_id", "audit_id"))
 

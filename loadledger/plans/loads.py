@@ -1,40 +1,48 @@
 """Whole runs of a job, from registration to the finalized ledger."""
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadledger.functions.states import FAILED, PERMANENT, SKIPPED, STAGING, SUCCESS, is_pending, is_queued
+from loadledger.functions.states import (
+    FAILED,
+    PARTIAL_SUCCESS,
+    PERMANENT,
+    SKIPPED,
+    STAGING,
+    SUCCESS,
+    is_pending,
+    is_queued,
+)
 from loadledger.functions.times import clock
 from loadledger.operators import transitions
-from loadledger.operators.batching import assign_batches, fill_batches, last_batch_no, queued_batches
-from loadledger.operators.config import is_staging_target, target_kind
+from loadledger.operators.batching import assign_batches, fill_batches
 from loadledger.operators.lookup import Lookup
-from loadledger.operators.reconcile import with_row_count
-from loadledger.operators.registration import last_audit_id, make_pending_rows, open_items
+from loadledger.operators.registration import make_pending_rows, open_items
 from loadledger.plans.finalization import Finalization, finalize_run
 from loadledger.plans.processing import (
+    AnyStep,
     BatchRun,
     Processed,
+    active_targets,
     log_run,
-    of_successful,
-    process_batches,
     run_items,
     run_pending,
+    write_batches,
     write_rows,
 )
-from loadledger.plans.registration import REQUEUE, Registration, job_problem, register_items, set_aside_rows
+from loadledger.plans.registration import REQUEUE, Registration, register_items, set_aside_rows
 from loadledger.plans.setup import create_batch_log, create_ledger
 from loadledger.plans.staging import Cleanup, empty_table
-from loadledger.plans.steps import Step, describe_error
-from loadledger.plans.targets import check_kind, prepare_target
+from loadledger.plans.steps import blame
+from loadledger.plans.targets import check_kind, clear_load, column_problem, prepare_target
 from loadledger.schemas import ITEM
-from loadledger.scratch import Scratch
-from loadledger.sources.database import CONFIG_TABLE, Database
-from loadledger.sources.table import Table
+from loadledger.scratch import Scratch, measure
+from loadledger.sources.database import Database
+from loadledger.sources.table import PARTITION, Table, gather_partitions, gathered, of_matching
 
 Consumer = Callable[[DataFrame], object]
 
@@ -48,7 +56,7 @@ class Load:
     Attributes:
         source: the table with the item column to read.
         target: the table to write, which is created if absent.
-        kind: FINAL or CHG. By default it is what the control table says, and otherwise FINAL.
+        kind: FINAL or CHG, which must be what the control table says. Without a control table the default is FINAL.
         batch_size: items per new batch. A batch is what fails and is retried together.
         step: turns source rows into target rows, as `steps` describes. By default they are copied.
         step_name: the name of the step in the ledger.
@@ -60,19 +68,19 @@ class Load:
     target: str
     kind: str | None = None
     batch_size: int = DEFAULT_BATCH_SIZE
-    step: Step | None = None
+    step: AnyStep = None
     step_name: str | None = None
     consumer: Consumer | None = None
 
     def __post_init__(self) -> None:
-        check_kind(self.kind or PERMANENT)
+        check_kind(self.kind)
         if self.batch_size < 1:
             raise ValueError(f"batch_size must be at least 1, not {self.batch_size}")
 
 
 @dataclass(frozen=True)
 class Run:
-    """The outcome of a whole run, and of the stages that it went through."""
+    """The outcome of a whole run and of the stages that it went through, and the name of its `ledger`."""
 
     status: str
     registration: Registration = Registration(SKIPPED)
@@ -80,46 +88,69 @@ class Run:
     finalization: Finalization | None = None
     cleanup: Cleanup | None = None
     message: str = ""
+    ledger: str | None = None
 
 
-def audited_load(db: Database, job_name: str, load: Load, now: datetime | None = None) -> Run:
-    """Run a configured job as `load_source` does. Without an active control row it ends FAILED and writes nothing."""
-    if problem := job_problem(db, job_name, load.source):
-        return Run(FAILED, message=problem)
-    return load_source(db, load, now)
+@dataclass(frozen=True)
+class JobRun:
+    """The outcome of loading all targets of a job, and the run of each by its name."""
+
+    status: str
+    targets: dict[str, Run] = field(default_factory=dict)
+    message: str = ""
 
 
-def load_source(db: Database, load: Load, now: datetime | None = None) -> Run:
-    """Register a source's new items, batch all pending ones and load them as `load_pending` does.
+def audited_load(db: Database, job_name: str, load: Load, now: datetime | None = None) -> Run:
+    """Register a source's new items for a job's target, batch all pending ones and load them as `load_pending` does.
 
-    The ledger is created if absent, so this is also the first load of a new job. The source's items are counted once,
-    and that count serves registration, batching and the audit trail alike.
+    Unless the job has an active control row from that source to that target, of the kind given, the run ends FAILED and
+    writes nothing. The first target that is loaded takes `audit_ledger`, and any other gets a ledger of its own.
     """
-    now = clock(now)
-    ledger, target, source = create_ledger(db), db.table(load.target), db.read(load.source)
-    set_aside = set_aside_rows(db, source)
-    used = last_batch_no(*[table.read() for table in (ledger, target) if table.exists()])
-    with Scratch(db.spark) as scratch:
-        work = scratch.stage(open_items(source, ledger.read()))
-        items = Lookup.stage(scratch, fill_batches(work, load.batch_size, after=used), [ITEM])
-        registration = Registration(SUCCESS, _start_items(ledger, items.rows, load.step_name, now), set_aside)
-        processed = run_items(source, items, queued_batches(ledger.read()), load.step, scratch)
-        return replace(_complete(db, load, processed, scratch, now), registration=registration)
+    return _if_cleared(_register_and_load, db, load, clock(now), job_name)
 
 
-def load_pending(db: Database, load: Load, now: datetime | None = None) -> Run:
-    """Load the batches that the ledger has pending, whether they are new, failed or were cut off by a stop.
+def load_source(db: Database, load: Load, now: datetime | None = None) -> Run:
+    """Like `audited_load`, for a database without a control table or for whichever job leads to the target."""
+    return _if_cleared(_register_and_load, db, load, clock(now))
+
+
+def load_pending(db: Database, load: Load, now: datetime | None = None, job_name: str | None = None) -> Run:
+    """Load the batches that the target's ledger has pending, whether they are new, failed or were cut off by a stop.
 
     The batches are marked as running, then the target is written, and only then are counts and outcomes stored. In a
     permanent target an item's rows replace its earlier ones, so a run may stop anywhere and simply be started again.
-    Failed batches stay pending, with their error, for the next run.
+    Failed batches stay pending, with their error, for the next run. Name the job if several lead to the target.
     """
-    now = clock(now)
-    create_batch_log(db)
-    if not db.ledger().update(is_queued(), lambda rows: transitions.start(rows, is_queued(), now, load.step_name)):
-        return Run(SUCCESS, batches=BatchRun(SUCCESS))
-    with Scratch(db.spark) as scratch:
-        return _complete(db, load, run_pending(db, load.source, load.step, scratch), scratch, now)
+    return _if_cleared(_resume, db, load, clock(now), job_name)
+
+
+def audited_load_all(
+    db: Database,
+    job_name: str,
+    source: str,
+    batch_size: int = DEFAULT_BATCH_SIZE,
+    step: AnyStep = None,
+    step_name: str | None = None,
+    consumer: Consumer | None = None,
+    now: datetime | None = None,
+) -> JobRun:
+    """Run an audited load into every active target of a job, each with its own ledger. Safe to repeat after any stop.
+
+    Only staging targets are handed to the consumer. The status is that of the targets if they all agree, and otherwise
+    PARTIAL_SUCCESS. A job without an active target ends FAILED before any write.
+    """
+    now, targets = clock(now), active_targets(db, job_name, source)
+    if not targets:
+        return JobRun(FAILED, message=f"Job {job_name} has no active control row for source {source}")
+    rows = db.read(source)
+    if problem := column_problem(rows):
+        return JobRun(FAILED, message=problem)
+    runs = {}
+    for target, kind in targets.items():
+        load = Load(source, target, kind, batch_size, step, step_name, consumer if kind == STAGING else None)
+        runs[target] = _register_and_load(db.for_target(job_name, target), load, rows, now)
+    statuses = {run.status for run in runs.values()}
+    return JobRun(statuses.pop() if len(statuses) == 1 else PARTIAL_SUCCESS, runs)
 
 
 def orchestrated_run(
@@ -128,7 +159,7 @@ def orchestrated_run(
     source: str,
     target: str,
     kind: str = PERMANENT,
-    step: Step | None = None,
+    step: AnyStep = None,
     now: datetime | None = None,
 ) -> Run:
     """Chain the four single jobs: requeue, process, finalize everything pending, and empty a staging target.
@@ -136,72 +167,138 @@ def orchestrated_run(
     This closes unbatched rows and those of failed batches although they weren't loaded. It is for schedules that
     rely on just that; `audited_load` closes only what it loaded.
     """
-    check_kind(kind)
-    now = clock(now)
-    if kind == STAGING and not is_staging_target(db.read(CONFIG_TABLE), target):
-        return Run(FAILED, message=f"No control row lists {target} as a staging target")
+    if problem := clear_load(db, source, target, kind, job_name).problem:
+        return Run(FAILED, message=problem)
+    db, now = _with_own_ledger(db, job_name, target), clock(now)
     registration = register_items(db, job_name, source, REQUEUE, now)
-    if registration.status == FAILED:
-        return Run(FAILED, registration, message=registration.message)
-    batches = process_batches(db, source, target, step, kind, now)
+    batches = write_batches(db, source, target, step, kind, now)
     stored = db.table(target)
     finalization = finalize_run(db, target=target if stored.exists() else None, now=now)
-    run = Run(batches.status, registration, batches, finalization)
+    run = Run(batches.status, registration, batches, finalization, ledger=db.ledger_name)
     return _with_cleanup(run, empty_table(stored)) if kind == STAGING and stored.exists() else run
 
 
-def _start_items(ledger: Table, items: DataFrame, step_name: str | None, now: datetime) -> int:
-    """Store the planned items as batched and running. New ones are appended that way; their number is returned."""
+def _if_cleared(work: Callable[..., Run], db: Database, load: Load, now: datetime, job: str | None = None) -> Run:
+    """Do the work if the load is allowed, with the kind and the ledger that belong to its target."""
+    clearance = clear_load(db, load.source, load.target, load.kind, job)
+    if clearance.problem:
+        return Run(FAILED, message=clearance.problem)
+    own = _with_own_ledger(db, clearance.job_name, load.target)
+    return work(own, replace(load, kind=clearance.kind), db.read(load.source), now)
+
+
+def _with_own_ledger(db: Database, job_name: str, target: str) -> Database:
+    create_ledger(db)
+    own = db.for_target(job_name, target, claim=True)
+    create_ledger(own)
+    return own
+
+
+def _register_and_load(db: Database, load: Load, source: DataFrame, now: datetime) -> Run:
+    """The source's items are counted once, and that count serves registration, batching and the audit trail alike."""
+    ledger, target = create_ledger(db), db.table(load.target)
+    set_aside = set_aside_rows(db, source)
+    last_id, last_batch, touched = _look_over(ledger, target)
 
     def started(rows: DataFrame) -> DataFrame:
-        return transitions.start(rows, is_queued(), now, step_name)
+        return transitions.start(rows, is_queued(), now, load.step_name)
 
-    ledger.update_matching(is_pending(), lambda rows: started(assign_batches(rows, items, move_repeats=True)))
-    new = items.where("is_new")
-    if new.isEmpty():
-        return 0
-    audit_id = F.col("position") + last_audit_id(ledger.read()) + 1
-    numbered = new.select(audit_id.alias("audit_id"), ITEM, "batch_no")
-    return ledger.append(started(make_pending_rows(numbered, now, create_ts=now, keep=["batch_no"])), gather=False)
+    with Scratch(db.spark) as scratch:
+        planned = fill_batches(scratch.stage(open_items(source, ledger.read())), load.batch_size, after=last_batch)
+        planned, (size, new_items) = scratch.stage_measures(planned, F.count("*"), F.count_if("is_new"))
+        if touched:
+            batched = of_matching(is_pending(), lambda rows: started(assign_batches(rows, planned, move_repeats=True)))
+            ledger.rewrite_partitions(touched, batched)
+        if new_items:
+            new = planned.where("is_new").select((F.col("position") + last_id + 1).alias("audit_id"), ITEM, "batch_no")
+            touched |= ledger.append_locating(started(make_pending_rows(new, now, create_ts=now, keep=["batch_no"])))
+        processed = run_items(db, source, Lookup(planned, [ITEM], size), load.step, scratch)
+        run = _complete(db, load, processed, touched, scratch, now)
+    return replace(run, registration=Registration(SUCCESS, new_items, set_aside))
+
+
+def _look_over(ledger: Table, target: Table) -> tuple[int, int, set]:
+    """The last audit id, the last batch number in either table, and the ledger's partitions with pending rows."""
+    facts = ledger.read().select("audit_id", "batch_no", "processed_flag", ledger.partition_name())
+    last_id, last_batch, pending = measure(facts, F.max("audit_id"), F.max("batch_no"), gather_partitions(is_pending()))
+    used = last_batch, target.greatest("batch_no") if target.exists() else None
+    return last_id or 0, max((number for number in used if number is not None), default=0), gathered(pending)
+
+
+def _resume(db: Database, load: Load, source: DataFrame, now: datetime) -> Run:
+    ledger = db.ledger()
+    create_batch_log(db)
+    touched = ledger.partitions_of(ledger.read().where(is_queued()))
+    if not touched:
+        return Run(SUCCESS, batches=BatchRun(SUCCESS), ledger=db.ledger_name)
+    ledger.rewrite_partitions(touched, lambda rows: transitions.start(rows, is_queued(), now, load.step_name))
+    with Scratch(db.spark) as scratch:
+        return _complete(db, load, run_pending(db, source, load.step, scratch), touched, scratch, now)
 
 
-def _complete(db: Database, load: Load, processed: Processed, scratch: Scratch, now: datetime) -> Run:
-    """Write the target, hand the rows to the consumer, and only then store counts and outcomes in the ledger."""
-    if load.kind is None and db.has_table(CONFIG_TABLE):
-        load = replace(load, kind=target_kind(db.read(CONFIG_TABLE), load.source, load.target))
-    target = db.table(load.target)
-    delivered = _deliver(db, load, processed, now)
-    stored = target.read() if target.exists() else processed.items.limit(0)
-    counts, error = with_row_count(processed.items, stored, "target_count"), None
-    if load.consumer and delivered is not None:
-        # Counted first, since the consumer may remove what it takes.
-        counts = scratch.stage(counts)
-        error = _consume(load.consumer, delivered)
-    results = processed.results if error is None else _all_failed(processed.results, error)
-    batches = log_run(db, results, now)
-    db.ledger().update_matching(
-        is_queued(), lambda rows: transitions.settle(transitions.record_counts(rows, counts, now), results, now)
-    )
+def _complete(db: Database, load: Load, processed: Processed, touched: set, scratch: Scratch, now: datetime) -> Run:
+    """Write the target, hand the rows to the consumer, and only then settle the ledger's `touched` partitions."""
+    delivered, counts = _deliver(db, load, processed, scratch, now)
+    error = _consume(load.consumer, delivered) if load.consumer and delivered is not None else None
+    if error is not None:
+        processed = processed.all_failed(error)
+    run = Run(processed.totals.status, batches=log_run(db, processed, now), ledger=db.ledger_name)
+
+    def settled(rows: DataFrame) -> DataFrame:
+        return transitions.settle(transitions.record_counts(rows, counts, now), processed.results, now)
+
+    if touched:
+        db.ledger().rewrite_partitions(touched, of_matching(is_queued(), settled))
     if error is not None:
-        return Run(FAILED, batches=batches, message=error)
-    run = Run(batches.status, batches=batches)
-    if load.kind == STAGING and load.consumer and target.exists():
-        return _with_cleanup(run, empty_table(target))
+        return replace(run, status=FAILED, message=error)
+    if load.kind == STAGING and load.consumer and delivered is not None:
+        return _with_cleanup(run, empty_table(db.table(load.target)))
     return run
 
 
-def _deliver(db: Database, load: Load, processed: Processed, now: datetime) -> DataFrame | None:
-    """Store the step's output in the target and return it. An item without source rows keeps its earlier rows."""
+def _deliver(
+    db: Database, load: Load, processed: Processed, scratch: Scratch, now: datetime
+) -> tuple[DataFrame | None, DataFrame]:
+    """Store the step's output in the target. Returns it, and each item's source_count and target_count."""
     target = db.table(load.target)
+    tallies = _tally_items(processed, target if load.kind == PERMANENT and target.exists() else None)
+    tallies, (size, stale) = scratch.stage_measures(tallies, F.count_if("is_stale"), gather_partitions(tallies.is_stale))
+    counts = tallies.where("is_first")
     if load.kind == STAGING:
         write_rows(db, load.target, STAGING, processed.rows, now)
-        return target.read() if target.exists() else None
+        return target.read() if target.exists() else None, counts
     if processed.rows is None:
-        return None
+        return None, counts
     rows = prepare_target(db, target, PERMANENT, processed.rows, now)
-    loaded = of_successful(processed.items, processed.results).where(F.col("source_count") > 0)
-    target.replace(loaded.select(ITEM), rows)
-    return rows
+    if processed.totals.successful_batches:
+        target.replace_within(gathered(stale), Lookup(tallies.where("is_stale"), [ITEM], size), rows)
+    return rows, counts
+
+
+def _tally_items(processed: Processed, target: Table | None) -> DataFrame:
+    """The counts that each item will have, once for every partition in which it has earlier rows that must go.
+
+    This is the run's only pass over the whole target, and it reads just the item and the batch. An item keeps its
+    earlier rows if its batch failed or the source has none for it.
+    """
+    items, replaces = processed.items, processed.succeeded & (F.col("source_count") > 0)
+    parts = items.rows.select(ITEM, "source_count", replaces.alias("replaces"))
+    parts = parts.withColumns({"is_old": F.lit(None).cast("boolean"), PARTITION: F.lit(None).cast("string")})
+    if processed.rows is not None:
+        parts = parts.unionByName(processed.rows.select(ITEM, F.lit(False).alias("is_old")), allowMissingColumns=True)
+    if target and items.size:
+        earlier = items.matching(target.read().select(ITEM, target.partition_name(), F.lit(True).alias("is_old")))
+        parts = parts.unionByName(earlier, allowMissingColumns=True)
+    kept = F.when(F.bool_or("replaces"), 0).otherwise(F.count_if("is_old"))
+    holders = F.flatten(F.collect_set(F.when(F.col("is_old"), F.array(PARTITION))))
+    per_item = parts.groupBy(ITEM).agg(
+        F.max("source_count").alias("source_count"),
+        (F.count_if(~F.col("is_old")) + kept).alias("target_count"),
+        F.when(F.bool_or("replaces"), holders).alias("stale"),
+    )
+    held = per_item.select("*", F.posexplode_outer("stale").alias("place", PARTITION))
+    flags = {"is_stale": F.isnotnull("place"), "is_first": F.coalesce("place", F.lit(0)) == 0}
+    return held.withColumns(flags).drop("stale", "place")
 
 
 def _consume(consumer: Consumer, rows: DataFrame) -> str | None:
@@ -209,14 +306,10 @@ def _consume(consumer: Consumer, rows: DataFrame) -> str | None:
     try:
         consumer(rows)
     except Exception as error:
-        return f"The consumer failed with {describe_error(error)}"
+        return f"The consumer failed with {blame(error)}"
     return None
 
 
-def _all_failed(results: DataFrame, error: str) -> DataFrame:
-    return transitions.set_where(results, F.col("success"), success=False, result_text=error)
-
-
 def _with_cleanup(run: Run, cleanup: Cleanup) -> Run:
     status = run.status if cleanup.status == SUCCESS else FAILED
     return replace(run, status=status, cleanup=cleanup, message=cleanup.message)

@@ -4,30 +4,48 @@ These jobs append blindly to a permanent target, so repeating one before finaliz
 `loads` keep target and ledger in step and are safe to repeat.
 """
 
-from dataclasses import dataclass, replace
+import json
+from dataclasses import dataclass, field, replace
 from datetime import datetime
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadledger.functions.states import PERMANENT, STAGING, is_queued
+from loadledger.functions.states import FAILED, PARTIAL_SUCCESS, SKIPPED, STAGING, is_queued
 from loadledger.functions.times import clock
 from loadledger.operators.batching import item_batches, queued_batches
 from loadledger.operators.config import job_targets
-from loadledger.operators.keyed import join_lookup
 from loadledger.operators.lookup import Lookup
 from loadledger.operators.reconcile import with_row_count
 from loadledger.operators.reports import run_totals
+from loadledger.operators.transitions import set_where
 from loadledger.plans.setup import create_batch_log
-from loadledger.plans.steps import Step, run_step
-from loadledger.plans.targets import check_kind, prepare_target
+from loadledger.plans.steps import AnsweringStep, Step, run_step
+from loadledger.plans.targets import clear_load, column_problem, prepare_target
 from loadledger.schemas import ITEM
-from loadledger.scratch import Scratch
-from loadledger.sources.database import CONFIG_TABLE, LEDGER_TABLE, Database
+from loadledger.scratch import Scratch, measure
+from loadledger.sources.database import CONFIG_TABLE, Database
+
+AnyStep = Step | AnsweringStep | None
 
 LOADED = "Loaded"
 
 
+@dataclass(frozen=True)
+class BatchRun:
+    """The outcome of one pass over the pending batches. The result of each is in `batch_log`, under `run_id`."""
+
+    status: str
+    run_id: int | None = None
+    total_batches: int = 0
+    successful_batches: int = 0
+    failed_batches: int = 0
+    total_items: int = 0
+    rows_written: int = 0
+    message: str = ""
+
+
 @dataclass(frozen=True)
 class Processed:
     """The pending batches after the step, before anything is written to a target.
@@ -36,24 +54,21 @@ class Processed:
         items: every batched pending item, with its batch_no and source_count.
         rows: the step's output for the batches that succeeded; None if it raised on all, leaving its columns unknown.
         results: every batch's item_count, success, result_text and rows_written.
+        succeeded: true for a row whose batch_no is that of a successful batch.
+        totals: the sum of the results.
     """
 
-    items: DataFrame
+    items: Lookup
     rows: DataFrame | None
     results: DataFrame
+    succeeded: Column
+    totals: BatchRun
 
-
-@dataclass(frozen=True)
-class BatchRun:
-    """The outcome of one pass over the pending batches. The result of each is in `batch_log`, under `run_id`."""
-
-    status: str
-    run_id: int | None = None
-    total_batches: int = 0
-    successful_batches: int = 0
-    failed_batches: int = 0
-    total_items: int = 0
-    rows_written: int = 0
+    def all_failed(self, error: str) -> Self:
+        """The same with every batch that had succeeded failed for the given reason."""
+        results, count = set_where(self.results, F.col("success"), success=False, result_text=error), self.totals
+        totals = replace(count, status=PARTIAL_SUCCESS, successful_batches=0, failed_batches=count.total_batches)
+        return replace(self, results=results, succeeded=F.lit(False), totals=totals)
 
 
 @dataclass(frozen=True)
@@ -67,29 +82,60 @@ class TargetLoad:
     rows_after: int
 
 
+@dataclass(frozen=True)
+class JobLoad:
+    """The outcome of loading the pending batches into all targets of a job."""
+
+    status: str
+    batches: BatchRun = BatchRun(SKIPPED)
+    targets: list[TargetLoad] = field(default_factory=list)
+    message: str = ""
+
+
 def process_batches(
-    db: Database, source: str, target: str, step: Step | None = None, kind: str = PERMANENT, now: datetime | None = None
+    db: Database, source: str, target: str, step: AnyStep = None, kind: str | None = None, now: datetime | None = None
 ) -> BatchRun:
     """Run the step on every pending batch and write the rows of those that succeed.
 
-    A permanent target is appended to. A staging target is replaced once for the whole run, even with no rows.
+    A permanent target is appended to. A staging target is replaced once for the whole run, even with no rows. A target
+    or a kind that the control table doesn't allow ends FAILED before any write.
     """
-    check_kind(kind)
-    now = clock(now)
+    clearance = clear_load(db, source, target, kind)
+    if clearance.problem:
+        return BatchRun(FAILED, message=clearance.problem)
+    return write_batches(db, source, target, step, clearance.kind, clock(now))
+
+
+def write_batches(db: Database, source: str, target: str, step: AnyStep, kind: str, now: datetime) -> BatchRun:
+    """The work of `process_batches`, for a job that has made the check itself."""
     with Scratch(db.spark) as scratch:
-        output = run_pending(db, source, step, scratch)
-        write_rows(db, target, kind, output.rows, now)
-        return log_run(db, output.results, now)
+        processed = run_pending(db, db.read(source), step, scratch)
+        write_rows(db, target, kind, processed.rows, now)
+        return log_run(db, processed, now)
+
+
+def answer_batches(
+    db: Database, source: str, step: AnyStep, log: str | None = None, now: datetime | None = None
+) -> BatchRun:
+    """Run a step that needs no target on every pending batch, and append its answers and errors to the batch log."""
+    if problem := column_problem(db.read(source)):
+        return BatchRun(FAILED, message=problem)
+    with Scratch(db.spark) as scratch:
+        return log_run(db, run_pending(db, db.read(source), step, scratch), clock(now), log)
 
 
 def load_job_targets(
-    db: Database, job_name: str, source: str, step: Step | None = None, now: datetime | None = None
-) -> list[TargetLoad]:
-    """Load the pending batches into each active target of a job, by its kind. The step runs once for all of them."""
-    now = clock(now)
-    targets = sorted(job_targets(db.read(CONFIG_TABLE), job_name, source).collect())
+    db: Database, job_name: str, source: str, step: AnyStep = None, now: datetime | None = None
+) -> JobLoad:
+    """Load the pending batches into each active target of a job, by its kind. The step runs once for all of them.
+
+    A job without an active target ends FAILED before any write.
+    """
+    now, targets = clock(now), active_targets(db, job_name, source)
     if not targets:
-        return []
+        return JobLoad(FAILED, message=f"Job {job_name} has no active control row for source {source}")
+    if problem := column_problem(db.read(source)):
+        return JobLoad(FAILED, message=problem)
 
     def stored_rows(name: str) -> int:
         table = db.table(name)
@@ -98,52 +144,57 @@ def load_job_targets(
     loads = []
     with Scratch(db.spark) as scratch:
         # Even rows that pass unchanged are staged, so that the source isn't read again for every target.
-        output = run_pending(db, source, step or (lambda rows: rows), scratch)
-        for name, kind in targets:
+        processed = run_pending(db, db.read(source), step or (lambda rows: rows), scratch)
+        for name, kind in targets.items():
             before = stored_rows(name)
-            written = write_rows(db, name, kind, output.rows, now)
+            written = write_rows(db, name, kind, processed.rows, now)
             mode = "overwrite" if kind == STAGING else "append"
             loads.append(TargetLoad(name, mode, before, written, stored_rows(name)))
-        log_run(db, output.results, now)
-    return loads
+        batches = log_run(db, processed, now)
+    return JobLoad(batches.status, batches, loads)
 
 
-def run_pending(db: Database, source: str, step: Step | None, scratch: Scratch) -> Processed:
+def active_targets(db: Database, job_name: str, source: str) -> dict[str, str]:
+    """The kind of each target that a job may load from a source, in order of their names."""
+    return dict(sorted(job_targets(db.read(CONFIG_TABLE), job_name, source).collect()))
+
+
+def run_pending(db: Database, source: DataFrame, step: AnyStep, scratch: Scratch) -> Processed:
     """Run the step on the source rows of the batches that the stored ledger has pending."""
-    queued, rows = db.read_settled(LEDGER_TABLE).where(is_queued()), db.read(source)
-    items = Lookup.stage(scratch, with_row_count(item_batches(queued), rows, "source_count"), [ITEM])
-    return run_items(rows, items, queued_batches(queued), step, scratch)
+    queued = db.read_settled(db.ledger_name).where(is_queued())
+    items = Lookup.stage(scratch, with_row_count(item_batches(queued), source, "source_count"), [ITEM])
+    return run_items(db, source, items, step, scratch)
 
 
-def run_items(source: DataFrame, items: Lookup, batches: DataFrame, step: Step | None, scratch: Scratch) -> Processed:
-    """Run the step on the source rows of items that have a batch_no and a source_count, and judge their `batches`.
+def run_items(db: Database, source: DataFrame, items: Lookup, step: AnyStep, scratch: Scratch) -> Processed:
+    """Run the step on the source rows of items that have a batch_no and a source_count, and judge the pending batches.
 
     Without a step no batch can fail, so the rows aren't staged and go straight from the source to the target.
     """
-    output = replace(items, rows=items.rows.select(ITEM, "batch_no")).attach_to(source.drop("batch_no"))
+    queued = db.read(db.ledger_name).where(is_queued())
+    output = replace(items, rows=items.rows.select(ITEM, "batch_no")).attach_to(source.where(F.isnotnull(ITEM)))
     if step:
-        output, verdicts = run_step(output, step, scratch)
+        batches = queued_batches(queued).withColumn("database_name", F.lit(db.name))
+        output, notes = run_step(output, batches, step, scratch)
     else:
-        sizes = items.rows.groupBy("batch_no").agg(F.sum("source_count").alias("row_count"))
-        verdicts = sizes.withColumn("error", F.lit(None))
-    success = F.isnull("error")
-    results = scratch.stage(
-        batches.join(verdicts, "batch_no", "left").select(
-            "batch_no",
-            "item_count",
-            success.alias("success"),
-            F.coalesce("error", F.lit(LOADED)).alias("result_text"),
-            F.coalesce(F.when(success, F.col("row_count")), F.lit(0)).alias("rows_written"),
-        )
+        notes = items.rows.selectExpr("batch_no", "source_count AS row_count", "NULL AS answer", "NULL AS error")
+    notes = notes.unionByName(queued.selectExpr("batch_no", "1 AS entry"), allowMissingColumns=True)
+    success = F.count("error") == 0
+    results = notes.groupBy("batch_no").agg(
+        F.count("entry").alias("item_count"),
+        success.alias("success"),
+        F.coalesce(F.min("error"), F.min("answer"), F.lit(LOADED)).alias("result_text"),
+        F.coalesce(F.when(success, F.sum("row_count")), F.lit(0)).alias("rows_written"),
     )
-    if step and output is not None:
-        output = of_successful(output, results)
-    return Processed(items.rows, output, results)
-
-
-def of_successful(rows: DataFrame, results: DataFrame) -> DataFrame:
-    """Those of the rows whose batch succeeded."""
-    return join_lookup(rows, results.where("success"), "batch_no", "left_semi")
+    results, (totals, failed) = scratch.stage_measures(
+        results.where("item_count > 0"),
+        F.to_json(F.struct(*run_totals(), F.coalesce(F.sum("rows_written"), F.lit(0)).alias("rows_written"))),
+        F.concat_ws(", ", F.collect_list(F.when(~F.col("success"), F.col("batch_no").cast("string")))),
+    )
+    # One number per failed batch is little to hold, and as a filter it reaches the scans without a join.
+    succeeded = F.expr(f"batch_no NOT IN ({failed})") if failed else F.lit(True)
+    rows = None if output is None else output.where(succeeded)
+    return Processed(items, rows, results, succeeded, BatchRun(**json.loads(totals)))
 
 
 def write_rows(db: Database, target: str, kind: str, rows: DataFrame | None, now: datetime) -> int:
@@ -157,12 +208,13 @@ def write_rows(db: Database, target: str, kind: str, rows: DataFrame | None, now
     return table.overwrite(rows) if kind == STAGING else table.append(rows)
 
 
-def log_run(db: Database, results: DataFrame, now: datetime) -> BatchRun:
-    """Append a run's batch results to `batch_log` under the next run id, and sum them up."""
-    log = create_batch_log(db)
-    totals = results.agg(*run_totals(), F.coalesce(F.sum("rows_written"), F.lit(0)).alias("rows_written")).first()
-    if not totals.total_batches:
-        return BatchRun(**totals.asDict())
-    run_id = (log.read().agg(F.max("run_id")).first()[0] or 0) + 1
-    log.append(results.withColumns({"run_id": F.lit(run_id), "finished_ts": F.lit(now)}))
-    return BatchRun(run_id=run_id, **totals.asDict())
+def log_run(db: Database, processed: Processed, now: datetime, name: str | None = None) -> BatchRun:
+    """Append a run's batch results, whole, to the ledger's batch log or the one named, under the next run id."""
+    log = create_batch_log(db, name)
+    if not processed.totals.total_batches:
+        return processed.totals
+    run_id = (measure(log.read().select("run_id"), F.max("run_id"))[0] or 0) + 1
+    failure = F.format_string("ERROR processing batch %d: %s", "batch_no", "result_text")
+    entries = set_where(processed.results, ~F.col("success"), result_text=failure)
+    log.append(entries.withColumns({"run_id": F.lit(run_id), "finished_ts": F.lit(now)}).select(log.read().columns))
+    return replace(processed.totals, run_id=run_id)

@@ -6,17 +6,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadledger.functions.states import FAILED, SUCCESS
+from loadledger.functions.states import FAILED, SUCCESS, is_pending
 from loadledger.functions.times import clock
 from loadledger.operators.config import lookup_job
-from loadledger.operators.registration import (
-    assign_audit_ids,
-    last_audit_id,
-    make_pending_rows,
-    new_work_items,
-    pending_item_ids,
-    select_work_items,
-)
+from loadledger.operators.registration import assign_audit_ids, make_pending_rows, new_work_items, select_work_items
 from loadledger.schemas import ITEM
 from loadledger.sources.database import CONFIG_TABLE, Database
 from loadledger.sources.table import Table
@@ -58,18 +51,22 @@ def register_items(
     if problem := job_problem(db, job_name, source):
         return Registration(FAILED, message=problem)
     rows, ledger = db.read(source), db.ledger()
-    pending_items = pending_item_ids(ledger.read()).count()
+    pending_item = F.when(is_pending(), F.col(ITEM))
+    pending_items, last_id = ledger.read().agg(F.count_distinct(pending_item), F.max("audit_id")).first()
     set_aside = set_aside_rows(db, rows)
-    inserted = append_pending(ledger, MODES[mode](rows, ledger.read()), clock(now))
+    inserted = append_pending(ledger, MODES[mode](rows, ledger.read()), last_id or 0, clock(now))
     return Registration(SUCCESS, inserted, set_aside, pending_items)
 
 
 def set_aside_rows(db: Database, source: DataFrame) -> int:
     """Replace `rows_without_item` with the source rows that can't be tracked, and return their number."""
-    return db.table(SET_ASIDE_TABLE).create(source.schema).overwrite(source.where(F.isnull(ITEM)))
+    table = db.table(db.beside_ledger(SET_ASIDE_TABLE))
+    return table.create(source.schema).overwrite(source.where(F.isnull(ITEM)))
 
 
-def append_pending(ledger: Table, items: DataFrame, now: datetime, create_ts: datetime | None = None) -> int:
-    """Append a pending row with a new audit id for each item and return their number. Without any, write nothing."""
-    numbered = assign_audit_ids(items, last_audit_id(ledger.read()))
+def append_pending(
+    ledger: Table, items: DataFrame, last_id: int, now: datetime, create_ts: datetime | None = None
+) -> int:
+    """Append a pending row with an audit id above `last_id` for each item, if there is any, and return their number."""
+    numbered = assign_audit_ids(items, last_id)
     return 0 if numbered.isEmpty() else ledger.append(make_pending_rows(numbered, now, create_ts), gather=False)

@@ -4,21 +4,23 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadledger.functions.states import FAILED, PERMANENT, has_status, is_finished, is_pending
+from loadledger.functions.states import FAILED, PERMANENT, SKIPPED, SUCCESS, has_status, is_finished, is_pending
 from loadledger.functions.times import clock, seconds_between
 from loadledger.operators import transitions
 from loadledger.operators.batching import queued_batches, replay_rows
 from loadledger.operators.keyed import greatest_per_key, join_lookup
 from loadledger.operators.lookup import Lookup
 from loadledger.operators.reconcile import late_records, repeated_keys, with_row_count
-from loadledger.plans.steps import Step, apply_strictly
-from loadledger.plans.targets import prepare_target
+from loadledger.plans.steps import Step, apply_strictly, describe_error
+from loadledger.plans.targets import loadable, prepare_target
 from loadledger.schemas import ITEM
 from loadledger.scratch import Scratch, checkpoint
-from loadledger.sources.database import LEDGER_TABLE, Database
+from loadledger.sources.database import Database
 from loadledger.sources.layouts import BY_BATCH
 
 COPIES_SUFFIX = "_copies"
@@ -32,6 +34,16 @@ class Reload:
     reloaded_rows: int = 0
 
 
+@dataclass(frozen=True)
+class Compaction:
+    """The outcome of a compaction, with the files that held rows before and after it where those could be counted."""
+
+    status: str
+    files_before: int | None = None
+    files_after: int | None = None
+    message: str = ""
+
+
 def reset_and_reload(
     db: Database, source: str, target: str, step: Step | None = None, now: datetime | None = None
 ) -> Reload:
@@ -41,7 +53,7 @@ def reset_and_reload(
     a stop, the reopened rows are pending like any other, and the next audited load takes them.
     """
     now = clock(now)
-    ledger, table, rows = db.ledger(), db.table(target), db.read(source).drop("batch_no")
+    ledger, table, rows = db.ledger(), db.table(target), loadable(db.read(source))
     gave_up = is_finished() & has_status(FAILED)
     with Scratch(db.spark) as scratch:
         failed, reset_rows = scratch.stage_counted(ledger.read().where(gave_up))
@@ -69,9 +81,9 @@ def replay_batches(
 
     A batch replaces all rows with its number, even with none. Partitions without such a batch aren't touched.
     """
-    ledger, table = db.read_settled(LEDGER_TABLE), db.table(target)
+    ledger, table = db.read_settled(db.ledger_name), db.table(target)
     batches = checkpoint(queued_batches(ledger).select("batch_no"))
-    rows = apply_strictly(step, replay_rows(db.read(source), ledger, batches))
+    rows = apply_strictly(step, replay_rows(loadable(db.read(source)), ledger, batches))
     rows = prepare_target(db, table, PERMANENT, rows, clock(now))
     if table.layout == BY_BATCH:
         table.overwrite_partitions(batches, rows)
@@ -94,9 +106,9 @@ def load_late_rows(
 
     `record_key` tells an item's records apart, and `arrival` is the time at which a row reached the source.
     """
-    table, rows = db.table(target), db.read(source).drop("batch_no")
+    table, rows = db.table(target), loadable(db.read(source))
     with Scratch(db.spark) as scratch:
-        records = late_records(rows, table.read(), db.read_settled(LEDGER_TABLE), record_key, arrival)
+        records = late_records(rows, table.read(), db.read_settled(db.ledger_name), record_key, arrival)
         missed = Lookup.stage(scratch, records, [ITEM, record_key])
         late = checkpoint(missed.attach_to(rows).where(F.col(arrival) > F.col("loaded_at")))
         if missed.size:
@@ -120,3 +132,19 @@ def dedupe_target(db: Database, target: str, record_key: str, newest_by: Sequenc
         return repeated.others(rows).unionByName(greatest_per_key(repeated.matching(rows), record, newest_by))
 
     return table.rewrite(repeated.matching(table.read()), keep_newest) - repeated.size
+
+
+def compact_target(db: Database, target: str) -> Compaction:
+    """Rewrite a permanent or staging target into few files, ordered by batch and item, without changing a row.
+
+    The schema and the layout stay. A failure loses no row: either nothing has changed, or the next writer finishes.
+    """
+    table, before = db.table(target), None
+    if not table.exists():
+        return Compaction(SKIPPED, message=f"{target} doesn't exist")
+    try:
+        before = table.file_count()
+        table.compact(["batch_no", ITEM])
+        return Compaction(SUCCESS, before, table.file_count())
+    except (PySparkException, Py4JJavaError, ValueError) as error:
+        return Compaction(FAILED, before, message=describe_error(error))

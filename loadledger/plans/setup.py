@@ -10,8 +10,8 @@ from loadledger.operators import reports
 from loadledger.operators.keyed import union_all
 from loadledger.operators.quality import profile_columns
 from loadledger.schemas import BATCH_LOG, JOB_CONFIG, LEDGER
-from loadledger.sources.database import BATCH_LOG_TABLE, CONFIG_TABLE, LEDGER_TABLE, Database
-from loadledger.sources.layouts import BY_CREATION_DATE, Layout
+from loadledger.sources.database import BATCH_LOG_TABLE, CONFIG_TABLE, Database
+from loadledger.sources.layouts import Layout
 from loadledger.sources.table import Table
 
 SUMMARY_VIEW = "daily_audit_summary"
@@ -22,14 +22,16 @@ def create_job_config(db: Database, rows: DataFrame | None = None) -> Table:
     return _create(db.table(CONFIG_TABLE), JOB_CONFIG, rows, None, "Jobs, with their sources and targets")
 
 
-def create_ledger(db: Database, rows: DataFrame | None = None, name: str = LEDGER_TABLE) -> Table:
+def create_ledger(db: Database, rows: DataFrame | None = None, name: str | None = None) -> Table:
     """Create a ledger stored by day of registration, optionally with its first rows, unless it exists."""
-    return _create(db.table(name), LEDGER, rows, BY_CREATION_DATE, "One row per registration of a work item")
+    table = db.table(name or db.ledger_name)
+    return _create(table, LEDGER, rows, db.ledger_layout(), "One row per registration of a work item")
 
 
-def create_batch_log(db: Database) -> Table:
+def create_batch_log(db: Database, name: str | None = None) -> Table:
     """Create the log in which runs keep the result of each batch, unless it exists."""
-    return db.table(BATCH_LOG_TABLE).create(BATCH_LOG, comment="One row per attempt at a batch")
+    table = db.table(name or db.beside_ledger(BATCH_LOG_TABLE))
+    return table.create(BATCH_LOG, comment="One row per attempt at a batch")
 
 
 def setup_control_tables(db: Database, config: DataFrame | None = None, ledger: DataFrame | None = None) -> DataFrame:
@@ -38,13 +40,13 @@ def setup_control_tables(db: Database, config: DataFrame | None = None, ledger:
     create_job_config(db, config)
     create_batch_log(db)
     stored_ledger = create_ledger(db, ledger)
-    db.create_view(SUMMARY_VIEW, reports.daily_summary_sql(stored_ledger.sql_name))
+    db.create_view(db.beside_ledger(SUMMARY_VIEW), reports.daily_summary_sql(stored_ledger.sql_name))
     return control_table_health(db)
 
 
 def control_table_health(db: Database) -> DataFrame:
     """One row each for the stored ledger and control table, with their size and their newest row's age."""
-    ledger = reports.ledger_health(db.read(LEDGER_TABLE)).select(F.lit(LEDGER_TABLE).alias("table_name"), "*")
+    ledger = reports.ledger_health(db.read(db.ledger_name)).select(F.lit(db.ledger_name).alias("table_name"), "*")
     config = reports.config_health(db.read(CONFIG_TABLE)).withColumn("table_name", F.lit(CONFIG_TABLE))
     return ledger.unionByName(config, allowMissingColumns=True)
 

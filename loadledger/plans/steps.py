@@ -1,35 +1,63 @@
 """Running the user's processing step over all pending batches, so that a failure costs only its own batch.
 
 A step maps source rows, with their `batch_no`, to target rows, and keeps the item and the batch. It is given many
-batches at once, so anything it aggregates must be grouped by batch. It can fail a batch in two ways:
+batches at once, so anything it aggregates must be grouped by batch. It can fail a batch in three ways:
 
-* by giving any of the batch's rows a non-null `step_error`, which costs nothing beyond the single pass;
-* by raising. The batches are then halved and run again until those that raise stand alone, which takes about
-  2 * log2(batches) ever smaller runs for each of them. A step that raises the same without any rows fails them all.
+* by marking any of the batch's rows with `fail_batch_where`, which costs nothing beyond the single pass;
+* by saying so in its answers, if it is an `AnsweringStep`, which is just as cheap;
+* by raising. The step is then run again on fewer batches, from several threads at once, until those that raise stand
+  alone. That takes about one further run per batch at most. A step that raises the same without rows fails them all.
+
+A fault of the storage or the cluster is no batch's fault. It ends the whole run, and no error is recorded.
 """
 
 import logging
+import re
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadledger.operators.keyed import union_all
-from loadledger.schemas import ITEM, MAX_ERROR_MESSAGE_LENGTH
+from loadledger.schemas import ITEM
 from loadledger.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
 Step = Callable[[DataFrame], DataFrame]
 
-STEP_ERROR = "step_error"
+STEP_ERROR = "_step_error"
+REJECTED = "Rejected by the step"
+ANSWER_COLUMNS = "batch_no long, answer string, error string"
+ATTEMPTS_AT_ONCE = 8
+# Up to this many suspects are tried one by one straight away. More are halved for as long as one half passes.
+FEW_SUSPECTS = 32
+# How Spark, Hadoop and the operating system word faults of the storage or the cluster.
+CLUSTER_FAULT = re.compile(
+    "No space left on device|Disk quota exceeded|QuotaExceededException|DiskErrorException|Read-only file system"
+    "|Input/output error|Mkdirs failed|SafeModeException|ExecutorLostFailure|FetchFailed|Py4JNetworkError"
+    r"|SparkContext (was|has been) shut ?down|stopped SparkContext|SPARK_JOB_CANCELLED|Job \d+ cancelled"
+)
+
+
+@dataclass(frozen=True)
+class AnsweringStep:
+    """A step that is told about its batches and gives each its own result text.
+
+    `function` takes the rows and a DataFrame of the batches, also those without rows, with `batch_no`, `item_count` and
+    `database_name`. It returns the target rows and a DataFrame of `batch_no`, `success` and `result_text`.
+    """
+
+    function: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
 
 
 def fail_batch_where(rows: DataFrame, condition: Column, message: Column | str) -> DataFrame:
     """For use in a step: fail the batch of every row that meets the condition. An earlier mark on a row stays."""
     earlier = [STEP_ERROR] if STEP_ERROR in rows.columns else []
-    reason = F.coalesce(F.lit(message), F.lit("Rejected by the step"))
+    reason = F.coalesce(F.lit(message), F.lit(REJECTED))
     return rows.withColumn(STEP_ERROR, F.coalesce(*earlier, F.when(condition, reason)))
 
 
@@ -41,66 +69,103 @@ def apply_strictly(step: Step | None, rows: DataFrame) -> DataFrame:
     return output.where(F.isnull(F.assert_true(F.isnull(STEP_ERROR), F.col(STEP_ERROR)))).drop(STEP_ERROR)
 
 
-def describe_error(error: Exception) -> str:
-    """An exception as text that fits the ledger."""
-    return f"{type(error).__name__}: {error}"[:MAX_ERROR_MESSAGE_LENGTH]
+def describe_error(error: BaseException) -> str:
+    """An exception and those that caused it, in full."""
+    cause = f"\nCaused by {describe_error(error.__cause__)}" if error.__cause__ else ""
+    return f"{type(error).__name__}: {error}{cause}"
 
 
-def run_step(rows: DataFrame, step: Step, scratch: Scratch) -> tuple[DataFrame | None, DataFrame]:
-    """Run a step and stage its output, so that nothing reaches a target before its whole batch has passed.
+def blame(error: Exception) -> str:
+    """The text to record against a batch for what user code raised. A fault of the cluster is raised again instead."""
+    if CLUSTER_FAULT.search(text := describe_error(error)):
+        raise error
+    return text
 
-    Returns that output, which is None if the step raised on every batch, and for each batch that had rows its
-    `error`, if any, and its `row_count`.
-    """
-    pieces, raised = _stage_output(rows, step, scratch)
-    return union_all(pieces).drop(STEP_ERROR) if pieces else None, union_all(map(_verdicts, pieces + raised))
 
+def run_step(
+    rows: DataFrame, batches: DataFrame, step: Step | AnsweringStep, scratch: Scratch
+) -> tuple[DataFrame | None, DataFrame]:
+    """Run a step and stage its output, so that nothing reaches a target before its whole batch has passed.
 
-def _verdicts(rows: DataFrame) -> DataFrame:
-    error = F.col(STEP_ERROR) if STEP_ERROR in rows.columns else F.lit(None).cast("string")
+    Returns that output, which is None if the step raised on every batch, and any number of rows per batch with an
+    `answer`, an `error` or a `row_count`.
+    """
+    attempts = _Attempts(step, scratch)
+    if error := attempts.run(rows, batches):
+        log.warning("The step raised, so the batches to blame are searched for: %s", error)
+        attempts.isolate(rows, scratch.stage(batches), error)
+    spark = rows.sparkSession
+    answers = spark.read.schema(ANSWER_COLUMNS).parquet(*attempts.answer_paths)
+    if not attempts.output_paths:
+        return None, answers.withColumn("row_count", F.lit(0))
+    output = spark.read.schema(attempts.schema).parquet(*attempts.output_paths)
     # Counted first, because taking the least text straight away would make Spark sort all the rows.
-    counts = rows.groupBy("batch_no", error.alias("error")).count()
-    return counts.groupBy("batch_no").agg(F.min("error").alias("error"), F.sum("count").alias("row_count"))
-
-
-def _stage_output(rows: DataFrame, step: Step, scratch: Scratch) -> tuple[list[DataFrame], list[DataFrame]]:
-    """The pieces of staged output, and frames that mark the batches on which the step raised with a `step_error`."""
-    whole = _attempt(rows, step, scratch)
-    if isinstance(whole, DataFrame):
-        return [whole], []
-    log.warning("The step raised, so the batches to blame are searched for: %s", whole)
-    without_rows = _attempt(rows.limit(0), step, scratch)
-    if isinstance(without_rows, str) and without_rows == whole:
-        return [], [rows.select("batch_no", F.lit(whole).alias(STEP_ERROR))]
-
-    # Stored in batch order, so that each further run reads only the files of its own batches.
-    by_batch = scratch.stage(rows.hint("rebalance", "batch_no").sortWithinPartitions("batch_no"))
-    pieces, raised = [], []
-    suspects = [(by_batch, whole)]
-    while suspects:
-        part, error = suspects.pop()
-        low, high = part.agg(F.min("batch_no"), F.max("batch_no")).first()
-        if low == high:
-            raised.append((low, error))
-            continue
-        middle = (low + high) // 2
-        for bounds in ((low, middle), (middle + 1, high)):
-            half = by_batch.where(F.col("batch_no").between(*bounds))
-            outcome = _attempt(half, step, scratch)
-            if isinstance(outcome, DataFrame):
-                pieces.append(outcome)
-            else:
-                suspects.append((half, outcome))
-    return pieces, [rows.sparkSession.createDataFrame(raised, f"batch_no long, {STEP_ERROR} string")]
-
-
-def _attempt(rows: DataFrame, step: Step, scratch: Scratch) -> DataFrame | str:
-    """The step's staged output, or else what it raised."""
-    try:
-        output = step(rows)
-        return scratch.stage(output.withColumns({name: F.col(name) for name in (ITEM, "batch_no")}))
-    except AnalysisException:
-        # The step doesn't fit the source, or drops the item or the batch. No batch is to blame for that.
-        raise
-    except Exception as error:
-        return describe_error(error)
+    marks = output.groupBy("batch_no", F.col(STEP_ERROR).alias("error")).agg(F.count("*").alias("row_count"))
+    return output.drop(STEP_ERROR), marks.unionByName(answers, allowMissingColumns=True)
+
+
+class _Attempts:
+    """Runs of a step on some of the batches. Outputs, answers and errors all go to scratch space."""
+
+    def __init__(self, step: Step | AnsweringStep, scratch: Scratch):
+        self._step, self._scratch = step, scratch
+        self.schema, self.output_paths, self.answer_paths = None, [], []
+
+    def run(self, rows: DataFrame, batches: DataFrame) -> str | None:
+        """Stage what the step returns, or else return what it raised."""
+        answering = isinstance(self._step, AnsweringStep)
+        try:
+            output, answers = self._step.function(rows, batches) if answering else (self._step(rows), None)
+            mark = (F.col(STEP_ERROR) if STEP_ERROR in output.columns else F.lit(None)).cast("string")
+            output = output.withColumns({ITEM: F.col(ITEM), "batch_no": F.col("batch_no"), STEP_ERROR: mark})
+            output_path = self._write(output)
+            if answering:
+                text = F.col("result_text").cast("string")
+                error = F.when(F.col("success"), None).otherwise(F.coalesce(text, F.lit(REJECTED)))
+                self._note(answers, F.when(F.col("success"), text), error)
+        except AnalysisException:
+            # The step doesn't fit the source, or drops the item or the batch. No batch is to blame for that.
+            raise
+        except Exception as raised:
+            return blame(raised)
+        self.schema = output.schema
+        self.output_paths.append(output_path)
+        return None
+
+    def isolate(self, rows: DataFrame, batches: DataFrame, error: str) -> None:
+        """Find out which batches make the step raise `error`, and stage the output of all others."""
+        # Stored in batch order, so that each further run reads only the files of its own batches. If it is the source
+        # that can't be read, this raises too and ends the run.
+        rows = self._scratch.stage(rows.hint("rebalance", "batch_no").sortWithinPartitions("batch_no"))
+        suspects = sorted(row.batch_no for row in batches.select("batch_no").collect())
+        if len(suspects) <= 1 or _Attempts(self._step, self._scratch).run(rows.limit(0), batches.limit(0)) == error:
+            self._note(batches, None, error)
+            return
+
+        def raises(numbers: list[int]) -> bool:
+            chosen = F.col("batch_no").between(numbers[0], numbers[-1])
+            raised = self.run(rows.where(chosen), batches.where(chosen))
+            if raised and len(numbers) == 1:
+                self._note(batches.where(chosen), None, raised)
+            return bool(raised)
+
+        def try_each(groups: list[list[int]]) -> list[list[int]]:
+            with ThreadPoolExecutor(ATTEMPTS_AT_ONCE) as threads:
+                outcomes = threads.map(inheritable_thread_target(rows.sparkSession)(raises), groups)
+                return [group for group, raised in zip(groups, outcomes) if raised]
+
+        while len(suspects) > FEW_SUSPECTS:
+            failed = try_each([suspects[: len(suspects) // 2], suspects[len(suspects) // 2 :]])
+            if len(failed) == 2:
+                break
+            suspects = failed[0] if failed else []
+        try_each([[number] for number in suspects])
+
+    def _note(self, batches: DataFrame, answer: Column | None, error: Column | str) -> None:
+        texts = [F.lit(text).cast("string").alias(name) for name, text in {"answer": answer, "error": error}.items()]
+        self.answer_paths.append(self._write(batches.select(F.col("batch_no").cast("long"), *texts)))
+
+    def _write(self, rows: DataFrame) -> str:
+        path = self._scratch.new_path()
+        rows.write.parquet(path)
+        return path

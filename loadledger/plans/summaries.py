@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from loadledger.operators.change_feed import CHANGE_KEY
 from loadledger.operators.tallies import Tally
 from loadledger.sources.database import Database
-from loadledger.sources.layouts import Layout
+from loadledger.sources.layouts import by_range
 from loadledger.sources.table import Table
 
 SEEN_SUFFIX = "_seen"
 PORTION = "portion"
+PORTIONS_PER_PARTITION = 256
 
 
 def create_tally(db: Database, name: str, tally: Tally, snapshot: DataFrame) -> None:
@@ -49,7 +50,7 @@ def first_seen(log: Table, changes: DataFrame, portion: int) -> DataFrame:
     Only versions from the portion's lowest on can be repeats, so the log's older files are skipped by their statistics.
     """
     numbered = changes.distinct().withColumn(PORTION, F.lit(portion).cast("long"))
-    log.create(numbered.schema, Layout(PORTION))
+    log.create(numbered.schema, by_range(PORTION, PORTIONS_PER_PARTITION))
     logged = log.read().where(F.col("commit_version") >= changes.agg(F.min("commit_version")).scalar())
     log.append(numbered.join(logged, CHANGE_KEY, "left_anti"), gather=False)
-    return log.read().where(F.col(PORTION) == portion).drop(PORTION)
+    return log.read_number(PORTION, portion).drop(PORTION)

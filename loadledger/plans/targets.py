@@ -1,22 +1,72 @@
-"""Preparing rows and tables for a load."""
+"""Checking that a load may write a target, and preparing rows and tables for it."""
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadledger.functions.states import PENDING, PERMANENT, STAGING
-from loadledger.sources.database import Database
-from loadledger.sources.layouts import by_batch_slot
+from loadledger.functions.states import PENDING, PERMANENT, STAGING, holds, is_active
+from loadledger.operators.config import job_by_name
+from loadledger.plans.steps import STEP_ERROR
+from loadledger.scratch import measure
+from loadledger.sources.database import CONFIG_TABLE, Database
 from loadledger.sources.table import Table
 
+ADDED_COLUMNS = ("batch_no", "load_ts", STEP_ERROR)
 
-def check_kind(kind: str) -> None:
+
+@dataclass(frozen=True)
+class Clearance:
+    """The `kind` of a target and the job that leads there, if any, or else the `problem` that forbids the load."""
+
+    kind: str = PERMANENT
+    job_name: str = ""
+    problem: str | None = None
+
+
+def check_kind(kind: str | None) -> None:
     """Refuse a misspelt kind of target, which would decide between appending and overwriting by accident."""
-    if kind not in (PERMANENT, STAGING):
+    if kind not in (PERMANENT, STAGING, None):
         raise ValueError(f"kind must be {PERMANENT} or {STAGING}, not {kind!r}")
 
 
+def clear_load(db: Database, source: str, target: str, kind: str | None, job_name: str | None = None) -> Clearance:
+    """The check that every load makes before its first write.
+
+    An active control row, of the job if one is named, must lead from the source to the target, and a `kind` that is
+    given must be the one that those rows have. Only a database without a control table takes the caller's word.
+    """
+    check_kind(kind)
+    if job_name is None and not db.has_table(CONFIG_TABLE):
+        return Clearance(kind or PERMANENT, problem=column_problem(db.read(source)))
+    config = db.read(CONFIG_TABLE) if job_name is None else job_by_name(db.read(CONFIG_TABLE), job_name)
+    rows = config.where(is_active() & (F.col("src_table1") == source) & (F.col("target_table") == target))
+    is_staging = F.count_if(~holds(F.col("chg_final") == STAGING)) == 0
+    job, staged = measure(rows.select("job_name", "chg_final"), F.min("job_name"), is_staging)
+    if job is None:
+        whose = "There is" if job_name is None else f"Job {job_name} has"
+        return Clearance(problem=f"{whose} no active control row from {source} to {target}")
+    listed = STAGING if staged else PERMANENT
+    if kind not in (None, listed):
+        return Clearance(problem=f"The control table lists {target} as {listed}, not as {kind}")
+    return Clearance(listed, job, column_problem(db.read(source)))
+
+
+def column_problem(source: DataFrame) -> str | None:
+    """Why a load would lose one of the source's columns, or None if it wouldn't."""
+    if clashing := [name for name in source.columns if name.lower() in ADDED_COLUMNS]:
+        return f"A load adds its own {' and '.join(clashing)}; read the source through a view that renames them"
+    return None
+
+
+def loadable(source: DataFrame) -> DataFrame:
+    """The source as it is, for jobs that raise rather than end FAILED if it has a `column_problem`."""
+    if problem := column_problem(source):
+        raise ValueError(problem)
+    return source
+
+
 def prepare_target(db: Database, target: Table, kind: str, rows: DataFrame, now: datetime) -> DataFrame:
     """Create the target for these rows if it is absent, and return them with the columns that a load adds.
 
@@ -24,7 +74,7 @@ def prepare_target(db: Database, target: Table, kind: str, rows: DataFrame, now:
     """
     rows = rows.withColumn("load_ts", F.lit(now))
     flagged = "processed_flag" in target.read().columns if target.exists() else kind == STAGING
-    if flagged and "processed_flag" not in rows.columns:
+    if flagged and "processed_flag" not in map(str.lower, rows.columns):
         rows = rows.withColumn("processed_flag", F.lit(PENDING))
-    target.create(rows.schema, None if kind == STAGING else by_batch_slot(db.partitions))
+    target.create(rows.schema, None if kind == STAGING else db.target_layout())
     return rows

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql.types import StructType
 
 from loadledger.functions.states import FAILED, SUCCESS
-from loadledger.operators.quality import judge_rows, schema_problems
+from loadledger.operators.quality import judge_rows, reason_column, schema_problems
 from loadledger.operators.requests import accepted, refused
 from loadledger.sources.database import Database
 
@@ -32,8 +32,8 @@ def validate_source(
     rows = db.read(source)
     if problems := schema_problems(rows.schema, expected):
         return Validation(FAILED, message="; ".join(problems))
-    judged = judge_rows(rows, rules)
-    passed = db.table(into).create(rows.schema).overwrite(accepted(judged))
+    judged, reason = judge_rows(rows, rules), reason_column(rows)
+    passed = db.table(into).create(rows.schema).overwrite(accepted(judged, reason))
     held = db.table(quarantine).create(judged.schema)
-    held.overwrite(refused(judged))
-    return Validation(SUCCESS, passed, dict(held.read().groupBy("reason").count().collect()))
+    held.overwrite(refused(judged, reason))
+    return Validation(SUCCESS, passed, dict(held.read().groupBy(reason).count().collect()))

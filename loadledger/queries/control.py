@@ -31,6 +31,13 @@ def upsert_job_config(spark: SparkSession, data_dir: str) -> DataFrame:
     return db.read(CONFIG_TABLE)
 
 
+def config_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of the control table's rows as the waiting requests take effect one after another."""
+    db, feed = sandbox(spark, data_dir, CONFIG_TABLE), "config_changes"
+    inserts.change_job_config(db, db.read("config_inserts"), feed, NOW)
+    return db.read(feed)
+
+
 def insert_ledger_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger rows that the waiting hand-written requests add, each with its request."""
     db = sandbox(spark, data_dir, LEDGER_TABLE)

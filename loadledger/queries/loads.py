@@ -8,18 +8,21 @@ from pyspark.sql import functions as F
 
 from loadledger.functions.states import PERMANENT, STAGING, holds, is_pending, is_queued
 from loadledger.operators.config import is_staging_target
-from loadledger.operators.keyed import greatest_per_key, join_lookup
+from loadledger.operators.keyed import greatest_per_key, join_lookup, union_all
 from loadledger.operators.reports import recent_status_summary
 from loadledger.plans import finalization, loads, processing, staging
 from loadledger.plans.loads import Load
+from loadledger.plans.steps import AnsweringStep
 from loadledger.queries.stock import (
     BATCH_SIZE,
     FINAL,
     JOB,
     NOW,
+    RESULTS,
     SOURCE,
     STAGED,
     STEP_NAME,
+    answer_stock_batches,
     check_stock_levels,
     sandbox,
     tables,
@@ -55,10 +58,17 @@ def process_batches_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return db.read(STAGED)
 
 
+def log_batch_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is appended to the log of batch results when the step answers for each pending batch in its own words."""
+    db = sandbox(spark, data_dir, RESULTS)
+    run = processing.answer_batches(db, SOURCE, AnsweringStep(answer_stock_batches), RESULTS, NOW)
+    return db.read(RESULTS).where(F.col("run_id") == run.run_id)
+
+
 def load_all_job_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of the job's active targets receives when the pending batches, none failing, are loaded into all."""
     db = sandbox(spark, data_dir, FINAL, STAGED)
-    received = processing.load_job_targets(db, JOB, SOURCE, now=NOW)
+    received = processing.load_job_targets(db, JOB, SOURCE, now=NOW).targets
     columns = "target_table string, write_mode string, rows_before long, rows_written long, rows_after long"
     return spark.createDataFrame([astuple(each) for each in received], columns)
 
@@ -147,6 +157,24 @@ def audited_load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_count(receipts.read(), db.read(STAGED), "batch_no", "rows_left")
 
 
+def audited_load_all_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state of every pending or new item in each active target's ledger, after a full audited load of them all."""
+    db = sandbox(spark, data_dir, LEDGER_TABLE, FINAL, STAGED)
+    db.for_target(JOB, FINAL, claim=True)
+    loaded = loads.audited_load_all(
+        db, JOB, SOURCE, BATCH_SIZE, check_stock_levels, STEP_NAME, consumer=lambda staged: staged.count(), now=NOW
+    )
+    history = db.folder.read(LEDGER_TABLE).where(~holds(is_pending()))
+    columns = [ITEM, "batch_no", "processed_flag", "source_count", "target_count"]
+    states = [history.limit(0).select(F.lit(FINAL).alias("target_table"), *columns)]
+    for target, run in loaded.targets.items():
+        taken = db.read(run.ledger)
+        if target == FINAL:
+            taken = taken.join(history, "audit_id", "left_anti").select(columns).distinct()
+        states.append(taken.select(F.lit(target).alias("target_table"), *columns))
+    return union_all(states)
+
+
 def first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger after copying the whole source with no ledger and no target to begin with."""
     db = sandbox(spark, data_dir)

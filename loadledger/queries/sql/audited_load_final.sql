@@ -7,6 +7,8 @@ WITH pending AS (
     FROM pending
     WHERE edf_job_run_item_id IS NOT NULL AND EXISTS (
         SELECT 1 FROM job_config WHERE job_name = 'LOAD_STOCK' AND src_table1 = 'source_records' AND active_flag = 'Y'
+            AND target_table = 'final_target'
+        HAVING NOT bool_and(chg_final IS NOT DISTINCT FROM 'CHG')
     )
     GROUP BY ALL
 ), planned AS (

@@ -20,6 +20,8 @@ WITH queued AS (
 ), job AS (
     SELECT EXISTS (
         SELECT 1 FROM job_config WHERE job_name = 'LOAD_STOCK' AND src_table1 = 'source_records' AND active_flag = 'Y'
+            AND target_table = 'final_target'
+        HAVING NOT bool_and(chg_final IS NOT DISTINCT FROM 'CHG')
     ) AS configured
 )
 SELECT (SELECT count(*) FROM chosen) AS registered_items,

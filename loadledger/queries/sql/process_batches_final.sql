@@ -13,5 +13,5 @@ WITH queued AS (
 )
 SELECT batch_no, item_count, error IS NULL AS success, if(error IS NULL, row_count, 0) AS rows_written,
     rows_written + (SELECT count(*) FROM final_target t WHERE t.batch_no = j.batch_no) AS target_rows,
-    coalesce(error, 'Loaded') AS result_text
+    coalesce('ERROR processing batch ' || batch_no || ': ' || error, 'Loaded') AS result_text
 FROM judged j

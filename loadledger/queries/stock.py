@@ -9,8 +9,7 @@ from loadledger.operators.merging import ChangeColumns
 from loadledger.plans.steps import fail_batch_where
 from loadledger.schemas import BATCH_RESULTS, ITEM, JOB_CONFIG, LEDGER, LEDGER_CHANGES
 from loadledger.sources.database import CONFIG_TABLE, LEDGER_TABLE
-from loadledger.sources.folder import FEWEST_PARTITIONS, Sandbox, TableFolder
-from loadledger.sources.layouts import Layout, by_batch_slot, by_period
+from loadledger.sources.folder import Sandbox, TableFolder
 
 JOB = "LOAD_STOCK"
 STEP_NAME = "/loads/stock"
@@ -63,6 +62,17 @@ def check_stock_levels(rows: DataFrame) -> DataFrame:
     return fail_batch_where(rows, F.expr(NEGATIVE_QUANTITY), message)
 
 
+def answer_stock_batches(rows: DataFrame, batches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The same check as a step that copies nothing, and answers with a batch's size or its negative quantities."""
+    negative = F.count_if(F.expr(NEGATIVE_QUANTITY)).alias("negative")
+    counts = rows.groupBy("batch_no").agg(F.count("*").alias("rows"), negative)
+    success = F.col("negative") == 0
+    answer = F.format_string("batch %d: %d rows for %d items", "batch_no", "rows", "item_count")
+    text = F.when(success, answer).otherwise(F.format_string("%d negative quantities", "negative"))
+    counted = batches.join(counts, "batch_no", "left").fillna(0, ["rows", "negative"])
+    return rows.limit(0), counted.select("batch_no", success.alias("success"), text.alias("result_text"))
+
+
 def tables(spark: SparkSession, data_dir: str) -> TableFolder:
     """The stock tables in a folder."""
     return TableFolder(spark, data_dir, SCHEMAS)
@@ -73,19 +83,10 @@ def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables(spark, data_dir).read(LEDGER_TABLE)
 
 
-def ledger_layout(db: Sandbox) -> Layout:
-    """Periods of registration that give the stock ledger about as many partitions as its size calls for."""
-    return by_period("create_ts", days=max((NOW.date() - FIRST_DAY).days // db.partitions, 1))
-
-
 def sandbox(spark: SparkSession, data_dir: str, *changed: str) -> Sandbox:
-    """A sandbox on the stock tables, with its own copies of those to be changed, partitioned to suit their size."""
+    """A sandbox on the stock tables, with its own copies of those to be changed, laid out as jobs would create them."""
     db = Sandbox(tables(spark, data_dir))
-    layouts = {
-        LEDGER_TABLE: ledger_layout(db),
-        FINAL: by_batch_slot(db.partitions),
-        CURRENT: db.keyed_layout(STOCK_CHANGES.key),
-    }
+    layouts = {LEDGER_TABLE: db.ledger_layout(), FINAL: db.target_layout(), CURRENT: db.keyed_layout(STOCK_CHANGES.key)}
     for name in changed:
-        db.copy(name, layouts.get(name), gather=db.partitions > FEWEST_PARTITIONS)
+        db.copy(name, layouts.get(name))
     return db

@@ -52,6 +52,16 @@ LEDGER_CHANGES = StructType(
     ]
 )
 
+CONFIG_CHANGES = StructType(
+    [
+        *JOB_CONFIG.fields,
+        _field("change_type", StringType(), "insert, update_preimage or update_postimage"),
+        _field("commit_version", LongType(), "Version of the control table that the change belongs to"),
+        _field("commit_ts", TimestampType(), "When that version was committed"),
+        _field("request_id", LongType(), "Request that made that version"),
+    ]
+)
+
 BATCH_RESULTS = StructType(
     [
         _field("run_id", LongType(), "Run that took the batch"),

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -31,6 +32,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measure(rows: DataFrame, *aggregates: Column) -> list[Any]:
+    """Evaluate aggregates in a single stage. It reads all columns of the rows, so select the ones needed first."""
+    return observe_write(rows, aggregates, lambda observed: observed.write.format("noop").mode("overwrite").save())
+
+
+def observe_write(rows: DataFrame, aggregates: Sequence[Column], write: Callable[[DataFrame], object]) -> list[Any]:
+    """Evaluate aggregates over the rows while they are written. That is their last stage, where no retry adds."""
+    observation = Observation()
+    write(rows.observe(observation, *[each.alias(str(place)) for place, each in enumerate(aggregates)]))
+    values = observation.get
+    return [values[str(place)] for place in range(len(aggregates))]
+
+
 class Scratch:
     """A new folder of its own under the shared folder, removed again when the `with` block ends.
 
@@ -58,11 +72,16 @@ class Scratch:
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def stage_measured(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-        """Stage the rows and evaluate one aggregate over them while they are written."""
-        observation = Observation()
-        staged = self.stage(rows.observe(observation, measure.alias("measure")))
-        return staged, observation.get["measure"]
+    def stage_measures(self, rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list[Any]]:
+        """Stage the rows and evaluate aggregates over them while they are written."""
+        path = self.new_path()
+        values = observe_write(rows, aggregates, lambda observed: observed.write.parquet(path))
+        return self.spark.read.schema(rows.schema).parquet(path), values
+
+    def stage_measured(self, rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+        """Like `stage_measures`, for a single aggregate."""
+        staged, (value,) = self.stage_measures(rows, aggregate)
+        return staged, value
 
     def stage_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
         """Stage the rows and count them while they are written."""

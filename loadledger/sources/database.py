@@ -1,30 +1,55 @@
 """The database in which a job finds its control table, its ledger and any table named without a qualifier."""
 
 import copy
+import json
+import re
+from hashlib import sha256
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loadledger.functions.quoting import quote_name, quote_value
-from loadledger.sources.layouts import Layout, by_key_hash
+from loadledger.sources.layouts import Layout, by_creation_date, by_key_hash, by_range
 from loadledger.sources.table import Table
 
 CONFIG_TABLE = "job_config"
 LEDGER_TABLE = "audit_ledger"
 BATCH_LOG_TABLE = "batch_log"
+OWNER_PROPERTY = "loadledger.job_and_target"
+
+
+def table_name_for(text: str) -> str:
+    """A name that any catalog takes: the readable part of a text, and a digest that keeps different texts apart."""
+    readable = re.sub(r"[^a-z0-9]+", "_", text.lower()).strip("_")[:40]
+    return f"{readable}_{sha256(text.encode()).hexdigest()[:16]}"
 
 
 class Database:
-    """A namespace in the Spark catalog, given as `schema` or `catalog.schema`.
+    """A namespace in the Spark catalog, given as `schema` or `catalog.schema`, and the ledger that jobs use in it.
+
+    The sizes apply to the tables that jobs create. A change rewrites whole partitions, so choose them for a few
+    gigabytes each.
 
-    The ledger has no job column, so every job needs a database of its own. `partitions` is the most partitions that
-    a target or a keyed table gets when a job has to create it.
+    Attributes:
+        partitions: hash buckets of a table that is merged by key.
+        batches_per_partition: consecutive batches that share a partition of a target.
+        ids_per_partition: consecutive audit ids that share a partition, among ledger rows without a creation time.
     """
 
-    def __init__(self, spark: SparkSession, name: str, partitions: int = 256):
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        partitions: int = 32,
+        batches_per_partition: int = 32,
+        ids_per_partition: int = 1 << 15,
+    ):
         self.spark = spark
         self.name = name
         self.partitions = partitions
+        self.batches_per_partition = batches_per_partition
+        self.ids_per_partition = ids_per_partition
+        self.ledger_name = LEDGER_TABLE
 
     def create(self, location: str | None = None) -> Self:
         """Create the database unless it exists."""
@@ -40,6 +65,40 @@ class Database:
         """The layout for a new table whose rows are merged by this key."""
         return by_key_hash(key, self.partitions)
 
+    def target_layout(self) -> Layout:
+        """The layout for a new permanent target."""
+        return by_range("batch_no", self.batches_per_partition)
+
+    def ledger_layout(self) -> Layout:
+        """The layout for a new ledger."""
+        return by_creation_date(self.ids_per_partition)
+
+    def with_ledger(self, name: str) -> Self:
+        """The same database, for jobs that are to use another ledger."""
+        other = copy.copy(self)
+        other.ledger_name = name
+        return other
+
+    def for_target(self, job_name: str, target: str, claim: bool = False) -> Self:
+        """The same database with the ledger of one job and target, since a ledger has a column for neither.
+
+        `audit_ledger` belongs to the first pair that claims it, and every other pair has one named after itself. A
+        ledger that was chosen with `with_ledger` stays chosen.
+        """
+        if self.ledger_name != LEDGER_TABLE:
+            return self
+        pair, first = table_name_for(json.dumps([job_name, target])), Table(self.spark, self.qualify(LEDGER_TABLE))
+        own = self.with_ledger(f"{LEDGER_TABLE}_{pair}")
+        if self.has_table(own.ledger_name) or not first.exists():
+            return own
+        if claim and not first.get_property(OWNER_PROPERTY):
+            first.set_properties({OWNER_PROPERTY: pair})
+        return self if first.get_property(OWNER_PROPERTY) == pair else own
+
+    def beside_ledger(self, name: str) -> str:
+        """The name of a table of which each ledger has its own, such as the batch log."""
+        return name if self.ledger_name == LEDGER_TABLE else f"{self.ledger_name}_{name}"
+
     def in_session(self, spark: SparkSession) -> Self:
         """The same database as seen from another session, such as that of a micro-batch."""
         other = copy.copy(self)
@@ -78,4 +137,4 @@ class Database:
 
     def ledger(self) -> Table:
         """Open the ledger as its writer."""
-        return self.table(LEDGER_TABLE)
+        return self.table(self.ledger_name)

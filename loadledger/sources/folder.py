@@ -4,7 +4,6 @@ import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from hashlib import sha256
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +12,11 @@ from pyspark.sql.types import StructType
 from loadledger.functions.quoting import quote_name, quote_part
 from loadledger.paths import locate, stored_bytes
 from loadledger.scratch import Scratch
-from loadledger.sources.database import Database
+from loadledger.sources.database import Database, table_name_for
 from loadledger.sources.layouts import Layout
 from loadledger.sources.table import Table
 
 BYTES_PER_TASK = 1 << 27
-BYTES_PER_PARTITION = 1 << 30
-FEWEST_PARTITIONS, MOST_PARTITIONS = 8, 4096
 
 
 @dataclass(frozen=True)
@@ -63,9 +60,7 @@ class Sandbox(Database):
     _open: ClassVar[list["Sandbox"]] = []
 
     def __init__(self, folder: TableFolder):
-        wanted = stored_bytes(folder.spark, folder.path) // BYTES_PER_PARTITION
-        partitions = min(max(wanted, FEWEST_PARTITIONS), MOST_PARTITIONS)
-        super().__init__(folder.spark, f"loadledger_{uuid.uuid4().hex}", partitions)
+        super().__init__(folder.spark, f"loadledger_{uuid.uuid4().hex}")
         self.folder = folder
         self.scratch = Scratch(self.spark)
         self.create(self.scratch.new_path())
@@ -82,17 +77,16 @@ class Sandbox(Database):
     def qualify(self, name: str) -> str:
         """The table's name inside the sandbox. Names that the catalog would refuse or confuse get a digest."""
         if not re.fullmatch(r"[a-z0-9_]{1,100}", name):
-            readable = re.sub(r"[^a-z0-9]+", "_", name.lower())[:60]
-            name = f"{readable}_{sha256(name.encode()).hexdigest()[:16]}"
+            name = f"t_{table_name_for(name)}"
         return f"{self.name}.{name}"
 
     def read(self, name: str) -> DataFrame:
         """The sandbox's own table of that name, or else the folder's."""
         return super().read(name) if self.has_table(name) else self.folder.read(name)
 
-    def copy(self, name: str, layout: Layout | None = None, gather: bool = True) -> Table:
+    def copy(self, name: str, layout: Layout | None = None) -> Table:
         """Store a copy of one of the folder's tables for jobs to change."""
-        return self.table(name).create_from(self.folder.read(name), layout, gather=gather)
+        return self.table(name).create_from(self.folder.read(name), layout)
 
     def link(self, name: str) -> None:
         """Enter one of the folder's tables in the catalog as a view, through which it can't be changed."""

@@ -5,17 +5,20 @@ from dataclasses import dataclass
 from loadledger.functions.quoting import quote_part
 from loadledger.functions.times import utc_date_sql
 
-BATCHES_PER_TURN = 256
 IDS_PER_BLOCK = 1 << 18
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A partition column: one of the table's own, or a hidden one that `expression` derives from them."""
+    """A partition column: one of the table's own, or a hidden one that `expression` derives from them.
+
+    `rises_with` names a column whose greatest values are in the partition of the greatest number.
+    """
 
     column: str
     expression: str | None = None
     most_partitions: int | None = None
+    rises_with: str | None = None
 
     def may_exceed(self, partitions: int) -> bool:
         """Whether a table with this layout can come to have more than so many partitions."""
@@ -23,7 +26,12 @@ class Layout:
 
 
 BY_BATCH = Layout("batch_no")
-BY_CREATION_DATE = Layout("create_date", utc_date_sql("create_ts"))
+
+
+def by_creation_date(undated_ids: int) -> Layout:
+    """A ledger by UTC day of registration. Rows without one are stored by ranges of so many audit ids."""
+    undated = f"concat('undated-', audit_id div {undated_ids})"
+    return Layout("create_date", f"coalesce(string({utc_date_sql('create_ts')}), {undated})")
 
 
 def by_period(column: str, days: int) -> Layout:
@@ -31,13 +39,9 @@ def by_period(column: str, days: int) -> Layout:
     return Layout(f"{column}_period", f"unix_date({utc_date_sql(column)}) div {days}")
 
 
-def by_batch_slot(partitions: int) -> Layout:
-    """Batches take turns in a fixed number of partitions; one each would flood the catalog when batches are small.
-
-    With few partitions, runs of consecutive batches share one, so that the recent batches still touch only some.
-    """
-    run_length = max(BATCHES_PER_TURN // partitions, 1)
-    return Layout("batch_slot", f"pmod(batch_no div {run_length}, {partitions})", partitions)
+def by_range(column: str, size: int) -> Layout:
+    """One partition per so many consecutive values of a rising number. Once it has moved on, they stay untouched."""
+    return Layout(f"range_of_{column}", f"{column} div {size}", rises_with=column)
 
 
 def by_id_block(column: str, partitions: int) -> Layout:

@@ -1,36 +1,47 @@
 """Notebook files on disk or in object storage, read as a table."""
 
-from urllib.parse import unquote
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadledger.operators.notebooks import MAIN_FOLDER
-from loadledger.paths import path_depth
+from loadledger.paths import arrow_uri
 
 
 def read_notebook_tree(spark: SparkSession, root: str) -> DataFrame:
     """Read `root/<job>/[<subfolder>/]<file>` into job_name, folder, file_name and source_text.
 
-    Files directly in a job's folder get the folder name 'main'. Files beside the job folders belong to no job and
-    are left out, as are those that Spark treats as hidden. Executors read the files, whole and as UTF-8.
+    Files directly in a job's folder get the folder name 'main', and files beside the job folders belong to no job.
+    Spark's file sources pass over empty files and names that start with `_` or `.`, so tasks list and read the tree
+    through Arrow instead: first the jobs, then each job's files, then each file, whole and as UTF-8.
     """
-    depth = path_depth(spark, root)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    texts = files.select(_names_below(depth), F.make_valid_utf8(F.col("content").cast("string")).alias("text"))
-    # The scan passes over empty files, but an empty step is still a step. Spark's listing has them all.
-    listing = spark.createDataFrame([(unquote(path),) for path in files.inputFiles()], "path string")
-    located = listing.select(_names_below(depth)).where(F.size("names") >= 2).join(texts, "names", "left")
+    file_system, base = fs.FileSystem.from_uri(arrow_uri(spark, root))
+
+    def list_below(paths: DataFrame, folders: bool) -> DataFrame:
+        def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+                listed = file_system.get_file_info(fs.FileSelector(folder, recursive=not folders))
+                found = [each.path for each in listed if each.type.name == ("Directory" if folders else "File")]
+                yield pa.record_batch({"path": pa.array(found, pa.string())})
+
+        # A path is far smaller than the work it stands for, so Spark mustn't size these partitions by their bytes.
+        return paths.mapInArrow(entries, "path string").repartition(spark.sparkContext.defaultParallelism, "path")
+
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            with file_system.open_input_file(path) as file:
+                names = path.removeprefix(base).strip("/").split("/")
+                yield pa.record_batch({"names": [names], "content": [file.read()]})
+
+    jobs = list_below(spark.range(1, numPartitions=1).select(F.lit(base).alias("path")), folders=True)
+    files = list_below(jobs, folders=False).mapInArrow(contents, "names array<string>, content binary")
     subfolder = F.array_join(F.slice("names", 2, F.size("names") - 2), "/")
-    return located.select(
+    return files.select(
         F.element_at("names", 1).alias("job_name"),
         F.when(subfolder == "", MAIN_FOLDER).otherwise(subfolder).alias("folder"),
         F.element_at("names", -1).alias("file_name"),
-        F.coalesce("text", F.lit("")).alias("source_text"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("source_text"),
     )
-
-
-def _names_below(depth: int) -> Column:
-    without_scheme = F.regexp_replace("path", r"^[^:/]+:(//[^/]*)?", "")
-    names = F.array_remove(F.split(without_scheme, "/"), "")
-    return F.slice(names, depth + 1, F.size(names)).alias("names")

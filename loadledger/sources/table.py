@@ -1,8 +1,9 @@
 """Appends, updates and deletes on plain Parquet tables in the Spark catalog.
 
 Parquet has no UPDATE or DELETE, so a change rewrites the partitions that it touches. Their next state is first saved
-as a side table, `<name>__redo`, and copied over them from there. If the run stops before that table exists, nothing
-has changed; if it stops later, `recover` finishes the copy. A table must have one writer at a time.
+in a side table of the same database, `<name>__redo`, and copied over them from there. If the run stops before that
+table is marked complete, nothing has changed; if it stops later, `recover` finishes the copy. A table must have one
+writer at a time.
 """
 
 import json
@@ -12,8 +13,9 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any, Self
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,7 +23,7 @@ from loadledger.functions.quoting import quote_name, quote_part, quote_value
 from loadledger.functions.states import holds
 from loadledger.operators.keyed import join_lookup
 from loadledger.operators.lookup import Lookup
-from loadledger.scratch import Scratch
+from loadledger.scratch import Scratch, measure, observe_write
 from loadledger.sources.layouts import Layout
 
 log = logging.getLogger(__name__)
@@ -31,10 +33,13 @@ Change = Callable[[DataFrame], DataFrame]
 REDO_SUFFIX = "__redo"
 LAYOUT_PROPERTY = "loadledger.partition_expression"
 SIZE_PROPERTY = "loadledger.most_partitions"
+RISING_PROPERTY = "loadledger.rises_with"
 PORTION_PROPERTY = "loadledger.last_portion"
-REDO_PROPERTY = "loadledger.redo"
+REDO_OF_PROPERTY, REDO_PROPERTY = "loadledger.redo_of", "loadledger.redo"
 # Partitions are named by their value as text, as in the catalog. An unpartitioned table counts as this one.
 WHOLE_TABLE = "all"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+PARTITION = "_partition"
 
 # A task that meets only a few partitions keeps a file open for each, instead of sorting its rows by partition.
 MOST_FILES_PER_TASK = 16
@@ -45,8 +50,9 @@ GATHERING = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 @dataclass
 class _Redo:
-    """What `recover` must know besides the saved rows. It is kept as a property of the side table."""
+    """What `recover` must know besides the saved rows. Setting it as a property marks the side table complete."""
 
+    rows: int
     portion: int | None
     cluster_by: Sequence[str]
     emptied: Sequence = ()
@@ -54,6 +60,10 @@ class _Redo:
     overwrite_mode: str = "dynamic"
 
 
+class DamagedCopyError(RuntimeError):
+    """The saved copy of a stopped rewrite isn't whole any more, so the rewrite can't be finished from it."""
+
+
 class Table:
     """A catalog table with at most one partition column, addressed by its one-, two- or three-part name."""
 
@@ -76,12 +86,50 @@ class Table:
         columns = self._definition.get("partition_columns", [])
         if len(columns) > 1:
             raise ValueError(f"{self.name} can't be written: it has more than one partition column")
-        expression, size = (_property(self._definition, name) for name in (LAYOUT_PROPERTY, SIZE_PROPERTY))
-        return Layout(columns[0], expression, size and int(size)) if columns else None
+        names = LAYOUT_PROPERTY, SIZE_PROPERTY, RISING_PROPERTY
+        expression, size, rises_with = (_property(self._definition, name) for name in names)
+        return Layout(columns[0], expression, size and int(size), rises_with) if columns else None
+
+    def get_property(self, name: str) -> str | None:
+        """One of the table's properties as the catalog has it now."""
+        return _property(self.describe(), name)
+
+    def set_properties(self, properties: dict[str, object]) -> None:
+        """Store properties with the table, as text."""
+        self.spark.sql(f"ALTER TABLE {self.sql_name} SET {_property_clause(properties)}")
+
+    def partitions(self) -> list[str | None]:
+        """The names of the table's partitions, from the catalog."""
+        if not self.layout:
+            return [WHOLE_TABLE]
+        names = (row[0].partition("=")[2] for row in self.spark.sql(f"SHOW PARTITIONS {self.sql_name}").collect())
+        return [None if name == NULL_PARTITION else unquote(name) for name in names]
+
+    def partition_name(self) -> Column:
+        """The name of the partition that a row falls in, as the column `PARTITION`."""
+        return self._partition_value().cast("string").alias(PARTITION)
+
+    def partitions_of(self, rows: DataFrame) -> set[str | None]:
+        """The names of the partitions that the rows fall in."""
+        return set(self._count_by_partition(rows))
+
+    def greatest(self, column: str) -> int | None:
+        """The greatest number in a column. If the table is partitioned by it, only the last partition is read."""
+        if not self._rises_with(column):
+            return self.read().agg(F.max(column)).first()[0]
+        for name in sorted(filter(None, self.partitions()), key=int, reverse=True):
+            (found,) = measure(self._read_partitions([name]).select(column), F.max(column))
+            if found is not None:
+                return found
+        return None
+
+    def file_count(self) -> int:
+        """How many files hold rows of the table."""
+        return self.spark.table(self.sql_name).select("_metadata.file_path").distinct().count()
 
     def last_portion(self) -> int:
         """The number of the last portion of input that `rewrite` merged into the table; -1 before the first."""
-        return int(_property(self.describe(), PORTION_PROPERTY) or -1)
+        return int(self.get_property(PORTION_PROPERTY) or -1)
 
     def has_portion(self, portion: int) -> bool:
         """Whether that portion has been merged in. Only the last one can come again, when a stopped run is repeated."""
@@ -96,7 +144,15 @@ class Table:
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just the partitions that the given rows would fall in."""
-        return self._read_partitions(self._count_by_partition(rows))
+        return self._read_partitions(self.partitions_of(rows))
+
+    def read_number(self, column: str, number: int) -> DataFrame:
+        """The rows with that number in a column. If the table is partitioned by it, only one partition is read."""
+        rows = self.read()
+        if self._rises_with(column):
+            example = self.spark.sql(f"VALUES ({int(number)}L) AS example({quote_part(column)})")
+            rows = self._read_partitions(list(example.select(self.partition_name()).first()))
+        return rows.where(F.col(column) == number)
 
     def create(self, schema: StructType, layout: Layout | None = None, comment: str | None = None) -> Self:
         """Create the table without rows, unless it exists."""
@@ -121,6 +177,12 @@ class Table:
         """
         return self._write(f"INSERT INTO {self.sql_name}", self._as_stored(rows), self.layout if gather else None)
 
+    def append_locating(self, rows: DataFrame) -> set[str | None]:
+        """Add rows that fall in only a few partitions, and return the names of those."""
+        placed = rows.select("*", self.partition_name())
+        (names,) = observe_write(placed, [gather_partitions()], lambda new: self.append(new.drop(PARTITION), False))
+        return gathered(names)
+
     def overwrite(self, rows: DataFrame) -> int:
         """Replace all rows with ones that don't come from this table, and return how many there are now."""
         return self._write(self._overwrite_statement("static"), self._as_stored(rows), self.layout)
@@ -136,8 +198,8 @@ class Table:
         Nothing old is kept, so the rows are written only once, and a stop is made good by repeating the call.
         """
         stored = self._as_stored(rows)
-        if emptied := self._count_by_partition(touched).keys() - self._count_by_partition(rows).keys():
-            self._rewrite_partitions(emptied, lambda old: old.limit(0))
+        if emptied := self.partitions_of(touched) - self.partitions_of(rows):
+            self.rewrite_partitions(emptied, lambda old: old.limit(0))
         self._write(self._overwrite_statement("dynamic"), stored, self.layout)
 
     def clear(self) -> None:
@@ -154,7 +216,7 @@ class Table:
 
     def update_matching(self, where: Column, change: Change) -> int:
         """Like `update`, for a change that joins: it gets only the matching rows, so the others aren't shuffled."""
-        return self.update(where, lambda rows: rows.where(~holds(where)).unionByName(change(rows.where(where))))
+        return self.update(where, of_matching(where, change))
 
     def delete(self, where: Column) -> int:
         """Delete the rows for which the condition is true, not merely unknown, and return their number."""
@@ -168,87 +230,123 @@ class Table:
         """
         counts = self._count_by_partition(touched)
         if counts:
-            self._rewrite_partitions(counts, change, portion)
+            self.rewrite_partitions(counts, change, portion)
         return sum(counts.values())
 
     def rewrite_all(self, change: Change, portion: int | None = None) -> None:
         """Like `rewrite`, for a change that must see the whole table, even an empty one."""
-        self._rewrite_partitions(self._all_partitions(), change, portion)
+        self.rewrite_partitions(self.partitions(), change, portion)
 
     def merge(self, rows: DataFrame, key: str, change: Change, portion: int | None = None) -> None:
         """Like `rewrite`, for a change that brings in the rows and must see every partition with one of their keys."""
         stored = self.read()
         holders = join_lookup(stored, rows.select(key).distinct(), key, "left_semi")
-        self._rewrite_partitions([] if stored.isEmpty() else self._count_by_partition(holders), change, portion)
+        self.rewrite_partitions([] if stored.isEmpty() else self.partitions_of(holders), change, portion)
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Put `rows` in place of the stored rows with any of the distinct `keys`, in which null equals null.
-
-        Rows bound for partitions without old rows are simply appended. That happens first, so a stop can leave rows
-        doubled until the call is repeated, but never missing.
-        """
+        """Put `rows` in place of the stored rows with any of the distinct `keys`, in which null equals null."""
         with Scratch(self.spark) as scratch:
-            places = self.read().select(*keys.columns, self._partition_value().alias("_partition")).distinct()
+            places = self.read().select(*keys.columns, self.partition_name()).distinct()
             held = join_lookup(places, keys, keys.columns, "left_semi", null_safe=True)
-            found = Lookup.stage(scratch, held, keys.columns)
-            if not found.size:
-                self.append(rows)
-                return
-            stale = [name for (name,) in found.rows.select(F.col("_partition").cast("string")).distinct().collect()]
-            lands_in_stale = holds(_among(self._partition_value(), stale))
-            self.append(rows.where(~lands_in_stale))
-            self._rewrite_partitions(stale, lambda old: found.others(old).unionByName(rows.where(lands_in_stale)))
+            found, (size, stale) = scratch.stage_measures(held, F.count("*"), gather_partitions())
+            self.replace_within(gathered(stale), Lookup(found, keys.columns, size), rows)
+
+    def replace_within(self, stale: Collection, keys: Lookup, rows: DataFrame) -> None:
+        """Like `replace`, given the partitions that hold old rows with those keys.
+
+        Rows bound for other partitions are simply appended. That happens first, so a stop can leave rows doubled until
+        the call is repeated, but never missing.
+        """
+        lands_in_stale = holds(_among(self._partition_value(), stale))
+        self.append(rows.where(~lands_in_stale))
+        if stale:
+            self.rewrite_partitions(stale, lambda old: keys.others(old).unionByName(rows.where(lands_in_stale)))
 
     def compact(self, cluster_by: Sequence[str]) -> None:
         """Rewrite all rows into few files, each ordered by the given columns and covering one range of them."""
-        self._rewrite_partitions(self._all_partitions(), lambda rows: rows, cluster_by=cluster_by)
+        if unknown := set(cluster_by).difference(self.read().columns):
+            raise ValueError(f"{self.name} can't be ordered by {', '.join(sorted(unknown))}")
+        self.rewrite_partitions(self.partitions(), lambda rows: rows, cluster_by=cluster_by)
+
+    def rewrite_partitions(
+        self, partitions: Collection, change: Change, portion: int | None = None, cluster_by: Sequence[str] = ()
+    ) -> None:
+        """Like `rewrite`, for partitions that are known by name."""
+        self.recover()
+        partitions, redo = partitions if self.layout else [WHOLE_TABLE], self._redo_table()
+        rows = self._as_stored(change(self._read_partitions(partitions)))
+        mark = _property_clause({REDO_OF_PROPERTY: self.name})
+        self.spark.sql(f"CREATE TABLE {redo.sql_name} ({rows.schema.toNullable().toDDL()}) USING parquet {mark}")
+        count, filled, scattered = self._save(rows)
+        todo = _Redo(count, portion, cluster_by)
+        if self.layout:
+            todo.emptied = [value for value in partitions if value not in filled]
+            todo.scattered = scattered and not cluster_by
+            if None in todo.emptied and self._is_external():
+                # Spark can't empty this partition by itself, only along with all others.
+                filled, todo.emptied, todo.overwrite_mode = set(self.partitions()), [], "static"
+            # These will be overwritten too, as when rows move into them, and must keep what they hold.
+            further = filled.difference(partitions)
+            if further and not further.isdisjoint(self.partitions()):
+                todo.rows += self._save(self._as_stored(self._read_partitions(further)))[0]
+        redo.set_properties({REDO_PROPERTY: json.dumps(vars(todo))})
+        self._copy_back(todo)
 
     def recover(self) -> None:
-        """Finish a rewrite that was saved but not completely copied. Only the table's writer may call this."""
-        redo = Table(self.spark, self.name + REDO_SUFFIX)
+        """Finish a rewrite that was saved but not completely copied. Only the table's writer may call this.
+
+        If the saved copy has lost rows since, this raises `DamagedCopyError` and leaves the table as it is.
+        """
+        redo = self._redo_table()
         if not redo.exists():
             return
-        todo = _Redo(**json.loads(_property(redo.describe(), REDO_PROPERTY)))
+        if not redo.get_property(REDO_OF_PROPERTY):
+            raise ValueError(f"{redo.name} is not a saved copy of {self.name}, but has the name of one")
+        if not (noted := redo.get_property(REDO_PROPERTY)):
+            self.spark.sql(f"DROP TABLE {redo.sql_name}")
+            return
+        todo = _Redo(**json.loads(noted))
+        self.spark.catalog.refreshTable(redo.sql_name)
+        if (found := redo.read().count()) != todo.rows:
+            raise DamagedCopyError(
+                f"{redo.name} has {found} of its {todo.rows} rows, so {self.name} is left as it is, perhaps half "
+                "rewritten. Bring the copy's files back, or check the table and drop the copy."
+            )
+        self._copy_back(todo)
+
+    def _redo_table(self) -> "Table":
+        return Table(self.spark, self.name + REDO_SUFFIX)
+
+    def _save(self, rows: DataFrame) -> tuple[int, set, bool]:
+        """Add rows to the side table. Returns their number, their partitions, and whether they lie scattered.
+
+        A change that needed no shuffle leaves the rows of a partition together, and then the copy needs none either.
+        """
+        value = F.col(quote_part(self.layout.column)).cast("string") if self.layout else F.lit(WHOLE_TABLE)
+        files = F.approx_count_distinct(F.xxhash64(PARTITION, "_task"))
+        count, filled, scattered = observe_write(
+            rows.select(F.struct("*").alias("row"), value.alias(PARTITION), F.spark_partition_id().alias("_task")),
+            [F.count("*"), gather_partitions(), holds(files > MOST_FILES_PER_TASK * (F.max("_task") + 1))],
+            lambda observed: observed.select("row.*").write.insertInto(self._redo_table().sql_name),
+        )
+        return count, gathered(filled), scattered
+
+    def _copy_back(self, todo: _Redo) -> None:
+        redo = self._redo_table()
         rows = self.spark.table(redo.sql_name)
         if todo.cluster_by:
             order = [*([self.layout.column] if self.layout else []), *todo.cluster_by]
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+            # A row's place in the saved files lets the rows of one huge key be split over several ranges.
+            placed = rows.select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_saved_at"))
+            rows = placed.repartitionByRange(*order, "_saved_at").drop("_saved_at").sortWithinPartitions(*order)
         gather_by = self.layout if todo.scattered else None
         self._write(self._overwrite_statement(todo.overwrite_mode), rows, gather_by, ordered=bool(todo.cluster_by))
         if todo.emptied:
             self._drop_partitions(todo.emptied)
         if todo.portion is not None:
-            self.spark.sql(f"ALTER TABLE {self.sql_name} SET {_property_clause({PORTION_PROPERTY: todo.portion})}")
+            self.set_properties({PORTION_PROPERTY: todo.portion})
         self.spark.sql(f"DROP TABLE {redo.sql_name}")
 
-    def _rewrite_partitions(
-        self, partitions: Collection, change: Change, portion: int | None = None, cluster_by: Sequence[str] = ()
-    ) -> None:
-        partitions = partitions if self.layout else [WHOLE_TABLE]
-        # Not a `with` block: after a failure the saved rows must stay for `recover`.
-        scratch = Scratch(self.spark)
-        path = scratch.new_path()
-        rows = self._as_stored(change(self._read_partitions(partitions)))
-        rows.write.parquet(path)
-        todo = _Redo(portion, cluster_by)
-        if self.layout:
-            filled, scattered = _spread(self.spark.read.schema(rows.schema).parquet(path), self.layout.column)
-            todo.emptied = [value for value in partitions if value not in filled]
-            todo.scattered = scattered and not cluster_by
-            if None in todo.emptied and self._is_external():
-                # Spark can't empty this partition by itself, only along with all others.
-                filled, todo.emptied, todo.overwrite_mode = set(self._all_partitions()), [], "static"
-            # These will be overwritten too, as when rows move into them, and must keep what they hold.
-            further = filled.difference(partitions)
-            if further and not (kept := self._read_partitions(further)).isEmpty():
-                self._as_stored(kept).write.mode("append").parquet(path)
-        self.spark.sql(
-            f"CREATE TABLE {quote_name(self.name + REDO_SUFFIX)} ({rows.schema.toDDL()}) USING parquet "
-            f"LOCATION {quote_value(path)} {_property_clause({REDO_PROPERTY: json.dumps(vars(todo))})}"
-        )
-        self.recover()
-        scratch.remove()
-
     @cached_property
     def _definition(self) -> dict[str, Any]:
         """The description as first read, for the parts of it that no write changes."""
@@ -274,8 +372,8 @@ class Table:
         counts = rows.groupBy(self._partition_value().alias("value")).count()
         return dict(counts.select(F.col("value").cast("string"), "count").collect())
 
-    def _all_partitions(self) -> Collection:
-        return self._count_by_partition(self.read()) if self.layout else [WHOLE_TABLE]
+    def _rises_with(self, column: str) -> bool:
+        return self.layout is not None and column in (self.layout.column, self.layout.rises_with)
 
     def _read_partitions(self, values: Collection) -> DataFrame:
         stored = F.col(self.layout.column) if self.layout else F.lit(WHOLE_TABLE)
@@ -309,18 +407,31 @@ class Table:
         splits the partitions that are too large for one. A table with only a few partitions is spared that shuffle.
         `ordered` rows keep their order and their ranges.
         """
-        written = Observation()
         gathers = gather_by and gather_by.may_exceed(MOST_FILES_PER_TASK)
         if gathers:
             rows = rows.hint("rebalance", gather_by.column)
         template = statement.replace("{", "{{").replace("}", "}}") + " SELECT * FROM {rows}"
         with _with_settings(self.spark, {} if ordered else WRITING | (GATHERING if gathers else {})):
-            self.spark.sql(template, rows=rows.observe(written, F.count("*").alias("rows")))
-        count = written.get["rows"]
+            (count,) = observe_write(rows, [F.count("*")], lambda observed: self.spark.sql(template, rows=observed))
         log.info("Wrote %d rows to %s", count, self.name)
         return count
 
 
+def of_matching(where: Column, change: Change) -> Change:
+    """A change that passes only the matching rows through another, and keeps the rest."""
+    return lambda rows: rows.where(~holds(where)).unionByName(change(rows.where(where)))
+
+
+def gather_partitions(where: Column | bool = True) -> Column:
+    """An aggregate of the distinct values of `PARTITION` in some rows, null included. Read it with `gathered`."""
+    return F.to_json(F.flatten(F.collect_set(F.when(F.lit(where), F.array(PARTITION)))))
+
+
+def gathered(partitions: str) -> set[str | None]:
+    """The partitions that `gather_partitions` has found."""
+    return set(json.loads(partitions))
+
+
 @contextmanager
 def _with_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in settings}
@@ -333,25 +444,17 @@ def _with_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[No
             spark.conf.set(name, value)
 
 
-def _spread(rows: DataFrame, column: str) -> tuple[set, bool]:
-    """The partitions that stored rows fall in, and whether copying them as they lie would make many small files.
-
-    A change that needed no shuffle leaves the rows of a partition together, and then the copy needs none either.
-    """
-    tasks = rows.select(F.col(quote_part(column)).alias("value"), F.spark_partition_id().alias("task")).groupBy("value")
-    counted = tasks.agg(F.approx_count_distinct("task").alias("files"), F.max("task").alias("last_task"))
-    found = counted.withColumn("value", F.col("value").cast("string")).collect()
-    task_count = max((each.last_task + 1 for each in found), default=0)
-    return {each.value for each in found}, sum(each.files for each in found) > MOST_FILES_PER_TASK * task_count
-
-
 def _among(value: Column, values: Collection) -> Column:
     listed = value.isin([each for each in values if each is not None])
     return listed | value.isNull() if None in values else listed
 
 
 def _with_partition(rows: DataFrame, layout: Layout | None) -> DataFrame:
-    return rows.withColumn(layout.column, F.expr(layout.expression)) if layout and layout.expression else rows
+    if not (layout and layout.expression):
+        return rows
+    if layout.column in map(str.lower, rows.columns):
+        raise ValueError(f"The column name {layout.column} is taken by the table's layout")
+    return rows.withColumn(layout.column, F.expr(layout.expression))
 
 
 def _property(description: dict[str, Any], name: str) -> str | None:
@@ -370,5 +473,6 @@ def _clauses(layout: Layout | None, comment: str | None) -> str:
     if layout:
         clauses.append(f"PARTITIONED BY ({quote_part(layout.column)})")
     if layout and layout.expression:
-        clauses.append(_property_clause({LAYOUT_PROPERTY: layout.expression, SIZE_PROPERTY: layout.most_partitions}))
+        facts = {SIZE_PROPERTY: layout.most_partitions, RISING_PROPERTY: layout.rises_with}
+        clauses.append(_property_clause({LAYOUT_PROPERTY: layout.expression} | facts))
     return " ".join(clauses)

@@ -3,50 +3,58 @@
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from loadledger.functions.quoting import quote_part, quote_value
-from loadledger.functions.states import in_batch, loaded_status
+from loadledger.functions.states import COMPLETED_WITH_ERRORS, SUCCESS
 from loadledger.functions.times import clock
-from loadledger.operators.deliveries import arrival_spans, join_spans
+from loadledger.operators.deliveries import arrival_spans, join_spans_sql
 from loadledger.operators.lookup import Lookup
-from loadledger.operators.merging import DELETE, ChangeColumns, latest_changes, valid_changes
-from loadledger.operators.quality import judge_rows
-from loadledger.operators.registration import item_ids, new_work_items
+from loadledger.operators.merging import DELETE, ChangeColumns, latest_changes, latest_changes_sql, valid_changes
+from loadledger.operators.quality import judge_rows, reason_column
+from loadledger.operators.registration import last_audit_id, new_work_items
 from loadledger.operators.requests import accepted, refused
 from loadledger.plans.registration import append_pending
 from loadledger.plans.setup import create_ledger
+from loadledger.plans.targets import loadable
 from loadledger.schemas import ITEM
 from loadledger.scratch import Scratch
 from loadledger.sources.database import Database
-from loadledger.sources.layouts import BY_BATCH, Layout
+from loadledger.streaming.portions import RunningTable, store_batch
 from loadledger.streaming.runner import for_each_portion
 
 SET_ASIDE_TABLE = "streamed_rows_without_item"
-LATEST_SUFFIX = "_latest"
 DELIVERY_PAUSE_SECONDS = 1800
-
-# An item's rows arrive close together. Tables about items are therefore partitioned by the micro-batch in which a row
-# began, and a later one rewrites only the few partitions whose items it continues.
 FIRST_BATCH = "first_batch_no"
 
 
 def register_items(db: Database, source: DataFrame, now: datetime | None = None) -> DataStreamWriter:
-    """Append a pending ledger row for each item when it first arrives, and set rows without an item aside."""
+    """Append a pending ledger row for each item when it first arrives, and set rows without an item aside.
+
+    Spark's state store lets each item through once. Only those are looked for in the ledger, and only in the files
+    whose range of items they fall in. The stream must be the ledger's only writer while it runs.
+    """
+    without_item = loadable(source).where(F.isnull(ITEM))
     create_ledger(db)
+    # The last audit id after the portion just completed. After a restart it is read from the ledger again.
+    last_ids: dict[int, int | None] = {}
 
     def apply(db: Database, rows: DataFrame, portion: int) -> None:
-        moment, ledger = clock(now), db.ledger()
-        _store_portion(db, SET_ASIDE_TABLE, rows.where(F.isnull(ITEM)), portion)
+        moment, ledger, last_id = clock(now), db.ledger(), last_ids.pop(portion - 1, None)
         with Scratch(db.spark) as scratch:
-            # The ledger is screened for the items that have arrived, so that it needn't be shuffled for a few of them.
-            arrived = Lookup.stage(scratch, item_ids(rows), [ITEM])
-            known = arrived.matching(ledger.read().select(ITEM))
-            append_pending(ledger, new_work_items(arrived.rows, known), moment, create_ts=moment)
+            rows, (count, lowest, highest) = scratch.stage_measures(rows, F.count(ITEM), F.min(ITEM), F.max(ITEM))
+            store_batch(db, SET_ASIDE_TABLE, rows.where(F.isnull(ITEM)), portion)
+            if count:
+                arrived = Lookup(rows.select(ITEM).dropna(), [ITEM], count)
+                known = arrived.matching(ledger.read().select(ITEM).where(F.col(ITEM).between(lowest, highest)))
+                last_id = last_audit_id(ledger.read()) if last_id is None else last_id
+                last_id += append_pending(ledger, new_work_items(arrived.rows, known), last_id, moment, moment)
+        last_ids[portion] = last_id
 
-    return for_each_portion(db, source, apply)
+    first_arrivals = source.select(ITEM).where(F.isnotnull(ITEM)).distinct()
+    return for_each_portion(db, without_item.unionByName(first_arrivals, allowMissingColumns=True), apply)
 
 
 def audited_load(
@@ -59,91 +67,73 @@ def audited_load(
     totals: Mapping[str, str] | None = None,
     now: datetime | None = None,
 ) -> DataStreamWriter:
-    """Load rows into a permanent target as they arrive, and keep one audit row per item.
+    """Load rows into a permanent target as they arrive, and keep one `audit` row per item, as a `RunningTable`.
 
     Rows without an item, or for which one of the `rules` (reason to SQL condition) is true, go to the quarantine. Each
     micro-batch is one batch of both tables, which a new stream must therefore find absent or empty. `totals` name
     further audit columns and the loaded column that each adds up.
     """
-    rules = {"missing_item": f"{ITEM} IS NULL", **(rules or {})}
-
-    def contributions(judged: DataFrame, portion: int) -> DataFrame:
-        loaded = F.isnull("reason")
-        return judged.where(F.isnotnull(ITEM)).select(
-            ITEM,
-            F.lit(1).alias("source_count"),
-            loaded.cast("int").alias("target_count"),
-            (~loaded).cast("int").alias("error_count"),
-            *[F.when(loaded, F.col(column)).alias(total) for total, column in (totals or {}).items()],
-            _number(portion).alias(FIRST_BATCH),
+    rules, reason = {"missing_item": f"{ITEM} IS NULL", **(rules or {})}, reason_column(loadable(source))
+    if not db.has_table(audit):
+        for name in (target, quarantine):
+            if db.has_table(name) and not db.read(name).isEmpty():
+                raise ValueError(f"{name} has rows, which the batches of a new stream would overwrite")
+
+    def count(judged: DataFrame, portion: int) -> DataFrame:
+        loaded, per_item = F.isnull(reason), judged.where(F.isnotnull(ITEM)).groupBy(ITEM)
+        return per_item.agg(
+            F.count("*").alias("source_count"),
+            F.count_if(loaded).alias("target_count"),
+            F.count_if(~loaded).alias("error_count"),
+            *[F.sum(F.when(loaded, F.col(column))).alias(total) for total, column in (totals or {}).items()],
+            F.lit(portion).cast("long").alias(FIRST_BATCH),
         )
 
-    def add_up(parts: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in parts.columns if name not in (ITEM, FIRST_BATCH)]
-        per_item = parts.groupBy(ITEM).agg(*sums, F.min(FIRST_BATCH).alias(FIRST_BATCH))
-        return per_item.withColumn("run_status", loaded_status())
+    schema = count(judge_rows(source, rules), 0).schema
+
+    def add_up(parts: str) -> str:
+        types = {quote_part(each.name): each.dataType.simpleString() for each in schema.fields[1:-1]}
+        sums = ", ".join(f"cast(sum({name}) AS {kind}) AS {name}" for name, kind in types.items())
+        return f"SELECT {ITEM}, {sums}, min({FIRST_BATCH}) AS {FIRST_BATCH} FROM {parts} GROUP BY {ITEM}"
+
+    audits = RunningTable(audit, add_up)
+    audits.create(db, schema, shown=f"*, if(error_count > 0, '{COMPLETED_WITH_ERRORS}', '{SUCCESS}') AS run_status")
 
     def apply(db: Database, rows: DataFrame, portion: int) -> None:
-        counts = db.table(audit)
-        if counts.has_portion(portion):
-            return
         judged = judge_rows(rows, rules).withColumn("load_ts", F.lit(clock(now)))
-        loaded = _store_portion(db, target, accepted(judged), portion)
-        rejected = _store_portion(db, quarantine, refused(judged), portion)
+        loaded = store_batch(db, target, accepted(judged, reason), portion)
+        rejected = store_batch(db, quarantine, refused(judged, reason), portion)
         # Counting what was stored proves that it arrived, and reads only the few columns that the audit needs.
-        fresh = contributions(loaded.unionByName(rejected, allowMissingColumns=True), portion)
-        counts.merge(fresh, ITEM, lambda stored: add_up(stored.drop("run_status").unionByName(fresh)), portion)
+        audits.add(db, count(loaded.unionByName(rejected, allowMissingColumns=True), portion), portion)
 
-    if not db.has_table(audit):
-        for name in (target, quarantine):
-            if db.has_table(name) and not db.read(name).isEmpty():
-                raise ValueError(f"{name} has rows, which the batches of a new stream would overwrite")
-        db.table(audit).create(add_up(contributions(judge_rows(source, rules), 0)).schema, Layout(FIRST_BATCH))
     return for_each_portion(db, source, apply)
 
 
 def merge_changes(db: Database, source: DataFrame, current: str, columns: ChangeColumns) -> DataStreamWriter:
-    """Keep the current state of each key while inserts, updates and deletes arrive in any order.
+    """Keep the current state of each key, as a `RunningTable`, while inserts, updates and deletes arrive in any order.
 
-    `<current>_latest` stores each key's winning change. It keeps deletes, so that an older change can't revive a key,
-    and the view `current` hides them.
+    The parts are each portion's winning changes. They keep deletes, so that an older change can't revive a key, and the
+    view `current` hides them.
     """
-    name = current + LATEST_SUFFIX
-    latest = db.table(name).create(valid_changes(source, columns).schema, db.keyed_layout(columns.key))
-    shown = ", ".join(quote_part(column) for column in columns.state)
+    changes = valid_changes(source, columns)
+    latest = RunningTable(current, lambda parts: latest_changes_sql(parts, columns))
     alive = f"{quote_part(columns.operation)} != {quote_value(DELETE)}"
-    db.create_view(current, f"SELECT {shown} FROM {latest.sql_name} WHERE {alive}")
+    latest.create(db, changes.schema, shown=", ".join(map(quote_part, columns.state)), where=alive)
 
-    def apply(db: Database, changes: DataFrame, portion: int) -> None:
-        db.table(name).rewrite(changes, lambda stored: latest_changes(stored.unionByName(changes), columns))
+    def apply(db: Database, rows: DataFrame, portion: int) -> None:
+        latest.add(db, latest_changes(rows, columns), portion)
 
-    return for_each_portion(db, valid_changes(source, columns), apply)
+    return for_each_portion(db, changes, apply)
 
 
 def track_deliveries(
     db: Database, source: DataFrame, deliveries: str, arrival: str, pause_seconds: int = DELIVERY_PAUSE_SECONDS
 ) -> DataStreamWriter:
-    """Keep a table of each item's deliveries, open ones included. A late row may extend one or join two."""
-
-    def spans_of(rows: DataFrame, portion: int) -> DataFrame:
-        return arrival_spans(rows, arrival, pause_seconds).withColumn(FIRST_BATCH, _number(portion))
+    """Keep each item's deliveries, open ones included, as a `RunningTable`. A late row may extend one or join two."""
+    joined = RunningTable(deliveries, lambda parts: join_spans_sql(parts, pause_seconds))
+    joined.create(db, arrival_spans(source, arrival, pause_seconds).schema)
 
     def apply(db: Database, rows: DataFrame, portion: int) -> None:
-        table = db.table(deliveries)
-        if not table.has_portion(portion):
-            spans = spans_of(rows, portion)
-            table.merge(spans, ITEM, lambda stored: join_spans(stored.unionByName(spans), pause_seconds), portion)
+        joined.add(db, arrival_spans(rows, arrival, pause_seconds), portion)
 
-    db.table(deliveries).create(spans_of(source, 0).schema, Layout(FIRST_BATCH))
     return for_each_portion(db, source.select(ITEM, arrival), apply)
-
-
-def _store_portion(db: Database, name: str, rows: DataFrame, portion: int) -> DataFrame:
-    """Store a micro-batch as the batch of that number, which a replay of it overwrites, and return it as stored."""
-    table = db.table(name).create(rows.withColumn("batch_no", _number(portion)).schema, BY_BATCH)
-    table.overwrite_partition(portion, rows)
-    return table.read().where(in_batch(portion))
-
-
-def _number(portion: int) -> Column:
-    return F.lit(portion).cast("long")

@@ -180,6 +180,12 @@ class _Maker:
         config = [self.config_row() for _ in some]
         config += [self.config_row() | stock_job | {"target_table": table} for table in [*TABLES[:5], "staging_target"]]
         same_keys = [self.config_row() | {key: row[key] for key in JOB_CONFIG_KEY} for row in config[:40] * 2]
+        # The stock job's two targets keep their kinds, or its loads would be refused. A third has mixed kinds.
+        kinds = {"final_target": "FINAL", "staging_target": "CHG", "t ": "CHG"}
+        for row in config + same_keys:
+            if row["job_name"] == stock_job["job_name"]:
+                row["chg_final"] = kinds.get(row["target_table"], row["chg_final"])
+        config.append(config[-2] | {"chg_final": None})
         backup = [self.pick(row, row | {"error_message": ""}, self.ledger_row(row["audit_id"])) for row in ledger[20:]]
         return {
             "source_records": source,

@@ -1,5 +1,6 @@
 """Short ways to write down the rows that a test needs, and to stop a job part of the way through."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass
@@ -79,6 +80,18 @@ def files_of(db: Database, name: str) -> set[str]:
     return set(values(db.spark.table(db.qualify(name)).select("_metadata.file_path").distinct()))
 
 
+@contextmanager
+def counting_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """Fill a list with the ids of the Spark jobs that the block has run."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 class Stopped(BaseException):
     """Stands in for the end of the process, so no job catches it."""
 

@@ -14,7 +14,7 @@ from loadledger.plans.registration import Registration, register_items
 from loadledger.plans.staging import Cleanup, cleanup_staging
 from loadledger.plans.validation import Validation, validate_source
 from loadledger.schemas import JOB_CONFIG, LEDGER
-from tests.builders import NOW, entry, files_of, frame, ledger_of, set_up_job, source_of, values
+from tests.builders import NOW, entry, files_of, frame, ledger_of, set_up_job, source_of, stopping_after, values
 
 SOURCE = [("a", 1), ("a", 2), ("b", 3), ("it's", 4)]
 
@@ -27,7 +27,7 @@ def test_setup_creates_commented_tables_and_a_view_once(spark, db):
     for name, schema in {"audit_ledger": LEDGER, "job_config": JOB_CONFIG}.items():
         comments = [each.metadata["comment"] for each in db.read(name).schema]
         assert comments == [each.metadata["comment"] for each in schema]
-    assert values(spark.table(db.qualify("audit_ledger")).selectExpr("string(create_date)")) == [None, "2025-03-03"]
+    assert sorted(db.ledger().partitions()) == ["2025-03-03", "undated-0"]
 
     finalize_run(db, now=NOW)
     assert values(db.read("daily_audit_summary")) == values(daily_audit_summary(db.read("audit_ledger")))
@@ -64,6 +64,25 @@ def test_merging_requests_again_changes_nothing(spark, db, awkward_folder):
     assert set(values(db.read("job_config_refused"), "reason")) == {"missing_job_name", "missing_target_table"}
 
 
+def test_the_control_table_follows_its_feed_through_a_stop_and_a_rerun(spark, db):
+    set_up_job(db, SOURCE)
+    rows = [(1, "new", "t", "first"), (2, "job", "final", "renamed"), (3, "new", "t", None), (4, None, "t", "refused")]
+    requests = frame(spark, "request_id long, job_name string, target_table string, desc_text string", rows)
+    with stopping_after(writes=2):
+        inserts.change_job_config(db, requests.where("request_id < 3"), "feed", NOW)
+    assert [inserts.change_job_config(db, requests, "feed", NOW) for _ in range(2)] == [2, 0]
+    assert values(db.read("feed"), "commit_version", "change_type", "desc_text") == [
+        (1, "insert", "first"),
+        (2, "update_postimage", "renamed"),
+        (2, "update_preimage", None),
+        (3, "update_postimage", None),
+        (3, "update_preimage", "first"),
+    ]
+    changed = db.read("job_config").where("update_ts IS NOT NULL")
+    assert values(changed, "job_name", "desc_text", "active_flag") == [("job", "renamed", "Y"), ("new", None, "Y")]
+    assert db.read("job_config").count() == 5 and values(db.read("job_config_refused"), "request_id") == [4]
+
+
 @pytest.mark.parametrize(
     ("before", "mode", "added"),
     [
@@ -111,6 +130,15 @@ def test_finalization_reports_what_it_closed(db):
     assert (second.status, second.finalized_rows, second.target_rows) == ("SUCCESS", 0, None)
 
 
+def test_closing_a_new_registration_leaves_the_undated_history_alone(db):
+    db.ids_per_partition = 100
+    set_up_job(db, [("new", 1)], *(entry(f"old{number}", "Y") for number in range(499)))
+    history_files = files_of(db, "audit_ledger")
+    register_items(db, "job", "source", now=NOW)
+    assert finalize_run(db, now=NOW).finalized_rows == 1
+    assert history_files < files_of(db, "audit_ledger")
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -203,6 +231,13 @@ def test_validation_splits_the_source_without_loss(db):
     assert values(db.read("good").union(db.read("bad").drop("reason"))) == values(db.read("source"))
 
 
+def test_validation_keeps_a_payload_column_called_reason(spark, db):
+    source = db.table("source").create_from(frame(spark, "amount int, Reason string", [(1, "sale"), (-1, "return")]))
+    validate_source(db, "source", source.read().schema, {"negative": "amount < 0"}, "good", "bad")
+    assert values(db.read("good")) == [(1, "sale")]
+    assert values(db.read("bad"), "Reason", "_reason") == [("return", "negative")]
+
+
 def test_validation_checks_the_columns_before_writing(db):
     set_up_job(db, SOURCE)
     outcome = validate_source(db, "source", StructType.fromDDL("amount long, depot string"), {}, "good", "bad")

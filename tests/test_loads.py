@@ -1,8 +1,10 @@
 """Loads under failure: bad batches, raising steps, failing consumers and stops at any point."""
 
+import threading
 from dataclasses import replace
 from datetime import timedelta
 from itertools import count
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -12,10 +14,23 @@ from loadledger import ITEM
 from loadledger.operators.merging import ChangeColumns
 from loadledger.operators.reports import batch_outcomes, run_summary
 from loadledger.plans.consumers import merge_staged_changes
-from loadledger.plans.loads import Load, audited_load, load_pending, load_source, orchestrated_run
+from loadledger.plans.loads import Load, audited_load, audited_load_all, load_pending, load_source, orchestrated_run
 from loadledger.plans.processing import BatchRun, load_job_targets, process_batches
+from loadledger.plans.steps import AnsweringStep
 from loadledger.sources.layouts import BY_BATCH
-from tests.builders import NOW, entry, files_of, frame, mark_negatives, set_up_job, source_of, stopping_after, values
+from tests.builders import (
+    NOW,
+    Stopped,
+    counting_jobs,
+    entry,
+    files_of,
+    frame,
+    mark_negatives,
+    set_up_job,
+    source_of,
+    stopping_after,
+    values,
+)
 
 SOURCE = [("a", 1), ("a", 1), ("b", -2), ("b", 2), ("c", 3)]
 BATCHED = [entry("a", batch_no=0), entry("b", batch_no=1), entry("c", batch_no=700)]
@@ -56,6 +71,48 @@ def test_a_step_runs_once_for_all_batches(db):
     assert (run.total_batches, run.failed_batches, len(calls)) == (60, 20, 1)
 
 
+@pytest.mark.parametrize("batches, bad, most_runs", [(9, range(0, 9, 3), 11), (40, [33], 24)])
+def test_a_raising_step_runs_about_once_per_batch_at_most_and_from_several_threads(db, batches, bad, most_runs):
+    source = [(f"item{n}", -1 if n in bad else 1) for n in range(batches)]
+    set_up_job(db, source, *(entry(f"item{n}", batch_no=n) for n in range(batches)))
+    runs = []
+    run = process_batches(db, "source", "final", lambda rows: runs.append(threading.get_ident()) or raise_in_a_task(rows))
+    assert (run.failed_batches, run.rows_written) == (len(bad), batches - len(bad))
+    assert len(runs) <= most_runs and len(set(runs)) > 2
+
+
+def test_a_long_error_is_whole_in_the_log_and_cut_only_in_the_ledger(db):
+    set_up_job(db, SOURCE)
+    message = "x" * 10_000 + " and the cause"
+    audited_load(db, "job", Load("source", "final", step=Mock(side_effect=ValueError(message))), NOW)
+    assert values(db.read("batch_log"), "result_text") == [f"ERROR processing batch 1: ValueError: {message}"]
+    assert {len(each) for each in values(db.read("audit_ledger"), "error_message")} == {4000}
+
+
+def test_a_storage_fault_ends_the_run_and_blames_no_batch(db):
+    set_up_job(db, SOURCE, *BATCHED)
+    # A full disk, made up for the test.
+    fault = F.raise_error(F.concat(F.lit("java.io.IOException: No space left on device, writing "), ITEM))
+    with pytest.raises(Exception, match="No space left"):
+        load_pending(db, Load("source", "final", step=lambda rows: rows.where(F.isnull(fault))), NOW)
+    assert set(values(db.read("audit_ledger"), "processed_flag", "error_count")) == {("N", 0)}
+    assert db.read("batch_log").isEmpty()
+
+
+def test_an_answering_step_is_told_about_every_batch_and_words_its_result(db):
+    set_up_job(db, SOURCE, *BATCHED, entry("gone", batch_no=5), entry("gone", batch_no=5))
+
+    def answer(rows, batches):
+        text = "concat_ws(' ', database_name, item_count) AS result_text"
+        return raise_in_a_task(rows), batches.selectExpr("batch_no", "batch_no < 700 AS success", text)
+
+    assert process_batches(db, "source", "final", AnsweringStep(answer)).failed_batches == 2
+    texts = dict(values(db.read("batch_log"), "batch_no", "result_text"))
+    assert "below zero" in texts.pop(1)
+    assert texts == {0: f"{db.name} 1", 5: f"{db.name} 2", 700: f"ERROR processing batch 700: {db.name} 1"}
+    assert values(db.read("final"), ITEM) == ["a", "a"]
+
+
 def test_a_step_that_drops_the_item_is_a_programming_error(db):
     set_up_job(db, SOURCE, *BATCHED)
     with pytest.raises(AnalysisException, match=ITEM):
@@ -84,7 +141,7 @@ def test_each_active_target_is_written_by_its_kind(db):
     set_up_job(db, SOURCE, *BATCHED)
     load_job_targets(db, "job", "source", mark_negatives)
     second = load_job_targets(db, "job", "source")
-    assert [(each.target_table, each.write_mode, each.rows_after) for each in second] == [
+    assert [(each.target_table, each.write_mode, each.rows_after) for each in second.targets] == [
         ("final", "append", 8),
         ("staged", "overwrite", 5),
     ]
@@ -139,6 +196,49 @@ def test_a_load_may_stop_after_any_write(spark, new_db):
     assert writes > 5
 
 
+def test_a_load_costs_what_the_increment_costs(spark, db):
+    db.batches_per_partition = 100
+    set_up_job(db, [("item999", 5), ("new", 1), ("bad", -1)], entry("item999", batch_no=999))
+    old = spark.range(1000).selectExpr(f"'item' || id AS {ITEM}", "1 AS amount", "id AS batch_no", "now() AS load_ts")
+    db.table("final").create_from(old, db.target_layout())
+    cold = {path for path in files_of(db, "final") if "=9/" not in path}
+    with counting_jobs(spark) as jobs:
+        run = audited_load(db, "job", Load("source", "final", batch_size=1, step=mark_negatives), NOW)
+    assert run.status == "PARTIAL_SUCCESS" and 0 < len(jobs) <= 35
+    assert len(cold) == 9 and cold < files_of(db, "final")
+    recent = values(db.read("final").where("batch_no > 997"), "batch_no", ITEM, "amount")
+    assert recent == [(998, "item998", 1), (999, "item999", 5), (1001, "new", 1)]
+
+
+def test_each_target_of_a_job_has_its_own_ledger(db):
+    set_up_job(db, SOURCE)
+    first, second = (audited_load(db, "job", Load("source", name, step=always_raise)) for name in ("final", "staged"))
+    assert first.ledger == "audit_ledger" != second.ledger
+    assert load_pending(db, Load("source", "staged")).batches.rows_written == 5
+    assert [set(values(db.read(run.ledger), "processed_flag")) for run in (first, second)] == [{"N"}, {"Y"}]
+
+
+def test_loading_all_targets_may_stop_between_them_and_be_repeated(db):
+    set_up_job(db, [*SOURCE, (None, 9)])
+    with pytest.raises(Stopped):
+        audited_load_all(db, "job", "source", 1, mark_negatives, consumer=Mock(side_effect=Stopped))
+    seen = []
+    run = audited_load_all(db, "job", "source", 1, consumer=lambda staged: seen.append(values(staged, ITEM, "amount")))
+    assert (run.status, list(run.targets), seen) == ("SUCCESS", ["final", "staged"], [SOURCE])
+    assert [each.batches.rows_written for each in run.targets.values()] == [2, 5]
+    assert {each.registration.set_aside_rows for each in run.targets.values()} == {1}
+    assert values(db.read("final"), ITEM, "amount") == SOURCE and db.read("staged").isEmpty()
+    assert not db.has_table("retired")
+
+
+@pytest.mark.parametrize("column", ["batch_no", "Load_TS"])
+def test_a_source_column_that_the_load_would_replace_is_refused(spark, db, column):
+    db.table("source").create_from(source_of(spark, ("a", 1)).withColumn(column, F.lit(7)))
+    for run in (load_source(db, Load("source", "final")), process_batches(db, "source", "final")):
+        assert run.status == "FAILED" and column in run.message
+    assert db.list_tables() == ["source"]
+
+
 def test_batch_numbers_left_only_in_the_target_are_not_reused(spark, db):
     set_up_job(db, [("a", 1)])
     db.table("final").create_from(source_of(spark, ("purged", 1)).selectExpr("*", "41 AS batch_no", "now() AS load_ts"))
@@ -157,6 +257,7 @@ def test_rows_that_a_reload_filters_out_leave_the_target(db):
 
 def test_any_payload_passes_through(spark, db):
     payload = ["map('k', array(1, null)) AS by_key", "x'00ff' AS raw", "struct(1.5 AS n) AS nested", "1 AS `a b.c`"]
+    payload += ["'own' AS reason", "'own' AS step_error"]
     source = db.table("source").create_from(spark.range(1).selectExpr(f"'a' AS {ITEM}", *payload))
     load_source(db, Load("source", "final", step=lambda rows: rows), NOW)
     assert db.read("final").drop("batch_no", "load_ts").collect() == source.read().collect()
@@ -218,17 +319,20 @@ def test_an_orchestrated_run_closes_everything_and_empties_staging(db):
     assert run.cleanup.status == "SUCCESS" and db.read("staged").isEmpty()
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        lambda db: audited_load(db, "paused", Load("source", "final")),
-        lambda db: orchestrated_run(db, "paused", "source", "final"),
-        lambda db: orchestrated_run(db, "job", "source", "final", "CHG"),
-    ],
-    ids=["inactive load", "inactive run", "permanent target taken for staging"],
-)
-def test_a_run_that_the_control_table_does_not_allow_writes_nothing(db, job):
+def test_a_run_that_the_control_table_does_not_allow_writes_nothing(spark, db):
     set_up_job(db, SOURCE, *BATCHED)
-    before = db.list_tables(), files_of(db, "audit_ledger")
-    assert job(db).status == "FAILED"
-    assert (db.list_tables(), files_of(db, "audit_ledger")) == before
+    db.table("final").create_from(source_of(spark, ("kept", 1)))
+    before = db.list_tables(), files_of(db, "audit_ledger"), files_of(db, "final")
+    runs = [
+        audited_load(db, "paused", Load("source", "final")),
+        audited_load_all(db, "paused", "source"),
+        load_job_targets(db, "paused", "source"),
+        orchestrated_run(db, "paused", "source", "final"),
+    ]
+    forbidden = {"final": "CHG", f"{db.name}.final": "CHG", "staged": "FINAL", "retired": "FINAL", "unlisted": "FINAL"}
+    for target, kind in forbidden.items():
+        load = Load("source", target, kind)
+        runs += [audited_load(db, "job", load), load_source(db, load), load_pending(db, load)]
+        runs += [process_batches(db, "source", target, kind=kind), orchestrated_run(db, "job", "source", target, kind)]
+    assert {run.status for run in runs} == {"FAILED"}
+    assert (db.list_tables(), files_of(db, "audit_ledger"), files_of(db, "final")) == before

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from loadledger import ITEM
 from loadledger.plans import repairs
-from loadledger.plans.repairs import Reload
-from loadledger.sources.layouts import BY_BATCH, by_batch_slot
+from loadledger.plans.repairs import Compaction, Reload
+from loadledger.sources.layouts import BY_BATCH, by_range
 from tests.builders import NOW, entry, files_of, frame, mark_negatives, set_up_job, stopping_after, values
 
 HOUR = timedelta(hours=1)
@@ -59,7 +59,7 @@ def test_a_replay_rewrites_only_its_batches_and_may_empty_one(db):
 
 def test_a_replay_keeps_the_batches_that_share_a_partition_with_its_own(db):
     set_up_job(db, [("a", 1)], entry("a", batch_no=1), entry("gone", batch_no=2))
-    create_target(db, ("a", 9, 1), ("gone", 9, 2), ("a", 9, 3), layout=by_batch_slot(4))
+    create_target(db, ("a", 9, 1), ("gone", 9, 2), ("a", 9, 3), layout=by_range("batch_no", 4))
     repairs.replay_batches(db, "source", "final")
     assert values(db.read("final"), "batch_no", ITEM, "amount") == [(1, "a", 1), (3, "a", 9)]
 
@@ -92,3 +92,23 @@ def test_deduplication_keeps_the_newest_copy(db):
     assert [repairs.dedupe_target(db, "final", "amount") for _ in range(2)] == [2, 0]
     assert values(db.read("final"), ITEM, "batch_no") == [(None, 2), ("a", 2), ("b", 3)]
     assert untouched < files_of(db, "final")
+
+
+def test_compaction_keeps_rows_and_layout_and_takes_an_emptied_target(db):
+    rows = [("a", 1, 1), (None, 2, None), ("b", 3, 2)]
+    create_target(db, *rows, layout=db.target_layout())
+    for _ in range(2):
+        db.table("final").append(db.read("final"))
+    before = values(db.read("final"))
+    assert repairs.compact_target(db, "final") == Compaction("SUCCESS", files_before=6, files_after=2)
+    assert (values(db.read("final")), db.table("final").layout) == (before, db.target_layout())
+    db.table("final").truncate()
+    assert repairs.compact_target(db, "final") == Compaction("SUCCESS", 0, 0)
+    assert repairs.compact_target(db, "absent").status == "SKIPPED"
+
+
+def test_a_failed_compaction_is_reported_and_changes_nothing(spark, db):
+    db.table("numbers").create_from(spark.range(5))
+    before = files_of(db, "numbers")
+    assert repairs.compact_target(db, "numbers").status == "FAILED"
+    assert files_of(db, "numbers") == before

@@ -3,6 +3,8 @@
 import random
 from contextlib import suppress
 from datetime import timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -116,19 +118,46 @@ def test_a_view_shows_each_further_portion(spark, db, tmp_path):
         assert values(db.read("stock"), "stock_id") == expected
 
 
-def test_a_micro_batch_rewrites_only_the_audit_rows_near_its_items(spark, db, tmp_path):
-    def deliver(*rows):
-        source = source_of(spark, *rows)
-        source.write.mode("append").parquet(f"{tmp_path}/inbox")
-        stream = file_stream(spark, f"{tmp_path}/inbox", source.schema)
-        drain(source_jobs.audited_load(db, stream, "target", "quarantine", "audit"), f"{tmp_path}/progress")
-        return files_of(db, "audit")
+def test_small_portions_neither_read_nor_rewrite_a_large_table(spark, db, tmp_path):
+    def changes(first, last, second):
+        ids = spark.range(first, last, numPartitions=1)
+        return ids.selectExpr("id AS stock_id", "'U' AS op", f"timestamp_seconds({second}) AS event_ts")
 
-    first_files = deliver(("early", 1))
-    deliver(("late", 1))
-    assert first_files < deliver(("late", 2), ("new", 1))
-    audit = values(db.read("audit"), ITEM, "source_count", source_jobs.FIRST_BATCH)
-    assert audit == [("early", 1, 0), ("late", 2, 1), ("new", 1, 2)]
+    def catch_up():
+        stream = file_stream(spark, f"{tmp_path}/inbox", SCHEMAS[SOURCE], bytes_per_portion=1)
+        drain(source_jobs.merge_changes(db, stream, "stock", STOCK_CHANGES), f"{tmp_path}/progress")
+
+    changes(0, 50_000, second=1).write.parquet(f"{tmp_path}/inbox")
+    catch_up()
+    large = {path: path.read_bytes() for path in (Path(urlparse(each).path) for each in files_of(db, "stock_parts"))}
+    for path in large:
+        path.write_bytes(b"deliberately corrupted for this test, so that any read fails")
+    changes(0, 200, second=2).write.option("maxRecordsPerFile", 10).mode("append").parquet(f"{tmp_path}/inbox")
+    catch_up()
+    for path, content in large.items():
+        path.write_bytes(content)
+
+    assert db.table("stock_parts").greatest("_portion") == 20 and len(db.table("stock_parts").partitions()) == 1
+    assert values(db.read("stock").groupBy(F.unix_seconds("event_ts")).count()) == [(1, 49_800), (2, 200)]
+
+
+def test_audit_counts_survive_folding_and_a_payload_called_reason_is_kept(spark, db, tmp_path):
+    rows = frame(spark, f"{ITEM} string, amount int, reason string", [("a", amount, "own") for amount in range(-1, 5)])
+    rows.coalesce(1).write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/inbox")
+    stream = file_stream(spark, f"{tmp_path}/inbox", rows.schema, bytes_per_portion=1)
+    job = source_jobs.audited_load(db, stream, "target", "bad", "audit", {"negative": "amount < 0"}, {"sum": "amount"})
+    drain(job, f"{tmp_path}/progress")
+    assert values(db.read("audit")) == [("a", 6, 5, 1, 10, 0, "COMPLETED_WITH_ERRORS")]
+    assert db.read("audit_parts").count() < 4
+    assert values(db.read("target"), "reason") == ["own"] * 5
+    assert values(db.read("bad"), "reason", "_reason") == [("own", "negative")]
+
+
+def test_a_stream_refuses_a_source_column_that_it_would_replace(spark, db, tmp_path):
+    stream = file_stream(spark, str(tmp_path), f"{ITEM} string, batch_no int")
+    with pytest.raises(ValueError, match="its own batch_no"):
+        source_jobs.audited_load(db, stream, "target", "bad", "audit")
+    assert not db.list_tables()
 
 
 def test_a_new_stream_refuses_a_target_with_rows(spark, db, tmp_path):

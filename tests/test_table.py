@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from loadledger.scratch import Scratch, shared_folder
 from loadledger.sources.folder import Sandbox, TableFolder
-from loadledger.sources.layouts import Layout, by_key_hash
-from loadledger.sources.table import Table
+from loadledger.sources.layouts import Layout, by_key_hash, by_range
+from loadledger.sources.table import DamagedCopyError, Table
 from tests.builders import Stopped, files_of, frame, stopping_after, values
 
 COLUMNS = "key int, part int"
@@ -83,6 +83,26 @@ def test_a_copy_that_broke_off_is_finished_by_the_next_writer(db, table):
     assert table.last_portion() == 4 and db.list_tables() == ["t"]
 
 
+@pytest.mark.parametrize("rows_left", [0, 2])
+def test_a_saved_copy_that_has_lost_rows_is_not_copied_over_the_table(spark, db, table, rows_left):
+    with patch.object(Table, "_write", side_effect=Stopped), pytest.raises(Stopped):
+        table.rewrite_all(lambda rows: rows.where("key != 3"))
+    copy = Table(spark, f"{table.name}__redo")
+    assert Path(copy.describe()["location"]).parent == Path(table.describe()["location"]).parent
+    copy.overwrite(frame(spark, copy.read().schema, copy.read().take(rows_left)))
+    before = files_of(db, "t")
+    with pytest.raises(DamagedCopyError, match=f"{rows_left} of its 3 rows"):
+        db.table("t")
+    assert files_of(db, "t") == before
+
+
+def test_the_greatest_number_is_found_behind_an_emptied_partition(spark, db):
+    table = db.table("t").create_from(frame(spark, COLUMNS, [*ROWS, (95, 1)]), by_range("key", 2))
+    assert table.greatest("key") == 95
+    table.overwrite_partition(47, frame(spark, COLUMNS, []))
+    assert (table.greatest("key"), table.greatest("part")) == (4, 3)
+
+
 def test_a_stop_before_emptied_partitions_are_dropped_is_recovered(db, table):
     with stopping_after(writes=1):
         table.delete(F.col("key") >= 2)
