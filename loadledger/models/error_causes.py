@@ -1,78 +1,65 @@
-"""Grouping error messages by their likely cause.
+"""Grouping error messages by their likely cause, learnt from the ledger alone.
 
-A message is first reduced to its *wording*: its words without values, names and stack frames. A wording with a
-telltale phrase belongs to that phrase's cause, which joins messages that have no word in common. The others are
-grouped into families of wordings that differ by a word at a time. A family takes the cause of its commonest member
-that has one, or else is a cause of its own, named by its commonest wording.
+A message is reduced to its *wording*: its error codes and its words, without values, names and stack frames. Two
+wordings are taken to have one cause if they have the same codes, if they have no codes and much the same words, or if
+they keep turning up in the same step, batch and hour and don't have different codes. The last joins messages that have
+no word in common. Likeness is the cosine of TF-IDF vectors, and a cause is all that is connected by it.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadledger.operators import graph
-from loadledger.operators.keyed import greatest_per_key, join_lookup
-from loadledger.scratch import checkpoint
-
-# Common reasons for a load to fail, with patterns for the phrases that give them away. The first match counts.
-KNOWN_CAUSES = (
-    ("out of memory", r"out ?of ?memory|heap space"),
-    ("competing writer", r"\b(dead)?lock|conflict|concurrent"),
-    ("timeout", r"timed? ?out|no response|deadline"),
-    ("lost machine", r"(cluster|worker|executor|node) (\w+ )?(lost|terminated|died)"),
-    ("network", r"connection|unreachable|socket|network"),
-    ("permission", r"permission|denied|forbidden|unauthori[sz]ed"),
-    ("storage full", r"quota|disk full|no space"),
-    ("damaged file", r"checksum|corrupt|truncated|unexpected end"),
-    ("schema mismatch", r"(column|field|table) (is )?(missing|not found|does not exist)|schema"),
-    ("duplicate key", r"duplicate|unique constraint"),
-    ("value out of range", r"negative|out of range|overflow"),
-    ("unreadable value", r"not a number|pars(e|ing)|invalid|malformed|cannot be cast"),
-)
+from loadledger.operators.keyed import join_lookup, union_all
+from loadledger.scratch import Scratch, checkpoint
 
-STACK_FRAME = r'(?m)^[ \t]+(at |file ").*$'
-QUOTED = r"""(?<!\w)('[^'\n]*'|"[^"\n]*")"""
-NAMED_OBJECT = r"(?<=\b(?:column|field|feld|table) )(?!is |not |does )\S+"
+STACK_FRAME = r'(?mi)^[ \t]+(at |file ").*$'
+QUOTED = r"""(?<!\w)('[^'\n]*'|"[^"\n]*"|`[^`\n]*`)"""
+NAMED_OBJECT = r"(?i)(?<=\b(?:column|field|feld|table) )(?!is |not |does |or )\S+"
+# Codes like DIVIDE_BY_ZERO, ORA-00942 and HTTP 503.
+CODE = r"\b(?:[A-Z]+(?:_[A-Z]+)+|[A-Z]{2,}-\d{3,6}|(?i:http|status|code|errno|error|sqlstate)[ :=]+\d\w*)\b"
 VALUE_LIKE = r"[0-9_/\\=]"
-# A shorter wording says too little for a different word to be a mere variation.
-FEWEST_WORDS_TO_VARY = 4
+
+LEAST_LIKENESS = 0.6
+# Two rare errors may meet once or twice by chance.
+FEWEST_MEETINGS = 3
 
 
 def wording(message: Column | str) -> Column:
-    """The words of a whole message in lower case, without stack frames, quoted text, names, numbers and paths."""
-    text = F.regexp_replace(F.regexp_replace(F.lower(message), STACK_FRAME, " "), QUOTED, " ")
+    """A struct of a whole message's sorted `codes` and of its other `words`, each as one text in lower case."""
+    text = F.regexp_replace(F.regexp_replace(message, STACK_FRAME, " "), QUOTED, " ")
     text = F.regexp_replace(F.regexp_replace(text, r"\s+", " "), NAMED_OBJECT, " ")
-    plain = F.array_join(F.filter(F.split(text, " "), lambda token: ~token.rlike(VALUE_LIKE)), " ")
-    return F.trim(F.regexp_replace(plain, r"\P{L}+", " "))
-
+    codes = F.transform(F.regexp_extract_all(text, F.lit(CODE), 0), lambda code: F.regexp_replace(code, r"\W+", "_"))
+    tokens = F.filter(F.split(F.regexp_replace(text, CODE, " "), " "), lambda token: ~token.rlike(VALUE_LIKE))
+    return F.struct(
+        F.lower(F.array_join(F.array_sort(F.array_distinct(codes)), " ")).alias("codes"),
+        F.lower(F.trim(F.regexp_replace(F.array_join(tokens, " "), r"\P{L}+", " "))).alias("words"),
+    )
 
-def cluster_errors(ledger: DataFrame, causes: Sequence[tuple[str, str]] = KNOWN_CAUSES) -> DataFrame:
-    """One row per distinct error message with its `cause`, how that was `found_by`, and the size of the cause.
 
-    `causes` pair a name with a pattern for the wording. Add your own phrases, or pass none to go by wording alone.
-    """
-    messages = checkpoint(
+def cluster_errors(ledger: DataFrame) -> DataFrame:
+    """One row per distinct error message with its `cause`, named by its commonest wording, and that cause's size."""
+    occasion = F.xxhash64("notebook_name", "batch_no", F.floor(F.unix_seconds("update_ts") / 3600))
+    is_placed = F.isnotnull("batch_no") | F.isnotnull("update_ts")
+    sightings = checkpoint(
         ledger.where(F.isnotnull("error_message"))
-        .groupBy("error_message")
-        .agg(F.count("*").alias("occurrence_count"), F.max("update_ts").alias("last_occurrence"))
+        .groupBy("error_message", F.when(is_placed, occasion).alias("occasion"))
+        .agg(F.count("*").alias("rows"), F.max("update_ts").alias("seen_at"))
         .withColumn("wording", wording("error_message"))
+        .withColumn("node", F.xxhash64("wording"))
     )
-    telltale = F.coalesce(*[F.when(F.col("wording").rlike(phrase), name) for name, phrase in causes], F.lit(None))
-    wordings = (
-        messages.groupBy("wording")
-        .agg(F.sum("occurrence_count").alias("occurrences"))
-        .withColumn("telltale", telltale.cast("string"))
+    wordings = checkpoint(sightings.groupBy("node", "wording").agg(F.sum("rows").alias("rows")))
+    with Scratch(ledger.sparkSession) as scratch:
+        families = graph.components(_links(scratch.stage(_weighted_features(sightings, wordings)), wordings))
+
+    members = wordings.join(families, "node", "left").withColumn("family", F.coalesce("component", "node"))
+    name = F.trim(F.concat_ws(" ", "wording.codes", "wording.words"))
+    names = members.groupBy("family").agg(F.max(F.struct("rows", name.alias("name")))["name"].alias("cause"))
+    messages = sightings.groupBy("error_message", "node").agg(
+        F.sum("rows").alias("occurrence_count"), F.max("seen_at").alias("last_occurrence")
     )
-    members = _with_family(wordings)
-    heads = greatest_per_key(members, ["family"], [F.isnotnull("telltale"), "occurrences", "wording"])
-    named = join_lookup(members, heads.select("family", F.coalesce("telltale", "wording").alias("head")), "family")
-    explained = join_lookup(messages, named, "wording").select(
-        "error_message",
-        F.coalesce("telltale", "head").alias("cause"),
-        F.when(F.isnotnull("telltale"), "phrase").otherwise("wording").alias("found_by"),
-        "occurrence_count",
-        "last_occurrence",
+    explained = join_lookup(messages, join_lookup(members, names, "family"), "node").select(
+        "error_message", "cause", "occurrence_count", "last_occurrence"
     )
     sizes = explained.groupBy("cause").agg(
         F.count("*").alias("cause_messages"), F.sum("occurrence_count").alias("cause_occurrences")
@@ -80,22 +67,38 @@ def cluster_errors(ledger: DataFrame, causes: Sequence[tuple[str, str]] = KNOWN_
     return join_lookup(explained, sizes, "cause")
 
 
-def _with_family(wordings: DataFrame) -> DataFrame:
-    """Label the wordings so that those one word apart share a label, without ever comparing two of them.
+def _weighted_features(sightings: DataFrame, wordings: DataFrame) -> DataFrame:
+    """Each wording's features of three kinds, with their squared `weight` and the commonest wording that has them."""
+    features = union_all(
+        [
+            wordings.selectExpr("node", "'codes' AS kind", "wording.codes AS feature"),
+            wordings.selectExpr("node", "'words' AS kind", "explode(split(wording.words, ' ')) AS feature"),
+            sightings.selectExpr("node", "'occasions' AS kind", "string(occasion) AS feature"),
+        ]
+    )
+    features = join_lookup(features.where("feature != ''").distinct(), wordings.select("node", "rows"), "node")
+    facts = features.groupBy("kind", "feature").agg(
+        F.pow(F.log1p(wordings.count() / F.count("*")), 2).alias("weight"),
+        F.max(F.struct("rows", "node"))["node"].alias("leader"),
+    )
+    return join_lookup(features.drop("rows"), facts, ["kind", "feature"])
+
 
-    A set of words is keyed by the XOR of their hashes, and again with each word left out. Two sets share a key just
-    if they differ by one word added, dropped or swapped. All holders of a key are then tied to the least of them.
-    """
-    words = F.transform(F.array_distinct(F.split("wording", " ")), lambda word: F.xxhash64(word))
-    whole = F.aggregate("words", F.lit(0).cast("long"), lambda key, word: key.bitwiseXOR(word))
-    nothing = F.array(F.lit(0).cast("long"))
-    left_out = F.when(F.size("words") >= FEWEST_WORDS_TO_VARY, F.concat("words", nothing)).otherwise(nothing)
-    keyed = (
-        wordings.select("wording", words.alias("words"))
-        .withColumn("whole", whole)
-        .withColumn("left_out", F.explode(left_out))
-        .select(F.xxhash64("wording").alias("src"), F.col("whole").bitwiseXOR(F.col("left_out")).alias("key"))
+def _links(features: DataFrame, wordings: DataFrame) -> DataFrame:
+    """The wordings that are alike. Each is compared only with the leaders of its features, never with all holders."""
+    candidates = features.where("node != leader").select("node", "kind", F.col("leader").alias("other")).distinct()
+    of_other = features.select(F.col("node").alias("other"), "kind", "feature")
+    shared = join_lookup(features.join(candidates, ["node", "kind"]), of_other, of_other.columns, "left_semi")
+    pairs = shared.groupBy("node", "other", "kind").agg(F.sum("weight").alias("product"), F.count("*").alias("shared"))
+    lengths = features.groupBy("node", "kind").agg(F.sqrt(F.sum("weight")).alias("length")).join(wordings, "node")
+    for side in ("node", "other"):
+        facts = F.struct("length", "wording.codes").alias(f"{side}_has")
+        pairs = join_lookup(pairs, lengths.select(F.col("node").alias(side), "kind", facts), [side, "kind"])
+    is_alike = F.col("product") >= LEAST_LIKENESS * F.col("node_has.length") * F.col("other_has.length")
+    uncoded = F.col("node_has.codes") == "", F.col("other_has.codes") == ""
+    is_evidence = (
+        F.when(F.col("kind") == "words", uncoded[0] & uncoded[1])
+        .when(F.col("kind") == "occasions", (uncoded[0] | uncoded[1]) & (F.col("shared") >= FEWEST_MEETINGS))
+        .otherwise(True)
     )
-    ties = join_lookup(keyed, keyed.groupBy("key").agg(F.min("src").alias("dst")), "key")
-    labelled = wordings.withColumn("node", F.xxhash64("wording")).join(graph.components(ties), "node", "left")
-    return labelled.withColumn("family", F.coalesce("component", "node")).drop("node", "component")
+    return pairs.where(is_alike & is_evidence).selectExpr("node AS src", "other AS dst")

@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadledger.models.duration import duration_examples, fit_duration_model
-from loadledger.models.error_causes import KNOWN_CAUSES, cluster_errors
+from loadledger.models.error_causes import cluster_errors
 from loadledger.models.failure import fit_failure_model
 from loadledger.models.forecast import calendar_factors, forecast_volume
 from loadledger.queries import predictions
-from loadledger.queries.predictions import LAST_HISTORY_DAY, STOCK_JOB_PHRASES, TRAINING_END
+from loadledger.queries.predictions import LAST_HISTORY_DAY, TRAINING_END
 from loadledger.queries.stock import FIRST_DAY, SOURCE, read_ledger, tables
 from tests.builders import entry, frame, ledger_of, values
 from tests.comparison import data_folder, run_sql
@@ -107,24 +107,28 @@ def test_a_history_without_failures_still_gives_probabilities(spark):
     assert values(fit_failure_model(examples).score(examples), "failure_probability") == pytest.approx([0.1] * 8)
 
 
-def test_errors_are_grouped_by_cause_across_wordings(spark):
-    # Messages made up for the test, one list per true cause.
+def test_errors_are_grouped_by_what_the_ledger_shows(spark):
+    # Messages made up for the test, one list per true cause. The first two share no word, but strike the same batches.
     causes = [
-        ["Query timed out after 30 s", "Batch 7 gave no answer within 3600 seconds"],
-        ["Executor 4 ran out of memory", "Step failed\n  at job.lock (line 3)\nCaused by: Java heap space"],
-        ["Access denied to /data/timeout", "No right to write to folder /zones/z1"],
-        ["Value 'deadlock' in column network is not a number", "Ungültige Größe 9 im Feld depot"],
+        ["Query timed out after 30 s", "Server did not reply in time"],
+        ["Invalid credentials for user"],
+        ["User lacks privilege on schema sales"],
+        ["Request failed with HTTP 403", "HTTP 403 from the gateway"],
+        ["Request failed with HTTP 503"],
+        ["[DIVIDE_BY_ZERO]", "Step failed\n  at job.run (line 3)\nCaused by: [DIVIDE_BY_ZERO] in row 4"],
+        ["[TABLE_OR_VIEW_NOT_FOUND]"],
         ["Box label 12 was printed twice", "box  label 99 was scanned twice ", "Label was scanned twice for box 3"],
-        ["Calendar has a gap"],
+        ["Tape jammed", "Tape jammed again"],
         ["", "4711"],
     ]
     messages = [message for cause in causes for message in cause]
-    ledger = ledger_of(spark, *(entry("a", error_message=each) for each in [*messages, *causes[0], None]))
-    found = cluster_errors(ledger, KNOWN_CAUSES + STOCK_JOB_PHRASES)
-    labels = dict(values(found, "error_message", "cause"))
+    once = [entry("a", error_message=each, batch_no=0) for each in [*messages, None]]
+    outages = [entry("a", error_message=each, batch_no=batch) for each in causes[0] for batch in (3, 8, 9)]
+    found = cluster_errors(ledger_of(spark, *once, *outages)).collect()
+    labels = {row.error_message: row.cause for row in found}
     assert [[other for other in messages if labels[other] == labels[cause[0]]] for cause in causes] == causes
-    timeouts = found.where("cause = 'timeout'")
-    assert values(timeouts, "occurrence_count", "cause_messages", "cause_occurrences") == [(2, 2, 4)] * 2
+    sizes = {(row.occurrence_count, row.cause_messages, row.cause_occurrences) for row in found if row[0] in causes[0]}
+    assert sizes == {(4, 2, 8)}
 
 
 def test_every_error_of_the_sample_ledger_gets_one_of_few_causes(spark):
@@ -135,8 +139,8 @@ def test_every_error_of_the_sample_ledger_gets_one_of_few_causes(spark):
     assert 5 < len(set(values(found, "cause"))) < 20
 
 
-def test_wording_alone_undoes_numbers_names_and_stack_frames(spark):
-    found = cluster_errors(read_ledger(spark, str(data_folder("sf0.1"))), causes=[])
+def test_wordings_undo_numbers_names_and_stack_frames(spark):
+    found = cluster_errors(read_ledger(spark, str(data_folder("sf0.1"))))
     # In the sample ledger, each kind of message begins with a word of its own.
     kinds = {(message.split()[0].lower(), cause) for message, cause in values(found, "error_message", "cause")}
     assert len(kinds) == len({word for word, _ in kinds}) == len({cause for _, cause in kinds})
