@@ -14,6 +14,7 @@ from loadledger.scratch import Scratch, checkpoint
 STRIDES_PER_PASS = 6
 # Longer strides are only worked out while there are at most this many of them per link.
 MOST_GROWTH = 16
+PATHS_PER_TASK = 1 << 22
 
 
 def _proper(links: DataFrame) -> DataFrame:
@@ -36,13 +37,29 @@ def shortest_paths(links: DataFrame) -> DataFrame:
         while longest == reach:
             heads = newest.where(F.col("hops") == reach).select("src", F.col("dst").alias("via"))
             tails = known.select(F.col("src").alias("via"), "dst", (F.col("hops") + reach).alias("hops"))
-            joined = heads.join(tails, "via").where(F.col("src") != F.col("dst")).drop("via")
+            joined = _join_at_hubs(heads, tails, scratch).where(F.col("src") != F.col("dst")).drop("via")
             shortest = known.unionByName(joined).groupBy("src", "dst").agg(F.min("hops").alias("hops"))
             newest, longest = scratch.stage_measured(shortest.where(F.col("hops") > reach), F.max("hops"))
             known, reach = known.unionByName(newest), reach * 2
         return checkpoint(known)
 
 
+def _join_at_hubs(heads: DataFrame, tails: DataFrame, scratch: Scratch) -> DataFrame:
+    """Join paths at their `via`. A hub makes far more rows than it reads, which Spark can't see, so it is salted."""
+    salts = F.least(F.ceil(F.col("ins").cast("double") * F.col("outs") / PATHS_PER_TASK), F.col("ins"))
+    degrees = count_per_key("via", ins=heads, outs=tails).select("via", salts.alias("salts"))
+    hubs, hub_count = scratch.stage_counted(degrees.where("salts > 1"))
+    if not hub_count:
+        return heads.join(tails, "via")
+    heads, tails = (join_lookup(side, hubs, "via", "left").fillna({"salts": 1}) for side in (heads, tails))
+    heads = heads.withColumn("salt", F.pmod(F.xxhash64("src"), "salts"))
+    tails = tails.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    # A fixed number of partitions keeps adaptive execution from merging the salts again for their few bytes.
+    tasks = int(heads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    heads, tails = (side.drop("salts").repartition(tasks, "via", "salt") for side in (heads, tails))
+    return heads.join(tails, ["via", "salt"]).drop("salt")
+
+
 def levels(links: DataFrame) -> DataFrame:
     """Each `node` with its `level`: the hops on the longest path to it, or null if a cycle leads to it.
 

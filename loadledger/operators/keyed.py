@@ -26,6 +26,9 @@ def join_lookup(
     grouped by the key. Joining on `greatest(key, key)`, which Spark doesn't know to be the key, rules that out.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if how in ("inner", "left_semi") and not null_safe:
+        # Spark can't tell this from the disguised key, and would read and shuffle rows that match nothing.
+        rows = rows.where(" AND ".join(f"{quote_part(key)} IS NOT NULL" for key in keys))
     aliases = {key: f"_lookup_{key}" for key in keys}
     equals = "<=>" if null_safe else "="
     pairs = [map(quote_part, pair) for pair in aliases.items()]

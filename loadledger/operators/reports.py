@@ -48,7 +48,7 @@ def row_count(rows: DataFrame) -> DataFrame:
 
 def verify_empty(rows: DataFrame) -> DataFrame:
     """One row that says whether the table `is_empty`."""
-    return rows.agg((F.count("*") == 0).alias("is_empty"))
+    return rows.limit(1).agg((F.count("*") == 0).alias("is_empty"))
 
 
 def config_health(config: DataFrame) -> DataFrame:

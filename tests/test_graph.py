@@ -83,3 +83,10 @@ def test_components(spark, links):
     labelled = values(graph.components(frame(spark, "src int, dst int", links)))
     assert {frozenset(node for node, kin in labelled if kin == label) for _, label in labelled} == expected
     assert len(labelled) == sum(map(len, expected))
+
+
+def test_salted_hubs_give_the_same_paths(spark):
+    links = frame(spark, "src int, dst int", GRAPHS["hub"])
+    expected = values(graph.shortest_paths(links))
+    with patch.object(graph, "PATHS_PER_TASK", 60):
+        assert values(graph.shortest_paths(links)) == expected

@@ -115,3 +115,9 @@ def test_the_filter_keeps_most_rows_out_of_the_join(spark):
     size = lookup.FILTERED_SIZES.start
     candidates, _ = Lookup(spark.range(size), ["id"], size)._split(spark.range(size, 2 * size))
     assert candidates.count() < 0.02 * size
+
+
+def test_an_inner_lookup_does_not_read_rows_without_a_key(spark, tmp_path, capsys):
+    spark.range(3).write.parquet(f"{tmp_path}/rows")
+    join_lookup(spark.read.parquet(f"{tmp_path}/rows"), spark.range(2), "id").explain("formatted")
+    assert "PushedFilters: [IsNotNull(id)]" in capsys.readouterr().out
