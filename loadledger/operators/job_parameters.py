@@ -1,8 +1,9 @@
 """The parameters that a scheduled job needs so that all of its notebook steps can be fed from one place."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadledger.functions.notebook_text import TABLE_USES, declarations, fill_placeholders
 from loadledger.operators.keyed import join_lookup
 from loadledger.operators.notebooks import deployed_steps, extract_parameters, step_tables
 from loadledger.operators.ordered import OrderedRows, sum_before
@@ -16,7 +17,7 @@ ENVIRONMENT_SPELLINGS = ("env", "environment", "ENV")
 
 
 def table_parameters(notebooks: DataFrame) -> DataFrame:
-    """The `job_parameter` that carries each table that a job's steps read or write.
+    """The `job_parameter` that carries each table that a job's steps read or write, and a read's `chained_from`.
 
     A job's sources and its targets are each numbered by first use, unless there is only one. A read that is chained
     to the step before it is no source: it takes that step's target parameter, so the two can't drift apart.
@@ -31,7 +32,7 @@ def table_parameters(notebooks: DataFrame) -> DataFrame:
     suffix = F.when(F.col("count") > 1, (F.col("before") + 1).cast("string"))
     named = counted.select(*by_role, "table_name", F.concat_ws("", "role", suffix).alias("job_parameter"))
     return join_lookup(uses, named, [*by_role, "table_name"]).select(
-        "job_name", "step_id", "direction", "table_name", "job_parameter"
+        "job_name", "step_id", "direction", "table_name", "job_parameter", "chained_from"
     )
 
 
@@ -52,3 +53,56 @@ def shared_parameters(notebooks: DataFrame) -> DataFrame:
             (~F.min(default).eqNullSafe(F.max(default))).alias("conflicting"),
         )
     )
+
+
+def parameter_mapping(notebooks: DataFrame, tables: DataFrame) -> DataFrame:
+    """For each parameter of each step file, the `job_param` that feeds it, given the `table_parameters`.
+
+    A parameter that first stands for the table, the schema or the catalog of a name takes that table's job parameter
+    or its companion, such as `t_schema2` for `t_target2`, and is `chained_from` the same step. The spellings of the
+    environment share one job parameter, and any other keeps its name.
+    """
+    file = ["job_name", "file_name", "step_id"]
+    steps = deployed_steps(notebooks).select(*file, "source_text")
+    uses = join_lookup(_name_parts(steps, file), tables, ["job_name", "step_id", "direction", "table_name"])
+    companion = F.when(F.col("from_end") == 1, "schema").when(F.col("from_end") == 2, "catalog")
+    name = F.coalesce(F.regexp_replace("job_parameter", F.lit("source|target"), companion), "job_parameter")
+    roles = uses.groupBy(*file, "param").agg(F.min(F.struct("place", name.alias("name"), "chained_from")).alias("role"))
+    is_environment = F.col("param").isin(*ENVIRONMENT_SPELLINGS)
+    fed = {
+        "job_param": F.when(is_environment, ENVIRONMENT_PARAMETER).otherwise(F.coalesce("role.name", "param")),
+        "chained_from": F.when(~is_environment, F.col("role.chained_from")),
+    }
+    return extract_parameters(steps).join(roles, [*file, "param"], "left").withColumns(fed).drop("role")
+
+
+def _name_parts(steps: DataFrame, file: list[str]) -> DataFrame:
+    """Each `param` that is one of the last three parts of a table's name, `from_end`, with its `place` in the file."""
+
+    def search(direction: str, pattern: str) -> Column:
+        def describe(gap: Column, match: Column) -> Column:
+            return F.struct(
+                F.regexp_extract(match, pattern, 1).alias("name"),
+                (F.length(gap) + F.length(match)).alias("length"),
+                F.right(match, F.lit(1)).isin("'", '"').cast("int").alias("quotes"),
+            )
+
+        found = F.zip_with(F.split("source_text", pattern), F.regexp_extract_all("source_text", F.lit(pattern), 0), describe)
+        return F.struct(F.lit(direction).alias("direction"), found.alias("found"))
+
+    searches = F.array(*[search(direction, each) for direction, patterns in TABLE_USES.items() for each in patterns])
+    table_name = F.lower(fill_placeholders("match.name", F.col("declared"))).alias("table_name")
+    found = (
+        steps.withColumn("declared", declarations("source_text"))
+        .select(*file, "declared", F.posexplode(searches).alias("pattern", "search"))
+        .select(*file, "declared", "pattern", "search.direction", F.posexplode("search.found").alias("number", "match"))
+        .where("match.name IS NOT NULL")
+        .select(*file, "pattern", "number", "direction", "match.*", table_name)
+    )
+    # Spark doesn't tell where a match is, but the lengths of the matches and of the gaps between them add up to it.
+    name_end = F.sum("length").over(Window.partitionBy(*file, "pattern").orderBy("number")) - F.col("quotes")
+    last_parts = F.slice(F.reverse(F.split("name", r"\.")), 1, 3)
+    parts = found.withColumn("name_end", name_end).select("*", F.posexplode(last_parts).alias("from_end", "part"))
+    place = F.col("name_end") - F.length(F.expr("substring_index(name, '.', -1 - from_end)"))
+    param = F.regexp_extract("part", r"(?s)\A\{(.+)\}\z", 1)
+    return parts.withColumns({"place": place, "param": param}).where("param != ''")

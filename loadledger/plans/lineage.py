@@ -1,10 +1,16 @@
-"""Scanning the jobs' notebook folders."""
+"""Scanning the jobs' notebook folders, and storing what a scheduler needs to run them."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from loadledger.operators import workflows
+from loadledger.operators.job_parameters import parameter_mapping, table_parameters
+from loadledger.operators.keyed import union_all
 from loadledger.operators.notebooks import jobs_without_steps, list_steps
+from loadledger.scratch import Scratch, checkpoint
+from loadledger.sources.database import Database
 from loadledger.sources.notebook_files import read_notebook_tree
 
 
@@ -16,7 +22,55 @@ class NotebookScan:
     jobs_without_steps: DataFrame
 
 
+@dataclass(frozen=True)
+class Workflows:
+    """The stored YAML `definitions`, their `tasks`, the jobs `left_out` with a reason, and `conflicts` of defaults."""
+
+    definitions: DataFrame
+    tasks: DataFrame
+    left_out: DataFrame
+    conflicts: DataFrame
+
+
 def scan_notebooks(spark: SparkSession, notebooks: DataFrame | str) -> NotebookScan:
     """Scan a table of notebook files, or the folder tree at a path."""
-    files = read_notebook_tree(spark, notebooks) if isinstance(notebooks, str) else notebooks
+    files = _files(spark, notebooks)
     return NotebookScan(list_steps(files), jobs_without_steps(files))
+
+
+def map_step_parameters(db: Database, notebooks: DataFrame | str, into: str) -> DataFrame:
+    """Store which job parameter feeds each parameter of each step as the content of a table, and return it."""
+    files = _files(db.spark, notebooks)
+    return _store(db, into, parameter_mapping(files, table_parameters(files)))
+
+
+def generate_workflows(db: Database, notebooks: DataFrame | str, cluster_id: str, notify: str) -> Workflows:
+    """Store a workflow definition for every job with steps in `workflow_definitions`. Nothing is run or submitted.
+
+    The other parts of the outcome replace the tables `workflow_tasks`, `workflow_left_out` and `workflow_conflicts`.
+    """
+    files = _files(db.spark, notebooks)
+    with Scratch(db.spark) as scratch:
+        steps, tables = scratch.stage(list_steps(files)), scratch.stage(table_parameters(files))
+        tasks, mapping = scratch.stage(workflows.workflow_tasks(steps)), scratch.stage(parameter_mapping(files, tables))
+        parameters = scratch.stage(workflows.workflow_parameters(tasks, mapping, tables))
+        reasons = [
+            jobs_without_steps(files).select("job_name", F.lit("no step file").alias("reason")),
+            workflows.jobs_with_repeated_steps(steps).withColumn("reason", F.lit("repeated step number")),
+            workflows.broken_references(tasks, mapping, parameters),
+        ]
+        left_out = _store(db, "workflow_left_out", union_all(reasons))
+        tasks = _store(db, "workflow_tasks", tasks.join(left_out, "job_name", "left_anti"))
+        definitions = workflows.workflow_definitions(tasks, mapping, parameters, cluster_id, notify)
+        conflicts = _store(db, "workflow_conflicts", parameters.where("conflicting").drop("conflicting"))
+        return Workflows(_store(db, "workflow_definitions", definitions), tasks, left_out, conflicts)
+
+
+def _files(spark: SparkSession, notebooks: DataFrame | str) -> DataFrame:
+    """A tree is read only once, however many searches follow."""
+    return checkpoint(read_notebook_tree(spark, notebooks)) if isinstance(notebooks, str) else notebooks
+
+
+def _store(db: Database, name: str, rows: DataFrame) -> DataFrame:
+    db.table(name).create(rows.schema).overwrite(rows)
+    return db.read(name)

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadledger.operators import dependencies, notebooks
 from loadledger.operators.job_parameters import shared_parameters, table_parameters
-from loadledger.plans.lineage import scan_notebooks
-from loadledger.queries.stock import NOTEBOOKS, tables
+from loadledger.plans.lineage import generate_workflows, map_step_parameters, scan_notebooks
+from loadledger.queries.stock import NOTEBOOKS, sandbox, tables
 from loadledger.sources.database import CONFIG_TABLE
 
+CLUSTER_ID = "stock-loads"
+NOTIFY = "stock-loads@example.org"
+
 
 def scan_notebook_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The step files in each job's chosen folder, in the order in which they run."""
@@ -36,7 +39,7 @@ def chained_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_table_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The job-level parameter that carries each table that a job's steps read or write."""
-    return table_parameters(_texts(spark, data_dir))
+    return table_parameters(_texts(spark, data_dir)).drop("chained_from")
 
 
 def job_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +47,18 @@ def job_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared_parameters(_texts(spark, data_dir))
 
 
+def step_parameter_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The job-level parameter that feeds each parameter of each step."""
+    mapping = map_step_parameters(sandbox(spark, data_dir), _texts(spark, data_dir), "step_parameters")
+    return mapping.select("job_name", "file_name", "step_id", "param", "job_param")
+
+
+def generate_job_workflows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tasks of the workflow definition that is stored for each job, which can be started from any step."""
+    stored = generate_workflows(sandbox(spark, data_dir), _texts(spark, data_dir), CLUSTER_ID, NOTIFY)
+    return stored.tasks.drop("folder")
+
+
 def downstream_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every table, all tables that a failed or late load of it would affect."""
     return dependencies.downstream_impact(tables(spark, data_dir).read(CONFIG_TABLE))

@@ -1,7 +1,9 @@
 """Lineage from notebook files."""
 
+import json
+
 from loadledger.operators import notebooks
-from loadledger.plans.lineage import scan_notebooks
+from loadledger.plans.lineage import generate_workflows, scan_notebooks
 from loadledger.sources.notebook_files import read_notebook_tree
 from tests.builders import frame, values
 
@@ -20,6 +22,10 @@ def test_a_folder_tree_is_read_whole(spark, tmp_path):
         "repaired/fixed/Step07_a.py": "new",
         "repaired/old/2024/Step01_a.py": "older",
         "idle/notes.txt": "none",
+        "_job/Step01_a.py": "hidden",
+        "emptied/Step01_a.py": "old",
+        "emptied/fixed/__init__.py": "",
+        "idle/.keep": "",
         "README.md": "no job",
     }
     root = tmp_path / "all jobs"
@@ -28,8 +34,12 @@ def test_a_folder_tree_is_read_whole(spark, tmp_path):
         (root / name).write_bytes(text.encode())
 
     assert values(read_notebook_tree(spark, f"{root}/")) == [
+        ("_job", "main", "Step01_a.py", "hidden"),
         ("dock 100%", "main", "Step01_a+b.py", "süd\r\n" * 20_000),
         ("dock 100%", "main", "Step02_empty.py", ""),
+        ("emptied", "fixed", "__init__.py", ""),
+        ("emptied", "main", "Step01_a.py", "old"),
+        ("idle", "main", ".keep", ""),
         ("idle", "main", "notes.txt", "none"),
         ("repaired", "fixed", "Step07_a.py", "new"),
         ("repaired", "main", "Step01_a.py", "old"),
@@ -37,11 +47,12 @@ def test_a_folder_tree_is_read_whole(spark, tmp_path):
     ]
     scan = scan_notebooks(spark, str(root))
     assert values(scan.steps, "job_name", "step_id", "previous_step_id") == [
+        ("_job", 1, None),
         ("dock 100%", 1, None),
         ("dock 100%", 2, 1),
         ("repaired", 7, None),
     ]
-    assert values(scan.jobs_without_steps) == [("idle", 1)]
+    assert values(scan.jobs_without_steps) == [("emptied", 2), ("idle", 2)]
 
 
 def test_the_first_declaration_wins_even_at_the_end_of_a_long_text(spark):
@@ -69,3 +80,26 @@ def test_only_the_step_right_before_can_be_chained_from(spark):
         (3, "{unknown}", None),
         (7, "mart", None),
     ]
+
+
+def test_a_workflow_feeds_each_step_and_marks_its_chained_reads(spark, db):
+    first = """widgets.text("out", "clean") widgets.text("db", "lake") widgets.text("ENV", "prod")
+        x.saveAsTable(f"{db}.{out}") x.table(f"{db}.raw")"""
+    second = """widgets.text("in", "Clean") widgets.text("db", "lake") widgets.get("day") FROM {db}.{in}"""
+    files = [('a "job"', "fixed", "Step01_a.py", first), ('a "job"', "fixed", "Step3_b.py", second)]
+    files += [("twice", "main", "Step1_a.py", None), ("twice", "main", "Step01_b.py", None), ("idle", "main", "x", "")]
+    stored = generate_workflows(db, frame(spark, COLUMNS, files), "cluster", "team@example.org")
+
+    assert values(stored.left_out) == [("idle", "no step file"), ("twice", "repeated step number")]
+    assert values(stored.conflicts, "job_param") == ["t_target"]
+    [text] = values(stored.definitions, "definition")
+    assert text.startswith('name: "a \\"job\\""\ntimeout_seconds: 86400\nqueue: {"enabled": true}\n')
+    entries = [line.removeprefix("  - ").partition("  # ") for line in text.splitlines() if line.startswith("  - ")]
+    parsed = [json.loads(entry) for entry, _, _ in entries]
+    defaults = {"STEPID": "1", "day": "", "environment": "dev", "s_source": "raw", "t_schema": "lake", "t_target": "clean"}
+    assert {each["name"]: each["default"] for each in parsed[:6]} == defaults
+    keys = ["check_step_1", "Step01_Task", "skip_step_1", "check_step_3", "Step3_Task", "skip_step_3"]
+    assert [each["task_key"] for each in parsed[6:]] == keys
+    assert parsed[9]["depends_on"] == [{"task_key": "Step01_Task"}, {"task_key": "skip_step_1", "outcome": "true"}]
+    assert parsed[10]["notebook_task"]["base_parameters"]["in"] == "{{job.parameters.t_target}}"
+    assert entries[10][2] == "chained from step 1: t_schema, t_target"
