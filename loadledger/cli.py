@@ -1,18 +1,21 @@
 """The command line: one command per job, for a scheduler or a person to call.
 
-A job prints its outcome as one line of JSON. The exit code tells a scheduler whether to go on: 0 for SUCCESS and
-SKIPPED, 3 for PARTIAL_SUCCESS, and 1 for FAILED and REFUSED.
+A job prints its outcome as a last line of JSON. Any tables in it come before that, as a line of JSON per row, unless
+`--out` stores them. The exit code tells a scheduler whether to go on: 0 for SUCCESS and SKIPPED, 3 for PARTIAL_SUCCESS,
+and 1 for FAILED and REFUSED.
 """
 
 import inspect
 import json
 import pkgutil
 from argparse import ArgumentParser
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import fields, is_dataclass
 from datetime import datetime
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadledger.functions.states import FAILED, PARTIAL_SUCCESS, PERMANENT, REFUSED, STAGING
 from loadledger.functions.times import clock
@@ -65,7 +68,7 @@ REPORTS = {
 def show_report(db: Database, report: str) -> DataFrame:
     """Report on a database's ledger or batch log. This never writes, so it is safe beside a running job."""
     table, function = REPORTS[report]
-    return function(db.read(table))
+    return function(db.read(db.ledger_name if table == LEDGER_TABLE else db.beside_ledger(table)))
 
 
 def run_query(spark: SparkSession, query: str, data_dir: str) -> DataFrame:
@@ -77,12 +80,14 @@ COMMANDS: dict[str, Callable] = {
     "setup": setup.setup_control_tables,
     "inspect": setup.inspect_tables,
     "load": loads.audited_load,
+    "load-all": loads.audited_load_all,
     "resume": loads.load_pending,
     "run": loads.orchestrated_run,
     "register": registration.register_items,
     "batch": upkeep.assign_batches,
     "process": processing.process_batches,
     "process-all": processing.load_job_targets,
+    "answer": processing.answer_batches,
     "finalize": finalization.finalize_run,
     "cleanup": staging.cleanup_staging,
     "delete-consumed": staging.delete_processed,
@@ -94,10 +99,13 @@ COMMANDS: dict[str, Callable] = {
     "dedupe": repairs.dedupe_target,
     "purge": upkeep.purge_expired,
     "compact": upkeep.compact_ledger,
+    "compact-target": repairs.compact_target,
     "backup": history.back_up_ledger,
     "publish": history.publish_changes,
     "restore": history.restore_ledger,
     "scan-notebooks": lineage.scan_notebooks,
+    "map-parameters": lineage.map_step_parameters,
+    "workflows": lineage.generate_workflows,
     "report": show_report,
     "query": run_query,
 }
@@ -122,10 +130,13 @@ OPTIONS: dict[str, dict] = {
     "backup": {"help": "table with the ledger as it stood when the change feed began"},
     "changes": {"help": "table with the ledger's change feed"},
     "moment": {"type": datetime.fromisoformat, "help": "time to go back to, in ISO format"},
-    "into": {"help": "new table to create"},
+    "into": {"help": "table to write"},
     "names": {"nargs": "+", "help": "tables to inspect"},
     "pattern": {"help": "also inspect the tables that match this, with * for any text"},
     "notebooks": {"help": "folder with one subfolder per job"},
+    "cluster_id": {"help": "cluster that is to run the notebooks"},
+    "notify": {"help": "address to notify of success and failure"},
+    "log": {"help": "table to append the results to, in place of the batch log"},
     "now": {"type": datetime.fromisoformat, "help": "time of the run in ISO format, in place of the clock"},
     "report": {"choices": REPORTS, "metavar": "NAME", "help": "one of: %(choices)s"},
     "query": {"choices": all_queries(), "metavar": "NAME", "help": "one of: %(choices)s"},
@@ -142,14 +153,15 @@ def build_parser() -> ArgumentParser:
         parameters = _parameters(job)
         if "db" in parameters:
             command.add_argument("--database", required=True, help="database with the job's control tables")
+            command.add_argument("--ledger", dest="ledger_name", default=LEDGER_TABLE, help="another ledger to use")
         for parameter in (parameters | (_parameters(loads.Load) if "load" in parameters else {})).values():
             if parameter.name in OPTIONS:
                 required = parameter.default is parameter.empty
                 flag = "--" + parameter.name.replace("_", "-")
                 command.add_argument(flag, required=required, default=parameter.default, **OPTIONS[parameter.name])
-        command.add_argument("--show", type=int, default=20, help="rows to print of a resulting table")
-        if inspect.signature(job).return_annotation is DataFrame:
-            command.add_argument("--out", help="new folder to write the whole result to, as Parquet")
+        if _holds_table(inspect.signature(job).return_annotation):
+            command.add_argument("--out", help="new folder for the result as Parquet, with a subfolder per named table")
+            command.add_argument("--show", type=int, help="print only so many rows of a resulting table")
     return parser
 
 
@@ -159,15 +171,18 @@ def main(argv: Sequence[str] | None = None) -> int:
     job = COMMANDS[given["command"]]
     given["spark"] = SparkSession.getActiveSession() or build_session()
     if "database" in given:
-        given["db"] = Database(given["spark"], given["database"])
+        given["db"] = Database(given["spark"], given["database"]).with_ledger(given["ledger_name"])
     if "load" in _parameters(job):
         given["load"] = _call(loads.Load, given)
     try:
         result = _call(job, given)
-        if given.get("out"):
-            result.write.parquet(given["out"])
-        else:
-            _print(result, given["show"])
+        for name, table in _tables(result):
+            if given["out"]:
+                table.write.parquet(given["out"] + name)
+            else:
+                _print_rows(table if given["show"] is None else table.limit(given["show"]), name)
+        if not isinstance(result, DataFrame):
+            print(json.dumps({"rows": result} if isinstance(result, int) else _plain(result), default=str))
     finally:
         Sandbox.drop_all()
     return EXIT_CODES.get(getattr(result, "status", None), 0) if is_dataclass(result) else 0
@@ -181,12 +196,26 @@ def _call(function: Callable, given: dict[str, object]) -> object:
     return function(**{name: given[name] for name in _parameters(function) if name in given})
 
 
-def _print(result: object, rows: int) -> None:
-    parts = vars(result).values() if is_dataclass(result) else [result]
-    for table in (part for part in parts if isinstance(part, DataFrame)):
-        table.show(rows, truncate=60)
-    if not isinstance(result, DataFrame):
-        print(json.dumps({"rows": result} if isinstance(result, int) else _plain(result), default=str))
+def _holds_table(kind: object) -> bool:
+    """Whether a value of this type is a table or can have one among its parts."""
+    parts = [each.type for each in fields(kind)] if is_dataclass(kind) else get_args(kind)
+    return kind is DataFrame or any(map(_holds_table, parts))
+
+
+def _tables(value: object, name: str = "") -> Iterator[tuple[str, DataFrame]]:
+    """The tables in an outcome, each named by the path of the fields that lead to it."""
+    if isinstance(value, DataFrame):
+        yield name, value
+    elif is_dataclass(value):
+        for part in fields(value):
+            yield from _tables(getattr(value, part.name), f"{name}/{part.name}")
+
+
+def _print_rows(table: DataFrame, name: str) -> None:
+    """Print all rows, fetching a partition at a time. The rows of a named table are wrapped in its name."""
+    row = F.struct(F.struct("*").alias(name.lstrip("/"))) if name else F.struct("*")
+    for (line,) in table.select(F.to_json(row, {"ignoreNullFields": "false"})).toLocalIterator():
+        print(line)
 
 
 def _plain(value: object) -> object:
@@ -194,4 +223,6 @@ def _plain(value: object) -> object:
     if is_dataclass(value):
         parts = {each.name: getattr(value, each.name) for each in fields(value)}
         return {name: _plain(part) for name, part in parts.items() if not isinstance(part, DataFrame)}
+    if isinstance(value, dict):
+        return {name: _plain(part) for name, part in value.items()}
     return [_plain(each) for each in value] if isinstance(value, list) else value

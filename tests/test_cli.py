@@ -4,8 +4,8 @@ import json
 
 import pytest
 
-from loadledger import cli
-from tests.builders import set_up_job, values
+from loadledger import ITEM, cli
+from tests.builders import entry, set_up_job, values
 from tests.comparison import data_folder
 
 
@@ -39,6 +39,21 @@ def test_exit_codes_follow_the_outcome(db, run):
     assert run("purge --retention-days 1 --now 2025-03-05T00:00:00Z") == (0, '{"rows": 1}\n')
 
 
+def test_loading_all_targets_reports_failure_in_its_exit_code(db, run):
+    set_up_job(db, [("a", -1)], entry("a", batch_no=1))
+    command = "process-all --source source --step tests.builders:mark_negatives --job-name"
+    assert [run(f"{command} {job}")[0] for job in ("unknown", "job")] == [1, 3]
+
+
+def test_tables_in_an_outcome_are_printed_and_stored_whole(spark, db, run, tmp_path):
+    items = [f"{number:0200}" for number in range(30)]
+    set_up_job(db, [], *(entry(item, batch_no=batch) for item in items for batch in (1, 2)))
+    *rows, outcome = map(json.loads, run("finalize --batch-no 1")[1].splitlines())
+    assert sorted(row["pending_before"][ITEM] for row in rows if "pending_before" in row) == items
+    assert json.loads(run(f"finalize --out {tmp_path}/out")[1]) == outcome
+    assert values(spark.read.parquet(f"{tmp_path}/out/pending_before"), ITEM) == items
+
+
 def test_a_load_can_be_run_stage_by_stage(db, run):
     set_up_job(db, [("a", 1), ("b", 2)])
     for command in [
@@ -50,6 +65,7 @@ def test_a_load_can_be_run_stage_by_stage(db, run):
         "process --source source --target final",
         "finalize --batch-no 2 --target final",
         "compact",
+        "compact-target --target final",
         "publish --backup backup --changes feed --now 2025-03-03T06:00:00Z",
         "restore --backup backup --changes feed --moment 2025-03-03T06:00:00Z --into restored",
     ]:
