@@ -8,8 +8,9 @@
    within one cell, the sets concerned go to one task, which joins them with a `SetIndex`.
 4. Tasks return how many links each set has and a spanning forest of them, never the pairs, and the forests are merged.
 
-Shingles are compared by 64-bit hashes. Exact copies cost nothing extra. In a group of n different near copies the
-links are counted, which takes on the order of n² array operations, spread over as many tasks as it needs.
+Shingles are compared by 64-bit hashes. Exact copies cost nothing extra. Counting the links in a group of n different
+near copies takes on the order of n² array operations, spread over as many tasks as it needs. Where only the components
+are wanted, sets that are known to be connected aren't compared, and such a group costs in proportion to n.
 """
 
 from fractions import Fraction
@@ -18,7 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadledger.llm import parcels, ragged
@@ -26,7 +27,7 @@ from loadledger.llm.blocks import Block, Corpus, workspace
 from loadledger.llm.columns import unused_name
 from loadledger.llm.set_index import SetIndex, Sets
 from loadledger.operators.graph import components
-from loadledger.operators.keyed import join_lookup
+from loadledger.operators.keyed import greatest_per_key, join_lookup
 from loadledger.scratch import Scratch, checkpoint
 
 SHINGLES_PER_SHARD = 1 << 21
@@ -35,8 +36,8 @@ COUNTER_BITS = 28
 SETS_PER_CELL, SHINGLES_PER_CELL = 2048, 1 << 19
 
 
-def link_documents(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:
-    """For every row: `doc_id`, `n_shingles`, `component_id` and `n_links`.
+def link_documents(docs: DataFrame, n: int = 5, threshold: float = 0.8, count_links: bool = True) -> DataFrame:
+    """For every row: `doc_id`, `n_shingles`, `component_id` and, unless that isn't wanted, `n_links`.
 
     A text's set holds its distinct runs of n words, split at ASCII white space and with A to Z lower-cased. A shorter
     text has all its words as one shingle. Two rows are linked if the intersection of their sets is at least `threshold`
@@ -46,8 +47,8 @@ def link_documents(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataF
     """
     with workspace(docs.sparkSession) as scratch:
         rows = docs.select(F.col("doc_id").cast("long").alias("key"), "text")
-        linked = _link(rows, n, threshold, scratch).withColumnsRenamed({"key": "doc_id", "least_key": "component_id"})
-        return checkpoint(scratch.stage(linked))
+        linked = _link(rows, n, threshold, count_links, scratch)
+        return checkpoint(scratch.stage(linked.withColumnsRenamed({"key": "doc_id", "least_key": "component_id"})))
 
 
 def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -60,28 +61,28 @@ def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8) ->
     identity = F.struct(F.isnull("doc_id"), "doc_id", F.md5("text"))
     keyed = docs.withColumn(key, identity.cast("struct<lacks_id: boolean, doc_id: long, digest: string>"))
     with workspace(docs.sparkSession) as scratch:
-        linked = _link(keyed.select(F.col(key).alias("key"), "text"), n, threshold, scratch)
-        surplus = checkpoint(scratch.stage(linked.where("key != least_key").select(F.col("key").alias(goes)).distinct()))
+        linked = _link(keyed.select(F.col(key).alias("key"), "text"), n, threshold, False, scratch)
+        surplus = linked.where("key != least_key").select(F.col("key").alias(goes)).distinct()
+        surplus = checkpoint(scratch.stage(surplus))
     # As an outer join this stays after the aggregate, which has thinned out repeated rows before they are shuffled.
     marked = keyed.dropDuplicates([key]).join(surplus, F.col(key) == F.col(goes), "left")
     return marked.where(F.isnull(goes)).drop(key, goes)
 
 
-def _link(rows: DataFrame, n: int, threshold: float, scratch: Scratch) -> DataFrame:
-    """For rows of a `key` and a `text`: `key`, `n_shingles`, the `least_key` of the component, and `n_links`."""
+def _link(rows: DataFrame, n: int, threshold: float, count_links: bool, scratch: Scratch) -> DataFrame:
+    """For rows of a `key` and a `text`: `key`, `n_shingles`, the `least_key` of the component, and perhaps `n_links`."""
     if n < 1 or not 0.001 <= threshold <= 1:
         raise ValueError("n must be positive and the threshold between 0.001 and 1")
     share = Fraction(threshold).limit_denominator(1_000_000)
     described = scratch.stage(_describe(rows, n, share, scratch))
     sets = scratch.stage(_in_cells(described))
-    found = scratch.stage(_join_cells(sets, share))
-    labels = components(found.selectExpr("set_id AS src", "root AS dst")).withColumnRenamed("node", "set_id")
+    found, labels = (_compare_all if count_links else _compare_unconnected)(sets, share, scratch)
     per_set = (
         sets.select("set_id", "least_key", (F.col("copies") - 1).alias("n_links"))
         .unionByName(found.drop("root"), allowMissingColumns=True)
         .unionByName(labels, allowMissingColumns=True)
         .groupBy("set_id")
-        .agg(F.min("least_key").alias("least_key"), F.sum("n_links").alias("n_links"), F.max("component").alias("label"))
+        .agg(F.min("least_key").alias("least_key"), F.sum("n_links").alias("n_links"), F.max("label").alias("label"))
         .withColumn("label", F.coalesce("label", "set_id"))
     )
     least = per_set.groupBy("label").agg(F.min("least_key").alias("least_key"))
@@ -89,7 +90,7 @@ def _link(rows: DataFrame, n: int, threshold: float, scratch: Scratch) -> DataFr
     members = described.select("key", "n_shingles", "set_id")
     alone = members.where(F.isnull("set_id")).withColumns({"least_key": F.col("key"), "n_links": F.lit(0).cast("long")})
     together = join_lookup(members.where(F.isnotnull("set_id")), per_set, "set_id").drop("label")
-    return alone.unionByName(together).drop("set_id")
+    return alone.unionByName(together).drop("set_id", *([] if count_links else ["n_links"]))
 
 
 class _Shingles(NamedTuple):
@@ -195,31 +196,65 @@ def _in_cells(described: DataFrame) -> DataFrame:
     return join_lookup(sets, crowded, "anchor", "left").withColumn("cell", F.xxhash64("anchor", part))
 
 
-def _meetings(sets: DataFrame) -> DataFrame:
-    """For each pair of cells, `low` and `high`, the sets whose prefix meets that of a set on the other side."""
-    prefixes = sets.select("set_id", "cell", F.explode(F.slice("shingles", 1, F.col("prefix_count").cast("int"))))
-    # A cell stands for all its sets here, so even a huge group of near copies makes few rows.
-    holders = prefixes.groupBy(F.col("col").alias("shingle"), "cell").agg(F.collect_list("set_id").alias("members"))
-    others = holders.select("shingle", F.col("cell").alias("other"), F.size("members").alias("count"))
-    met = holders.join(others, "shingle").where("cell != other OR count > 1")
-    wanted = met.groupBy("cell", "other").agg(_union("members").alias("members"))
-    return wanted.select(
-        F.least("cell", "other").alias("low"), F.greatest("cell", "other").alias("high"), F.explode("members").alias("id")
-    ).select("low", "high", F.unhex("id").alias("set_id"))
+def _compare_all(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Find every link once. Returns what the tasks found, and a `label` for the component of each linked set."""
+    holders = _holders(sets)
+    meetings = _meet(holders, holders, "cell < other.cell OR cell = other.cell AND size(members) > 1")
+    found = scratch.stage(_join_cells(sets, meetings, threshold))
+    return found, _labels(found)
 
 
-def _union(members: str) -> Column:
+def _compare_unconnected(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Like `_compare_all`, but find only enough links to tell the components.
+
+    First all cells with a shingle meet just one of the fullest, which connects most of any large group. Then those sets
+    that are outside the shingle's largest component meet all its holders, so no link between components is missed.
+    """
+    holders = _holders(sets)
+    # Rounding the size lets the shingles of one group agree on the same cell.
+    fullest = greatest_per_key(holders, ["shingle"], [F.floor(F.log2(F.size("members"))), "cell"])
+    meetings = _meet(holders, fullest, "cell != other.cell OR size(members) > 1")
+    found = scratch.stage(_join_cells(sets, meetings, threshold))
+    labels = _labels(found)
+
+    labelled = sets.join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
+    parts = _holders(labelled, "label")
+    sizes = parts.groupBy("shingle", "label").agg(F.sum(F.size("members")).alias("size"))
+    largest = greatest_per_key(sizes, ["shingle"], ["size", "label"])
+    outside = join_lookup(parts, largest, ["shingle", "label"], "left_anti")
+    outsiders = outside.groupBy("shingle", "cell").agg(F.flatten(F.collect_list("members")).alias("members"))
+    more, count = scratch.stage_counted(_join_cells(sets, _meet(holders, outsiders), threshold))
+    return found, _labels(found.unionByName(more)) if count else labels
+
+
+def _labels(found: DataFrame) -> DataFrame:
+    links = found.selectExpr("set_id AS src", "root AS dst")
+    return components(links).selectExpr("node AS set_id", "component AS label")
+
+
+def _holders(sets: DataFrame, *by: str) -> DataFrame:
+    """The `members` of each cell that have a `shingle` in their prefix. Even a huge group makes few such rows."""
+    shingle = F.explode(F.slice("shingles", 1, F.col("prefix_count").cast("int"))).alias("shingle")
+    prefixes = sets.select("set_id", "cell", *by, shingle)
+    return prefixes.groupBy("shingle", "cell", *by).agg(F.collect_list("set_id").alias("members"))
+
+
+def _meet(holders: DataFrame, others: DataFrame, condition: str = "true") -> DataFrame:
+    """Each `set_id` that a pair of cells, `low` and `high`, needs where a holder and an `other` meet the condition."""
+    met = holders.join(others.select("shingle", F.struct("*").alias("other")), "shingle").where(condition)
+    pairs = met.groupBy(F.least("cell", "other.cell").alias("low"), F.greatest("cell", "other.cell").alias("high"))
     # Spark finds distinct texts by hashing, but distinct binary values by comparing all pairs.
-    return F.array_distinct(F.transform(F.flatten(F.collect_list(members)), F.hex))
+    members = F.array_distinct(F.transform(F.flatten(F.collect_list(F.concat("members", "other.members"))), F.hex))
+    return pairs.agg(F.explode(F.transform(members, F.unhex)).alias("set_id"))
 
 
-def _join_cells(sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _join_cells(sets: DataFrame, meetings: DataFrame, threshold: Fraction) -> DataFrame:
     """Per pair of cells and linked `set_id`: its `n_links` there, and a `root` shared by the sets connected there."""
 
     def join(group: pa.Table) -> pa.Table:
         return _join_pair(group, threshold)
 
-    members = _meetings(sets).join(sets.select("set_id", "cell", "n_shingles", "copies", "shingles"), "set_id")
+    members = meetings.join(sets.select("set_id", "cell", "n_shingles", "copies", "shingles"), "set_id")
     return members.groupBy("low", "high").applyInArrow(join, "set_id binary, n_links long, root binary")
 
 

@@ -58,8 +58,8 @@ def brute_force(rows, n, threshold):
         yield doc_id, len(sets[number]), min(ids, default=None), len(links[number])
 
 
-@pytest.mark.parametrize("n, threshold", [(3, "0.9"), (5, "0.8")])
-def test_copies_chains_and_boilerplate_over_many_cells(spark, as_if_large, monkeypatch, n, threshold):
+@pytest.mark.parametrize("n, threshold, count", [(3, "0.9", True), (5, "0.8", True), (5, "0.8", False)])
+def test_copies_chains_and_boilerplate_over_many_cells(spark, as_if_large, monkeypatch, n, threshold, count):
     monkeypatch.setattr(jaccard_join, "SETS_PER_CELL", 12)
     monkeypatch.setattr(jaccard_join, "SHINGLES_PER_SHARD", 20_000)
     base, passage, chain, long = prose(1, 150), prose(2, 80), [prose(3, 200)], prose(4, 20_000)
@@ -70,8 +70,9 @@ def test_copies_chains_and_boilerplate_over_many_cells(spark, as_if_large, monke
     texts = [*[base] * 30, base.upper(), *(edited(base, seed, seed % 5) for seed in range(90)), *chain[::-1]]
     texts += [f"{passage} {prose(seed, seed % 30)}" for seed in range(60)] + [long, edited(long, 0, 50), *on_the_edge]
     rows = [*odd_rows(*texts), (None, base)]
-    result = jaccard_join.link_documents(documents(spark, rows, "key", "set_id"), n, float(threshold))
-    assert Counter(map(tuple, result.collect())) == Counter(brute_force(rows, n, Fraction(threshold)))
+    result = jaccard_join.link_documents(documents(spark, rows, "key", "set_id"), n, float(threshold), count)
+    expected = [row if count else row[:-1] for row in brute_force(rows, n, Fraction(threshold))]
+    assert Counter(map(tuple, result.collect())) == Counter(expected)
 
 
 def test_one_row_of_each_group_stays(spark):
