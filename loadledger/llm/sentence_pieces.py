@@ -20,8 +20,8 @@ from loadledger.llm.piece_lattice import BLANK, Chunk, Lattice, choose_states
 from loadledger.llm.workers import map_texts, portions, read_tokenizer_file, ship_library
 from loadledger.operators.keyed import join_lookup
 
-PORTION_BYTES = 6 << 20
-IDS_AT_A_TIME = 1 << 20
+PORTION_BYTES = 3 << 20
+IDS_AT_A_TIME = 1 << 18
 CHUNK = pa.struct({"text": pa.string(), "is_first": pa.bool_(), "is_last": pa.bool_()})
 
 
@@ -30,27 +30,34 @@ def _lattice(model: bytes) -> Lattice:
     return Lattice(model)
 
 
-def encode(docs: DataFrame, model_path: str, chunk_chars: int = 1 << 15) -> DataFrame:
+def encode(docs: DataFrame, model_path: str, chunk_chars: int = 1 << 15, and_decode: bool = False) -> DataFrame:
     """Add the `ids` of each whole text under a unigram or BPE model, without begin or end ids.
 
     Texts longer than `chunk_chars` are spread over tasks in chunks of up to that length, and copies of such a text are
     encoded once. Null and empty texts have no ids. Every row is returned, whatever its other columns hold. Where a
     unigram model scores two encodings the same, either may be chosen. A character without a piece becomes its bytes,
     or one unknown id if the model has no byte pieces.
+
+    `and_decode` also adds what `decode` would, in the same pass. Chaining the two makes Spark encode every text twice.
     """
     model = read_tokenizer_file(model_path)
     ship_library(docs.sparkSession)
+    added = {"ids": "array<int>"} | ({"decoded": "string"} if and_decode else {})
 
     def encode_whole(texts: pa.Array) -> pa.Array:
         lattice = _lattice(model)
-        return lattice.encode([lattice.normalize(text) for text in texts.to_pylist()])
+        ids = lattice.encode([lattice.normalize(text) for text in texts.to_pylist()])
+        return pa.StructArray.from_arrays([ids, _speller(model).spell(ids)] if and_decode else [ids], list(added))
 
-    docs, key = docs.drop("ids"), unused_name(docs, "digest")
+    docs, work = docs.drop(*added), unused_name(docs, "digest")
     is_giant = F.length(or_empty("text")) > chunk_chars
-    ordinary = docs.where(~is_giant).withColumn("ids", map_texts("text", encode_whole, "array<int>", PORTION_BYTES))
-    giants = docs.where(is_giant).withColumn(key, F.sha2("text", 256))
-    scanned = _scan(giants.select(F.col(key).alias("digest"), "text").dropDuplicates(["digest"]), model, chunk_chars)
-    return ordinary.unionByName(join_lookup(giants, scanned.withColumnRenamed("digest", key), key).drop(key))
+    fields = ", ".join(f"{name}: {kind}" for name, kind in added.items())
+    ordinary = docs.where(~is_giant).withColumn(work, map_texts("text", encode_whole, f"struct<{fields}>", PORTION_BYTES))
+    ordinary = ordinary.withColumns({name: F.col(work)[name] for name in added})
+    giants = docs.where(is_giant).withColumn(work, F.sha2("text", 256))
+    scanned = _scan(giants.select(F.col(work).alias("digest"), "text").dropDuplicates(["digest"]), model, chunk_chars)
+    giants = join_lookup(giants, scanned.withColumnRenamed("digest", work), work)
+    return ordinary.drop(work).unionByName((decode(giants, model_path) if and_decode else giants).drop(work))
 
 
 def _scan(texts: DataFrame, model: bytes, chunk_chars: int) -> DataFrame:
@@ -101,29 +108,44 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
     Null or no ids give the empty text. Control ids spell nothing, an id that is null or not the model's is read as the
     unknown one, and bytes that form no character become U+FFFD.
     """
-    processor = SentencePieceProcessor(model_proto=read_tokenizer_file(model_path))
-    spellings = pa.array([_spell(processor, each) for each in range(len(processor))], pa.large_binary())
-    # The blank that the model puts before a text is taken off again, unless it was spelt as a byte.
-    adds_blank = processor.normalize("a").startswith(BLANK)
-    opens_word = np.array([processor.id_to_piece(each).startswith(BLANK) for each in range(len(processor))])
-    unknown = processor.unk_id()
+    model = read_tokenizer_file(model_path)
     ship_library(encoded.sparkSession)
 
-    def spell(lists: pa.Array) -> pa.Array:
+    @F.arrow_udf("string")
+    def decoded(ids: pa.Array) -> pa.Array:
+        return _speller(model).spell(ids)
+
+    return encoded.withColumn("decoded", decoded("ids"))
+
+
+class _Speller:
+    """The bytes that each id of a model stands for."""
+
+    def __init__(self, model: bytes):
+        processor = SentencePieceProcessor(model_proto=model)
+        ids, self._unknown = range(len(processor)), processor.unk_id()
+        self._spellings = pa.array([_spell(processor, each) for each in ids], pa.large_binary())
+        # The blank that the model puts before a text is taken off again, unless it was spelt as a byte.
+        adds_blank = processor.normalize("a").startswith(BLANK)
+        self._has_added_blank = np.array([adds_blank and processor.id_to_piece(each).startswith(BLANK) for each in ids])
+
+    def spell(self, lists: pa.Array) -> pa.Array:
+        sizes = lists.value_lengths().fill_null(0).to_numpy()
+        return pa.concat_arrays([self._spell_few(lists[portion]) for portion in portions(sizes, IDS_AT_A_TIME)])
+
+    def _spell_few(self, lists: pa.Array) -> pa.Array:
         ids, sizes = ragged.from_lists(lists)
-        ids = np.where((ids >= 0) & (ids < len(spellings)), ids, unknown).astype(np.int32)
-        data, bounds = ragged.from_binary(spellings.take(ids))
+        ids = np.where((ids >= 0) & (ids < len(self._spellings)), ids, self._unknown).astype(np.int32)
+        data, bounds = ragged.from_binary(self._spellings.take(ids))
         starts = bounds[ragged.bounds_of(sizes)]
         ends, filled = starts[1:].copy(), np.flatnonzero(np.diff(starts))
-        starts[filled] += adds_blank & opens_word[ids[np.searchsorted(bounds, starts[filled], side="right") - 1]]
+        starts[filled] += self._has_added_blank[ids[np.searchsorted(bounds, starts[filled], side="right") - 1]]
         return pa.array([str(data[start:end], "utf-8", "replace") for start, end in zip(starts, ends)], pa.string())
 
-    @F.arrow_udf("string")
-    def decoded(lists: pa.Array) -> pa.Array:
-        sizes = lists.value_lengths().fill_null(0).to_numpy()
-        return pa.concat_arrays([spell(lists[portion]) for portion in portions(sizes, IDS_AT_A_TIME)])
 
-    return encoded.withColumn("decoded", decoded("ids"))
+@lru_cache(maxsize=1)
+def _speller(model: bytes) -> _Speller:
+    return _Speller(model)
 
 
 def _spell(processor: SentencePieceProcessor, piece_id: int) -> bytes:
