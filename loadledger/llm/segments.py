@@ -5,10 +5,12 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from loadledger.llm import ragged
 
-MOST_REMEMBERED_BYTES = 16 << 20
+REMEMBERED = pa.schema({"segment": pa.string(), "ids": pa.list_(pa.int32())})
+MOST_REMEMBERED_BYTES, MOST_PARTS = 48 << 20, 256
 SEGMENTS_PER_CALL = 4096
 
 
@@ -39,26 +41,33 @@ class SegmentMemory:
 
     def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]]):
         self._encode = encode
-        self._segments = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._parts: list[pa.RecordBatch] = []
 
     def encode(self, segments: pa.Array, counts: np.ndarray) -> pa.ListArray:
         """The ids of texts that consist of `counts` consecutive segments each."""
-        known = len(self._segments)
-        # Values are numbered in order of first appearance, so the known segments keep their numbers.
-        coded = pa.concat_arrays([self._segments, segments.cast(pa.large_string())]).dictionary_encode()
-        self._learn(coded.dictionary)
-        ids, sizes = ragged.from_lists(self._ids.take(coded.indices[known:]))
-        while self._segments.nbytes > MOST_REMEMBERED_BYTES:
-            # Frequent segments were met early, so the later half is the one to forget.
-            kept = slice(len(self._segments) // 2)
-            self._segments, self._ids = self._segments[kept], self._ids[kept]
+        coded = segments.dictionary_encode()
+        distinct = coded.dictionary.cast(pa.string())
+        # Looking for the remembered segments among these few needs a far smaller hash table than the reverse.
+        matches = pc.index_in(self._remembered()["segment"], distinct)
+        numbers = matches.drop_null().to_numpy()
+        new = np.setdiff1d(np.arange(len(distinct)), numbers, assume_unique=True)
+        known = self._remembered()["ids"].filter(matches.is_valid())
+        ids = pa.concat_arrays([*known.chunks, self._learn(distinct.take(new))])
+        ids, sizes = ragged.from_lists(ids.take(np.argsort(np.append(numbers, new))).take(coded.indices))
         return ragged.to_lists(ids, ragged.sums(sizes, counts))
 
-    def _learn(self, segments: pa.Array) -> None:
-        parts = [self._ids]
-        for start in range(len(self._segments), len(segments), SEGMENTS_PER_CALL):
+    def _remembered(self) -> pa.Table:
+        return pa.Table.from_batches(self._parts, REMEMBERED)
+
+    def _learn(self, segments: pa.Array) -> pa.ListArray:
+        parts = [pa.array([], REMEMBERED.field("ids").type)]
+        for start in range(0, len(segments), SEGMENTS_PER_CALL):
             encoded = self._encode(segments.slice(start, SEGMENTS_PER_CALL).to_numpy(zero_copy_only=False).tolist())
             sizes = np.fromiter(map(len, encoded), np.int64)
             parts.append(ragged.to_lists(np.fromiter(chain.from_iterable(encoded), np.int32), sizes))
-        self._segments, self._ids = segments, pa.concat_arrays(parts)
+        ids = pa.concat_arrays(parts)
+        self._parts.append(pa.record_batch([segments, ids], REMEMBERED))
+        if len(self._parts) > MOST_PARTS or self._remembered().nbytes > MOST_REMEMBERED_BYTES:
+            # Frequent segments were met early, so the later half is the one to forget.
+            del self._parts[len(self._parts) // 2 :]
+        return ids

@@ -37,8 +37,8 @@ ENTRY = np.dtype([("doc_id", "<i8"), ("offset", "<i8"), ("n_bytes", "<u4"), ("n_
 HASH_BYTES = sha256().digest_size
 # The dictionary is for short documents, so only those are examples for it.
 LONGEST_EXAMPLE = 8192
-PORTION_BYTES = 1 << 23
-IDS_PER_BATCH = 1 << 21
+PORTION_BYTES = 3 << 20
+IDS_PER_BATCH = 1 << 20
 
 
 @dataclass(frozen=True)
