@@ -76,15 +76,15 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     with Scratch(spark) as scratch:
         model = LanguageModel.train(docs.where(~held_out), scratch.new_path())
         scores = model.score(docs)
-    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    counts = "n_tokens", "n_known", F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    return scores.select("doc_id", held_out.alias("held_out"), *counts, "base_score", "score")
 
 
 def encode_and_verify(docs: DataFrame) -> DataFrame:
     """Each row's `doc_id`, its SentencePiece `ids`, their number, and whether they decode to its text."""
-    decoded = sentence_pieces.decode(sentence_pieces.encode(docs.select("doc_id", "text"), PIECE_MODEL), PIECE_MODEL)
-    is_restored = F.col("decoded") == or_empty("text")
-    return decoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), is_restored.alias("round_trip"))
+    decoded = sentence_pieces.encode(docs.select("doc_id", "text"), PIECE_MODEL, and_decode=True)
+    is_restored = (F.col("decoded") == or_empty("text")).alias("round_trip")
+    return decoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), is_restored)
 
 
 def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality counts and verdict. `base_failed` marks those that are too short or too repetitive."""
     base_failed = F.exists("failed_rules", lambda name: name.isin("length", "repeated_words")).alias("base_failed")
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return quality_rules.assess(_documents(spark, data_dir)).select("doc_id", *counts, base_failed, "kept", "failed_rules")
+    assessed = quality_rules.assess(_documents(spark, data_dir))
+    return assessed.select("doc_id", *counts, base_failed, "kept", "failed_rules")
 
 
 def even_out_sources(docs: DataFrame) -> DataFrame:
