@@ -70,7 +70,7 @@ def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8) ->
 
 
 def _link(rows: DataFrame, n: int, threshold: float, count_links: bool, scratch: Scratch) -> DataFrame:
-    """For rows of a `key` and a `text`: `key`, `n_shingles`, the `least_key` of the component, and perhaps `n_links`."""
+    """For rows of a `key` and a `text`: `key`, `n_shingles`, the component's `least_key`, and perhaps `n_links`."""
     if n < 1 or not 0.001 <= threshold <= 1:
         raise ValueError("n must be positive and the threshold between 0.001 and 1")
     share = Fraction(threshold).limit_denominator(1_000_000)
@@ -94,7 +94,7 @@ def _link(rows: DataFrame, n: int, threshold: float, count_links: bool, scratch:
 
 
 class _Shingles(NamedTuple):
-    """The distinct `hashes` of a block in rising order, and each document's set as `sizes` many rising `places` there."""
+    """A block's distinct `hashes` in rising order, and each document's set as `sizes` many rising `places` there."""
 
     hashes: np.ndarray
     places: np.ndarray

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from loadledger.llm.columns import let, or_empty, unused_name
 from loadledger.scratch import checkpoint
 
+# A table of `source` and `weight`, or a mapping from the one to the other.
+Weights = DataFrame | Mapping[str | None, float]
+
 # Counts further than this many standard deviations, plus as many copies, from the mean are too rare to be drawn.
 REACH = 10
 MOST_BROADCAST_VALUES = 1 << 21
@@ -25,7 +28,7 @@ def temperature_weights(docs: DataFrame, temperature: float = 2.0) -> DataFrame:
     return _source_sizes(docs).select("source", F.pow("size", 1 / temperature).alias("weight"))
 
 
-def repetition_rates(docs: DataFrame, weights: DataFrame | Mapping[str | None, float], epochs: float = 1.0) -> DataFrame:
+def repetition_rates(docs: DataFrame, weights: Weights, epochs: float = 1.0) -> DataFrame:
     """For each `source` that takes part, its `target_share` of all characters and the `repetition_rate` that yields it.
 
     Null is a source like any other. A source takes part if it has some text and a positive, finite weight, and the
@@ -49,9 +52,7 @@ def repetition_rates(docs: DataFrame, weights: DataFrame | Mapping[str | None, f
     return sources.select("source", share.alias("target_share"), rate.alias("repetition_rate"))
 
 
-def mix(
-    docs: DataFrame, weights: DataFrame | Mapping[str | None, float], epochs: float = 1.0, seed: int = 0
-) -> DataFrame:
+def mix(docs: DataFrame, weights: Weights, epochs: float = 1.0, seed: int = 0) -> DataFrame:
     """Copies of the documents in random order, `epochs` times as many characters as before in expectation.
 
     Adds the source's `target_share` and `repetition_rate` (see `repetition_rates`), the `copy` number from 0, and the

@@ -1,7 +1,7 @@
 """One shard of an n-gram model: a trie whose levels are Elias-Fano sequences in a memory-mapped file.
 
-Level d holds the n-grams of d words in sorted order. A node's children are a range of the next level, so the pointers to
-them never fall. The word ids don't fall either once each is stored relative to its context, that is, added to the last
+Level d holds the n-grams of d words in sorted order. A node's children are a range of the next level, so the pointers
+to them never fall. Nor do the word ids, once each is stored relative to its context, that is, added to the last
 value before its range (Pibiri and Venturini, "Efficient Data Structures for Massive N-Gram Datasets", 2017).
 
 Smoothing is interpolated absolute discounting: P(word | context) = share + backoff * P(word | shorter context). A node

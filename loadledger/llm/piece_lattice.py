@@ -29,7 +29,7 @@ Step = tuple[float, str]
 
 
 class State(NamedTuple):
-    """One way for a path to cross a border between chunks: by the `piece` from `start`, which covers what comes next."""
+    """One way for a path to cross a border between chunks: by the `piece` from `start` that covers it."""
 
     start: int
     piece: str
@@ -74,7 +74,7 @@ class Lattice:
         return self._model.normalize(text).replace(BLANK, " ")
 
     def encode(self, texts: list[str]) -> pa.ListArray:
-        """The ids of normalized texts. All paths meet where no piece can reach across, so each segment is solved alone."""
+        """The ids of normalized texts. All paths meet where no piece reaches across, so segments are solved alone."""
         data, bounds = ragged.from_binary(pa.array(texts, pa.large_string()))
         return self._memory.encode(*segments.cut(data, bounds, self._byte_pairs.cuts(data) & _starts_character(data)))
 
@@ -127,8 +127,11 @@ class Lattice:
         return entries, [State(len(text), "")] if chunk.is_last else self._covering(text, len(text) - self.reach)
 
     def _covering(self, text: str, border: int) -> list[State]:
-        starts = range(border - self.reach + 1, border + 1)
-        states = (State(start, text[start:end]) for start in starts for end in range(border + 1, start + self.reach + 1))
+        states = (
+            State(start, text[start:end])
+            for start in range(border - self.reach + 1, border + 1)
+            for end in range(border + 1, start + self.reach + 1)
+        )
         return [state for state in states if state.piece in self._ids or len(state.piece) == 1]
 
     def _forward(self, text: str, entry: State) -> list[Step | None]:

@@ -4,8 +4,8 @@ By the triangle inequality, |d(q, p) - d(x, p)| is a lower bound on d(q, x) for
 1994). As 2 q.x = |q|² + |x|² - d(q, x)², the largest of these bounds the score from above. Candidates are scored in
 order of that bound until none of the rest can enter the result.
 
-Queries and candidates are each dealt into blocks of bounded size, and every pair of blocks is one group of work. Neither
-side is broadcast, and a group returns only k rows per query.
+Queries and candidates are each dealt into blocks of bounded size, and every pair of blocks is one group of work.
+Neither side is broadcast, and a group returns only k rows per query.
 """
 
 import numpy as np
@@ -24,7 +24,7 @@ SLACK = 1e-5
 
 
 def quantize(vector: Column | str, scale: int) -> Column:
-    """Turn each component x into floor(scale * x). One that is null, not finite or too large for a long becomes null."""
+    """Turn each component x into floor(scale * x). One that is null, not finite or beyond a long becomes null."""
 
     def floor(component: Column) -> Column:
         scaled = component.cast("double") * scale

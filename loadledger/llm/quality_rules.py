@@ -116,10 +116,11 @@ def _repeated_words(words: Column) -> Column:
     hashed = F.transform(triple_hashes(words), lambda window, at: F.shiftleft(window, 31).bitwiseOR(at))
     suspects = _with_twins(hashed, lambda each: F.shiftright(each, 31))
     starts = F.transform(suspects, lambda each: each.bitwiseAND((1 << 31) - 1).cast("int"))
-    spelled = F.transform(
-        starts, lambda at: F.struct(F.concat_ws(" ", *[words[at + k] for k in range(3)]).alias("window"), at.alias("at"))
-    )
-    repeated = _with_twins(spelled, lambda each: each["window"])
+
+    def spelled(at: Column) -> Column:
+        return F.struct(F.concat_ws(" ", words[at], words[at + 1], words[at + 2]).alias("window"), at.alias("at"))
+
+    repeated = _with_twins(F.transform(starts, spelled), lambda each: each["window"])
     return F.size(F.array_distinct(F.flatten(F.transform(repeated, lambda each: F.sequence(each.at, each.at + 2)))))
 
 

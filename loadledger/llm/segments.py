@@ -29,7 +29,7 @@ class BytePairs:
 
 
 def cut(data: np.ndarray, bounds: np.ndarray, is_start: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts, given as bytes and bounds, before the marked bytes. Returns the segments and how many each text has."""
+    """Cut texts, given as bytes and bounds, before the marked bytes. Returns the segments and each text's count."""
     is_start = np.append(is_start, True)
     is_start[bounds] = True
     starts = np.flatnonzero(is_start)

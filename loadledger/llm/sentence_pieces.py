@@ -1,8 +1,8 @@
 """SentencePiece encoding and decoding, with giant documents encoded by many tasks in a max-plus parallel scan.
 
 A giant text is cut into chunks at arbitrary places. Each chunk yields a small matrix of the best weights between the
-pieces that could cross its two borders. Combining a text's matrices settles the piece at every border, and each chunk is
-then traced back by itself. The ids are the same as if the text had been encoded in one go.
+pieces that could cross its two borders. Combining a text's matrices settles the piece at every border, and each chunk
+is then traced back by itself. The ids are the same as if the text had been encoded in one go.
 """
 
 from collections.abc import Iterator
@@ -52,8 +52,8 @@ def encode(docs: DataFrame, model_path: str, chunk_chars: int = 1 << 15, and_dec
     docs, work = docs.drop(*added), unused_name(docs, "digest")
     is_giant = F.length(or_empty("text")) > chunk_chars
     fields = ", ".join(f"{name}: {kind}" for name, kind in added.items())
-    ordinary = docs.where(~is_giant).withColumn(work, map_texts("text", encode_whole, f"struct<{fields}>", PORTION_BYTES))
-    ordinary = ordinary.withColumns({name: F.col(work)[name] for name in added})
+    encoded = map_texts("text", encode_whole, f"struct<{fields}>", PORTION_BYTES)
+    ordinary = docs.where(~is_giant).withColumn(work, encoded).withColumns({name: F.col(work)[name] for name in added})
     giants = docs.where(is_giant).withColumn(work, F.sha2("text", 256))
     scanned = _scan(giants.select(F.col(work).alias("digest"), "text").dropDuplicates(["digest"]), model, chunk_chars)
     giants = join_lookup(giants, scanned.withColumnRenamed("digest", work), work)
@@ -93,7 +93,8 @@ def _scan(texts: DataFrame, model: bytes, chunk_chars: int) -> DataFrame:
     matrices = chunks.select("digest", "number", transfer_matrix("chunk").alias("matrix"))
     # A group has a few dozen numbers for each chunk of one text.
     states = matrices.groupBy("digest").applyInArrow(combine, "digest string, number long, entry long, exit long")
-    parts = chunks.join(states, ["digest", "number"]).mapInArrow(backtrace, "digest string, number long, ids array<int>")
+    settled = chunks.join(states, ["digest", "number"])
+    parts = settled.mapInArrow(backtrace, "digest string, number long, ids array<int>")
     in_order = F.sort_array(F.collect_list(F.struct("number", "ids")))
     return parts.groupBy("digest").agg(F.flatten(in_order["ids"]).alias("ids"))
 

@@ -76,7 +76,7 @@ class TokenCounter:
 
     def _count_ordinary(self, texts: pa.Array) -> np.ndarray:
         data, bounds = ragged.from_binary(texts)
-        # Cutting also where no token can reach across changes no count, and keeps endless words from taking many passes.
+        # Cutting also where no token reaches across changes no count, and keeps endless words from taking many passes.
         is_start = self._pre_token_starts(data, bounds) | self._byte_pairs.cuts(data)
         pre_tokens, per_text = segments.cut(data, bounds, is_start)
         coded = pre_tokens.dictionary_encode()

@@ -239,7 +239,8 @@ def write_tokens(
     order = ["doc_id", "tie"]
     ordered = texts.withColumn("tie", F.xxhash64("text")).repartitionByRange(*order).sortWithinPartitions(*order)
     placed = ordered.select("doc_id", "text", F.spark_partition_id().alias("place"))
-    written = [json.loads(row.shard) for row in sorted(placed.mapInArrow(write_shard, "place int, shard string").collect())]
+    reports = placed.mapInArrow(write_shard, "place int, shard string").collect()
+    written = [json.loads(report.shard) for report in sorted(reports)]
     starts = accumulate((shard["tokens"] for shard in written), initial=0)
     manifest = {
         "id_type": files.id_type,

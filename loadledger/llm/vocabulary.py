@@ -73,8 +73,8 @@ class Vocabulary:
         places, shards = np.divmod(ids - 1, len(self.files))
         order = np.argsort(shards, kind="stable")
         starts, sizes = ragged.runs(shards[order])
-        fields = {"places": parcels.pack_rising(places[order], sizes), "followers": parcels.pack(followers[order], sizes)}
-        return parcels.addressed(sender, shards[order[starts]], sizes, **fields)
+        places, followers = parcels.pack_rising(places[order], sizes), parcels.pack(followers[order], sizes)
+        return parcels.addressed(sender, shards[order[starts]], sizes, places=places, followers=followers)
 
     def look_up(self, corpus: Corpus) -> DataFrame:
         """Parcels with the entries of every block's words. Group them by `block` and hand each group to `entries`."""

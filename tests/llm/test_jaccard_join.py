@@ -49,7 +49,8 @@ def edited(text, seed, edits):
 def brute_force(rows, n, threshold):
     texts = [words_in(text) for _, text in rows]
     sets = [{tuple(words[at : at + n]) for at in range(max(len(words) - n + 1, 1)) if words} for words in texts]
-    links = [[b for b, other in enumerate(sets) if a != b and is_similar(own, other, threshold)] for a, own in enumerate(sets)]
+    numbers = range(len(sets))
+    links = [[b for b in numbers if a != b and is_similar(sets[a], sets[b], threshold)] for a in numbers]
     for number, (doc_id, _) in enumerate(rows):
         reached = [number]
         for each in reached:

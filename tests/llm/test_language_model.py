@@ -68,7 +68,8 @@ def plain_scorer(texts, order, discount):
             known, base = known + (token in unigrams), base + log10(probability)
             for shorter in (context[start:] for start in reversed(range(len(context))) if context[start:] in totals):
                 seen, count = followers[shorter], totals[shorter]
-                probability = stored((seen[token] - discount) / count) + stored(discount * len(seen) / count) * probability
+                probability *= stored(discount * len(seen) / count)
+                probability += stored((seen[token] - discount) / count)
             total += log10(probability)
         return len(steps(text)), known, base, total
 

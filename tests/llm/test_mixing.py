@@ -13,7 +13,7 @@ from tests.llm.samples import runs_python
 @pytest.fixture
 def uneven(spark):
     source = F.when(F.col("id") < 16_000, "web").when(F.col("id") < 19_998, "books").otherwise("rare")
-    return spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("ten chars.").alias("text"), source.alias("source"))
+    return spark.range(20_000).select("id", F.lit("ten chars."), source).toDF("doc_id", "text", "source")
 
 
 def test_counts_are_poisson_and_shares_are_met(uneven):
@@ -23,7 +23,8 @@ def test_counts_are_poisson_and_shares_are_met(uneven):
     shares = {source: count / 40_000 for source, count in Counter(rows["source"]).items()}
     assert shares == pytest.approx({"web": 0.4, "books": 0.5, "rare": 0.1}, abs=0.012)
     copies = Counter(rows["doc_id"])
-    assert sorted(zip(rows["doc_id"], rows["copy"])) == [(each, n) for each in sorted(copies) for n in range(copies[each])]
+    numbered = [(doc_id, copy) for doc_id in sorted(copies) for copy in range(copies[doc_id])]
+    assert sorted(zip(rows["doc_id"], rows["copy"])) == numbered
     web = Counter(copies[doc_id] for doc_id in range(16_000))
     for count in range(5):
         assert web[count] / 16_000 == pytest.approx(exp(-1) / factorial(count), abs=0.012)

@@ -1,5 +1,7 @@
 """Pivot search against scoring every pair."""
 
+from operator import mul
+
 import numpy as np
 
 from loadledger.llm import pivot_search
@@ -8,7 +10,7 @@ from loadledger.llm import pivot_search
 def brute_force(rows, queries, k):
     found = []
     for query_id, query in queries:
-        scored = sorted((-sum(a * b for a, b in zip(query, each)), vec_id) for vec_id, each in rows if vec_id != query_id)
+        scored = sorted((-sum(map(mul, query, each)), vec_id) for vec_id, each in rows if vec_id != query_id)
         found += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(scored[:k], 1)]
     return sorted(found)
 

@@ -40,7 +40,8 @@ def test_results_equal_their_sql(spark, query, beyond_sql):
 
 def test_the_three_tokenizing_queries_agree_with_their_libraries(spark):
     folder, texts = str(data_folder(SMALL)), dict(sorted(column(SMALL, "documents", "text").items()))
-    by_byte, by_word = (Tokenizer.from_file(tokenizer_file(name)) for name in (queries.BYTE_TOKENIZER, queries.WORD_TOKENIZER))
+    by_byte = Tokenizer.from_file(tokenizer_file(queries.BYTE_TOKENIZER))
+    by_word = Tokenizer.from_file(tokenizer_file(queries.WORD_TOKENIZER))
     counts = {doc_id: len(by_byte.encode(text, add_special_tokens=False)) for doc_id, text in texts.items()}
     expected = [(doc_id, len(texts[doc_id].encode()), count, count > 1024) for doc_id, count in counts.items()]
     assert sorted(map(tuple, queries.document_token_counts(spark, folder).collect())) == expected

@@ -20,7 +20,7 @@ def test_odd_rows_come_back_in_order_with_the_ids_of_the_library(spark, as_if_la
 
     store = TokenStore.open(spark, str(tmp_path / "a store"))
     result = sorted(store.read().collect(), key=lambda row: row.start)
-    expected = [(doc_id, [*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id]) for doc_id, text in rows]
+    expected = [(key, [*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id]) for key, text in rows]
     assert len(store.shards) > 1
     assert sorted(((row.doc_id, row.ids) for row in result), key=repr) == sorted(expected, key=repr)
     assert [row.doc_id for row in result] == [None, *sorted(doc_id for doc_id, _ in rows if doc_id is not None)]
