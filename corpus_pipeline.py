@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter by quality and toxicity, drop near duplicates, mix the sources and encode.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of corpus tables. All but the last return the
-columns that they were given. Null, empty and short texts leave at the first stage; how each stage treats odd rows of its
-own input is described by the operator that it calls.
+columns that they were given. Null, empty and short texts leave at the first stage; how each stage treats odd rows of
+its own input is described by the operator that it calls.
 """
 
 from pyspark.sql import DataFrame, SparkSession
