@@ -87,8 +87,8 @@ def _name_parts(steps: DataFrame, file: list[str]) -> DataFrame:
                 F.right(match, F.lit(1)).isin("'", '"').cast("int").alias("quotes"),
             )
 
-        found = F.zip_with(F.split("source_text", pattern), F.regexp_extract_all("source_text", F.lit(pattern), 0), describe)
-        return F.struct(F.lit(direction).alias("direction"), found.alias("found"))
+        gaps, matches = F.split("source_text", pattern), F.regexp_extract_all("source_text", F.lit(pattern), 0)
+        return F.struct(F.lit(direction).alias("direction"), F.zip_with(gaps, matches, describe).alias("found"))
 
     searches = F.array(*[search(direction, each) for direction, patterns in TABLE_USES.items() for each in patterns])
     table_name = F.lower(fill_placeholders("match.name", F.col("declared"))).alias("table_name")

@@ -262,7 +262,8 @@ def _deliver(
     """Store the step's output in the target. Returns it, and each item's source_count and target_count."""
     target = db.table(load.target)
     tallies = _tally_items(processed, target if load.kind == PERMANENT and target.exists() else None)
-    tallies, (size, stale) = scratch.stage_measures(tallies, F.count_if("is_stale"), gather_partitions(tallies.is_stale))
+    is_stale = F.col("is_stale")
+    tallies, (size, stale) = scratch.stage_measures(tallies, F.count_if(is_stale), gather_partitions(is_stale))
     counts = tallies.where("is_first")
     if load.kind == STAGING:
         write_rows(db, load.target, STAGING, processed.rows, now)

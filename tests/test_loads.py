@@ -1,9 +1,9 @@
 """Loads under failure: bad batches, raising steps, failing consumers and stops at any point."""
 
-import threading
 from dataclasses import replace
 from datetime import timedelta
 from itertools import count
+from threading import get_ident
 from unittest.mock import Mock
 
 import pytest
@@ -76,7 +76,7 @@ def test_a_raising_step_runs_about_once_per_batch_at_most_and_from_several_threa
     source = [(f"item{n}", -1 if n in bad else 1) for n in range(batches)]
     set_up_job(db, source, *(entry(f"item{n}", batch_no=n) for n in range(batches)))
     runs = []
-    run = process_batches(db, "source", "final", lambda rows: runs.append(threading.get_ident()) or raise_in_a_task(rows))
+    run = process_batches(db, "source", "final", lambda rows: runs.append(get_ident()) or raise_in_a_task(rows))
     assert (run.failed_batches, run.rows_written) == (len(bad), batches - len(bad))
     assert len(runs) <= most_runs and len(set(runs)) > 2
 

@@ -96,7 +96,8 @@ def test_a_workflow_feeds_each_step_and_marks_its_chained_reads(spark, db):
     assert text.startswith('name: "a \\"job\\""\ntimeout_seconds: 86400\nqueue: {"enabled": true}\n')
     entries = [line.removeprefix("  - ").partition("  # ") for line in text.splitlines() if line.startswith("  - ")]
     parsed = [json.loads(entry) for entry, _, _ in entries]
-    defaults = {"STEPID": "1", "day": "", "environment": "dev", "s_source": "raw", "t_schema": "lake", "t_target": "clean"}
+    defaults = {"STEPID": "1", "day": "", "environment": "dev"}
+    defaults |= {"s_source": "raw", "t_schema": "lake", "t_target": "clean"}
     assert {each["name"]: each["default"] for each in parsed[:6]} == defaults
     keys = ["check_step_1", "Step01_Task", "skip_step_1", "check_step_3", "Step3_Task", "skip_step_3"]
     assert [each["task_key"] for each in parsed[6:]] == keys
