@@ -29,7 +29,7 @@ def item_batches(ledger: DataFrame) -> DataFrame:
 
 
 def batch_rows(source: DataFrame, ledger: DataFrame, batch_no: int | None = None) -> DataFrame:
-    """The source rows of pending, batched items with their `batch_no`. An item pending twice comes once."""
+    """The source rows of pending, batched items with the `batch_no` that the ledger gives them, each row once."""
     batches = item_batches(ledger.where(is_queued())).where(in_batch(batch_no))
     return join_lookup(source.drop("batch_no"), batches, ITEM)
 

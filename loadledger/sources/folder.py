@@ -36,13 +36,13 @@ class TableFolder:
         reader = self.spark.read.schema(self.schemas[name]) if name in self.schemas else self.spark.read
         return reader.parquet(f"{self.path}/{name}.parquet")
 
-    def read_spread(self, name: str, key: Sequence[str]) -> DataFrame:
+    def read_spread(self, name: str, key: Sequence[str], bytes_per_task: int = BYTES_PER_TASK) -> DataFrame:
         """The rows of a table, dealt out to all cores by a unique key if its files are too small to occupy them all.
 
         This is for text that is searched, which takes far more work than its compressed size suggests.
         """
         cores = self.spark.sparkContext.defaultParallelism
-        is_small = stored_bytes(self.spark, self.location(name)) < cores * BYTES_PER_TASK
+        is_small = stored_bytes(self.spark, self.location(name)) < cores * bytes_per_task
         return self.read(name).repartition(cores, *key) if is_small else self.read(name)
 
     def glob(self, name: str) -> str:
