@@ -40,7 +40,8 @@ def expected_sql(name: str) -> str:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TableFolder(spark, data_dir).read("documents")
+    """All documents. Spark gives a task at least 4 MB of a file, so a tiny table is first dealt out to all cores."""
+    return TableFolder(spark, data_dir).read_spread("documents", ["doc_id"], bytes_per_task=4 << 20)
 
 
 def _in_fold(fold: int, folds: int) -> Column:
