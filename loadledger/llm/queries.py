@@ -39,7 +39,7 @@ def expected_sql(name: str) -> str:
     return files(__package__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents. Spark gives a task at least 4 MB of a file, so a tiny table is first dealt out to all cores."""
     return TableFolder(spark, data_dir).read_spread("documents", ["doc_id"], bytes_per_task=4 << 20)
 
@@ -61,19 +61,19 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
     labels = TableFolder(spark, data_dir).read("labels").where(learns)
     is_toxic = F.col("toxic") == 1
     prior = labels.agg(F.avg(is_toxic.cast("int"))).first()[0] or 0.0
-    return toxicity.train(_documents(spark, data_dir).where(learns), labels.where(is_toxic), prior)
+    return toxicity.train(read_documents(spark, data_dir).where(learns), labels.where(is_toxic), prior)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, and whether it was held out of training."""
-    scored = toxicity_model(spark, data_dir).score(_documents(spark, data_dir))
+    scored = toxicity_model(spark, data_dir).score(read_documents(spark, data_dir))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
     return scored.select("doc_id", _in_fold(2, 4).alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability under a trigram model of the documents outside the held-out fifth."""
-    docs, held_out = _documents(spark, data_dir), _in_fold(1, 5)
+    docs, held_out = read_documents(spark, data_dir), _in_fold(1, 5)
     with Scratch(spark) as scratch:
         model = LanguageModel.train(docs.where(~held_out), scratch.new_path())
         scores = model.score(docs)
@@ -90,19 +90,19 @@ def encode_and_verify(docs: DataFrame) -> DataFrame:
 
 def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, checked by decoding them again."""
-    return encode_and_verify(_documents(spark, data_dir))
+    return encode_and_verify(read_documents(spark, data_dir))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group and links, where linked documents share 90% of their three-word shingles."""
-    return jaccard_join.link_documents(_documents(spark, data_dir), n=3, threshold=0.9)
+    return jaccard_join.link_documents(read_documents(spark, data_dir), n=3, threshold=0.9)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality counts and verdict. `base_failed` marks those that are too short or too repetitive."""
     base_failed = F.exists("failed_rules", lambda name: name.isin("length", "repeated_words")).alias("base_failed")
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    assessed = quality_rules.assess(_documents(spark, data_dir))
+    assessed = quality_rules.assess(read_documents(spark, data_dir))
     return assessed.select("doc_id", *counts, base_failed, "kept", "failed_rules")
 
 
@@ -113,7 +113,7 @@ def even_out_sources(docs: DataFrame) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, repeated and shuffled so that small sources gain on large ones."""
-    return even_out_sources(_documents(spark, data_dir))
+    return even_out_sources(read_documents(spark, data_dir))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +125,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's length in bytes and in tokens, and whether it exceeds the context."""
-    counted = token_counts.count_tokens(_documents(spark, data_dir), BYTE_TOKENIZER)
+    counted = token_counts.count_tokens(read_documents(spark, data_dir), BYTE_TOKENIZER)
     n_bytes = F.octet_length(or_empty("text")).cast("long").alias("n_bytes")
     return counted.select("doc_id", n_bytes, "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
@@ -133,7 +133,7 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to a new token store in scratch space, and checksum each as it is read back."""
     encoding = token_store.Encoding.from_file(WORD_TOKENIZER, end_id=1, by_word=True)
-    store = token_store.write_tokens(_documents(spark, data_dir), Scratch(spark).new_path(), encoding)
+    store = token_store.write_tokens(read_documents(spark, data_dir), Scratch(spark).new_path(), encoding)
     return store.read().mapInArrow(_with_checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
