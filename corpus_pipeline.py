@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from loadledger.llm import jaccard_join, quality_rules, queries
 from loadledger.scratch import Scratch
-from loadledger.sources.folder import TableFolder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +52,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is kept as Parquet in shared scratch space until the next is."""
-    docs, previous = TableFolder(spark, sf_dir).read("documents"), Scratch(spark)
+    docs, previous = queries.read_documents(spark, sf_dir), Scratch(spark)
     for _, stage in STAGES:
         with previous:
             current = Scratch(spark)
