@@ -132,7 +132,10 @@ class Database:
     def table(self, name: str) -> Table:
         """Open a table as its writer, which first finishes any rewrite that a stopped run left half done."""
         table = Table(self.spark, self.qualify(name))
-        table.recover()
+        if table.exists():
+            # Another session, such as a stream's, may have written it since this one listed its files.
+            self.spark.catalog.refreshTable(table.sql_name)
+            table.recover()
         return table
 
     def ledger(self) -> Table:
