@@ -7,7 +7,7 @@ the heaviest path is the model's encoding.
 """
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from math import inf
 from typing import NamedTuple
 
@@ -24,6 +24,7 @@ GAP = "\ud800"
 # How much less than the rarest piece a unigram model scores a character that it has no piece for.
 UNKNOWN_PENALTY = 10.0
 REMEMBERED_PAIRS = 1 << 18
+STRETCH, REMEMBERED_STRETCHES = 512, 64
 
 Step = tuple[float, str]
 
@@ -66,6 +67,7 @@ class Lattice:
             self._may_follow = lru_cache(REMEMBERED_PAIRS)(self._merges_back)
         # The beginnings of pieces are listed too, at minus infinity, so that a search knows when to stop.
         self._weights = {piece[:end]: -inf for piece in self._ids for end in range(2, len(piece))} | weights
+        self._stretch_matrix = lru_cache(REMEMBERED_STRETCHES)(self._solve_stretch)
         self._byte_pairs = segments.BytePairs(piece.encode() for piece in self._ids)
         self._memory = segments.SegmentMemory(lambda texts: [self._encode_segment(text) for text in texts])
 
@@ -78,23 +80,30 @@ class Lattice:
         data, bounds = ragged.from_binary(pa.array(texts, pa.large_string()))
         return self._memory.encode(*segments.cut(data, bounds, self._byte_pairs.cuts(data) & _starts_character(data)))
 
-    def chunks(self, text: str, size: int) -> Iterator[Chunk]:
-        """Cut a normalized text about every `size` characters, wherever that may be."""
-        count = max(min(-(-len(text) // size), len(text) // (2 * self.reach)), 1)
+    def chunks(self, text: str, size: int, is_first: bool = True, is_last: bool = True) -> Iterator[Chunk]:
+        """Cut a normalized text, or a chunk of one, about every `size` characters, wherever that may be."""
+        begin = 0 if is_first else self.reach
+        length = len(text) - begin - (0 if is_last else self.reach)
+        count = max(min(-(-length // size), length // (2 * self.reach)), 1)
         for number in range(count):
-            start, end = len(text) * number // count, len(text) * (number + 1) // count
-            yield Chunk(text[max(start - self.reach, 0) : end + self.reach], number == 0, number == count - 1)
+            start, end = begin + length * number // count, begin + length * (number + 1) // count
+            overlapping = text[max(start - self.reach, 0) : end + self.reach]
+            yield Chunk(overlapping, is_first and number == 0, is_last and number == count - 1)
 
     def transfer_matrix(self, chunk: Chunk) -> np.ndarray:
         """The weight of the heaviest path from each state at the chunk's start to each state at its end.
 
-        The whole segments in the middle add the same to every path, so they are left out.
+        The whole segments in the middle add the same to every path, so they are left out. What is left is long only if
+        nothing forces a cut, as in a run of blanks. It is then taken in stretches, which in such a run are all alike.
         """
         ends, _ = self._split(chunk)
-        entries, exits = self._borders(ends)
+        return reduce(multiply, map(self._stretch_matrix, self.chunks(ends.text, STRETCH, *ends[1:])))
+
+    def _solve_stretch(self, stretch: Chunk) -> np.ndarray:
+        entries, exits = self._borders(stretch)
         matrix = np.full((len(entries), len(exits)), -inf)
         for row, entry in enumerate(entries):
-            best = self._forward(ends.text, entry)
+            best = self._forward(stretch.text, entry)
             for column, (start, piece) in enumerate(exits):
                 if best[start] and (not piece or self._may_follow(best[start][1], piece)):
                     matrix[row, column] = best[start][0] + (self._weights.get(piece, self._unknown) if piece else 0.0)
@@ -178,16 +187,21 @@ class Lattice:
         return parts == ([left, right] if left else [right])
 
 
+def multiply(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The (max, +) product: the transfer matrix of two neighbouring chunks taken together."""
+    return (left[:, :, None] + right[None, :, :]).max(axis=1)
+
+
 def choose_states(matrices: list[np.ndarray]) -> list[int]:
     """The state at each border, from the text's start to its end, on the heaviest path through all its chunks.
 
-    The (max, +) product is associative, so neighbours are multiplied pairwise, level by level. On the way back down,
+    The product is associative, so neighbours are multiplied pairwise, level by level. On the way back down,
     the states at the two ends of a product settle the one in its middle.
     """
     if len(matrices) == 1:
         return [0, 0]
     pairs = list(zip(matrices[::2], matrices[1::2]))
-    products = [(left[:, :, None] + right[None, :, :]).max(axis=1) for left, right in pairs]
+    products = [multiply(left, right) for left, right in pairs]
     outer = choose_states(products + matrices[2 * len(pairs) :])
     states = []
     for (left, right), entry, exit_ in zip(pairs, outer, outer[1:]):

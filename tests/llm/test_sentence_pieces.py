@@ -57,6 +57,13 @@ def test_unigram_paths_weigh_as_much_as_that_of_the_library(unigram, text, size)
         assert sum(map(library.get_score, ids)) == pytest.approx(sum(map(library.get_score, expected)))
 
 
+@pytest.mark.parametrize("run", [" ", "-", "a", "ha"])
+def test_long_runs_without_a_forced_cut(bpe, run):
+    lattice, library = bpe
+    text = f"so {run * 20_001} it ends"
+    assert both_ways(lattice, text, 7000) == (library.encode(text),) * 2
+
+
 def test_forgetting_segments_changes_no_ids(bpe, monkeypatch):
     monkeypatch.setattr(segments, "MOST_REMEMBERED_BYTES", 2000)
     lattice, library = bpe
