@@ -23,7 +23,7 @@ BLANK = "▁"
 GAP = "\ud800"
 # How much less than the rarest piece a unigram model scores a character that it has no piece for.
 UNKNOWN_PENALTY = 10.0
-REMEMBERED_PAIRS = 1 << 18
+REMEMBERED_PAIRS = 1 << 17
 STRETCH, REMEMBERED_STRETCHES = 512, 64
 
 Step = tuple[float, str]

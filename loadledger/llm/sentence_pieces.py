@@ -12,15 +12,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
 from loadledger.llm import ragged
 from loadledger.llm.columns import or_empty, unused_name
 from loadledger.llm.piece_lattice import BLANK, Chunk, Lattice, choose_states
-from loadledger.llm.workers import map_texts, portions, read_tokenizer_file, ship_library
+from loadledger.llm.workers import PORTION_BYTES, extend_rows, portions, read_tokenizer_file, ship_library
 from loadledger.operators.keyed import join_lookup
 
-PORTION_BYTES = 3 << 20
 IDS_AT_A_TIME = 1 << 18
 CHUNK = pa.struct({"text": pa.string(), "is_first": pa.bool_(), "is_last": pa.bool_()})
 
@@ -38,26 +38,24 @@ def encode(docs: DataFrame, model_path: str, chunk_chars: int = 1 << 15, and_dec
     unigram model scores two encodings the same, either may be chosen. A character without a piece becomes its bytes,
     or one unknown id if the model has no byte pieces.
 
-    `and_decode` also adds what `decode` would, in the same pass. Chaining the two makes Spark encode every text twice.
+    `and_decode` also adds what `decode` would, which saves each task a second Python process.
     """
     model = read_tokenizer_file(model_path)
     ship_library(docs.sparkSession)
-    added = {"ids": "array<int>"} | ({"decoded": "string"} if and_decode else {})
+    added = StructType.fromDDL("ids array<int>, decoded string" if and_decode else "ids array<int>")
 
-    def encode_whole(texts: pa.Array) -> pa.Array:
+    def encode_whole(texts: pa.Array) -> list[pa.Array]:
         lattice = _lattice(model)
-        ids = lattice.encode([lattice.normalize(text) for text in texts.to_pylist()])
-        return pa.StructArray.from_arrays([ids, _speller(model).spell(ids)] if and_decode else [ids], list(added))
+        ids = lattice.encode([lattice.normalize(text or "") for text in texts.to_pylist()])
+        return [ids, _speller(model).spell(ids)] if and_decode else [ids]
 
-    docs, work = docs.drop(*added), unused_name(docs, "digest")
+    docs, key = docs.drop(*added.names), unused_name(docs, "digest")
     is_giant = F.length(or_empty("text")) > chunk_chars
-    fields = ", ".join(f"{name}: {kind}" for name, kind in added.items())
-    encoded = map_texts("text", encode_whole, f"struct<{fields}>", PORTION_BYTES)
-    ordinary = docs.where(~is_giant).withColumn(work, encoded).withColumns({name: F.col(work)[name] for name in added})
-    giants = docs.where(is_giant).withColumn(work, F.sha2("text", 256))
-    scanned = _scan(giants.select(F.col(work).alias("digest"), "text").dropDuplicates(["digest"]), model, chunk_chars)
-    giants = join_lookup(giants, scanned.withColumnRenamed("digest", work), work)
-    return ordinary.drop(work).unionByName((decode(giants, model_path) if and_decode else giants).drop(work))
+    ordinary = extend_rows(docs.where(~is_giant), "text", encode_whole, added)
+    giants = docs.where(is_giant).withColumn(key, F.sha2("text", 256))
+    scanned = _scan(giants.select(F.col(key).alias("digest"), "text").dropDuplicates(["digest"]), model, chunk_chars)
+    giants = join_lookup(giants, scanned.withColumnRenamed("digest", key), key).drop(key)
+    return ordinary.unionByName(decode(giants, model_path) if and_decode else giants)
 
 
 def _scan(texts: DataFrame, model: bytes, chunk_chars: int) -> DataFrame:
@@ -111,12 +109,7 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
     """
     model = read_tokenizer_file(model_path)
     ship_library(encoded.sparkSession)
-
-    @F.arrow_udf("string")
-    def decoded(ids: pa.Array) -> pa.Array:
-        return _speller(model).spell(ids)
-
-    return encoded.withColumn("decoded", decoded("ids"))
+    return extend_rows(encoded, "ids", lambda ids: [_speller(model).spell(ids)], StructType.fromDDL("decoded string"))
 
 
 class _Speller:

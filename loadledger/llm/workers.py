@@ -12,8 +12,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loadledger.llm import ragged
 from loadledger.llm.columns import or_empty
@@ -70,3 +71,26 @@ def map_texts(
         return pa.concat_arrays([function(texts[portion]) for portion in text_portions(texts, size)])
 
     return F.arrow_udf(apply, result_type)(or_empty(text))
+
+
+def extend_rows(
+    rows: DataFrame, column: str, function: Callable[[pa.Array], list[pa.Array]], added: StructType
+) -> DataFrame:
+    """Add the columns that a function makes of a column of texts or arrays, in place of any of the same names.
+
+    This is for results as large as the texts. Unlike `map_texts`, it hands each portion on as soon as it is done.
+    """
+    rows = rows.drop(*added.names)
+    place = [name.lower() for name in rows.columns].index(column)
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = batch.column(place)
+            sizes = values.value_lengths() if pa.types.is_nested(values.type) else pc.binary_length(values)
+            for part in (batch[portion] for portion in portions(sizes.fill_null(0).to_numpy(), PORTION_BYTES)):
+                yield pa.record_batch(part.columns + function(part.column(place)), part.schema.names + added.names)
+            pa.default_memory_pool().release_unused()
+
+    # `mapInArrow` can't take names with dots, so the columns go in by number.
+    numbered = rows.toDF(*[f"column{number}" for number in range(len(rows.columns))])
+    return numbered.mapInArrow(extend, StructType(rows.schema.fields + added.fields))

@@ -74,12 +74,12 @@ def test_forgetting_segments_changes_no_ids(bpe, monkeypatch):
 def test_odd_and_giant_rows_make_the_round_trip(spark, as_if_large, bpe):
     unbroken = "".join(random.Random(0).choices(PARTS[:6], k=2000))
     rows = odd_rows(unbroken, prose(1, 30_000))
-    encoded = sentence_pieces.encode(documents(spark, rows, "digest", "ids", "chunk"), PATH, chunk_chars=500)
+    encoded = sentence_pieces.encode(documents(spark, rows, "digest", "ids", "chunk", "a b.c"), PATH, chunk_chars=500)
     result = sentence_pieces.decode(encoded, PATH).collect()
     assert Counter((row.doc_id, row.text) for row in result) == Counter(rows)
     for row in result:
         assert (row.ids, row.decoded) == (bpe[1].encode(row.text or ""), row.text or "")
-        assert row.digest == row.chunk == "own"
+        assert row.digest == row.chunk == row["a b.c"] == "own"
 
 
 def test_odd_ids_are_decoded_as_by_the_library(spark, bpe):
