@@ -23,10 +23,12 @@ from loadledger.llm import parcels, ragged, storage
 from loadledger.llm.blocks import Block, Corpus, workspace
 from loadledger.llm.ngram_trie import NO_WORD, PROBABILITIES, Trie, backoff_of, share_of
 from loadledger.llm.vocabulary import Entries, Vocabulary, load_with_ends
+from loadledger.operators.keyed import union_all
 from loadledger.scratch import checkpoint
 
 MANIFEST, HOT_PAIRS = "model.json", "hot-pairs"
 MOST_HOT_PAIRS = 1 << 19
+SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
 class HotPairs(NamedTuple):
@@ -141,26 +143,31 @@ class LanguageModel:
         folder = storage.absolute(spark, folder)
         manifest = json.loads(storage.read_bytes(f"{folder}/{MANIFEST}"))
         hot_pairs = HotPairs(*(each.to_numpy() for each in storage.load_arrays(f"{folder}/{HOT_PAIRS}").values()))
-        return cls(folder, hot_pairs=hot_pairs, **manifest | {"vocabulary": Vocabulary(folder, **manifest["vocabulary"])})
+        vocabulary = Vocabulary(folder, **manifest.pop("vocabulary"))
+        return cls(folder, vocabulary=vocabulary, hot_pairs=hot_pairs, **manifest)
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, waves: int = 3) -> DataFrame:
         """For every row: `doc_id`, `n_tokens`, `n_known`, `base_score` and `score`.
 
         The tokens are the words between ASCII white space, with A to Z lower-cased, and then one end; a null or empty
         text has just that. `n_known` of them occurred in training. `score` is the text's log10 probability under the
         model, and `base_score` that under its lowest order, which adds a half to each word's count and takes all
         unknown words as one. Rows are scored one by one, whether their ids are null or repeated.
+
+        The blocks of text are scored in so many `waves`, and only one wave's n-grams are in shuffle files at a time.
         """
         with workspace(docs.sparkSession) as scratch:
             corpus = Corpus.write(docs.select(F.col("doc_id").cast("long"), "text"), ["doc_id"], scratch)
             entries = scratch.stage(self.vocabulary.look_up(corpus))
-            questions = corpus.by_block(entries).applyInArrow(lambda rows: self._ask(rows), self._gram_schema())
-            answers = parcels.to_readers(questions).mapInArrow(self._answer, parcels.schema(*self._answer_fields()))
-            scores = corpus.by_block(entries).cogroup(corpus.by_block(answers)).applyInArrow(
-                lambda left, right: self._interpolate(left, right),
-                "doc_id long, n_tokens long, n_known long, base_score double, score double",
-            )
-            return checkpoint(scratch.stage(scores))
+            waves = max(min(waves, corpus.count // docs.sparkSession.sparkContext.defaultParallelism), 1)
+            parts = (entries.where(F.pmod(F.xxhash64("block"), F.lit(waves)) == wave) for wave in range(waves))
+            return checkpoint(union_all(scratch.stage(self._score_blocks(corpus, part)) for part in parts))
+
+    def _score_blocks(self, corpus: Corpus, entries: DataFrame) -> DataFrame:
+        questions = corpus.by_block(entries).applyInArrow(lambda found: self._ask(found), self._gram_schema())
+        answers = parcels.to_readers(questions).mapInArrow(self._answer, parcels.schema(*self._answer_fields()))
+        both = corpus.by_block(entries).cogroup(corpus.by_block(answers))
+        return both.applyInArrow(lambda found, answered: self._interpolate(found, answered), SCORES)
 
     def _open_block(self, found: pa.Table) -> tuple[str, Block, Entries, _Grams]:
         path = found["block"][0].as_py()
@@ -276,7 +283,8 @@ class LanguageModel:
         return grams.send(path)
 
     def _answer_fields(self) -> list[str]:
-        return [f"share{place}" for place in range(1, self.order)] + [f"backoff{place}" for place in range(2, self.order)]
+        places = range(1, self.order)
+        return [f"share{place}" for place in places] + [f"backoff{place}" for place in places[1:]]
 
     def _answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, asking in parcels.by_shard(batches):
