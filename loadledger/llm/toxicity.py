@@ -203,14 +203,15 @@ class Examples:
 
 
 def risk_slopes(scores: np.ndarray, is_toxic: np.ndarray, prior: float) -> np.ndarray:
-    """How the corrected risk changes with each example's score.
+    """How the corrected risk changes with each example's log odds.
 
-    The risk is prior * mean(1 - score) over the toxic examples, plus an estimate of the scores given to clean text.
-    While that estimate is negative, which no true risk can be, the aim is only to bring it back up.
+    The risk is prior * mean(-log(score)) over the toxic examples, plus an estimate of the scores given to clean text.
+    While that estimate is negative, which no true risk can be, the aim is only to bring it back up. The logarithm keeps
+    a toxic example pulling however low it scores, so a rare kind is still learnt after the common ones have been.
     """
     on_toxic = -prior * is_toxic / is_toxic.sum()
     on_clean = ~is_toxic / (~is_toxic).sum() + on_toxic
-    return on_toxic + on_clean if on_clean @ scores >= 0 else -on_clean
+    return (on_toxic + on_clean * scores if on_clean @ scores >= 0 else -on_clean * scores) * (1 - scores)
 
 
 def minimize_risk(examples: Examples, prior: float, sparsity: float) -> tuple[np.ndarray, float]:
@@ -220,7 +221,7 @@ def minimize_risk(examples: Examples, prior: float, sparsity: float) -> tuple[np
     for step in range(1, STEPS + 1):
         sums = np.bincount(examples.rows, examples.values * weights[examples.columns], len(examples.is_toxic))
         scores = _sigmoid(sums + parameters[-1])
-        slopes = risk_slopes(scores, examples.is_toxic, prior) * scores * (1 - scores)
+        slopes = risk_slopes(scores, examples.is_toxic, prior)
         by_weight = np.bincount(examples.columns, examples.values * slopes[examples.rows], examples.width)
         gradient = np.append(by_weight + sparsity, slopes.sum())
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * np.square(gradient)

@@ -46,7 +46,18 @@ def test_without_toxic_examples_nothing_is_toxic(spark):
     assert {row.score for row in toxicity.train(docs, docs.limit(0), prior=0.1).score(docs).collect()} == {0.0}
 
 
-def test_a_negative_risk_estimate_is_pushed_back_up():
-    is_toxic = np.array([True, False, False])
-    assert toxicity.risk_slopes(np.array([0.9, 0.9, 0.1]), is_toxic, 0.4) == pytest.approx([-0.8, 0.5, 0.5])
-    assert toxicity.risk_slopes(np.array([0.9, 0.1, 0.1]), is_toxic, 0.4) == pytest.approx([0.4, -0.5, -0.5])
+@pytest.mark.parametrize("log_odds, is_negative", [([2.0, 2.0, -2.0], False), ([2.0, -2.0, -2.0], True)])
+def test_the_risk_is_lowered_unless_a_negative_estimate_must_be_pushed_back_up(log_odds, is_negative):
+    def aim(odds):
+        toxic, *unlabelled = 1 / (1 + np.exp(-odds))
+        on_clean = np.mean(unlabelled) - 0.4 * toxic
+        assert (on_clean < 0) == is_negative
+        return -on_clean if is_negative else on_clean - 0.4 * np.log(toxic)
+
+    odds = np.array(log_odds)
+    expected = [(aim(odds + nudge) - aim(odds - nudge)) / 2e-5 for nudge in 1e-5 * np.eye(3)]
+    assert toxicity.risk_slopes(1 / (1 + np.exp(-odds)), np.arange(3) == 0, 0.4) == pytest.approx(expected)
+
+
+def test_a_toxic_example_that_scores_next_to_nothing_is_still_learnt_from():
+    assert toxicity.risk_slopes(np.array([1e-9, 0.5, 0.5]), np.arange(3) == 0, 0.4)[0] == pytest.approx(-0.4)
