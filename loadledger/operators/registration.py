@@ -40,14 +40,15 @@ def new_work_items(source: DataFrame, ledger: DataFrame) -> DataFrame:
     return item_ids(source.where(F.isnotnull(ITEM))).join(item_ids(ledger), ITEM, "left_anti")
 
 
-def open_items(source: DataFrame, ledger: DataFrame) -> DataFrame:
-    """All work there is: the items that are pending, and those that the ledger has never seen (`is_new`).
+def item_states(source: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Every item of either table, whether it is `pending`, and whether the ledger has never seen it (`is_new`).
 
-    Each has its `source_count` and the lowest `batch_no` of its pending rows, if any. Both tables are read once and
-    reduced together, which takes one shuffle of partial aggregates and no join.
+    Each has its `source_count`, its `last_audit_id` and the lowest `batch_no` of its pending rows, if any. Both tables
+    are read once and reduced together, which takes one shuffle of partial aggregates and no join.
     """
     pending = holds(is_pending())
-    registered = ledger.select(ITEM, pending.alias("pending"), F.when(pending, F.col("batch_no")).alias("batch_no"))
+    pending_batch = F.when(pending, F.col("batch_no"))
+    registered = ledger.select(ITEM, "audit_id", pending.alias("pending"), pending_batch.alias("batch_no"))
     return (
         source.where(F.isnotnull(ITEM))
         .select(ITEM)
@@ -57,13 +58,17 @@ def open_items(source: DataFrame, ledger: DataFrame) -> DataFrame:
             F.min("batch_no").alias("batch_no"),
             F.count_if(F.isnull("pending")).alias("source_count"),
             (F.count("pending") == 0).alias("is_new"),
-            F.bool_or("pending").alias("pending"),
+            holds(F.bool_or("pending")).alias("pending"),
+            F.max("audit_id").alias("last_audit_id"),
         )
-        .where(F.col("is_new") | F.col("pending"))
-        .drop("pending")
     )
 
 
+def open_items(source: DataFrame, ledger: DataFrame) -> DataFrame:
+    """All work there is: the `batch_no`, `source_count` and `is_new` of the `item_states` that are pending or new."""
+    return item_states(source, ledger).where("is_new OR pending").drop("pending", "last_audit_id")
+
+
 def make_pending_rows(
     items: DataFrame, now: datetime, create_ts: datetime | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:

@@ -6,17 +6,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadledger.functions.states import FAILED, SUCCESS, is_pending
+from loadledger.functions.states import FAILED, SUCCESS
 from loadledger.functions.times import clock
 from loadledger.operators.config import lookup_job
-from loadledger.operators.registration import assign_audit_ids, make_pending_rows, new_work_items, select_work_items
+from loadledger.operators.registration import assign_audit_ids, item_states, make_pending_rows
 from loadledger.schemas import ITEM
+from loadledger.scratch import Scratch
 from loadledger.sources.database import CONFIG_TABLE, Database
 from loadledger.sources.table import Table
 
 INCREMENTAL = "incremental"
 REQUEUE = "requeue"
-MODES = {INCREMENTAL: new_work_items, REQUEUE: select_work_items}
+# Which of the `item_states` each mode may register.
+MODES = {INCREMENTAL: "is_new", REQUEUE: "source_count > 0"}
 SET_ASIDE_TABLE = "rows_without_item"
 
 
@@ -51,10 +53,14 @@ def register_items(
     if problem := job_problem(db, job_name, source):
         return Registration(FAILED, message=problem)
     rows, ledger = db.read(source), db.ledger()
-    pending_item = F.when(is_pending(), F.col(ITEM))
-    pending_items, last_id = ledger.read().agg(F.count_distinct(pending_item), F.max("audit_id")).first()
     set_aside = set_aside_rows(db, rows)
-    inserted = append_pending(ledger, MODES[mode](rows, ledger.read()), last_id or 0, clock(now))
+    with Scratch(db.spark) as scratch:
+        items, (pending_items, last_id) = scratch.stage_measures(
+            item_states(rows, ledger.read()), F.count_if("pending"), F.max("last_audit_id"), keep=MODES[mode]
+        )
+        if mode == REQUEUE and pending_items:
+            items = items.where("pending")
+        inserted = append_pending(ledger, items.select(ITEM), last_id or 0, clock(now))
     return Registration(SUCCESS, inserted, set_aside, pending_items)
 
 

@@ -72,10 +72,10 @@ class Scratch:
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def stage_measures(self, rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list[Any]]:
-        """Stage the rows and evaluate aggregates over them while they are written."""
+    def stage_measures(self, rows: DataFrame, *aggregates: Column, keep: str = "true") -> tuple[DataFrame, list[Any]]:
+        """Stage the rows that meet the condition `keep`, and evaluate aggregates over all rows in the same pass."""
         path = self.new_path()
-        values = observe_write(rows, aggregates, lambda observed: observed.write.parquet(path))
+        values = observe_write(rows, aggregates, lambda observed: observed.where(keep).write.parquet(path))
         return self.spark.read.schema(rows.schema).parquet(path), values
 
     def stage_measured(self, rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:

@@ -14,6 +14,7 @@ from loadledger.plans.registration import Registration, register_items
 from loadledger.plans.staging import Cleanup, cleanup_staging
 from loadledger.plans.validation import Validation, validate_source
 from loadledger.schemas import JOB_CONFIG, LEDGER
+from loadledger.sources.table import Table
 from tests.builders import NOW, entry, files_of, frame, ledger_of, set_up_job, source_of, stopping_after, values
 
 SOURCE = [("a", 1), ("a", 2), ("b", 3), ("it's", 4)]
@@ -109,6 +110,15 @@ def test_registering_again_writes_nothing_and_sets_no_row_aside_twice(db):
     assert values(db.read("rows_without_item")) == [(None, 5)]
 
 
+@pytest.mark.parametrize("mode, added", [("incremental", "it's"), ("requeue", "a")])
+def test_one_pass_over_the_ledger_also_counts_items_that_left_the_source(db, mode, added):
+    set_up_job(db, SOURCE, entry("a"), entry("a"), entry("b", "Y"), entry("gone"), entry("long gone", "Y"))
+    with patch.object(Table, "read", autospec=True, side_effect=Table.read) as read:
+        assert register_items(db, "job", "source", mode, NOW) == Registration("SUCCESS", 1, 0, pending_items=2)
+    assert [call.args[0].name for call in read.call_args_list].count(db.qualify("audit_ledger")) == 1
+    assert values(db.read("audit_ledger").where("audit_id > 5"), "audit_id", ITEM) == [(6, added)]
+
+
 @pytest.mark.parametrize("job_name", ["paused", "unknown", "JOB", "' OR '1'='1"])
 def test_a_job_without_an_active_control_row_writes_nothing(db, job_name):
     set_up_job(db, [*SOURCE, (None, 5)])
