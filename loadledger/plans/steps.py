@@ -18,7 +18,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +41,8 @@ CLUSTER_FAULT = re.compile(
     "|Input/output error|Mkdirs failed|SafeModeException|ExecutorLostFailure|FetchFailed|Py4JNetworkError"
     r"|SparkContext (was|has been) shut ?down|stopped SparkContext|SPARK_JOB_CANCELLED|Job \d+ cancelled"
 )
+# The class of SQLSTATE codes for bad values, such as a text that can't be cast. Their messages quote the value.
+DATA_EXCEPTION = "22"
 
 
 @dataclass(frozen=True)
@@ -77,11 +79,17 @@ def describe_error(error: BaseException) -> str:
 
 def blame(error: Exception) -> str:
     """The text to record against a batch for what user code raised. A fault of the cluster is raised again instead."""
-    if CLUSTER_FAULT.search(text := describe_error(error)):
+    if CLUSTER_FAULT.search(text := describe_error(error)) and not _is_bad_value(error):
         raise error
     return text
 
 
+def _is_bad_value(error: BaseException | None) -> bool:
+    if isinstance(error, PySparkException) and (error.getSqlState() or "").startswith(DATA_EXCEPTION):
+        return True
+    return error is not None and _is_bad_value(error.__cause__)
+
+
 def run_step(
     rows: DataFrame, batches: DataFrame, step: Step | AnsweringStep, scratch: Scratch
 ) -> tuple[DataFrame | None, DataFrame]:

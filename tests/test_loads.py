@@ -99,6 +99,15 @@ def test_a_storage_fault_ends_the_run_and_blames_no_batch(db):
     assert db.read("batch_log").isEmpty()
 
 
+def test_a_bad_value_that_reads_like_a_storage_fault_fails_only_its_batch(db):
+    set_up_job(db, SOURCE, *BATCHED)
+    # An error text delivered in place of a number, made up for the test.
+    amount = F.expr("int(if(amount < 0, 'No space left on device', string(amount)) || substr(string(amount), 9))")
+    run = load_pending(db, Load("source", "final", step=lambda rows: rows.withColumn("amount", amount)), NOW)
+    assert (run.status, run.batches.failed_batches) == ("PARTIAL_SUCCESS", 1)
+    assert values(db.read("final"), ITEM, "amount") == GOOD_ROWS
+
+
 def test_an_answering_step_is_told_about_every_batch_and_words_its_result(db):
     set_up_job(db, SOURCE, *BATCHED, entry("gone", batch_no=5), entry("gone", batch_no=5))
 
