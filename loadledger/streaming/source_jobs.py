@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -100,9 +100,12 @@ def audited_load(
     audits.create(db, schema, shown=f"*, if(error_count > 0, '{COMPLETED_WITH_ERRORS}', '{SUCCESS}') AS run_status")
 
     def apply(db: Database, rows: DataFrame, portion: int) -> None:
-        judged = judge_rows(rows, rules).withColumn("load_ts", F.lit(clock(now)))
-        loaded = store_batch(db, target, accepted(judged, reason), portion)
-        rejected = store_batch(db, quarantine, refused(judged, reason), portion)
+        judged, seen = judge_rows(rows, rules).withColumn("load_ts", F.lit(clock(now))), Observation()
+        counted = judged.observe(seen, F.count(reason).alias("refused"))
+        loaded = store_batch(db, target, accepted(counted, reason), portion)
+        # A portion is read a second time only if it has rows for the quarantine.
+        failing = refused(judged, reason) if seen.get["refused"] else judged.limit(0)
+        rejected = store_batch(db, quarantine, failing, portion)
         # Counting what was stored proves that it arrived, and reads only the few columns that the audit needs.
         audits.add(db, count(loaded.unionByName(rejected, allowMissingColumns=True), portion), portion)
 

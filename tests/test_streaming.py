@@ -65,6 +65,23 @@ def test_source_jobs_ignore_order_portions_and_stops(spark, db, awkward_folder,
         assert_matches_sql(stored, awkward_folder, "SELECT * FROM source_records")
 
 
+@pytest.mark.parametrize("amount, reads, rejected", [(2, 1, []), (-2, 2, [-2])])
+def test_a_portion_without_bad_rows_is_read_once(spark, db, tmp_path, amount, reads, rejected):
+    rows, rows_read = source_of(spark, ("a", 1), ("b", amount)), spark.sparkContext.accumulator(0)
+    rows.write.parquet(f"{tmp_path}/inbox")
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    stream = file_stream(spark, f"{tmp_path}/inbox", rows.schema).mapInArrow(count_rows, rows.schema)
+    job = source_jobs.audited_load(db, stream, "target", "quarantine", "audit", {"negative": "amount < 0"})
+    drain(job, f"{tmp_path}/progress")
+    assert (rows_read.value, values(db.read("quarantine"), "amount")) == (2 * reads, rejected)
+    assert values(db.read("audit"), ITEM, "source_count", "error_count") == [("a", 1, 0), ("b", 1, len(rejected))]
+
+
 @pytest.mark.parametrize("name", LEDGER_JOBS)
 def test_ledger_jobs_ignore_order_portions_and_stops(spark, db, awkward_folder, tmp_path, name):
     rows, backup = shuffled(awkward_folder / f"{FEED}.parquet"), tables(spark, str(awkward_folder)).read(BACKUP)
