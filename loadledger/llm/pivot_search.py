@@ -5,7 +5,8 @@ By the triangle inequality, |d(q, p) - d(x, p)| is a lower bound on d(q, x) for
 order of that bound until none of the rest can enter the result.
 
 Queries and candidates are each dealt into blocks of bounded size, and every pair of blocks is one group of work.
-Neither side is broadcast, and a group returns only k rows per query.
+Neither side is broadcast, and a group returns only k rows per query. A vector is shuffled once for each block of the
+other side, so blocks are as large as a task's memory allows.
 """
 
 import numpy as np
@@ -15,12 +16,14 @@ from pyspark.sql import functions as F
 
 from loadledger.llm import ragged
 from loadledger.llm.workers import ship_library
-from loadledger.scratch import checkpoint
+from loadledger.scratch import checkpoint, measure
 
 # Below this squared length, every partial sum of an inner product fits a long.
 LONGEST_SQUARED = 2.0**63 * (1 - 1e-9)
 # Allows for the rounding of single-precision distances, as a share of the squared lengths.
 SLACK = 1e-5
+# A block holds about this many numbers: the components of its vectors and their distances to the pivots.
+BLOCK_NUMBERS = 3 << 20
 
 
 def quantize(vector: Column | str, scale: int) -> Column:
@@ -34,7 +37,7 @@ def quantize(vector: Column | str, scale: int) -> Column:
 
 
 def top_k(
-    queries: DataFrame, candidates: DataFrame, k: int = 10, pivots: int = 32, block_size: int = 4096
+    queries: DataFrame, candidates: DataFrame, k: int = 10, pivots: int = 32, block_size: int | None = None
 ) -> DataFrame:
     """Each query's k candidates of highest inner product: `query_id`, `rank` from 1, `vec_id` and `score`.
 
@@ -42,13 +45,15 @@ def top_k(
     are fewer than k, and breaks ties by the smaller id. A shorter vector is filled up with zeros. A row takes no part
     if its id, its vector or a component is null, or if it is so long that a score could overflow. Repeated rows count
     once, and queries that share an id share one list of results.
+
+    `block_size`, the number of vectors in a block, has no effect on results. By default it follows their dimension.
     """
-    if min(k, pivots, block_size) < 1:
+    if min(k, pivots) < 1 or (block_size is not None and block_size < 1):
         raise ValueError("k, pivots and block_size must be positive")
     spark = queries.sparkSession
     ship_library(spark)
     queries, candidates = _usable(queries), _usable(candidates)
-    rows, columns = (side.count() // block_size + 1 for side in (queries, candidates))
+    rows, columns = count_blocks(queries, candidates, pivots, block_size)
     asking = _deal(queries, "row", rows, "column", columns).withColumn("is_query", F.lit(True))
     asked = _deal(candidates, "column", columns, "row", rows).withColumn("is_query", F.lit(False))
 
@@ -63,6 +68,15 @@ def top_k(
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def count_blocks(queries: DataFrame, candidates: DataFrame, pivots: int, block_size: int | None) -> tuple[int, int]:
+    """How many blocks each side needs. If their pairs would leave cores idle, the candidates are cut finer."""
+    sides = [measure(side, F.count("*"), F.max(F.size("vector"))) for side in (queries, candidates)]
+    dimension = max(longest or 0 for _, longest in sides)
+    size = block_size or max(BLOCK_NUMBERS // (dimension + pivots), 1)
+    rows, columns = (count // size + 1 for count, _ in sides)
+    return rows, max(columns, queries.sparkSession.sparkContext.defaultParallelism // rows)
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     vectors = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     squared = F.aggregate("vector", F.lit(0.0), lambda total, each: total + each.cast("double") * each)

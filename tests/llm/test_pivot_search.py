@@ -33,6 +33,16 @@ def test_quantizing_and_fewer_candidates_than_k(spark):
     assert sorted(map(tuple, pivot_search.top_k(vectors, vectors).collect())) == [(0, 1, 1, 1984), (1, 1, 0, 1984)]
 
 
+def test_blocks_hold_fewer_vectors_the_longer_these_are(spark, monkeypatch):
+    monkeypatch.setattr(pivot_search, "BLOCK_NUMBERS", 10_000)
+
+    def query_blocks(dimension):
+        vectors = spark.range(999).selectExpr("id AS vec_id", f"array_repeat(id, {dimension}) AS vector")
+        return pivot_search.count_blocks(vectors, vectors, pivots=4, block_size=None)[0]
+
+    assert [query_blocks(dimension) for dimension in (6, 96, 996)] == [1, 10, 100]
+
+
 def test_clustered_candidates_are_mostly_eliminated():
     draw = np.random.default_rng(1)
     vectors = np.repeat(draw.integers(-60, 60, (25, 32)), 80, axis=0) + draw.integers(-3, 4, (2000, 32))
