@@ -60,10 +60,11 @@ def top_k(
     def search(group: pa.Table) -> pa.Table:
         return _search_group(group, k, pivots)
 
-    # The groups are small for the work that they take, so their number sets the partitions rather than their size.
-    partitions = min(4 * rows * columns, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    groups = asking.unionByName(asked).repartition(partitions, "row", "column").groupBy("row", "column")
-    found = groups.applyInArrow(search, "query_id long, vec_id long, score long")
+    # The groups are few and take equally long, so they are dealt to the tasks in turn. Hashing would leave some idle.
+    tasks = min(rows * columns, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    task = ((F.col("row").cast("long") * columns + F.col("column")) % tasks).cast("int")
+    dealt = asking.unionByName(asked).withColumn("task", task).repartitionById(tasks, "task")
+    found = dealt.groupBy("task", "row", "column").applyInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
