@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from loadledger.llm import parcels, ragged, storage
 from loadledger.llm.columns import or_empty
-from loadledger.llm.workers import ship_library, text_portions
+from loadledger.llm.workers import make_room, ship_library, text_portions
 from loadledger.scratch import Scratch
 
 BLOCK_BYTES = 12 << 20
@@ -34,6 +34,7 @@ class Block:
     @classmethod
     def split(cls, keys: pa.StructArray, texts: pa.Array) -> Self:
         """Lower-case A to Z and split at ASCII white space. Frequent words get the indexes that are short to store."""
+        make_room()
         parts = pc.ascii_split_whitespace(pc.ascii_lower(texts))
         is_word = pc.binary_length(parts.flatten()).to_numpy() > 0
         coded = parts.flatten().filter(is_word).cast(pa.binary()).dictionary_encode()
@@ -45,6 +46,7 @@ class Block:
     @classmethod
     def load(cls, path: str) -> Self:
         """Read a block that was saved."""
+        make_room()
         arrays = storage.load_arrays(path)
         tokens = parcels.unpack(arrays["tokens"]).astype(np.int32)
         return cls(arrays["keys"], arrays["sizes"].to_numpy(), tokens, arrays["words"])

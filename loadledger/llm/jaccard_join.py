@@ -26,6 +26,7 @@ from loadledger.llm import parcels, ragged
 from loadledger.llm.blocks import Block, Corpus, workspace
 from loadledger.llm.columns import unused_name
 from loadledger.llm.set_index import SetIndex, Sets
+from loadledger.llm.workers import release_memory
 from loadledger.operators.graph import components
 from loadledger.operators.keyed import greatest_per_key, join_lookup
 from loadledger.scratch import Scratch, checkpoint
@@ -109,6 +110,7 @@ def _shingle(block: Block, n: int) -> _Shingles:
     for offset in range(n):
         hashes = ragged.scramble(hashes + words.take(starts + offset, mode="clip") * (offset < lengths))
     del words, starts, lengths
+    release_memory()
     hashes, places = np.unique(hashes, return_inverse=True)
     held = np.sort(ragged.owners_of(counts) << 32 | places)
     held = held[ragged.changes(held)]
@@ -129,6 +131,7 @@ def _describe(rows: DataFrame, n: int, threshold: Fraction, scratch: Scratch) ->
         return parcels.addressed(path, counters[starts] >> COUNTER_BITS, sizes, counters=packed, counts=counts)
 
     def count(sent: pa.Table) -> pa.Table:
+        release_memory()
         sizes = sent["size"].to_numpy()
         _, counters = ragged.distinct_rows([parcels.unpack_rising(sent["counters"], sizes)])
         levels = np.log2(np.bincount(counters, parcels.unpack(sent["counts"]))).astype(np.uint8)
@@ -137,7 +140,9 @@ def _describe(rows: DataFrame, n: int, threshold: Fraction, scratch: Scratch) ->
     def describe(answers: pa.Table) -> pa.Table:
         block = Block.load(answers["block"][0].as_py())
         levels = parcels.unpack(answers.sort_by("shard")["levels"].drop_null())
-        return _describe_block(block, _shingle(block, n), levels, threshold)
+        described = _describe_block(block, _shingle(block, n), levels, threshold)
+        release_memory()
+        return described
 
     sent = corpus.map_blocks(send, parcels.schema("counters", "counts"))
     answers = sent.groupBy("shard").applyInArrow(count, parcels.schema("levels"))

@@ -6,7 +6,6 @@ is then traced back by itself. The ids are the same as if the text had been enco
 """
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +17,21 @@ from sentencepiece import SentencePieceProcessor
 from loadledger.llm import ragged
 from loadledger.llm.columns import or_empty, unused_name
 from loadledger.llm.piece_lattice import BLANK, Chunk, Lattice, choose_states
-from loadledger.llm.workers import PORTION_BYTES, extend_rows, portions, read_tokenizer_file, ship_library
+from loadledger.llm.workers import (
+    PORTION_BYTES,
+    extend_rows,
+    kept_between_tasks,
+    portions,
+    read_tokenizer_file,
+    ship_library,
+)
 from loadledger.operators.keyed import join_lookup
 
 IDS_AT_A_TIME = 1 << 18
 CHUNK = pa.struct({"text": pa.string(), "is_first": pa.bool_(), "is_last": pa.bool_()})
 
 
-@lru_cache(maxsize=1)
+@kept_between_tasks
 def _lattice(model: bytes) -> Lattice:
     return Lattice(model)
 
@@ -137,7 +143,7 @@ class _Speller:
         return pa.array([str(data[start:end], "utf-8", "replace") for start, end in zip(starts, ends)], pa.string())
 
 
-@lru_cache(maxsize=1)
+@kept_between_tasks
 def _speller(model: bytes) -> _Speller:
     return _Speller(model)
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from loadledger.llm import ragged
 from loadledger.llm.columns import let, or_empty, triple_hashes, words_of
-from loadledger.llm.workers import map_texts, ship_library, text_portions
+from loadledger.llm.workers import make_room, map_texts, release_memory, ship_library, text_portions
 from loadledger.scratch import Scratch
 
 AFFIX_BYTES = range(4, 9)
@@ -151,21 +151,28 @@ def _without_copies(texts: DataFrame) -> DataFrame:
 def _screen_features(sample: DataFrame, toxic: int, unlabelled: int, prior: float, most: int) -> np.ndarray:
     """The features whose weight would lower the risk most surely: by the mean of that gain over its standard error."""
 
-    def tally_portion(rows: pa.RecordBatch) -> pa.Table:
+    def tally_portion(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         words = Words(rows["text"])
         own = words.features()
         coded = pa.array(own.ravel()).dictionary_encode()
         texts, places, values = words.values(coded.indices.to_numpy().reshape(own.shape), len(coded.dictionary))
         gains = values * np.where(rows["is_toxic"], 2 * prior / toxic, -1 / unlabelled)[texts]
-        gain, noise = np.bincount(places, gains), np.bincount(places, np.square(gains))
-        return pa.table({"feature": coded.dictionary, "gain": gain.astype(float), "noise": noise.astype(float)})
+        gain, noise = (np.bincount(places, each).astype(np.float32) for each in (gains, np.square(gains)))
+        return coded.dictionary.to_numpy(), gain, noise
+
+    def tally_together(rows: pa.RecordBatch) -> pa.RecordBatch:
+        make_room()
+        parts = (tally_portion(rows[part]) for part in text_portions(rows["text"], SCREENING_BYTES))
+        features, gain, noise = map(np.concatenate, zip(*parts))
+        release_memory()
+        order = np.argsort(features)
+        starts = np.flatnonzero(ragged.changes(features[order]))
+        gain, noise = (np.add.reduceat(each[order], starts) for each in (gain, noise))
+        return pa.record_batch({"feature": features[order[starts]], "gain": gain, "noise": noise})
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[part] for batch in batches for part in text_portions(batch["text"], 8 * SCREENING_BYTES)):
-            parts = pa.concat_tables(tally_portion(rows[part]) for part in text_portions(rows["text"], SCREENING_BYTES))
-            features, places = np.unique(parts["feature"], return_inverse=True)
-            totals = {name: np.bincount(places, parts[name]).astype(np.float32) for name in ("gain", "noise")}
-            yield pa.record_batch({"feature": features} | totals)
+        for batch in batches:
+            yield from (tally_together(batch[part]) for part in text_portions(batch["text"], 8 * SCREENING_BYTES))
 
     tallies = sample.select("is_toxic", "text").mapInArrow(tally, "feature long, gain float, noise float")
     totals = tallies.groupBy("feature").agg(F.try_divide(F.sum("gain"), F.sqrt(F.sum("noise"))).alias("sureness"))

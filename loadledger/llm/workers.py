@@ -1,9 +1,13 @@
 """Running this package's numpy and Arrow code inside Spark tasks, in portions of bounded size."""
 
+import ctypes
+import gc
 import io
 import os
+import sys
 import zipfile
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 from weakref import WeakSet
@@ -24,6 +28,31 @@ from loadledger.scratch import Scratch
 PORTION_BYTES = 1 << 21
 
 _supplied: WeakSet[SparkContext] = WeakSet()
+_model_builders: list[Callable] = []
+# Only the GNU C library has this call, which hands the free parts of its heap back to the system.
+_trim_heap = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
+
+
+def kept_between_tasks(build: Callable) -> Callable:
+    """Let a worker keep the model that it built last, until it calls `make_room`."""
+    _model_builders.append(lru_cache(maxsize=1)(build))
+    return _model_builders[-1]
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. Spark reuses its workers, which would otherwise stay at their peak size."""
+    pa.default_memory_pool().release_unused()
+    if _trim_heap:
+        _trim_heap(0)
+
+
+def make_room() -> None:
+    """Before work that needs no kept model, drop those that earlier jobs have left in this worker."""
+    for builder in _model_builders:
+        if builder.cache_info().currsize:
+            builder.cache_clear()
+            gc.collect()
+    release_memory()
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -68,6 +97,7 @@ def map_texts(
     """One value per text, from a function that is given about `size` bytes of texts at a time. Null is empty."""
 
     def apply(texts: pa.Array) -> pa.Array:
+        release_memory()
         return pa.concat_arrays([function(texts[portion]) for portion in text_portions(texts, size)])
 
     return F.arrow_udf(apply, result_type)(or_empty(text))
@@ -89,7 +119,7 @@ def extend_rows(
             sizes = values.value_lengths() if pa.types.is_nested(values.type) else pc.binary_length(values)
             for part in (batch[portion] for portion in portions(sizes.fill_null(0).to_numpy(), PORTION_BYTES)):
                 yield pa.record_batch(part.columns + function(part.column(place)), part.schema.names + added.names)
-            pa.default_memory_pool().release_unused()
+                release_memory()
 
     # `mapInArrow` can't take names with dots, so the columns go in by number.
     numbered = rows.toDF(*[f"column{number}" for number in range(len(rows.columns))])
