@@ -6,11 +6,11 @@ they keep turning up in the same step, batch and hour and don't have different c
 no word in common. Likeness is the cosine of TF-IDF vectors, and a cause is all that is connected by it.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadledger.operators import graph
-from loadledger.operators.keyed import join_lookup, union_all
+from loadledger.operators.keyed import greatest_per_key, join_lookup, union_all
 from loadledger.scratch import Scratch, checkpoint
 
 STACK_FRAME = r'(?mi)^[ \t]+(at |file ").*$'
@@ -23,6 +23,8 @@ VALUE_LIKE = r"[0-9_/\\=]"
 LEAST_LIKENESS = 0.6
 # Two rare errors may meet once or twice by chance.
 FEWEST_MEETINGS = 3
+# Upper bounds are raised by this factor, so that rounding can't rule out a pair that is just alike enough.
+ROUNDING_MARGIN = 1 + 1e-9
 
 
 def wording(message: Column | str) -> Column:
@@ -50,7 +52,7 @@ def cluster_errors(ledger: DataFrame) -> DataFrame:
     )
     wordings = checkpoint(sightings.groupBy("node", "wording").agg(F.sum("rows").alias("rows")))
     with Scratch(ledger.sparkSession) as scratch:
-        families = graph.components(_links(scratch.stage(_weighted_features(sightings, wordings)), wordings))
+        families = _families(scratch.stage(_weighted_features(sightings, wordings)), wordings, scratch)
 
     members = wordings.join(families, "node", "left").withColumn("family", F.coalesce("component", "node"))
     name = F.trim(F.concat_ws(" ", "wording.codes", "wording.words"))
@@ -84,9 +86,65 @@ def _weighted_features(sightings: DataFrame, wordings: DataFrame) -> DataFrame:
     return join_lookup(features.drop("rows"), facts, ["kind", "feature"])
 
 
-def _links(features: DataFrame, wordings: DataFrame) -> DataFrame:
-    """The wordings that are alike. Each is compared only with the leaders of its features, never with all holders."""
-    candidates = features.where("node != leader").select("node", "kind", F.col("leader").alias("other")).distinct()
+def _families(features: DataFrame, wordings: DataFrame, scratch: Scratch) -> DataFrame:
+    """The `component` of each wording that is like another, just as if all pairs had been compared.
+
+    First each wording meets the leaders of its features, which connects most of any large family. Then the wordings
+    outside a feature's largest family meet its other holders, so no link between two families is missed.
+    """
+    with_leaders = features.where("node != leader").select("node", "kind", F.col("leader").alias("other")).distinct()
+    families = graph.components(_links(with_leaders, features, wordings))
+
+    holders = join_lookup(_prefixes(features, wordings), families, "node", "left")
+    holders = scratch.stage(holders.withColumn("component", F.coalesce("component", "node")))
+    more, count = scratch.stage_counted(_links(_unconnected_pairs(holders, scratch), features, wordings))
+    known = families.selectExpr("node AS src", "component AS dst")
+    return graph.components(known.unionByName(more)) if count else families
+
+
+def _prefixes(features: DataFrame, wordings: DataFrame) -> DataFrame:
+    """The features of each wording that could be the rarest one it shares with a wording like it.
+
+    Such a pair shares at most the features that are no rarer, whose weights add up to `reach`, and a likeness of t
+    takes at least t squared of either's whole weight. Codes are left out, as all holders of a code are like its leader.
+    """
+    coded = join_lookup(features, wordings.selectExpr("node", "wording.codes != '' AS is_coded"), "node")
+    usable = coded.where("kind = 'occasions' OR kind = 'words' AND NOT is_coded")
+    # Equally rare features make one row, so the window stays small even for an error that turns up everywhere.
+    level, total = ["node", "kind", "weight"], F.sum(F.col("weight") * F.col("count"))
+    levels, own = usable.groupBy(level).count(), Window.partitionBy("node", "kind")
+    measured = levels.withColumns(
+        {
+            "length": F.sqrt(total.over(own)),
+            "reach": total.over(own.orderBy("weight")) * ROUNDING_MARGIN,
+            "most_shared": F.sum("count").over(own.orderBy("weight")),
+        }
+    )
+    weighs_enough = F.col("reach") >= F.pow(LEAST_LIKENESS * F.col("length"), 2)
+    meets_enough = (F.col("kind") == "words") | (F.col("most_shared") >= FEWEST_MEETINGS)
+    return join_lookup(usable, measured.where(weighs_enough & meets_enough).select(*level, "length", "reach"), level)
+
+
+def _unconnected_pairs(holders: DataFrame, scratch: Scratch) -> DataFrame:
+    """The wordings of different components that hold the same feature and could be alike, the shorter one first."""
+    feature = ["kind", "feature"]
+    largest = greatest_per_key(holders.groupBy(*feature, "component").count(), feature, ["count", "component"])
+    outsiders = join_lookup(holders, largest, [*feature, "component"], "left_anti")
+    # A wording with codes meets only those without, and one without meets both sorts.
+    seekers = outsiders.selectExpr("*", "explode(if(is_coded, array(false), array(false, true))) AS meets_coded")
+    facts = F.struct("length", "node", "component", "reach")
+    met = graph.join_at_hubs(
+        holders.select(F.xxhash64(*feature, "is_coded").alias("via"), F.col("node").alias("src"), facts.alias("a")),
+        seekers.select(F.xxhash64(*feature, "meets_coded").alias("via"), "kind", facts.alias("b")),
+        scratch,
+    )
+    may_be_alike = F.least("a.reach", "b.reach") >= LEAST_LIKENESS * F.col("a.length") * F.col("b.length")
+    pairs = met.where((F.col("a.component") != F.col("b.component")) & may_be_alike)
+    return pairs.selectExpr("least(a, b).node AS node", "kind", "greatest(a, b).node AS other").distinct()
+
+
+def _links(candidates: DataFrame, features: DataFrame, wordings: DataFrame) -> DataFrame:
+    """Those of the candidates, each a `node` and an `other`, that are alike in their features of the given `kind`."""
     of_other = features.select(F.col("node").alias("other"), "kind", "feature")
     shared = join_lookup(features.join(candidates, ["node", "kind"]), of_other, of_other.columns, "left_semi")
     pairs = shared.groupBy("node", "other", "kind").agg(F.sum("weight").alias("product"), F.count("*").alias("shared"))

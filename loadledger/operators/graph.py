@@ -37,14 +37,14 @@ def shortest_paths(links: DataFrame) -> DataFrame:
         while longest == reach:
             heads = newest.where(F.col("hops") == reach).select("src", F.col("dst").alias("via"))
             tails = known.select(F.col("src").alias("via"), "dst", (F.col("hops") + reach).alias("hops"))
-            joined = _join_at_hubs(heads, tails, scratch).where(F.col("src") != F.col("dst")).drop("via")
+            joined = join_at_hubs(heads, tails, scratch).where(F.col("src") != F.col("dst")).drop("via")
             shortest = known.unionByName(joined).groupBy("src", "dst").agg(F.min("hops").alias("hops"))
             newest, longest = scratch.stage_measured(shortest.where(F.col("hops") > reach), F.max("hops"))
             known, reach = known.unionByName(newest), reach * 2
         return checkpoint(known)
 
 
-def _join_at_hubs(heads: DataFrame, tails: DataFrame, scratch: Scratch) -> DataFrame:
+def join_at_hubs(heads: DataFrame, tails: DataFrame, scratch: Scratch) -> DataFrame:
     """Join paths at their `via`. A hub makes far more rows than it reads, which Spark can't see, so it is salted."""
     salts = F.least(F.ceil(F.col("ins").cast("double") * F.col("outs") / PATHS_PER_TASK), F.col("ins"))
     degrees = count_per_key("via", ins=heads, outs=tails).select("via", salts.alias("salts"))

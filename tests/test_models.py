@@ -1,7 +1,10 @@
 """The models on held-out data, on odd rows, and against peeking at what they are to predict."""
 
 import math
+import random
+from collections import Counter
 from datetime import date, timedelta
+from itertools import combinations
 from statistics import median
 
 import pytest
@@ -131,6 +134,47 @@ def test_errors_are_grouped_by_what_the_ledger_shows(spark):
     assert sizes == {(4, 2, 8)}
 
 
+def test_an_error_in_every_batch_does_not_keep_others_apart(spark):
+    # Messages made up for the test.
+    pair, hot = ["Query timed out", "Server did not reply in time"], "Tape jammed"
+    outages = [entry("a", error_message=each, batch_no=batch) for each in pair for batch in (3, 8, 9)]
+    jams = [entry("a", error_message=hot, batch_no=batch) for batch in range(20)]
+    causes = dict(values(cluster_errors(ledger_of(spark, *outages, *jams)), "error_message", "cause"))
+    assert causes[pair[0]] == causes[pair[1]] != causes[hot]
+
+
+def test_causes_are_those_that_comparing_all_pairs_gives(spark, monkeypatch):
+    monkeypatch.setattr("loadledger.operators.graph.PATHS_PER_TASK", 16)
+    # Messages made up for the test, each with its code, words and batches.
+    chance, vocabulary, errors = random.Random(5), [a + b for a in "bcdfghjklm" for b in "aeiou"], {}
+    for _ in range(150):
+        code = chance.choice(["", "", f"ORA-{chance.randrange(100, 160)}"])
+        words, first = chance.sample(vocabulary, chance.randint(2, 6)), chance.randrange(120)
+        errors[" ".join([code, *words])] = code, words, chance.sample(range(first, first + 8), chance.randint(1, 6))
+    errors["HTTP 503 " + " ".join(vocabulary)] = "HTTP 503", vocabulary, range(128)
+    holders = {kind: Counter(each for error in errors.values() for each in error[kind]) for kind in (1, 2)}
+
+    def alike(one, other, kind, fewest):
+        shared = set(one[kind]) & set(other[kind])
+        product, *squares = (
+            sum(math.log1p(len(errors) / holders[kind][each]) ** 2 for each in features)
+            for features in (shared, one[kind], other[kind])
+        )
+        return len(shared) >= fewest and product >= 0.6 * math.sqrt(math.prod(squares))
+
+    expected = {message: {message} for message in errors}
+    for (message, one), (other_message, other) in combinations(errors.items(), 2):
+        by_wording = one[0] == other[0] and (one[0] or alike(one, other, kind=1, fewest=1))
+        if by_wording or (not (one[0] and other[0]) and alike(one, other, kind=2, fewest=3)):
+            family = expected[message] | expected[other_message]
+            expected |= dict.fromkeys(family, family)
+
+    rows = [entry("a", error_message=each, batch_no=batch) for each, error in errors.items() for batch in error[2]]
+    causes = dict(values(cluster_errors(ledger_of(spark, *rows)), "error_message", "cause"))
+    assert {each: {other for other in causes if causes[other] == causes[each]} for each in causes} == expected
+    assert 20 < len(set(causes.values())) < 130
+
+
 def test_every_error_of_the_sample_ledger_gets_one_of_few_causes(spark):
     folder = str(data_folder("sf0.01"))
     found = predictions.cluster_error_messages(spark, folder)
