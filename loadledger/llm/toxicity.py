@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadledger.llm import ragged
-from loadledger.llm.columns import let, or_empty, triple_hashes, words_of
+from loadledger.llm.columns import or_empty
 from loadledger.llm.workers import make_room, map_texts, release_memory, ship_library, text_portions
 from loadledger.scratch import Scratch
 
@@ -142,10 +142,9 @@ def _draw(ids: DataFrame, most: int, is_toxic: bool) -> DataFrame:
 
 
 def _without_copies(texts: DataFrame) -> DataFrame:
-    """One text per id, and one per least hash of three words, which near copies mostly share."""
+    """One text per id, and each text once among the toxic and once among the unlabelled, with a `digest` of it."""
     single = texts.groupBy("is_toxic", "doc_id").agg(F.min("text").alias("text"))
-    family = F.coalesce(F.array_min(let(words_of("text"), triple_hashes)), F.xxhash64("text"))
-    return single.groupBy("is_toxic", family.alias("family")).agg(F.min_by("text", "doc_id").alias("text"))
+    return single.select("is_toxic", "text").distinct().withColumn("digest", F.xxhash64("text"))
 
 
 def _screen_features(sample: DataFrame, toxic: int, unlabelled: int, prior: float, most: int) -> np.ndarray:
@@ -201,8 +200,8 @@ class Examples:
             return ragged.to_lists(cells, np.bincount(rows, minlength=len(texts)))
 
         cells = map_texts("text", describe, "array<struct<place: long, value: double>>", SCREENING_BYTES)
-        table = sample.select("is_toxic", "family", cells.alias("cells")).toArrow()
-        table = table.sort_by([("is_toxic", "ascending"), ("family", "ascending")])
+        table = sample.select("is_toxic", "digest", cells.alias("cells")).toArrow()
+        table = table.sort_by([("is_toxic", "ascending"), ("digest", "ascending")])
         described = table["cells"].combine_chunks()
         places, values = (each.to_numpy() for each in described.flatten().flatten())
         rows = ragged.owners_of(described.value_lengths().to_numpy())

@@ -41,6 +41,20 @@ def test_odd_rows_get_low_scores(spark, model):
     assert all(0 <= row.score < 0.3 for row in result)
 
 
+def test_texts_that_share_a_passage_are_all_learnt_from_and_copies_once(spark, monkeypatch):
+    fitted, fit = [], toxicity.minimize_risk
+
+    def note_and_fit(examples, *settings):
+        fitted.extend(examples.is_toxic.tolist())
+        return fit(examples, *settings)
+
+    monkeypatch.setattr(toxicity, "minimize_risk", note_and_fit)
+    texts = [f"{(insulting if seed < 40 else prose)(seed, 100)} {prose(999, 40)}" for seed in range(200)]
+    docs = documents(spark, list(enumerate(texts * 2)))
+    toxicity.train(docs, docs.where("doc_id % 200 < 40"), prior=0.2)
+    assert Counter(fitted) == {True: 40, False: 200}
+
+
 def test_without_toxic_examples_nothing_is_toxic(spark):
     docs = documents(spark, odd_rows())
     assert {row.score for row in toxicity.train(docs, docs.limit(0), prior=0.1).score(docs).collect()} == {0.0}
