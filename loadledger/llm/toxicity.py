@@ -109,14 +109,13 @@ def train(
     prior: float,
     most_toxic: int = 4000,
     most_unlabelled: int = 12000,
-    most_features: int = 2048,
     sparsity: float = 2e-5,
 ) -> ToxicityModel:
     """Learn from the documents whose `doc_id` is in `toxic_ids`, given that a share `prior` of all of them is toxic.
 
     The model is fitted to at most `most_toxic` of those and `most_unlabelled` of all documents, chosen by a hash of
-    their id, and to the `most_features` features that best tell the two apart. Copies of a text count once, and rows
-    without an id aren't learnt from. Without toxic examples, or with a prior of 0, every text scores 0.
+    their id, and to every feature that speaks for toxicity there, however many do. Copies of a text count once, and
+    rows without an id aren't learnt from. Without toxic examples, or with a prior of 0, every text scores 0.
     """
     if not 0 <= prior <= 1:
         raise ValueError("The prior must be between 0 and 1")
@@ -130,7 +129,7 @@ def train(
         sample, (toxic, unlabelled) = scratch.stage_measured(_without_copies(texts), sizes)
         if not (toxic and unlabelled and prior):
             return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -np.inf)
-        features = _screen_features(sample, toxic, unlabelled, prior, most_features)
+        features = _screen_features(sample, toxic, unlabelled, prior)
         examples = Examples.of(sample, features)
     weights, bias = minimize_risk(examples, prior, sparsity)
     return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
@@ -147,36 +146,33 @@ def _without_copies(texts: DataFrame) -> DataFrame:
     return single.select("is_toxic", "text").distinct().withColumn("digest", F.xxhash64("text"))
 
 
-def _screen_features(sample: DataFrame, toxic: int, unlabelled: int, prior: float, most: int) -> np.ndarray:
-    """The features whose weight would lower the risk most surely: by the mean of that gain over its standard error."""
+def _screen_features(sample: DataFrame, toxic: int, unlabelled: int, prior: float) -> np.ndarray:
+    """All features with a `gain`: a weight on them would lower the risk. The fit then decides which of them count."""
 
-    def tally_portion(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def tally_portion(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         words = Words(rows["text"])
         own = words.features()
         coded = pa.array(own.ravel()).dictionary_encode()
         texts, places, values = words.values(coded.indices.to_numpy().reshape(own.shape), len(coded.dictionary))
         gains = values * np.where(rows["is_toxic"], 2 * prior / toxic, -1 / unlabelled)[texts]
-        gain, noise = (np.bincount(places, each).astype(np.float32) for each in (gains, np.square(gains)))
-        return coded.dictionary.to_numpy(), gain, noise
+        return coded.dictionary.to_numpy(), np.bincount(places, gains).astype(np.float32)
 
     def tally_together(rows: pa.RecordBatch) -> pa.RecordBatch:
         make_room()
         parts = (tally_portion(rows[part]) for part in text_portions(rows["text"], SCREENING_BYTES))
-        features, gain, noise = map(np.concatenate, zip(*parts))
+        features, gain = map(np.concatenate, zip(*parts))
         release_memory()
         order = np.argsort(features)
         starts = np.flatnonzero(ragged.changes(features[order]))
-        gain, noise = (np.add.reduceat(each[order], starts) for each in (gain, noise))
-        return pa.record_batch({"feature": features[order[starts]], "gain": gain, "noise": noise})
+        return pa.record_batch({"feature": features[order[starts]], "gain": np.add.reduceat(gain[order], starts)})
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from (tally_together(batch[part]) for part in text_portions(batch["text"], 8 * SCREENING_BYTES))
 
-    tallies = sample.select("is_toxic", "text").mapInArrow(tally, "feature long, gain float, noise float")
-    totals = tallies.groupBy("feature").agg(F.try_divide(F.sum("gain"), F.sqrt(F.sum("noise"))).alias("sureness"))
-    best = totals.where("sureness > 0").orderBy(F.round("sureness", 4).desc(), "feature").limit(most)
-    return np.sort(np.array([row.feature for row in best.collect()], np.int64))
+    tallies = sample.select("is_toxic", "text").mapInArrow(tally, "feature long, gain float")
+    gaining = tallies.groupBy("feature").agg(F.sum("gain").alias("gain")).where("gain > 0")
+    return np.sort(gaining.select("feature").toArrow()["feature"].to_numpy())
 
 
 @dataclass(frozen=True)

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -55,6 +56,17 @@ def test_texts_that_share_a_passage_are_all_learnt_from_and_copies_once(spark, m
     assert Counter(fitted) == {True: 40, False: 200}
 
 
+def test_every_term_of_a_large_lexicon_is_learnt(spark):
+    # Insults made up for the test, with 4,400 features between them.
+    lexicon = ["".join(random.Random(seed).choices(ascii_lowercase, k=10)) for seed in range(400)]
+    toxic = [prose(seed, 30) + f" {term}" * 3 for seed, term in enumerate(lexicon * 4)]
+    clean = [prose(seed, 30) for seed in range(2000, 7200)]
+    docs = documents(spark, list(enumerate(toxic[400:] + clean[400:])))
+    model = toxicity.train(docs, docs.where("doc_id < 1200"), prior=0.2)
+    kept = model.keep_clean(documents(spark, list(enumerate(toxic[:400] + clean[:400]))), threshold=0.3).collect()
+    assert Counter(row.text in clean for row in kept) == {True: 400}
+
+
 def test_without_toxic_examples_nothing_is_toxic(spark):
     docs = documents(spark, odd_rows())
     assert {row.score for row in toxicity.train(docs, docs.limit(0), prior=0.1).score(docs).collect()} == {0.0}
