@@ -26,12 +26,14 @@ class Lookup:
 
     Spark knows the true size of stored rows, so it broadcasts a small lookup before it has shuffled anything. Of a
     larger one, a Bloom filter is broadcast, and only the rows that pass it go on to the exact join. For a huge one all
-    rows do, with hot keys split as `join_lookup` describes.
+    rows do, with hot keys split as `join_lookup` describes. So they do for one that isn't `selective`: it is known to
+    match much of the table, which a filter would let through anyway.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     size: int
+    selective: bool = True
 
     @classmethod
     def stage(cls, scratch: Scratch, rows: DataFrame, keys: Sequence[str]) -> Self:
@@ -57,7 +59,7 @@ class Lookup:
 
     def _split(self, table: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows that may have one of the keys, and those that certainly don't."""
-        if self.size not in FILTERED_SIZES:
+        if self.size not in FILTERED_SIZES or not self.selective:
             return table, table.limit(0)
         # Equal numbers of different types hash differently, so both sides hash the lookup's types.
         digest = F.xxhash64(*[F.col(key).try_cast(self.rows.schema[key].dataType) for key in self.keys])

@@ -14,6 +14,7 @@ from loadledger.functions.states import (
     SKIPPED,
     STAGING,
     SUCCESS,
+    holds,
     is_pending,
     is_queued,
 )
@@ -41,6 +42,7 @@ from loadledger.plans.steps import blame
 from loadledger.plans.targets import check_kind, clear_load, column_problem, prepare_target
 from loadledger.schemas import ITEM
 from loadledger.scratch import Scratch, measure
+from loadledger.session import tuned_for_loading
 from loadledger.sources.database import Database
 from loadledger.sources.table import PARTITION, Table, gather_partitions, gathered, of_matching
 
@@ -198,12 +200,12 @@ def _register_and_load(db: Database, load: Load, source: DataFrame, now: datetim
     """The source's items are counted once, and that count serves registration, batching and the audit trail alike."""
     ledger, target = create_ledger(db), db.table(load.target)
     set_aside = set_aside_rows(db, source)
-    last_id, last_batch, touched = _look_over(ledger, target)
+    entries, last_id, last_batch, touched = _look_over(ledger, target)
 
     def started(rows: DataFrame) -> DataFrame:
         return transitions.start(rows, is_queued(), now, load.step_name)
 
-    with Scratch(db.spark) as scratch:
+    with tuned_for_loading(db.spark), Scratch(db.spark) as scratch:
         planned = fill_batches(scratch.stage(open_items(source, ledger.read())), load.batch_size, after=last_batch)
         planned, (size, new_items) = scratch.stage_measures(planned, F.count("*"), F.count_if("is_new"))
         if touched:
@@ -212,17 +214,21 @@ def _register_and_load(db: Database, load: Load, source: DataFrame, now: datetim
         if new_items:
             new = planned.where("is_new").select((F.col("position") + last_id + 1).alias("audit_id"), ITEM, "batch_no")
             touched |= ledger.append_locating(started(make_pending_rows(new, now, create_ts=now, keep=["batch_no"])))
-        processed = run_items(db, source, Lookup(planned, [ITEM], size), load.step, scratch)
+        # Only items in the ledger can be left out, so a load that outnumbers its entries takes most of the source.
+        items = Lookup(planned, [ITEM], size, selective=size < entries)
+        processed = run_items(db, source, items, load.step, scratch)
         run = _complete(db, load, processed, touched, scratch, now)
     return replace(run, registration=Registration(SUCCESS, new_items, set_aside))
 
 
-def _look_over(ledger: Table, target: Table) -> tuple[int, int, set]:
-    """The last audit id, the last batch number in either table, and the ledger's partitions with pending rows."""
+def _look_over(ledger: Table, target: Table) -> tuple[int, int, int, set]:
+    """The ledger's size and last audit id, the last batch in either table, and the partitions with pending rows."""
     facts = ledger.read().select("audit_id", "batch_no", "processed_flag", ledger.partition_name())
-    last_id, last_batch, pending = measure(facts, F.max("audit_id"), F.max("batch_no"), gather_partitions(is_pending()))
+    entries, last_id, last_batch, pending = measure(
+        facts, F.count("*"), F.max("audit_id"), F.max("batch_no"), gather_partitions(is_pending())
+    )
     used = last_batch, target.greatest("batch_no") if target.exists() else None
-    return last_id or 0, max((number for number in used if number is not None), default=0), gathered(pending)
+    return entries, last_id or 0, max((number for number in used if number is not None), default=0), gathered(pending)
 
 
 def _resume(db: Database, load: Load, source: DataFrame, now: datetime) -> Run:
@@ -261,45 +267,55 @@ def _deliver(
 ) -> tuple[DataFrame | None, DataFrame]:
     """Store the step's output in the target. Returns it, and each item's source_count and target_count."""
     target = db.table(load.target)
-    tallies = _tally_items(processed, target if load.kind == PERMANENT and target.exists() else None)
-    is_stale = F.col("is_stale")
-    tallies, (size, stale) = scratch.stage_measures(tallies, F.count_if(is_stale), gather_partitions(is_stale))
-    counts = tallies.where("is_first")
+    if load.kind == PERMANENT and target.exists():
+        return _replace_items(db, target, processed, scratch, now)
     if load.kind == STAGING:
         write_rows(db, load.target, STAGING, processed.rows, now)
-        return target.read() if target.exists() else None, counts
+    elif processed.rows is not None:
+        rows = prepare_target(db, target, PERMANENT, processed.rows, now, load.batch_size)
+        target.append(rows, target.needs_gathering("batch_no", processed.results))
+    # The target holds nothing but this run's rows, so they are counted there.
+    stored = target.read() if target.exists() else None
+    return stored, scratch.stage(_tally_items(replace(processed, rows=stored), None))
+
+
+def _replace_items(
+    db: Database, target: Table, processed: Processed, scratch: Scratch, now: datetime
+) -> tuple[DataFrame | None, DataFrame]:
+    """Like `_deliver`, for a permanent target that may hold earlier rows of the items."""
+    tallies, is_stale = _tally_items(processed, target), F.col("is_stale")
+    tallies, (size, stale) = scratch.stage_measures(tallies, F.count_if(is_stale), gather_partitions(is_stale))
+    counts = tallies.where(~is_stale)
     if processed.rows is None:
         return None, counts
     rows = prepare_target(db, target, PERMANENT, processed.rows, now)
     if processed.totals.successful_batches:
-        target.replace_within(gathered(stale), Lookup(tallies.where("is_stale"), [ITEM], size), rows)
+        gather = target.needs_gathering("batch_no", processed.results)
+        target.replace_within(gathered(stale), Lookup(tallies.where(is_stale), [ITEM], size), rows, gather)
     return rows, counts
 
 
 def _tally_items(processed: Processed, target: Table | None) -> DataFrame:
-    """The counts that each item will have, once for every partition in which it has earlier rows that must go.
+    """The counts that each item will have, and a row that `is_stale` for every partition with rows of it that must go.
 
     This is the run's only pass over the whole target, and it reads just the item and the batch. An item keeps its
-    earlier rows if its batch failed or the source has none for it.
+    earlier rows if its batch failed or the source has none for it. The aggregates are plain numbers, because Spark
+    would sort all the rows to collect a set per item.
     """
-    items, replaces = processed.items, processed.succeeded & (F.col("source_count") > 0)
-    parts = items.rows.select(ITEM, "source_count", replaces.alias("replaces"))
-    parts = parts.withColumns({"is_old": F.lit(None).cast("boolean"), PARTITION: F.lit(None).cast("string")})
+    items, replaces = processed.items, holds(processed.succeeded & (F.col("source_count") > 0))
+    staying = {"is_stale": F.lit(False), PARTITION: F.lit(None).cast("string")}
+    parts = items.rows.select(ITEM, "source_count")
     if processed.rows is not None:
-        parts = parts.unionByName(processed.rows.select(ITEM, F.lit(False).alias("is_old")), allowMissingColumns=True)
+        parts = parts.unionByName(processed.rows.select(ITEM), allowMissingColumns=True)
+    parts = parts.withColumns(staying)
     if target and items.size:
-        earlier = items.matching(target.read().select(ITEM, target.partition_name(), F.lit(True).alias("is_old")))
+        fates = Lookup(items.rows.select(ITEM, replaces.alias("is_stale")), [ITEM], items.size)
+        earlier = fates.attach_to(target.read().select(ITEM, target.partition_name()))
+        earlier = earlier.withColumn(PARTITION, F.when(F.col("is_stale"), F.col(PARTITION)))
         parts = parts.unionByName(earlier, allowMissingColumns=True)
-    kept = F.when(F.bool_or("replaces"), 0).otherwise(F.count_if("is_old"))
-    holders = F.flatten(F.collect_set(F.when(F.col("is_old"), F.array(PARTITION))))
-    per_item = parts.groupBy(ITEM).agg(
-        F.max("source_count").alias("source_count"),
-        (F.count_if(~F.col("is_old")) + kept).alias("target_count"),
-        F.when(F.bool_or("replaces"), holders).alias("stale"),
+    return parts.groupBy(ITEM, *staying).agg(
+        F.max("source_count").alias("source_count"), F.count_if(F.isnull("source_count")).alias("target_count")
     )
-    held = per_item.select("*", F.posexplode_outer("stale").alias("place", PARTITION))
-    flags = {"is_stale": F.isnotnull("place"), "is_first": F.coalesce("place", F.lit(0)) == 0}
-    return held.withColumns(flags).drop("stale", "place")
 
 
 def _consume(consumer: Consumer, rows: DataFrame) -> str | None:

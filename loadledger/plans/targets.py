@@ -67,7 +67,9 @@ def loadable(source: DataFrame) -> DataFrame:
     return source
 
 
-def prepare_target(db: Database, target: Table, kind: str, rows: DataFrame, now: datetime) -> DataFrame:
+def prepare_target(
+    db: Database, target: Table, kind: str, rows: DataFrame, now: datetime, batch_size: int | None = None
+) -> DataFrame:
     """Create the target for these rows if it is absent, and return them with the columns that a load adds.
 
     Every target has `load_ts`. A staging target also has a `processed_flag`, which its consumer sets on taking a row.
@@ -76,5 +78,5 @@ def prepare_target(db: Database, target: Table, kind: str, rows: DataFrame, now:
     flagged = "processed_flag" in target.read().columns if target.exists() else kind == STAGING
     if flagged and "processed_flag" not in map(str.lower, rows.columns):
         rows = rows.withColumn("processed_flag", F.lit(PENDING))
-    target.create(rows.schema, None if kind == STAGING else db.target_layout())
+    target.create(rows.schema, None if kind == STAGING else db.target_layout(batch_size))
     return rows

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadledger.operators.merging import ChangeColumns
-from loadledger.plans.steps import fail_batch_where
+from loadledger.plans.steps import CheckingStep, fail_batch_where
 from loadledger.schemas import BATCH_RESULTS, ITEM, JOB_CONFIG, LEDGER, LEDGER_CHANGES
 from loadledger.sources.database import CONFIG_TABLE, LEDGER_TABLE
 from loadledger.sources.folder import Sandbox, TableFolder
@@ -56,6 +56,7 @@ SCHEMAS = {
 }
 
 
+@CheckingStep
 def check_stock_levels(rows: DataFrame) -> DataFrame:
     """The job's processing step: copy the rows, but fail any batch that would take a stock level below zero."""
     message = F.format_string("Negative quantity in record %d", RECORD_KEY)

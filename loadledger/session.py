@@ -1,4 +1,7 @@
-"""The Spark session that the command line uses. The library itself works in any session."""
+"""The Spark session that the command line uses, and the settings of a load. The library works in any session."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,3 +29,23 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def tuned_for_loading(spark: SparkSession) -> Iterator[None]:
+    """Within the block, use settings that suit a load wherever the session has none of its own. No result changes."""
+    task_size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+    suited = {
+        # If each task's share of the items is this small, it is hashed, and the wide rows needn't be sorted by item.
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": task_size,
+        # A bulk item is split as soon as it outgrows a task.
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": task_size,
+    }
+    unset = [name for name in suited if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, suited[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -34,6 +34,7 @@ class Database:
         partitions: hash buckets of a table that is merged by key.
         batches_per_partition: consecutive batches that share a partition of a target.
         ids_per_partition: consecutive audit ids that share a partition, among ledger rows without a creation time.
+        items_per_partition: if an audited load's batches are small, more share a partition, up to so many items.
     """
 
     def __init__(
@@ -43,12 +44,14 @@ class Database:
         partitions: int = 32,
         batches_per_partition: int = 32,
         ids_per_partition: int = 1 << 15,
+        items_per_partition: int = 1 << 21,
     ):
         self.spark = spark
         self.name = name
         self.partitions = partitions
         self.batches_per_partition = batches_per_partition
         self.ids_per_partition = ids_per_partition
+        self.items_per_partition = items_per_partition
         self.ledger_name = LEDGER_TABLE
 
     def create(self, location: str | None = None) -> Self:
@@ -65,9 +68,10 @@ class Database:
         """The layout for a new table whose rows are merged by this key."""
         return by_key_hash(key, self.partitions)
 
-    def target_layout(self) -> Layout:
-        """The layout for a new permanent target."""
-        return by_range("batch_no", self.batches_per_partition)
+    def target_layout(self, batch_size: int | None = None) -> Layout:
+        """The layout for a new permanent target. Given the items per batch, it avoids a mass of tiny partitions."""
+        filling = self.items_per_partition // batch_size if batch_size else 0
+        return by_range("batch_no", max(self.batches_per_partition, filling))
 
     def ledger_layout(self) -> Layout:
         """The layout for a new ledger."""

@@ -113,6 +113,13 @@ class Table:
         """The names of the partitions that the rows fall in."""
         return set(self._count_by_partition(rows))
 
+    def needs_gathering(self, column: str, numbers: DataFrame) -> bool:
+        """Whether rows with these numbers in a column may fall in more partitions than a task keeps files open for."""
+        if not self._rises_with(column):
+            return True
+        (names,) = measure(numbers.select(self.partition_name()), gather_partitions())
+        return len(gathered(names)) > MOST_FILES_PER_TASK
+
     def greatest(self, column: str) -> int | None:
         """The greatest number in a column. If the table is partitioned by it, only the last partition is read."""
         if not self._rises_with(column):
@@ -251,14 +258,14 @@ class Table:
             found, (size, stale) = scratch.stage_measures(held, F.count("*"), gather_partitions())
             self.replace_within(gathered(stale), Lookup(found, keys.columns, size), rows)
 
-    def replace_within(self, stale: Collection, keys: Lookup, rows: DataFrame) -> None:
+    def replace_within(self, stale: Collection, keys: Lookup, rows: DataFrame, gather: bool = True) -> None:
         """Like `replace`, given the partitions that hold old rows with those keys.
 
         Rows bound for other partitions are simply appended. That happens first, so a stop can leave rows doubled until
         the call is repeated, but never missing.
         """
         lands_in_stale = holds(_among(self._partition_value(), stale))
-        self.append(rows.where(~lands_in_stale))
+        self.append(rows.where(~lands_in_stale), gather)
         if stale:
             self.rewrite_partitions(stale, lambda old: keys.others(old).unionByName(rows.where(lands_in_stale)))
 

@@ -3,6 +3,7 @@
 from dataclasses import replace
 from datetime import timedelta
 from itertools import count
+from os.path import dirname
 from threading import get_ident
 from unittest.mock import Mock
 
@@ -15,9 +16,11 @@ from loadledger.operators.merging import ChangeColumns
 from loadledger.operators.reports import batch_outcomes, run_summary
 from loadledger.plans.consumers import merge_staged_changes
 from loadledger.plans.loads import Load, audited_load, audited_load_all, load_pending, load_source, orchestrated_run
-from loadledger.plans.processing import BatchRun, load_job_targets, process_batches
-from loadledger.plans.steps import AnsweringStep
-from loadledger.sources.layouts import BY_BATCH
+from loadledger.plans.processing import BatchRun, load_job_targets, process_batches, run_pending
+from loadledger.plans.steps import AnsweringStep, CheckingStep, fail_batch_where
+from loadledger.scratch import Scratch
+from loadledger.session import tuned_for_loading
+from loadledger.sources.layouts import BY_BATCH, by_key_hash
 from tests.builders import (
     NOW,
     Stopped,
@@ -240,6 +243,64 @@ def test_loading_all_targets_may_stop_between_them_and_be_repeated(db):
     assert not db.has_table("retired")
 
 
+def test_the_payload_of_a_checking_step_is_not_staged(spark, db):
+    set_up_job(db, SOURCE, *BATCHED)
+    with Scratch(spark) as scratch:
+        processed = run_pending(db, db.read("source"), CheckingStep(mark_negatives), scratch)
+        staged = spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(dirname(scratch.new_path()))
+        assert "amount" not in staged.columns and values(processed.rows, ITEM, "amount") == GOOD_ROWS
+        results = values(processed.results, "batch_no", "result_text", "rows_written")
+        assert results == [(0, "Loaded", 2), (1, "below zero", 0), (700, "Loaded", 1)]
+
+
+@pytest.mark.parametrize("condition", ["amount < 0", "if(amount < 0, raise_error('below zero'), false)"])
+def test_a_checking_step_fails_only_its_batch_in_every_target(db, condition):
+    set_up_job(db, SOURCE)
+    step = CheckingStep(lambda rows: fail_batch_where(rows, F.expr(condition), "below zero"))
+    run = audited_load_all(db, "job", "source", 1, step)
+    assert (run.status, list(run.targets)) == ("PARTIAL_SUCCESS", ["final", "staged"])
+    for target, each in run.targets.items():
+        assert values(db.read(target), ITEM, "amount") == GOOD_ROWS
+        assert values(db.read(each.ledger), *STATE) == [
+            ("a", "Y", "SUCCESS", 0, 2, 2),
+            ("b", "N", "FAILED", 1, 2, 0),
+            ("c", "Y", "SUCCESS", 0, 1, 1),
+        ]
+
+
+def test_checked_rows_replace_earlier_ones_in_a_target_stored_by_item(spark, db):
+    set_up_job(db, SOURCE, *BATCHED)
+    columns = f"{ITEM} string, amount int, batch_no long, load_ts timestamp"
+    db.table("final").create_from(frame(spark, columns, [("a", 9, 0, NOW), ("b", 9, 0, NOW)]), by_key_hash(ITEM, 4))
+    load_pending(db, Load("source", "final", step=CheckingStep(mark_negatives)), NOW)
+    assert values(db.read("final"), ITEM, "amount") == sorted([*GOOD_ROWS, ("b", 9)])
+    assert values(db.read("audit_ledger"), ITEM, "target_count") == [("a", 2), ("b", 1), ("c", 1)]
+
+
+def test_a_bad_row_that_arrives_after_the_check_is_not_let_through(spark):
+    rows = source_of(spark, *SOURCE).withColumn("batch_no", F.lit(4))
+    with pytest.raises(Exception, match="Batch 4 has changed since it was checked: below zero"):
+        CheckingStep(mark_negatives).let_through(rows).collect()
+
+
+def test_small_batches_do_not_cut_a_new_target_into_tiny_partitions(db):
+    db.items_per_partition = 400
+    set_up_job(db, [(f"item{number}", number) for number in range(1000)])
+    audited_load(db, "job", Load("source", "final", batch_size=2), NOW)
+    assert len(db.table("final").partitions()) == 3
+    assert values(db.read("final"), "amount") == list(range(1000))
+
+
+def test_a_load_respects_the_sessions_settings_and_leaves_none_behind(spark, configure):
+    chosen = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
+    configure({chosen: "1g"})
+    before = spark.conf.getAll
+    with pytest.raises(Stopped), tuned_for_loading(spark):
+        assert spark.conf.get(chosen) == "1g" and spark.conf.getAll != before
+        raise Stopped
+    assert spark.conf.getAll == before
+
+
 @pytest.mark.parametrize("column", ["batch_no", "Load_TS"])
 def test_a_source_column_that_the_load_would_replace_is_refused(spark, db, column):
     db.table("source").create_from(source_of(spark, ("a", 1)).withColumn(column, F.lit(7)))
