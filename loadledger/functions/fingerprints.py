@@ -1,6 +1,7 @@
 """Short stand-ins for whole rows, so that rows can be compared without shuffling their payload."""
 
-from pyspark.sql import Column
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
@@ -15,6 +16,19 @@ def fingerprint(schema: StructType) -> list[Column]:
     return [F.xxhash64(F.lit(seed), *terms) for seed in SEEDS]
 
 
+def same_rows(left: DataFrame, right: DataFrame) -> bool:
+    """Whether two tables of one schema hold the same rows equally often, judged by the sums of their fingerprints.
+
+    Tables with a column that Spark can't hash, such as a variant, count as different.
+    """
+    totals = [F.count("*"), *[F.sum(each.cast("decimal(38,0)")) for each in fingerprint(left.schema)]]
+    try:
+        summary = left.agg(*totals)
+    except AnalysisException:
+        return False
+    return tuple(summary.first()) == tuple(right.agg(*totals).first())
+
+
 def _terms(value: Column, kind: DataType) -> list[Column]:
     """What to hash of a value. Spark's hashes skip nulls, which would make (null, 1) equal to (1, null)."""
     if isinstance(kind, StructType):

@@ -150,7 +150,8 @@ def audited_load_all(
     runs = {}
     for target, kind in targets.items():
         load = Load(source, target, kind, batch_size, step, step_name, consumer if kind == STAGING else None)
-        runs[target] = _register_and_load(db.for_target(job_name, target), load, rows, now)
+        with tuned_for_loading(db.spark):
+            runs[target] = _register_and_load(db.for_target(job_name, target), load, rows, now)
     statuses = {run.status for run in runs.values()}
     return JobRun(statuses.pop() if len(statuses) == 1 else PARTIAL_SUCCESS, runs)
 
@@ -186,7 +187,8 @@ def _if_cleared(work: Callable[..., Run], db: Database, load: Load, now: datetim
     if clearance.problem:
         return Run(FAILED, message=clearance.problem)
     own = _with_own_ledger(db, clearance.job_name, load.target)
-    return work(own, replace(load, kind=clearance.kind), db.read(load.source), now)
+    with tuned_for_loading(db.spark):
+        return work(own, replace(load, kind=clearance.kind), db.read(load.source), now)
 
 
 def _with_own_ledger(db: Database, job_name: str, target: str) -> Database:
@@ -205,7 +207,7 @@ def _register_and_load(db: Database, load: Load, source: DataFrame, now: datetim
     def started(rows: DataFrame) -> DataFrame:
         return transitions.start(rows, is_queued(), now, load.step_name)
 
-    with tuned_for_loading(db.spark), Scratch(db.spark) as scratch:
+    with Scratch(db.spark) as scratch:
         planned = fill_batches(scratch.stage(open_items(source, ledger.read())), load.batch_size, after=last_batch)
         planned, (size, new_items) = scratch.stage_measures(planned, F.count("*"), F.count_if("is_new"))
         if touched:
@@ -282,16 +284,21 @@ def _deliver(
 def _replace_items(
     db: Database, target: Table, processed: Processed, scratch: Scratch, now: datetime
 ) -> tuple[DataFrame | None, DataFrame]:
-    """Like `_deliver`, for a permanent target that may hold earlier rows of the items."""
-    tallies, is_stale = _tally_items(processed, target), F.col("is_stale")
-    tallies, (size, stale) = scratch.stage_measures(tallies, F.count_if(is_stale), gather_partitions(is_stale))
+    """Like `_deliver`, for a permanent target that may hold earlier rows of the items.
+
+    If those are the very rows to be written, as after a stop before the ledger write, they stay, with their `load_ts`.
+    """
+    is_stale = F.col("is_stale")
+    measures = F.count_if(is_stale), F.sum(F.when(is_stale, F.col("target_count"))), gather_partitions(is_stale)
+    tallies, (size, stale_rows, partitions) = scratch.stage_measures(_tally_items(processed, target), *measures)
     counts = tallies.where(~is_stale)
     if processed.rows is None:
         return None, counts
     rows = prepare_target(db, target, PERMANENT, processed.rows, now)
-    if processed.totals.successful_batches:
-        gather = target.needs_gathering("batch_no", processed.results)
-        target.replace_within(gathered(stale), Lookup(tallies.where(is_stale), [ITEM], size), rows, gather)
+    stale, keys = gathered(partitions), Lookup(tallies.where(is_stale), [ITEM], size)
+    is_written = stale_rows == processed.totals.rows_written and target.has_replaced(stale, keys, rows, "load_ts")
+    if processed.totals.successful_batches and not is_written:
+        target.replace_within(stale, keys, rows, target.needs_gathering("batch_no", processed.results))
     return rows, counts
 
 

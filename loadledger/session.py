@@ -40,6 +40,8 @@ def tuned_for_loading(spark: SparkSession) -> Iterator[None]:
         "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": task_size,
         # A bulk item is split as soon as it outgrows a task.
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": task_size,
+        # A ledger's files are listed after each change, and a task for each partition costs more than the listing.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
     }
     unset = [name for name in suited if spark.conf.get(name, None) is None]
     try:

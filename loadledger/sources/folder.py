@@ -14,7 +14,7 @@ from loadledger.paths import locate, stored_bytes
 from loadledger.scratch import Scratch
 from loadledger.sources.database import Database, table_name_for
 from loadledger.sources.layouts import Layout
-from loadledger.sources.table import Table
+from loadledger.sources.table import MOST_FILES_PER_TASK, Table
 
 BYTES_PER_TASK = 1 << 27
 
@@ -85,8 +85,10 @@ class Sandbox(Database):
         return super().read(name) if self.has_table(name) else self.folder.read(name)
 
     def copy(self, name: str, layout: Layout | None = None) -> Table:
-        """Store a copy of one of the folder's tables for jobs to change."""
-        return self.table(name).create_from(self.folder.read(name), layout)
+        """Store a copy of one of the folder's tables for jobs to change. If it has few partitions, it isn't shuffled."""
+        rows = self.folder.read(name)
+        partitions = rows.selectExpr(layout.expression or quote_part(layout.column)).distinct().count() if layout else 1
+        return self.table(name).create_from(rows, layout, gather=partitions > MOST_FILES_PER_TASK)
 
     def link(self, name: str) -> None:
         """Enter one of the folder's tables in the catalog as a view, through which it can't be changed."""

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loadledger.functions.fingerprints import same_rows
 from loadledger.functions.quoting import quote_name, quote_part, quote_value
 from loadledger.functions.states import holds
 from loadledger.operators.keyed import join_lookup
@@ -269,6 +270,11 @@ class Table:
         if stale:
             self.rewrite_partitions(stale, lambda old: keys.others(old).unionByName(rows.where(lands_in_stale)))
 
+    def has_replaced(self, stale: Collection, keys: Lookup, rows: DataFrame, ignoring: str) -> bool:
+        """Whether the stored rows with those keys equal `rows` already, apart from the column that is ignored."""
+        stored = self._as_stored(keys.matching(self._read_partitions(stale)))
+        return same_rows(stored.drop(ignoring), self._as_stored(rows).drop(ignoring))
+
     def compact(self, cluster_by: Sequence[str]) -> None:
         """Rewrite all rows into few files, each ordered by the given columns and covering one range of them."""
         if unknown := set(cluster_by).difference(self.read().columns):
@@ -329,14 +335,17 @@ class Table:
 
         A change that needed no shuffle leaves the rows of a partition together, and then the copy needs none either.
         """
-        value = F.col(quote_part(self.layout.column)).cast("string") if self.layout else F.lit(WHOLE_TABLE)
-        files = F.approx_count_distinct(F.xxhash64(PARTITION, "_task"))
-        count, filled, scattered = observe_write(
-            rows.select(F.struct("*").alias("row"), value.alias(PARTITION), F.spark_partition_id().alias("_task")),
-            [F.count("*"), gather_partitions(), holds(files > MOST_FILES_PER_TASK * (F.max("_task") + 1))],
+        value = F.col(quote_part(self.layout.column)) if self.layout else F.lit(WHOLE_TABLE)
+        placed = rows.select(F.struct("*").alias("row"), value.alias("value"), F.spark_partition_id().alias("task"))
+        # Spark interprets what it observes row by row, so these aggregates take plain columns.
+        names = F.to_json(F.collect_set("value").cast("array<string>"))
+        is_scattered = holds(F.approx_count_distinct("file") > MOST_FILES_PER_TASK * (F.max("task") + 1))
+        count, named, filled, scattered = observe_write(
+            placed.withColumn("file", F.xxhash64("value", "task")),
+            [F.count("*"), F.count("value"), names, is_scattered],
             lambda observed: observed.select("row.*").write.insertInto(self._redo_table().sql_name),
         )
-        return count, gathered(filled), scattered
+        return count, gathered(filled) | ({None} if named < count else set()), scattered
 
     def _copy_back(self, todo: _Redo) -> None:
         redo = self._redo_table()

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadledger import ITEM
-from loadledger.functions.fingerprints import fingerprint
+from loadledger.functions.fingerprints import fingerprint, same_rows
 from loadledger.operators import lookup
 from loadledger.operators.batching import batch_rows
 from loadledger.operators.keyed import count_per_key, greatest_per_key, join_lookup, split_off_hot_keys
@@ -77,6 +77,12 @@ def test_fingerprints_tell_rows_apart_by_where_their_nulls_are(spark):
     assert rows.select(fingerprint(rows.schema)).distinct().count() == len(distinct)
 
 
+def test_tables_are_the_same_only_if_each_row_comes_equally_often(spark):
+    rows, turned, other = (frame(spark, "key string", [(key,) for key in keys]) for keys in ("aaab", "baaa", "abbb"))
+    assert same_rows(rows, turned) and not same_rows(rows, other)
+    assert not same_rows(spark.sql("SELECT parse_json('1') AS key"), spark.sql("SELECT parse_json('2') AS key"))
+
+
 def test_null_keys_match_only_when_asked(spark):
     rows = frame(spark, "key string", [("a",), (None,)])
     names = frame(spark, "key string, name string", [("a", "letter"), (None, "nothing")])

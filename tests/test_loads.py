@@ -208,6 +208,28 @@ def test_a_load_may_stop_after_any_write(spark, new_db):
     assert writes > 5
 
 
+def stop_before_the_ledger_write(db):
+    set_up_job(db, SOURCE, *BATCHED)
+    with pytest.raises(Stopped):
+        load_pending(db, Load("source", "final", consumer=Mock(side_effect=Stopped)), NOW)
+
+
+def test_a_restart_does_not_rewrite_what_the_stopped_run_has_written(db):
+    stop_before_the_ledger_write(db)
+    written = files_of(db, "final")
+    assert load_pending(db, Load("source", "final"), NOW + timedelta(hours=1)).status == "SUCCESS"
+    assert files_of(db, "final") == written and values(db.read("final"), ITEM, "amount") == SOURCE
+    assert values(db.read("audit_ledger"), "processed_flag", "target_count") == [("Y", 1), ("Y", 2), ("Y", 2)]
+
+
+def test_a_restart_loads_rows_that_were_corrected_since_the_stop(spark, db):
+    stop_before_the_ledger_write(db)
+    corrected = [("a", 7), ("a", 7), *SOURCE[2:]]
+    db.table("source").overwrite(source_of(spark, *corrected))
+    load_pending(db, Load("source", "final"), NOW)
+    assert values(db.read("final"), ITEM, "amount") == corrected
+
+
 def test_a_load_costs_what_the_increment_costs(spark, db):
     db.batches_per_partition = 100
     set_up_job(db, [("item999", 5), ("new", 1), ("bad", -1)], entry("item999", batch_no=999))
