@@ -85,7 +85,7 @@ class Sandbox(Database):
         return super().read(name) if self.has_table(name) else self.folder.read(name)
 
     def copy(self, name: str, layout: Layout | None = None) -> Table:
-        """Store a copy of one of the folder's tables for jobs to change. If it has few partitions, it isn't shuffled."""
+        """Store a copy of one of the folder's tables for jobs to change. Few partitions need no shuffle."""
         rows = self.folder.read(name)
         partitions = rows.selectExpr(layout.expression or quote_part(layout.column)).distinct().count() if layout else 1
         return self.table(name).create_from(rows, layout, gather=partitions > MOST_FILES_PER_TASK)
