@@ -11,6 +11,9 @@ from loadledger.operators.ordered import number_rows
 from loadledger.operators.requests import complete_requests
 from loadledger.schemas import ITEM, LEDGER
 
+# Which of the `item_states` are still to be loaded.
+IS_OPEN = "is_new OR pending"
+
 
 def pending_records(ledger: DataFrame, batch_no: int | None = None) -> DataFrame:
     """The rows that a finalization would close, optionally of one batch."""
@@ -64,9 +67,9 @@ def item_states(source: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def open_items(source: DataFrame, ledger: DataFrame) -> DataFrame:
+def open_items(states: DataFrame) -> DataFrame:
     """All work there is: the `batch_no`, `source_count` and `is_new` of the `item_states` that are pending or new."""
-    return item_states(source, ledger).where("is_new OR pending").drop("pending", "last_audit_id")
+    return states.where(IS_OPEN).drop("pending", "last_audit_id")
 
 
 def make_pending_rows(

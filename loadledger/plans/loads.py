@@ -22,23 +22,25 @@ from loadledger.functions.times import clock
 from loadledger.operators import transitions
 from loadledger.operators.batching import assign_batches, fill_batches
 from loadledger.operators.lookup import Lookup
-from loadledger.operators.registration import make_pending_rows, open_items
+from loadledger.operators.registration import IS_OPEN, item_states, make_pending_rows, open_items
 from loadledger.plans.finalization import Finalization, finalize_run
 from loadledger.plans.processing import (
     AnyStep,
     BatchRun,
     Processed,
     active_targets,
+    item_rows,
     log_run,
     run_items,
     run_pending,
+    stage_increment,
     write_batches,
     write_rows,
 )
 from loadledger.plans.registration import REQUEUE, Registration, register_items, set_aside_rows
 from loadledger.plans.setup import create_batch_log, create_ledger
 from loadledger.plans.staging import Cleanup, empty_table
-from loadledger.plans.steps import blame
+from loadledger.plans.steps import CheckingStep, blame
 from loadledger.plans.targets import check_kind, clear_load, column_problem, prepare_target
 from loadledger.schemas import ITEM
 from loadledger.scratch import Scratch, measure
@@ -49,6 +51,8 @@ from loadledger.sources.table import PARTITION, Table, gather_partitions, gather
 Consumer = Callable[[DataFrame], object]
 
 DEFAULT_BATCH_SIZE = 1_000_000
+# A copy of a load's rows has to be written and read back, which pays only if it leaves most of the source behind.
+MOST_STAGED_SHARE = 0.5
 
 
 @dataclass(frozen=True)
@@ -201,28 +205,40 @@ def _with_own_ledger(db: Database, job_name: str, target: str) -> Database:
 def _register_and_load(db: Database, load: Load, source: DataFrame, now: datetime) -> Run:
     """The source's items are counted once, and that count serves registration, batching and the audit trail alike."""
     ledger, target = create_ledger(db), db.table(load.target)
-    set_aside = set_aside_rows(db, source)
     entries, last_id, last_batch, touched = _look_over(ledger, target)
 
     def started(rows: DataFrame) -> DataFrame:
         return transitions.start(rows, is_queued(), now, load.step_name)
 
     with Scratch(db.spark) as scratch:
-        planned = fill_batches(scratch.stage(open_items(source, ledger.read())), load.batch_size, after=last_batch)
+        states = item_states(source, ledger.read()).drop("last_audit_id")
+        open_share = F.try_divide(F.sum(F.when(F.expr(IS_OPEN), F.col("source_count"))), F.sum("source_count"))
+        states, (share,) = scratch.stage_measures(states, open_share, keep=IS_OPEN)
+        planned = fill_batches(open_items(states), load.batch_size, after=last_batch)
         planned, (size, new_items) = scratch.stage_measures(planned, F.count("*"), F.count_if("is_new"))
+        # Only items in the ledger can be left out, so a load that outnumbers its entries takes most of the source.
+        items = Lookup(planned, [ITEM], size, selective=size < entries)
+        if share and share <= MOST_STAGED_SHARE and _rereads_rows(load, target):
+            rows, untracked = stage_increment(source, items, scratch)
+        else:
+            rows, untracked = item_rows(source, items), source
+        set_aside = set_aside_rows(db, untracked)
         if touched:
             batched = of_matching(is_pending(), lambda rows: started(assign_batches(rows, planned, move_repeats=True)))
             ledger.rewrite_partitions(touched, batched)
         if new_items:
             new = planned.where("is_new").select((F.col("position") + last_id + 1).alias("audit_id"), ITEM, "batch_no")
             touched |= ledger.append_locating(started(make_pending_rows(new, now, create_ts=now, keep=["batch_no"])))
-        # Only items in the ledger can be left out, so a load that outnumbers its entries takes most of the source.
-        items = Lookup(planned, [ITEM], size, selective=size < entries)
-        processed = run_items(db, source, items, load.step, scratch)
+        processed = run_items(db, rows, items, load.step, scratch)
         run = _complete(db, load, processed, touched, scratch, now)
     return replace(run, registration=Registration(SUCCESS, new_items, set_aside))
 
 
+def _rereads_rows(load: Load, target: Table) -> bool:
+    """Whether rows that no step stages are counted and then written, in one or two parts, in place of earlier ones."""
+    return load.kind == PERMANENT and target.exists() and (load.step is None or isinstance(load.step, CheckingStep))
+
+
 def _look_over(ledger: Table, target: Table) -> tuple[int, int, int, set]:
     """The ledger's size and last audit id, the last batch in either table, and the partitions with pending rows."""
     facts = ledger.read().select("audit_id", "batch_no", "processed_flag", ledger.partition_name())

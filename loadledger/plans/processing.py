@@ -164,16 +164,29 @@ def run_pending(db: Database, source: DataFrame, step: AnyStep, scratch: Scratch
     """Run the step on the source rows of the batches that the stored ledger has pending."""
     queued = db.read_settled(db.ledger_name).where(is_queued())
     items = Lookup.stage(scratch, with_row_count(item_batches(queued), source, "source_count"), [ITEM])
-    return run_items(db, source, items, step, scratch)
+    return run_items(db, item_rows(source, items), items, step, scratch)
 
 
-def run_items(db: Database, source: DataFrame, items: Lookup, step: AnyStep, scratch: Scratch) -> Processed:
-    """Run the step on the source rows of items that have a batch_no and a source_count, and judge the pending batches.
+def item_rows(source: DataFrame, items: Lookup) -> DataFrame:
+    """The source rows of the items, each with the batch_no of its item."""
+    return replace(items, rows=items.rows.select(ITEM, "batch_no")).attach_to(source.where(F.isnotnull(ITEM)))
 
-    Without a step, or with one that only checks them, the rows aren't staged and go straight from source to target.
+
+def stage_increment(source: DataFrame, items: Lookup, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The `item_rows` and the rows without an item, both copied out of the source in a single pass."""
+    no_item = scratch.spark.sql("VALUES (NULL, NULL)")
+    wanted = items.rows.select(ITEM, "batch_no").where(F.isnotnull(ITEM)).union(no_item)
+    staged = scratch.stage(replace(items, rows=wanted).attach_to(source))
+    return staged.where(F.isnotnull(ITEM)), staged.where(F.isnull(ITEM)).drop("batch_no")
+
+
+def run_items(db: Database, batched: DataFrame, items: Lookup, step: AnyStep, scratch: Scratch) -> Processed:
+    """Run the step on the `item_rows` of items that have a batch_no and a source_count, and judge the pending batches.
+
+    Without a step, or with one that only checks them, the rows are handed on without being staged.
     """
     queued = db.read(db.ledger_name).where(is_queued())
-    output = replace(items, rows=items.rows.select(ITEM, "batch_no")).attach_to(source.where(F.isnotnull(ITEM)))
+    output = batched
     batches = queued_batches(queued).withColumn("database_name", F.lit(db.name))
     notes = items.rows.selectExpr("batch_no", "source_count AS row_count", "NULL AS answer", "NULL AS error")
     if isinstance(step, CheckingStep):

@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 from unittest.mock import patch
 
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -92,6 +93,19 @@ def counting_jobs(spark: SparkSession) -> Iterator[list[int]]:
     jobs += context.statusTracker().getJobIdsForGroup(group)
 
 
+def count_reads(db: Database, name: str) -> Accumulator:
+    """From now on, count the rows that jobs in this database read from a table."""
+    rows_read, read = db.spark.sparkContext.accumulator(0), db.read
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    db.read = lambda table: read(table).mapInArrow(counted, read(table).schema) if table == name else read(table)
+    return rows_read
+
+
 class Stopped(BaseException):
     """Stands in for the end of the process, so no job catches it."""
 

@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from loadledger import ITEM
+from loadledger.operators import lookup
 from loadledger.operators.merging import ChangeColumns
 from loadledger.operators.reports import batch_outcomes, run_summary
 from loadledger.plans.consumers import merge_staged_changes
@@ -24,6 +25,7 @@ from loadledger.sources.layouts import BY_BATCH, by_key_hash
 from tests.builders import (
     NOW,
     Stopped,
+    count_reads,
     counting_jobs,
     entry,
     files_of,
@@ -244,6 +246,31 @@ def test_a_load_costs_what_the_increment_costs(spark, db):
     assert recent == [(998, "item998", 1), (999, "item999", 5), (1001, "new", 1)]
 
 
+@pytest.mark.parametrize("filtered_sizes", [range(0), range(100)], ids=["plain join", "screened join"])
+def test_a_small_increment_takes_two_passes_over_the_source(spark, db, monkeypatch, filtered_sizes):
+    monkeypatch.setattr(lookup, "FILTERED_SIZES", filtered_sizes)
+    source = [*SOURCE, ("", None), (None, -9), (None, -9), *[("done", -1)] * 20]
+    pending = [entry("a", batch_no=1), entry("a", batch_no=2), entry("gone", batch_no=1), entry(None, batch_no=1)]
+    set_up_job(db, source, entry("done", "Y", batch_no=0), *pending)
+    columns = f"{ITEM} string, amount int, batch_no long, load_ts timestamp"
+    db.table("final").create_from(frame(spark, columns, [("a", 9, 1, NOW), ("gone", 9, 1, NOW)]), BY_BATCH)
+    rows_read = count_reads(db, "source")
+
+    run = audited_load(db, "job", Load("source", "final", batch_size=1, step=CheckingStep(mark_negatives)), NOW)
+
+    assert values(db.read("final"), ITEM, "amount") == [("", None), *GOOD_ROWS, ("gone", 9)]
+    assert values(db.read("rows_without_item")) == [(None, -9)] * 2 and run.registration.set_aside_rows == 2
+    assert values(db.read("audit_ledger").where("batch_no > 0"), *STATE) == [
+        (None, "Y", "SUCCESS", 0, None, None),
+        ("", "Y", "SUCCESS", 0, 1, 1),
+        *[("a", "Y", "SUCCESS", 0, 2, 2)] * 2,
+        ("b", "N", "FAILED", 1, 2, 0),
+        ("c", "Y", "SUCCESS", 0, 1, 1),
+        ("gone", "Y", "SUCCESS", 0, 0, 1),
+    ]
+    assert rows_read.value == 2 * len(source)
+
+
 def test_each_target_of_a_job_has_its_own_ledger(db):
     set_up_job(db, SOURCE)
     first, second = (audited_load(db, "job", Load("source", name, step=always_raise)) for name in ("final", "staged"))
