@@ -43,23 +43,24 @@ def new_work_items(source: DataFrame, ledger: DataFrame) -> DataFrame:
     return item_ids(source.where(F.isnotnull(ITEM))).join(item_ids(ledger), ITEM, "left_anti")
 
 
-def item_states(source: DataFrame, ledger: DataFrame) -> DataFrame:
+def item_states(source: DataFrame, ledger: DataFrame, counted: bool = False) -> DataFrame:
     """Every item of either table, whether it is `pending`, and whether the ledger has never seen it (`is_new`).
 
     Each has its `source_count`, its `last_audit_id` and the lowest `batch_no` of its pending rows, if any. Both tables
-    are read once and reduced together, which takes one shuffle of partial aggregates and no join.
+    are read once and reduced together, which takes one shuffle of partial aggregates and no join. A source that is
+    `counted` has one row per item, with its `source_count`.
     """
     pending = holds(is_pending())
     pending_batch = F.when(pending, F.col("batch_no"))
     registered = ledger.select(ITEM, "audit_id", pending.alias("pending"), pending_batch.alias("batch_no"))
     return (
         source.where(F.isnotnull(ITEM))
-        .select(ITEM)
+        .select(ITEM, "source_count" if counted else F.lit(1).alias("source_count"))
         .unionByName(registered, allowMissingColumns=True)
         .groupBy(ITEM)
         .agg(
             F.min("batch_no").alias("batch_no"),
-            F.count_if(F.isnull("pending")).alias("source_count"),
+            F.coalesce(F.sum("source_count"), F.lit(0)).alias("source_count"),
             (F.count("pending") == 0).alias("is_new"),
             holds(F.bool_or("pending")).alias("pending"),
             F.max("audit_id").alias("last_audit_id"),

@@ -20,10 +20,11 @@ from loadledger.functions.states import (
 )
 from loadledger.functions.times import clock
 from loadledger.operators import transitions
-from loadledger.operators.batching import assign_batches, fill_batches
+from loadledger.operators.batching import assign_batches
 from loadledger.operators.lookup import Lookup
-from loadledger.operators.registration import IS_OPEN, item_states, make_pending_rows, open_items
+from loadledger.operators.registration import item_states, make_pending_rows
 from loadledger.plans.finalization import Finalization, finalize_run
+from loadledger.plans.planning import SharedSource, plan_items
 from loadledger.plans.processing import (
     AnyStep,
     BatchRun,
@@ -143,7 +144,8 @@ def audited_load_all(
     """Run an audited load into every active target of a job, each with its own ledger. Safe to repeat after any stop.
 
     Only staging targets are handed to the consumer. The status is that of the targets if they all agree, and otherwise
-    PARTIAL_SUCCESS. A job without an active target ends FAILED before any write.
+    PARTIAL_SUCCESS. A job without an active target ends FAILED before any write. The source's items are counted once
+    for all targets, so those that arrive during the run wait for the next.
     """
     now, targets = clock(now), active_targets(db, job_name, source)
     if not targets:
@@ -152,10 +154,11 @@ def audited_load_all(
     if problem := column_problem(rows):
         return JobRun(FAILED, message=problem)
     runs = {}
-    for target, kind in targets.items():
-        load = Load(source, target, kind, batch_size, step, step_name, consumer if kind == STAGING else None)
-        with tuned_for_loading(db.spark):
-            runs[target] = _register_and_load(db.for_target(job_name, target), load, rows, now)
+    with tuned_for_loading(db.spark), Scratch(db.spark) as scratch:
+        shared = SharedSource(rows, batch_size, scratch) if len(targets) > 1 else None
+        for target, kind in targets.items():
+            load = Load(source, target, kind, batch_size, step, step_name, consumer if kind == STAGING else None)
+            runs[target] = _register_and_load(db.for_target(job_name, target), load, rows, now, shared)
     statuses = {run.status for run in runs.values()}
     return JobRun(statuses.pop() if len(statuses) == 1 else PARTIAL_SUCCESS, runs)
 
@@ -202,7 +205,9 @@ def _with_own_ledger(db: Database, job_name: str, target: str) -> Database:
     return own
 
 
-def _register_and_load(db: Database, load: Load, source: DataFrame, now: datetime) -> Run:
+def _register_and_load(
+    db: Database, load: Load, source: DataFrame, now: datetime, shared: SharedSource | None = None
+) -> Run:
     """The source's items are counted once, and that count serves registration, batching and the audit trail alike."""
     ledger, target = create_ledger(db), db.table(load.target)
     entries, last_id, last_batch, touched = _look_over(ledger, target)
@@ -211,18 +216,18 @@ def _register_and_load(db: Database, load: Load, source: DataFrame, now: datetim
         return transitions.start(rows, is_queued(), now, load.step_name)
 
     with Scratch(db.spark) as scratch:
-        states = item_states(source, ledger.read()).drop("last_audit_id")
-        open_share = F.try_divide(F.sum(F.when(F.expr(IS_OPEN), F.col("source_count"))), F.sum("source_count"))
-        states, (share,) = scratch.stage_measures(states, open_share, keep=IS_OPEN)
-        planned = fill_batches(open_items(states), load.batch_size, after=last_batch)
-        planned, (size, new_items) = scratch.stage_measures(planned, F.count("*"), F.count_if("is_new"))
+        if shared:
+            plan = shared.plan(ledger.read(), entries, last_batch, scratch)
+        else:
+            plan = plan_items(item_states(source, ledger.read()), load.batch_size, last_batch, scratch)
+        planned, new_items = plan.items, plan.new_items
         # Only items in the ledger can be left out, so a load that outnumbers its entries takes most of the source.
-        items = Lookup(planned, [ITEM], size, selective=size < entries)
-        if share and share <= MOST_STAGED_SHARE and _rereads_rows(load, target):
+        items = Lookup(planned, [ITEM], plan.size, selective=plan.size < entries)
+        if plan.share and plan.share <= MOST_STAGED_SHARE and _rereads_rows(load, target):
             rows, untracked = stage_increment(source, items, scratch)
         else:
             rows, untracked = item_rows(source, items), source
-        set_aside = set_aside_rows(db, untracked)
+        set_aside = set_aside_rows(db, shared.untracked(untracked) if shared else untracked)
         if touched:
             batched = of_matching(is_pending(), lambda rows: started(assign_batches(rows, planned, move_repeats=True)))
             ledger.rewrite_partitions(touched, batched)

@@ -292,6 +292,27 @@ def test_loading_all_targets_may_stop_between_them_and_be_repeated(db):
     assert not db.has_table("retired")
 
 
+def test_a_further_target_takes_one_more_pass_over_the_source_and_keeps_its_own_batch_numbers(spark, db):
+    source = [("", None), *SOURCE, (None, 9), (None, 9)]
+    set_up_job(db, source)
+    db.table("staged").create_from(source_of(spark, ("old", 1)).selectExpr("*", "40L AS batch_no", "now() AS load_ts"))
+    rows_read = count_reads(db, "source")
+
+    run = audited_load_all(db, "job", "source", batch_size=3, now=NOW)
+
+    for target, first in {"final": 1, "staged": 41}.items():
+        ledger = run.targets[target].ledger
+        assert values(db.read(target), ITEM, "amount") == source[:-2]
+        assert values(db.read(f"{ledger}_rows_without_item")) == source[-2:]
+        assert values(db.read(ledger), "audit_id", ITEM, "batch_no", "source_count", "target_count") == [
+            (1, "", first, 1, 1),
+            (2, "a", first, 2, 2),
+            (3, "b", first, 2, 2),
+            (4, "c", first + 1, 1, 1),
+        ]
+    assert rows_read.value == (2 + len(run.targets)) * len(source)
+
+
 def test_the_payload_of_a_checking_step_is_not_staged(spark, db):
     set_up_job(db, SOURCE, *BATCHED)
     with Scratch(spark) as scratch:
