nearest_vectors (op8): search neighbouring queries as a batch

Symptom: The top-k search took 1671 CPU seconds per GB, 1477 of them in Python.
Evidence: The search stage had 32 of 36 task seconds; every query bounded, sorted and copied its block's candidates on its own.
Fix: Queries near the same pivot share their pivot bounds and candidate order and are scored by small matrix products, in single precision where that is exact.
Effect: at 0.6 GB of input CPU 241 -> 142 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 11091 -> 512 s, shuffle 0.83 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 267 -> 11 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 0.6 GB of input CPU 192 -> 150 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -2,13 +2,17 @@
 
 By the triangle inequality, |d(q, p) - d(x, p)| is a lower bound on d(q, x) for every pivot p (Micó, Oncina and Vidal,
 1994). As 2 q.x = |q|² + |x|² - d(q, x)², the largest of these bounds the score from above. Candidates are scored in
-order of that bound until none of the rest can enter the result.
+order of that bound until none of the rest can enter the result. Queries near the same pivot do that as a batch: they
+share the bounds and so the order, their scores are matrix products, and each drops out once its own result is certain.
 
 Queries and candidates are each dealt into blocks of bounded size, and every pair of blocks is one group of work.
 Neither side is broadcast, and a group returns only k rows per query. A vector is shuffled once for each block of the
 other side, so blocks are as large as a task's memory allows.
 """
 
+from collections.abc import Iterator
+from math import ceil
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +28,8 @@ LONGEST_SQUARED = 2.0**63 * (1 - 1e-9)
 SLACK = 1e-5
 # A block holds about this many numbers: the components of its vectors and their distances to the pivots.
 BLOCK_NUMBERS = 3 << 20
+# At most so many queries meet so many candidates in one product, which takes little memory even if all scores tie.
+BATCH_QUERIES, STEP_CANDIDATES = 256, 256
 
 
 def quantize(vector: Column | str, scale: int) -> Column:
@@ -94,17 +100,31 @@ def _search_group(group: pa.Table, k: int, pivots: int) -> pa.Table:
     components, sizes = ragged.from_lists(group["vector"].combine_chunks())
     vectors = np.zeros((len(sizes), sizes.max()), np.int64)
     vectors[np.arange(sizes.max()) < sizes[:, None]] = components
-    if np.square(vectors).sum(axis=1).max() < 1 << 53:
-        # Doubles multiply faster than longs, and here they are just as exact.
-        vectors = vectors.astype(np.float64)
+    vectors = vectors.astype(_exact_type(vectors), copy=False)
     ids, is_query = group["vec_id"].to_numpy(), group["is_query"].to_numpy()
     results = [np.zeros((3, 0), np.int64)]
     if not is_query.all():
         table = PivotTable(ids[~is_query], vectors[~is_query], pivots)
-        for query_id, query in zip(ids[is_query], vectors[is_query]):
-            found, scores = table.best(query_id, query, k)
-            results.append(np.stack([np.full(len(found), query_id), found, scores]))
-    return pa.table(dict(zip(("query_id", "vec_id", "score"), np.concatenate(results, axis=1))))
+        ids, vectors = ids[is_query], vectors[is_query]
+        results += [table.best(ids[batch], vectors[batch], k) for batch in table.batches(vectors)]
+    found, scores, query_ids = np.concatenate(results, axis=1)
+    return pa.table({"query_id": query_ids, "vec_id": found, "score": scores})
+
+
+def _exact_type(vectors: np.ndarray) -> type:
+    """The type that multiplies fastest among those that hold every partial sum of the inner products exactly."""
+    longest = np.vecdot(vectors, vectors).max()
+    if longest < 1 << 24:
+        return np.float32
+    return np.float64 if longest < 1 << 53 else np.int64
+
+
+def _keep_best(found: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of columns of id, score and query, the k best of each query, and just the k-th of those that have as many."""
+    ids, scores, queries = found
+    found = found.take(np.lexsort((ids, -scores, queries)), axis=1)
+    places = np.arange(len(ids)) - np.repeat(*ragged.runs(found[2]))
+    return found.compress(places < k, axis=1), found.compress(places == k - 1, axis=1)
 
 
 class PivotTable:
@@ -122,29 +142,50 @@ class PivotTable:
             chosen.append(nearest.argmax())
         self._pivots, self._distances = points[chosen[:-1]], np.array(distances, np.float32)
 
-    def upper_bounds(self, query: np.ndarray) -> np.ndarray:
-        """For each candidate, a number that its inner product with the query cannot exceed."""
-        point = query.astype(np.float64)
-        gaps = self._distances - np.linalg.norm(self._pivots - point, axis=1, keepdims=True).astype(np.float32)
-        at_least = np.abs(gaps, out=gaps).max(axis=0).astype(np.float64)
-        squares = self._squares + point @ point
-        return (squares - np.square(at_least)) / 2 + SLACK * squares.max()
-
-    def best(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the k best candidates. `scored` counts the inner products that this took."""
-        bounds = self.upper_bounds(query)
-        waiting = np.argsort(-bounds)
-        waiting = waiting[self.ids[waiting] != query_id]
-        ids = scores = np.zeros(0, np.int64)
-        step, needed = 2 * k, np.iinfo(np.int64).min
+    def batches(self, queries: np.ndarray) -> Iterator[np.ndarray]:
+        """The indexes of queries with the same nearest pivot, at a similar distance, and so with similar bounds."""
+        points = queries.astype(np.float64)
+        remoteness = np.vecdot(self._pivots, self._pivots) - 2 * (points @ self._pivots.T)
+        nearest = remoteness.argmin(axis=1)
+        order = np.lexsort((remoteness.min(axis=1) + np.vecdot(points, points), nearest))
+        for start, size in zip(*ragged.runs(nearest[order])):
+            yield from np.array_split(order[start : start + size], ceil(size / BATCH_QUERIES))
+
+    def upper_bounds(self, queries: np.ndarray) -> np.ndarray:
+        """For each candidate, a number that its inner product with the query, or any of a batch, cannot exceed."""
+        points = np.atleast_2d(queries).astype(np.float64)
+        at_least = np.zeros(len(self.ids), np.float32)
+        for pivot, distances in zip(self._pivots, self._distances):
+            offsets = points - pivot
+            own = np.sqrt(np.vecdot(offsets, offsets)).astype(np.float32)
+            at_least = np.maximum(at_least, np.maximum(distances - own.max(), own.min() - distances))
+        squares = self._squares + np.vecdot(points, points).max()
+        return (squares - np.square(at_least, dtype=np.float64)) / 2 + SLACK * squares.max()
+
+    def best(self, query_ids: np.ndarray | int, queries: np.ndarray, k: int) -> np.ndarray:
+        """The k best candidates of a query, or of each of a batch, as three rows: ids, scores and query ids.
+
+        `scored` counts the inner products that this took.
+        """
+        query_ids, queries = np.atleast_1d(query_ids), np.atleast_2d(queries)
+        bounds, squares = self.upper_bounds(queries), np.vecdot(queries, queries).astype(np.float64)
+        # The bounds allow for the longest query. Those of a shorter one are all lower by this much.
+        margins = (squares.max() - squares) / 2
+        needed = np.full(len(queries), np.iinfo(np.int64).min, np.result_type(queries, self.vectors))
+        waiting, found, step = np.argsort(-bounds), np.zeros((3, 0), np.int64), min(2 * k, STEP_CANDIDATES)
         while len(waiting):
             chosen, waiting = waiting[:step], waiting[step:]
-            exact = (self.vectors.take(chosen, axis=0) @ query).astype(np.int64)
-            self.scored += len(chosen)
-            enters = exact >= needed
-            ids, scores = np.append(ids, self.ids[chosen[enters]]), np.append(scores, exact[enters])
-            top = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[top], scores[top]
-            step, needed = 4 * step, scores[-1]
-            waiting = waiting[bounds[waiting] >= needed]
-        return ids, scores
+            asking = np.flatnonzero(bounds[chosen[0]] >= needed + margins)
+            exact = queries[asking] @ self.vectors.take(chosen, axis=0).T
+            self.scored += exact.size
+            rows, columns = np.divmod(np.flatnonzero(exact >= needed[asking, None]), len(chosen))
+            entering = np.stack([self.ids[chosen[columns]], exact[rows, columns].astype(np.int64), asking[rows]])
+            found = np.hstack([found, entering.compress(entering[0] != query_ids[asking[rows]], axis=1)])
+            # Ranking is put off until it can halve the list.
+            if found.shape[1] >= 2 * k * len(queries):
+                found, (_, last_scores, filled) = _keep_best(found, k)
+                needed[filled] = last_scores
+                waiting = waiting[bounds[waiting] >= (needed + margins).min()]
+            step = min(2 * step, STEP_CANDIDATES)
+        (ids, scores, owners), _ = _keep_best(found, k)
+        return np.stack([ids, scores, query_ids[owners]])

@@ -1,8 +1,11 @@
 """Pivot search against scoring every pair."""
 
 from operator import mul
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from loadledger.llm import pivot_search
 
@@ -15,6 +18,14 @@ def brute_force(rows, queries, k):
     return sorted(found)
 
 
+def assert_group_is_searched_exactly(rows, queries, k):
+    both = [(*row, False) for row in rows] + [(*query, True) for query in queries]
+    schema = pa.schema({"vec_id": pa.int64(), "vector": pa.list_(pa.int64()), "is_query": pa.bool_()})
+    found = pivot_search._search_group(pa.table(list(zip(*both)), schema=schema), k, pivots=4)
+    expected = [(query_id, vec_id, score) for query_id, _, vec_id, score in brute_force(rows, queries, k)]
+    assert sorted(zip(*found.to_pydict().values())) == sorted(expected)
+
+
 def test_ties_odd_vectors_and_many_blocks(spark):
     usable = list(enumerate(np.random.default_rng(0).integers(-2, 3, (300, 4)).tolist()))
     usable += [(vec_id, [1, 1, 1, 1]) for vec_id in range(300, 450)]
@@ -53,3 +64,37 @@ def test_clustered_candidates_are_mostly_eliminated():
         expected = [each for each in np.argsort(-scores, kind="stable") if each != query_id][:10]
         assert table.best(query_id, vectors[query_id], 10)[0].tolist() == expected
     assert table.scored < 0.1 * 20 * 2000
+
+
+def test_batches_of_clustered_queries_eliminate_most_candidates_too():
+    draw = np.random.default_rng(1)
+    vectors = np.repeat(draw.integers(-60, 60, (25, 32)), 80, axis=0) + draw.integers(-3, 4, (2000, 32))
+    table = pivot_search.PivotTable(np.arange(2000), vectors, pivots=32)
+    for batch in table.batches(vectors):
+        assert (table.upper_bounds(vectors[batch]) >= vectors[batch] @ vectors.T).all()
+        table.best(batch, vectors[batch], 10)
+    assert 0 < table.scored < 0.1 * 2000 * 2000
+
+
+def test_queries_share_their_bounds():
+    rows = list(enumerate(np.random.default_rng(2).integers(-9, 10, (400, 8)).tolist()))
+    table = pivot_search.PivotTable
+    with patch.object(table, "upper_bounds", autospec=True, side_effect=table.upper_bounds) as upper_bounds:
+        assert_group_is_searched_exactly(rows, rows, k=5)
+    assert 0 < upper_bounds.call_count <= 5
+
+
+@pytest.mark.parametrize("size", [0, 2**11 - 4, 2**12, 2**25, 2**27])
+def test_close_scores_repeated_ids_and_empty_vectors_at_every_magnitude(monkeypatch, size):
+    monkeypatch.setattr(pivot_search, "BATCH_QUERIES", 16)
+    monkeypatch.setattr(pivot_search, "STEP_CANDIDATES", 32)
+    vectors = (size + np.random.default_rng(3).integers(-3, 4, (200, 4))).tolist() + [[], [0], [1]]
+    rows = [(number % 150, vector) for number, vector in enumerate(vectors)]
+    for k in (1, 40, 300):
+        assert_group_is_searched_exactly(rows, rows[::2], k)
+
+
+def test_groups_without_queries_candidates_or_components():
+    rows = [(1, []), (2, [])]
+    for candidates, queries in [(rows, []), ([], rows), (rows, rows), (rows[:1], rows[:1])]:
+        assert_group_is_searched_exactly(candidates, queries, k=3)
